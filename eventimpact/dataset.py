@@ -7,9 +7,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.models.mart import build_mart
-from eventimpact.models.requests import price_requests, team_dates, window_bars
+from eventimpact.models.requests import (
+    listed_tickers,
+    price_requests,
+    request_coverage,
+    shared_tickers,
+    team_dates,
+    window_bars,
+)
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import MART, RAW_PRICES, RAW_RESULTS, STAGED_PRICES, STAGED_RESULTS
+from eventimpact.operators.joins import HotKeys
 from eventimpact.scratch import materialize, scratch_folder
 from eventimpact.settings import DEFAULT_AS_OF
 from eventimpact.sources import payloads
@@ -57,6 +65,10 @@ class Dataset:
             return read_sponsor_csv(self.spark, self.sponsor_csv, numbered=False)
         return self.source("sponsors")
 
+    @cached_property
+    def shared_tickers(self) -> HotKeys:
+        return shared_tickers(listed_tickers(self.sponsors))
+
     @cached_property
     def sponsor_edits(self) -> DataFrame:
         return self.source("sponsor_edits")
@@ -100,7 +112,12 @@ class Dataset:
     @cached_property
     def window_bars(self) -> DataFrame:
         """The bars that a full load would store."""
-        return window_bars(self.saved_requests, self.bars)
+        return window_bars(self.requests, self.bars, self.shared_tickers)
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        """Every request with the number of its bars."""
+        return request_coverage(self.requests, self.bars, self.shared_tickers)
 
     @cached_property
     def raw_results(self) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"\A *[0-9]{1,9} *\z"
-DATE_PATTERN = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
 def whole_number(name: str) -> Column:
@@ -15,8 +14,15 @@ def whole_number(name: str) -> Column:
 
 def iso_date(name: str) -> Column:
     """A real day written yyyy-MM-dd, with any spaces around it, as a date; otherwise null."""
-    text = F.col(name)
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+    # This runs on every price row, so it avoids a regular expression. With the length, the dashes
+    # and the last digit in place, the cast accepts nothing but digits in between.
+    text = f"trim({name})"
+    shaped = (
+        f"octet_length({text}) = 10 AND substring({text}, 5, 1) = '-' "
+        f"AND substring({text}, 8, 1) = '-' AND substring({text}, 10, 1) BETWEEN '0' AND '9' "
+        f"AND {text} > '0001'"
+    )
+    return F.expr(f"if({shaped}, try_cast({name} AS date), NULL)")
 
 
 def computed_once(value: Column) -> Column:

@@ -15,6 +15,7 @@ from eventimpact.models.keys import TEAM_SEASON
 from eventimpact.models.mart import with_change
 from eventimpact.operators.joins import SALT, HotKeys
 from eventimpact.scratch import materialize
+from eventimpact.settings import shuffle_tasks
 
 # Standard errors: 0.25 percentage points on the level of a 2.5% quantile, 0.011 on a p-value.
 BOOTSTRAP_DRAWS = 4_000
@@ -23,7 +24,7 @@ MIN_RACES = 5
 PODIUM = 3
 TIE_MARGIN = 1e-9
 # A race is cut into blocks this many times smaller than a task's rows, as each is drawn from often.
-BLOCK_FAN_OUT = 100
+BLOCK_FAN_OUT = 250
 
 RACE_DAY = ["series", "race_date"]
 
@@ -48,6 +49,7 @@ def season_intervals(mart: DataFrame, level: float = 0.95) -> DataFrame:
         with_change(mart)
         .groupBy(*TEAM_SEASON, "race_date")
         .agg(F.sum("price_change_pct").alias("total"), F.count("*").alias("count"))
+        .repartition(shuffle_tasks(mart.sparkSession), *TEAM_SEASON)
     )
     # One element per race date, so the calendar bounds the arrays.
     teams = dates.groupBy(*TEAM_SEASON).agg(
@@ -73,6 +75,7 @@ def podium_test(races: DataFrame) -> DataFrame:
     blocks = (
         HotKeys(units, RACE_DAY, BLOCK_FAN_OUT)
         .scatter(units, by=["constructor"])
+        .repartition(shuffle_tasks(races.sparkSession), *RACE_DAY, SALT)
         .groupBy(*RACE_DAY, SALT)
         .agg(
             F.sort_array(F.collect_list("race_avg")).alias("averages"),
@@ -90,7 +93,7 @@ def podium_test(races: DataFrame) -> DataFrame:
         F.sum("marks").over(race).alias("race_marks"),
     )
     shuffled = (
-        blocks.join(layout, [*RACE_DAY, SALT])
+        blocks.join(layout.hint("shuffle_hash"), [*RACE_DAY, SALT])
         .mapInPandas(_shuffled_sums, "series string, sums array<double>")
         .selectExpr("series", "posexplode(sums) AS (shuffle, total)")
         .groupBy("series", "shuffle")

@@ -61,14 +61,12 @@ def event_window_join(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 def covered_requests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The price requests that the feed can answer, with their number of bars."""
-    data = Dataset(spark, data_dir, **options)
-    return requests.request_coverage(data.saved_requests, data.bars).where("n_bars > 0")
+    return Dataset(spark, data_dir, **options).coverage.where("n_bars > 0")
 
 
 def missing_price_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The price requests whose window holds no bar of their ticker."""
-    data = Dataset(spark, data_dir, **options)
-    coverage = requests.request_coverage(data.saved_requests, data.bars)
+    coverage = Dataset(spark, data_dir, **options).coverage
     return coverage.where("n_bars = 0").drop("n_bars", "two_sided")
 
 

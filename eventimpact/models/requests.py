@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from eventimpact.functions.dates import add_business_days
 from eventimpact.functions.parsing import iso_date
 from eventimpact.models.keys import HISTORY, HISTORY_BAR, SPONSOR_EVENT
-from eventimpact.operators.joins import range_join, skew_join
+from eventimpact.operators.joins import HotKeys, range_join, skew_join
 
 WINDOW_DAYS = 5
 # No window reaches further from its race, in calendar days: its business days and their weekends.
 WINDOW_REACH = WINDOW_DAYS + 2 * (WINDOW_DAYS // 5 + 1)
 WINDOW = ["start_date", "end_date"]
 SPONSORSHIP = ["constructor", "yfinance_ticker"]
-# Only sizes the split of very large teams; results never depend on it.
+# Only sizes the split of very large teams and tickers; results never depend on it.
 TYPICAL_RACES = 25
 
 
@@ -36,6 +36,11 @@ def listed_tickers(sponsors: DataFrame) -> DataFrame:
     return sponsors.select(SPONSORSHIP).dropna().distinct().toDF("display_name", "ticker")
 
 
+def shared_tickers(listed: DataFrame) -> HotKeys:
+    """The tickers that back so many teams that their requests must be split over tasks."""
+    return HotKeys(listed, ["ticker"], fan_out=TYPICAL_RACES)
+
+
 def with_listed_currency(listed: DataFrame, sponsors: DataFrame) -> DataFrame:
     """Add the currency on each ticker's first line of the sponsor list, whichever team's it is."""
     currencies = sponsors.groupBy(F.col("yfinance_ticker").alias("ticker")).agg(
@@ -61,16 +66,16 @@ def sponsor_events(requests: DataFrame) -> DataFrame:
     return requests.select(*SPONSOR_EVENT, *WINDOW).distinct()
 
 
-def window_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
+def window_bars(requests: DataFrame, bars: DataFrame, tickers: HotKeys) -> DataFrame:
     """Each request's bars. Every calendar day of the window counts, as some markets trade Sundays."""
-    joined = range_join(requests, bars, ["ticker"], "ticker_date")
+    joined = range_join(requests, bars, tickers, "ticker_date")
     return joined.select(*HISTORY_BAR, "currency", "open", "close", "high", "low", "volume")
 
 
-def request_coverage(requests: DataFrame, bars: DataFrame) -> DataFrame:
+def request_coverage(requests: DataFrame, bars: DataFrame, tickers: HotKeys) -> DataFrame:
     """Every request with its number of bars, and whether it has one on each side of the race."""
     days = bars.select("ticker", "ticker_date")
-    joined = range_join(requests, days, ["ticker"], "ticker_date", keep_unmatched=True)
+    joined = range_join(requests, days, tickers, "ticker_date", keep_unmatched=True)
     return joined.groupBy(*HISTORY, "display_name", *WINDOW).agg(
         F.count("ticker_date").alias("n_bars"),
         F.expr("(min(ticker_date) < race_date AND max(ticker_date) > race_date) IS TRUE AS two_sided"),

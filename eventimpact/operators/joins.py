@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.settings import rows_per_task
+from eventimpact.settings import rows_per_task, shuffle_tasks
 
 # Bounds the broadcast list of frequent keys. A key beyond it holds under 1/20,000 of the rows and
 # takes the ordinary join.
 MAX_HOT_KEYS = 20_000
+# About the least that a distinct row takes in a compressed file.
+MIN_ROW_BYTES = 4
 
 WAYS = "_ways"
 SALT = "_salt"
@@ -37,6 +39,12 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def is_small(rows: DataFrame, row_count: int) -> bool:
+    """Whether the planner's size estimate rules out more rows than this, so no job need count."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= row_count * MIN_ROW_BYTES
+
+
 class HotKeys:
     """The keys of a table that are too frequent for one task, and how many ways to split each.
 
@@ -47,14 +55,18 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], fan_out: float = 1):
         spark = rows.sparkSession
         limit = max(1, int(rows_per_task(spark) / fan_out))
+        self.keys = list(keys)
+        self._ways = None
+        if is_small(rows, limit):
+            return
         frequent = (
             rows.groupBy(*keys)
             .agg(F.ceil(F.count("*") / limit).cast("int").alias(WAYS))
             .where(f"{WAYS} > 1")
         )
         found = frequent.orderBy(F.desc(WAYS)).limit(MAX_HOT_KEYS).toArrow()
-        self.keys = list(keys)
-        self._ways = spark.createDataFrame(found, frequent.schema) if found.num_rows else None
+        if found.num_rows:
+            self._ways = spark.createDataFrame(found, frequent.schema)
 
     def scatter(self, rows: DataFrame, by: Sequence[str] = (), name: str = SALT) -> DataFrame:
         """Assign each row to one part of its key, by a hash that a retried task repeats."""
@@ -96,7 +108,7 @@ def skew_join(
 def range_join(
     windows: DataFrame,
     points: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str] | HotKeys,
     day: str,
     start: str = "start_date",
     end: str = "end_date",
@@ -106,8 +118,9 @@ def range_join(
     """Give each window the points of its keys with ``start <= day < end``.
 
     Both sides are cut into buckets of ``bucket_days``, best about a window's length, so a window
-    is only compared with nearby points. With ``keep_unmatched`` a window also gets a row of nulls
-    for each of its buckets without a match, which suits aggregating by window afterwards.
+    is only compared with nearby points. Pass measured ``HotKeys`` where a key may have many windows
+    at a time. With ``keep_unmatched`` a window also gets a row of nulls for each of its buckets
+    without a match, which suits aggregating by window afterwards.
     """
 
     def bucket(name: str, shift: int = 0) -> Column:
@@ -115,14 +128,11 @@ def range_join(
 
     spanned = F.explode(F.sequence(bucket(start), bucket(end, -1)))
     inside = F.expr(f"`{start}` <= `{day}` AND `{day}` < `{end}`")
-    joined = HotKeys(windows, keys).join(
-        windows.withColumn(BUCKET, spanned),
-        points.withColumn(BUCKET, bucket(day)),
-        "left" if keep_unmatched else "inner",
-        also_on=[BUCKET],
-        condition=inside,
-    )
-    return joined.drop(BUCKET)
+    windows, points = windows.withColumn(BUCKET, spanned), points.withColumn(BUCKET, bucket(day))
+    how = "left" if keep_unmatched else "inner"
+    if isinstance(keys, HotKeys):
+        return keys.join(windows, points, how, [BUCKET], inside).drop(BUCKET)
+    return null_safe_join(windows, points, [*keys, BUCKET], how, inside).drop(BUCKET)
 
 
 def shared_counts(
@@ -143,11 +153,9 @@ def shared_counts(
 
     first, second = f"{member}_a", f"{member}_b"
     tiles = [*keys, "_row", "_column"]
-    # A fixed task count, as adaptive execution would merge tiles by their small input size.
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         side(first, "_row", "_column")
-        .repartition(tasks, *tiles)
+        .repartition(shuffle_tasks(memberships.sparkSession), *tiles)
         .join(side(second, "_column", "_row"), tiles)
         .where(F.col(first) < F.col(second))
         .groupBy(*within, first, second)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.operators.joins import HotKeys
+from eventimpact.operators.joins import HotKeys, is_small
 from eventimpact.scratch import materialize
 from eventimpact.settings import rows_per_task
 
@@ -28,7 +28,7 @@ def median_by(
     """
     limit = rows_per_task(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count(value).alias("_left"))
-    if sizes.where(F.col("_left") > limit).isEmpty():
+    if is_small(rows, limit) or sizes.where(F.col("_left") > limit).isEmpty():
         return rows.groupBy(*keys).agg(F.median(value).alias(name), *others)
 
     hot = HotKeys(rows, keys)

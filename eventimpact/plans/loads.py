@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
 from eventimpact.functions.parsing import whole_number
@@ -12,22 +11,11 @@ from eventimpact.models.keys import ROUND
 from eventimpact.models.progress import beyond_loaded
 from eventimpact.models.requests import team_dates
 from eventimpact.models.staging import as_legacy_prices, as_raw_results
-from eventimpact.models.tables import (
-    LOADED_ROUNDS,
-    LOADED_TABLES,
-    RAW_RESULTS,
-    REJECTED_PAYLOADS,
-)
+from eventimpact.models.tables import LOADED_ROUNDS, LOADED_TABLES, RAW_RESULTS, REJECTED_PAYLOADS
 from eventimpact.plans.prices import PriceFetch
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize, temporary_scratch
-from eventimpact.sources.payloads import (
-    bad_payloads,
-    completed_results,
-    current_payloads,
-    due_answers,
-    result_rows,
-)
+from eventimpact.sources.payloads import bad_payloads, due_answers, result_rows
 from eventimpact.store import Draft, Store, Table
 
 ASKED_SEASON = ["series", "asked_season"]
@@ -58,9 +46,7 @@ def run_load(data: Dataset, mode: str) -> None:
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     with data.store.update() as draft, temporary_scratch():
-        # Bodies are parsed once. Only the quarantine needs them afterwards.
-        checked = materialize(data.payloads.withColumn("body", F.expr("nvl2(verdict, body, NULL)")))
-        LOAD_MODES[mode](draft, data, checked)
+        LOAD_MODES[mode](draft, data)
 
 
 def import_tables(store: Store, tables: Mapping[Table, DataFrame], append: bool = False) -> None:
@@ -90,25 +76,25 @@ def load_legacy(data: Dataset) -> Store:
     return store
 
 
-def _load_full(draft: Draft, data: Dataset, checked: DataFrame) -> None:
-    results = materialize(completed_results(current_payloads(checked), data.as_of))
+def _load_full(draft: Draft, data: Dataset) -> None:
+    results = materialize(data.feed_results)
     for table in LOADED_TABLES:
         draft.clear(table)
-    _add(draft, PriceFetch(data, team_dates(results)), results, checked)
+    _add(draft, PriceFetch(data, team_dates(results)), results)
 
 
-def _load_new_rounds(draft: Draft, data: Dataset, checked: DataFrame) -> None:
-    new = beyond_loaded(due_answers(current_payloads(checked), data.as_of), draft.read(RAW_RESULTS))
+def _load_new_rounds(draft: Draft, data: Dataset) -> None:
+    new = beyond_loaded(due_answers(data.current_payloads, data.as_of), draft.read(RAW_RESULTS))
     new = new.join(draft.read(LOADED_ROUNDS).toDF(*ROUND), ROUND, "left_anti")
     results = materialize(result_rows(new))
     if results.isEmpty():
         refresh_models(draft, data.strict)
     else:
-        _add(draft, PriceFetch(data, team_dates(results)), results, checked)
+        _add(draft, PriceFetch(data, team_dates(results)), results)
 
 
-def _load_seasons(draft: Draft, data: Dataset, checked: DataFrame) -> None:
-    results = materialize(completed_results(current_payloads(checked), data.as_of))
+def _load_seasons(draft: Draft, data: Dataset) -> None:
+    results = materialize(data.feed_results)
     seasons = results.select(ASKED_SEASON).distinct()
 
     def matching(stored: DataFrame, how: str) -> DataFrame:
@@ -128,15 +114,11 @@ def _load_seasons(draft: Draft, data: Dataset, checked: DataFrame) -> None:
         partial(draft.replace, RAW_RESULTS, kept, months),
         partial(draft.replace, LOADED_ROUNDS, other_rounds),
     )
-    _add(draft, fetch, results, checked, retired)
+    _add(draft, fetch, results, retired)
 
 
 def _add(
-    draft: Draft,
-    fetch: PriceFetch,
-    results: DataFrame,
-    checked: DataFrame,
-    retired: DataFrame | None = None,
+    draft: Draft, fetch: PriceFetch, results: DataFrame, retired: DataFrame | None = None
 ) -> None:
     """Append results and their prices, deleting the prices of ``retired`` teams and dates."""
     bars, *_ = concurrently(
@@ -144,7 +126,7 @@ def _add(
         partial(fetch.write, draft, retired),
         partial(draft.append, RAW_RESULTS, as_raw_results(results, fetch.data.as_of)),
         partial(draft.append, LOADED_ROUNDS, results.select(ASKED_ROUND).distinct()),
-        partial(draft.replace, REJECTED_PAYLOADS, bad_payloads(checked)),
+        partial(draft.replace, REJECTED_PAYLOADS, bad_payloads(fetch.data.payloads)),
     )
     fetch.finish(draft, bars, retired)
 

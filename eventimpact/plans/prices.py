@@ -33,7 +33,8 @@ class PriceFetch:
         # Loading a few races should not decode the whole price feed.
         first, end = self.requests.agg(F.min("start_date"), F.max("end_date")).first()
         days = (first, end) if first else (data.as_of, data.as_of)
-        self.bars = window_bars(self.requests, daily_bars(data.deliveries, data.exchanges, days))
+        bars = daily_bars(data.deliveries, data.exchanges, days)
+        self.bars = window_bars(self.requests, bars, data.shared_tickers)
 
     def write(self, draft: Draft, replacing: DataFrame | None = None) -> DataFrame:
         """Add the bars to the raw prices, and return them.

@@ -7,6 +7,7 @@ input files are never touched.
 from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.dataset import Dataset
+from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import MART, RAW_PRICES, RAW_RESULTS, STAGED_PRICES, STAGED_RESULTS
 from eventimpact.plans import loads, repairs, upkeep
 from eventimpact.plans.transform import stage_table, transform
@@ -62,14 +63,14 @@ def legacy_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def stg_race_results(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stage the raw results with proper types, and quarantine the rows that have none."""
     data = Dataset(spark, data_dir, **options)
-    stage_table(data.store, RAW_RESULTS, data.raw_results, data.strict)
+    stage_table(data.store, RAW_RESULTS, stage_results(data.raw_results), data.strict)
     return data.store.read(STAGED_RESULTS)
 
 
 def stg_ticker_data(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stage the raw prices with proper dates and finite values, and quarantine the rest."""
     data = Dataset(spark, data_dir, **options)
-    stage_table(data.store, RAW_PRICES, data.raw_prices, data.strict)
+    stage_table(data.store, RAW_PRICES, stage_prices(data.raw_prices), data.strict)
     return data.store.read(STAGED_PRICES)
 
 

@@ -16,20 +16,21 @@ from eventimpact.models.tables import (
     STAGED_PRICES,
     STAGED_RESULTS,
 )
+from eventimpact.operators.validation import Checked
 from eventimpact.scratch import concurrently
-from eventimpact.store import Draft, Store, Table
+from eventimpact.store import NULL_PARTITION, Draft, Store, Table
 
-# For each raw table: how it is typed, and where its accepted and its rejected rows go.
+# Where the accepted and the rejected rows of each raw table go.
 STAGING = {
-    RAW_RESULTS: (stage_results, STAGED_RESULTS, REJECTED_RESULTS),
-    RAW_PRICES: (stage_prices, STAGED_PRICES, REJECTED_PRICES),
+    RAW_RESULTS: (STAGED_RESULTS, REJECTED_RESULTS),
+    RAW_PRICES: (STAGED_PRICES, REJECTED_PRICES),
 }
 
 
-def stage_table(store: Store, raw: Table, rows: DataFrame, strict: bool = False) -> None:
+def stage_table(store: Store, raw: Table, checked: Checked, strict: bool = False) -> None:
     """Replace one staging table and its quarantine. A strict run fails on any rejected row."""
     with store.update() as draft:
-        _stage(draft, raw, rows, strict)
+        _stage(draft, raw, checked, strict)
 
 
 def transform(
@@ -39,8 +40,8 @@ def transform(
     with store.update() as draft:
         concurrently(
             store.spark,
-            partial(_stage, draft, RAW_RESULTS, raw_results, strict),
-            partial(_stage, draft, RAW_PRICES, raw_prices, strict),
+            partial(_stage, draft, RAW_RESULTS, stage_results(raw_results), strict),
+            partial(_stage, draft, RAW_PRICES, stage_prices(raw_prices), strict),
         )
         _rebuild_mart(draft, None)
 
@@ -54,8 +55,7 @@ def refresh_models(draft: Draft, strict: bool = False, create: bool = True) -> N
     def restage(raw: Table, staged: Table) -> None:
         months = draft.changed(raw) if draft.has(staged) else None
         if months or (months is None and create):
-            # Stored raw files hold one month each, so staging them needs no shuffle.
-            _stage(draft, raw, draft.read(raw, months), strict, months, clustered=True)
+            _stage(draft, raw, _check_stored(draft, raw, months), strict, months, clustered=True)
 
     concurrently(
         draft.spark,
@@ -67,16 +67,27 @@ def refresh_models(draft: Draft, strict: bool = False, create: bool = True) -> N
         _rebuild_mart(draft, months)
 
 
+def _check_stored(draft: Draft, raw: Table, months: Collection[str] | None) -> Checked:
+    """Type months of a stored raw table. Its files hold one month each, and so need no shuffle."""
+    if raw is RAW_RESULTS:
+        return stage_results(draft.read(raw, months))
+    # Only an unreadable race date rejects a price, and those rows have a partition of their own.
+    undated = {NULL_PARTITION} if months is None else {NULL_PARTITION} & set(months)
+    return Checked(
+        stage_prices(draft.read(raw, months)).accepted,
+        stage_prices(draft.read(raw, undated)).rejected,
+    )
+
+
 def _stage(
     draft: Draft,
     raw: Table,
-    rows: DataFrame,
+    checked: Checked,
     strict: bool,
     months: Collection[str] | None = None,
     clustered: bool = False,
 ) -> None:
-    check, staged, quarantine = STAGING[raw]
-    checked = check(rows)
+    staged, quarantine = STAGING[raw]
     if strict:
         checked.require_clean(raw.name)
     concurrently(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.prices import finite
 from eventimpact.models.keys import HISTORY, SPONSOR_EVENT, TEAM_DATE
-from eventimpact.models.requests import request_coverage, sponsor_events
+from eventimpact.models.requests import sponsor_events
 from eventimpact.operators.asof import nearest_on_each_side
 from eventimpact.operators.joins import range_join, skew_join
 from eventimpact.operators.validation import Checked, split_by_rules
@@ -48,17 +48,13 @@ def quarantine_deliveries(store: Store, deliveries: DataFrame, exchanges: DataFr
     return quarantined
 
 
-def coverage_by_team(requests: DataFrame, bars: DataFrame) -> DataFrame:
+def coverage_by_team(coverage: DataFrame) -> DataFrame:
     """Per team and race date, how many sponsors have bars at all and on both sides of the race."""
-    return (
-        request_coverage(requests, bars)
-        .groupBy(*TEAM_DATE)
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if(F.col("n_bars") > 0).alias("n_covered"),
-            F.count_if("two_sided").alias("n_two_sided"),
-            F.sum("n_bars").alias("n_bars"),
-        )
+    return coverage.groupBy(*TEAM_DATE).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("n_bars") > 0).alias("n_covered"),
+        F.count_if("two_sided").alias("n_two_sided"),
+        F.sum("n_bars").alias("n_bars"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.dataset import Dataset
 from eventimpact.models.keys import TEAM_DATE
+from eventimpact.models.requests import team_dates
 from eventimpact.models.teams import require_known_teams
 from eventimpact.operators.validation import repeated_keys
 from eventimpact.quality import feed, results, sponsor_list, stored
@@ -33,8 +34,7 @@ def missing_rounds(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def price_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many of each team's sponsors the price feed covers at each race."""
-    data = Dataset(spark, data_dir, **options)
-    return feed.coverage_by_team(data.saved_requests, data.bars)
+    return feed.coverage_by_team(Dataset(spark, data_dir, **options).coverage)
 
 
 def mart_dropouts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -71,7 +71,7 @@ def store_feed_reconciliation(spark: SparkSession, data_dir: str, **options) ->
     """Per team and race, the stored bars that equal or differ from what a reload would store."""
     data = Dataset(spark, data_dir, **options)
     # Most of the store is older than the feed, and is dropped before it is compacted.
-    requested = data.saved_requests.select(TEAM_DATE).distinct()
+    requested = team_dates(data.feed_results)
     return stored.drift(data.prices.join(requested, TEAM_DATE, "left_semi"), data.window_bars)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 DEFAULT_AS_OF = date(2026, 9, 27)
 
 ROWS_PER_TASK = "spark.eventimpact.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+DEFAULT_ROWS_PER_TASK = 250_000
 
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The full task count, for steps that adaptive execution would merge by their small input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session() -> SparkSession:
     """The active session, or a new one; whatever ``spark-submit`` set wins over the defaults."""
     active = SparkSession.getActiveSession()
