@@ -17,6 +17,10 @@ class ConcurrentUpdateError(EventImpactError):
     """Another job published to the store while this one was writing."""
 
 
+class StoreMismatchError(EventImpactError):
+    """Going on with this store would lose or double rows."""
+
+
 class NoSharedFolderError(EventImpactError):
     """A cluster session names no folder that all executors can reach."""
 

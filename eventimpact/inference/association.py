@@ -25,7 +25,7 @@ def finish_correlation(mart: DataFrame) -> DataFrame:
         lambda: mean_ranks(rows, SEASON, "change", "change_rank"),
     )
     ranked = HotKeys(rows, [*SEASON, "change"]).join(tied_positions.join(rows, position_ranks), change_ranks)
-    enough = F.count("*") >= 3
+    enough = (F.count("*") >= 3) & varies("change")
     return ranked.groupBy(*SEASON).agg(
         F.count("*").alias("n_rows"),
         F.when(enough, correlation("best_position", "price_change_pct")).alias("pearson"),

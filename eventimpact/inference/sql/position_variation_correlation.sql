@@ -10,8 +10,8 @@ WITH placed AS (
         by_change AS (PARTITION BY series, season ORDER BY change)
 )
 SELECT series, season, count(*) AS n_rows,
-    CASE WHEN n_rows >= 3 AND count(DISTINCT best_position) > 1
-        AND count(DISTINCT price_change_pct) > 1 THEN corr(best_position, price_change_pct)
+    CASE WHEN n_rows >= 3 AND count(DISTINCT best_position) > 1 AND count(DISTINCT change) > 1
+        THEN corr(best_position, price_change_pct)
     END AS pearson,
     CASE WHEN n_rows >= 3 AND count(DISTINCT best_position) > 1 AND count(DISTINCT change) > 1
         THEN corr(position_rank, change_rank)

@@ -58,6 +58,12 @@ MISSING_PRICES = Table(
 )
 # The requests whose answers were loaded. A body's own season and round may be unreadable.
 LOADED_ROUNDS = Table("loaded_rounds", "series string, asked_season int, asked_round int")
+# A streaming load's results with the answer that each came from, so that it can take them back.
+STREAMED_RESULTS = Table(
+    "stream_results",
+    f"payload_id bigint, asked_season int, {RAW_RESULTS.schema}",
+    RAW_RESULTS.partition,
+)
 
 # Everything that a full load starts afresh.
 LOADED_TABLES = (

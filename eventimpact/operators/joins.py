@@ -31,7 +31,10 @@ def null_safe_join(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join on equally named keys, in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys, in which null matches null.
+
+    Such a join never reuses an earlier partitioning, so adaptive execution is free to split it.
+    """
     aliases = {key: f"_other_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     if condition is not None:

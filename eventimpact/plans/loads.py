@@ -6,12 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from eventimpact.dataset import Dataset
+from eventimpact.errors import StoreMismatchError
 from eventimpact.functions.parsing import whole_number
 from eventimpact.models.keys import ROUND
 from eventimpact.models.progress import beyond_loaded
 from eventimpact.models.requests import team_dates
 from eventimpact.models.staging import as_legacy_prices, as_raw_results
-from eventimpact.models.tables import LOADED_ROUNDS, LOADED_TABLES, RAW_RESULTS, REJECTED_PAYLOADS
+from eventimpact.models.tables import (
+    LOADED_ROUNDS,
+    LOADED_TABLES,
+    RAW_RESULTS,
+    REJECTED_PAYLOADS,
+    STREAMED_RESULTS,
+)
 from eventimpact.plans.prices import PriceFetch
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize, temporary_scratch
@@ -46,6 +53,7 @@ def run_load(data: Dataset, mode: str) -> None:
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     with data.store.update() as draft, temporary_scratch():
+        require_batch_store(draft)
         LOAD_MODES[mode](draft, data)
 
 
@@ -55,6 +63,7 @@ def import_tables(store: Store, tables: Mapping[Table, DataFrame], append: bool
     Staging tables and a mart that the store already has are kept in step.
     """
     with store.update() as draft:
+        require_batch_store(draft)
         write = draft.append if append else draft.replace
         concurrently(store.spark, *[partial(write, *entry) for entry in tables.items()])
         if RAW_RESULTS in tables and not append and draft.has(LOADED_ROUNDS):
@@ -76,6 +85,12 @@ def load_legacy(data: Dataset) -> Store:
     return store
 
 
+def require_batch_store(draft: Draft) -> None:
+    """Refuse to change results that a streaming load keeps, as its next batch would undo that."""
+    if draft.has(STREAMED_RESULTS):
+        raise StoreMismatchError(f"a streaming load keeps the results in {draft.root.path}")
+
+
 def _load_full(draft: Draft, data: Dataset) -> None:
     results = materialize(data.feed_results)
     for table in LOADED_TABLES:

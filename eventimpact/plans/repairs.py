@@ -11,6 +11,7 @@ from eventimpact.models.keys import HISTORY_BAR, ROUND, TEAM_DATE
 from eventimpact.models.requests import with_window
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import RAW_PRICES, RAW_RESULTS, STAGED_PRICES
+from eventimpact.plans.loads import require_batch_store
 from eventimpact.plans.prices import PriceFetch
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize
@@ -65,6 +66,7 @@ def apply_result_corrections(data: Dataset) -> DataFrame:
     this run's part of the log.
     """
     with data.store.update() as draft:
+        require_batch_store(draft)
         feed = materialize(data.feed_results)
         old = stage_results(draft.read(RAW_RESULTS), "loaded_on").accepted
         new = stage_results(feed).accepted

@@ -1,9 +1,9 @@
 """Named audits. Most return one row per finding, so an empty result means that all is well."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
-from eventimpact.models.keys import TEAM_DATE
 from eventimpact.models.requests import team_dates
 from eventimpact.models.teams import require_known_teams
 from eventimpact.operators.validation import repeated_keys
@@ -70,9 +70,10 @@ def delisted_sponsors(spark: SparkSession, data_dir: str, **options) -> DataFram
 def store_feed_reconciliation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Per team and race, the stored bars that equal or differ from what a reload would store."""
     data = Dataset(spark, data_dir, **options)
-    # Most of the store is older than the feed, and is dropped before it is compacted.
-    requested = team_dates(data.feed_results)
-    return stored.drift(data.prices.join(requested, TEAM_DATE, "left_semi"), data.window_bars)
+    # Most of the store is older than the feed. The feed's race dates, which the calendar bounds,
+    # drop those rows before they are shuffled.
+    race_dates = F.broadcast(team_dates(data.feed_results).select("race_date").distinct())
+    return stored.drift(data.prices.join(race_dates, "race_date", "left_semi"), data.window_bars)
 
 
 def trading_date_shift(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.models.histories import compacted, daily_closes
 from eventimpact.models.keys import HISTORY, HISTORY_BAR, TEAM_DATE
+from eventimpact.operators.joins import null_safe_join
 from eventimpact.operators.validation import first_reason
 
 
@@ -31,8 +32,8 @@ def dropouts(results: DataFrame, prices: DataFrame) -> DataFrame:
             "zero_before": "before = 0",
         }
     )
-    judged = histories.join(raced, TEAM_DATE, "left").select(*HISTORY, reason.alias("reason"), "n_days")
-    return judged.where("reason IS NOT NULL")
+    judged = null_safe_join(histories, raced, TEAM_DATE, "left")
+    return judged.select(*HISTORY, reason.alias("reason"), "n_days").where("reason IS NOT NULL")
 
 
 def drift(prices: DataFrame, window_bars: DataFrame) -> DataFrame:

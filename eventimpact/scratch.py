@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,7 +24,9 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not context.master.startswith("local"):
             raise NoSharedFolderError("set spark.checkpoint.dir to a folder all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventimpact-"))
+        own = tempfile.mkdtemp(prefix="eventimpact-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 

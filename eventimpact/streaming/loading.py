@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
-from eventimpact.errors import EventImpactError
+from eventimpact.errors import StoreMismatchError
 from eventimpact.models.keys import SEASON, TEAM_DATE
 from eventimpact.models.requests import team_dates
 from eventimpact.models.staging import as_raw_results
-from eventimpact.models.tables import RAW_RESULTS, REJECTED_PAYLOADS
+from eventimpact.models.tables import RAW_RESULTS, REJECTED_PAYLOADS, STREAMED_RESULTS
 from eventimpact.operators.joins import null_safe_join
 from eventimpact.plans.prices import PriceFetch
 from eventimpact.scratch import concurrently, materialize
@@ -30,10 +30,6 @@ ANSWERS = Table(
     "fetched_at timestamp, entries array<string>",
     lambda: F.col("season"),
 )
-# The raw results with the answer that each came from, so that a correction can take them back.
-SOURCED_RESULTS = Table(
-    "stream_results", f"payload_id bigint, asked_season int, {RAW_RESULTS.schema}", RAW_RESULTS.partition
-)
 
 
 def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
@@ -42,8 +38,8 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     An answer's rows enter the store when it is current and its round is due, and leave when either
     stops being so. Prices are fetched again for just the teams and dates of those rows.
     """
-    if draft.folders(RAW_RESULTS) and not draft.has(SOURCED_RESULTS):
-        raise EventImpactError(f"{draft.root.path} was filled by batch loads; stream into a new store")
+    if draft.folders(RAW_RESULTS) and not draft.has(STREAMED_RESULTS):
+        raise StoreMismatchError(f"{draft.root.path} was filled by batch loads; stream into a new store")
     checked = materialize(checked_payloads(payloads, data.as_of))
     sound = checked.where("verdict IS NULL AND endpoint != 'constructors'").select(ANSWERS.columns)
     _, answers = concurrently(
@@ -56,7 +52,7 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     if not months:
         return
 
-    kept = draft.read(SOURCED_RESULTS, months).join(changes.where("NOT added"), "payload_id", "left_anti")
+    kept = draft.read(STREAMED_RESULTS, months).join(changes.where("NOT added"), "payload_id", "left_anti")
     results = kept.unionByName(changes.where("added").drop("added"))
     touched = team_dates(changes)
 
@@ -67,7 +63,7 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     (fetch, bars), *_ = concurrently(
         draft.spark,
         replace_prices,
-        partial(draft.replace, SOURCED_RESULTS, results, months),
+        partial(draft.replace, STREAMED_RESULTS, results, months),
         partial(draft.replace, RAW_RESULTS, results, months),
     )
     fetch.finish(draft, bars, retired=touched)
@@ -83,8 +79,8 @@ def _changes(draft: Draft, answers: DataFrame, seasons: DataFrame, data: Dataset
     """The result rows of ``seasons`` that must be ``added`` or, if that is false, removed."""
     due = due_answers(answers.join(seasons, SEASON, "left_semi"), data.as_of)
     asked = seasons.withColumnRenamed("season", "asked_season")
-    stored = draft.read(SOURCED_RESULTS).join(asked, asked.columns, "left_semi")
+    stored = draft.read(STREAMED_RESULTS).join(asked, asked.columns, "left_semi")
     new = due.join(stored.select("payload_id").distinct(), "payload_id", "left_anti")
-    added = as_raw_results(result_rows(new), data.as_of).select(SOURCED_RESULTS.columns)
+    added = as_raw_results(result_rows(new), data.as_of).select(STREAMED_RESULTS.columns)
     removed = stored.join(due, "payload_id", "left_anti")
     return added.withColumn("added", F.lit(True)).unionByName(removed.withColumn("added", F.lit(False)))

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
+from eventimpact.errors import StoreMismatchError
 from eventimpact.files import Location
 from eventimpact.scratch import temporary_scratch
 from eventimpact.sources.landing import source_path
@@ -31,11 +32,13 @@ def landed_stream(data: Dataset, name: str) -> DataFrame:
         batch_bytes = min(math.ceil(max(source.size(), 1) / BACKLOG_BATCHES), MAX_BATCH_BYTES)
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source.path)
     parts = Table(f"landed_{name}", SOURCE_SCHEMAS[name])
+    rows = data.spark.read.schema(parts.schema).parquet(source.path)
     with data.store.update() as draft:
         if not draft.has(parts):
-            rows = data.source(name)
             split = rows.repartition(BACKLOG_BATCHES, F.xxhash64(*rows.columns))
             draft.replace(parts, split, clustered=True)
+        elif draft.read(parts).count() != rows.count():
+            raise StoreMismatchError(f"{source.path} was replaced; land new rows as files in a folder")
         (folder,) = draft.folders(parts)
     return reader.option("maxFilesPerTrigger", 1).parquet(folder)
 
@@ -48,10 +51,12 @@ def run_stream(
     A batch's number is published together with its tables. If Spark repeats the batch, having
     stopped before its own checkpoint, the store already has it and it is skipped.
     """
+    checkpoint = store.root / f"_checkpoints/{name}"
+    if store.snapshot().last_batch(name) >= 0 and not checkpoint.exists():
+        raise StoreMismatchError(f"the store has batches of {name}, but {checkpoint.path} is gone")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        spark: SparkSession = batch.sparkSession
-        with Store(spark, store.root.path).update() as draft, temporary_scratch():
+        with Store(batch.sparkSession, store.root.path).update() as draft, temporary_scratch():
             if batch_id > draft.last_batch(name):
                 apply(draft, batch)
                 draft.record_batch(name, batch_id)
@@ -59,7 +64,7 @@ def run_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", (store.root / f"_checkpoints/{name}").path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from eventimpact.settings import ROWS_PER_TASK
+from tests.builders import land
+from tests.hostile import HostileWorld
 from tests.support import session_settings
 
 
@@ -42,3 +44,18 @@ def as_on_a_cluster(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def hostile_tables():
+    return HostileWorld(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(hostile_tables, tmp_path_factory):
+    return land(tmp_path_factory.mktemp("hostile"), **hostile_tables)
+
+
+@pytest.fixture
+def store_dir(tmp_path):
+    return str(tmp_path / "store")

@@ -3,13 +3,16 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from eventimpact.catalog import standalone_sql
 from eventimpact.sources.schemas import SOURCE_SCHEMAS
+from eventimpact.store import Draft
 
 
 @contextmanager
@@ -27,6 +30,14 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_publishing():
+    """Expect the job in the block to die after all its writes, leaving their files behind."""
+    with mock.patch.object(Draft, "publish", side_effect=RuntimeError("power cut")):
+        with pytest.raises(Exception, match="power cut"):
+            yield
+
+
 def sql_result(name: str, data_dir) -> pa.Table:
     """What DuckDB makes of a named SQL definition over the input tables."""
     with duckdb.connect() as connection:
