@@ -23,6 +23,7 @@ from eventimpact.sources.payloads import payloads_for
 from eventimpact.store import Store
 
 Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -109,12 +110,7 @@ def _status(args: Arguments) -> None:
 
 
 def _options(args: Arguments) -> dict[str, object]:
-    return {
-        "store_dir": args.store,
-        "as_of": args.as_of,
-        "sponsor_csv": args.sponsor_csv,
-        "strict": args.strict,
-    }
+    return {"store_dir": args.store, "as_of": args.as_of, "strict": args.strict}
 
 
 def _dataset(args: Arguments) -> Dataset:
@@ -142,12 +138,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="eventimpact", description=__doc__)
+def _parser() -> Parser:
+    parser = Parser(prog="eventimpact", description=__doc__)
     commands = parser.add_subparsers(required=True)
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-    def command(name: str, handler: Callable[[Arguments], None]) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable[[Arguments], None]) -> Parser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
         return sub
@@ -188,16 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _with_inputs(sub: argparse.ArgumentParser, needs_store: bool = False) -> argparse.ArgumentParser:
+def _with_inputs(sub: Parser, needs_store: bool = False) -> Parser:
     sub.add_argument("--data", required=True, help="folder of input tables")
     sub.add_argument("--store", required=needs_store, help="folder of the store")
-    sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-    sub.add_argument("--sponsor-csv", help="a CSV file to use in place of the sponsors table")
-    sub.add_argument("--strict", action="store_true", help="fail on rejected rows and unknown teams")
+    sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default today")
+    sub.add_argument("--strict", action="store_true", help="fail on bad rows and unknown teams")
     return sub
 
 
-def _with_outputs(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+def _with_outputs(sub: Parser) -> Parser:
     sub.add_argument("--output", help="write all rows to this new Parquet folder")
     sub.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return sub

@@ -23,7 +23,6 @@ from eventimpact.settings import DEFAULT_AS_OF
 from eventimpact.sources import payloads
 from eventimpact.sources.bars import daily_bars
 from eventimpact.sources.landing import read_source
-from eventimpact.sources.sponsor_csv import read_sponsor_csv
 from eventimpact.store import Snapshot, Store, Table
 
 
@@ -33,15 +32,13 @@ class Dataset:
 
     Tables that the store in ``store_dir`` holds are read from there, all from one version, and jobs
     write there. Without it, staging and mart are derived on the fly and jobs write to a scratch
-    store. ``sponsor_csv`` names a six-column CSV file to use in place of the sponsors table.
-    ``strict`` makes jobs fail on rejected rows and unknown teams instead of reporting them.
+    store. ``strict`` makes jobs fail on rejected rows and unknown teams instead of reporting them.
     """
 
     spark: SparkSession
     data_dir: str
     store_dir: str | None = None
     as_of: date = DEFAULT_AS_OF
-    sponsor_csv: str | None = None
     strict: bool = False
 
     def source(self, name: str) -> DataFrame:
@@ -61,8 +58,6 @@ class Dataset:
 
     @cached_property
     def sponsors(self) -> DataFrame:
-        if self.sponsor_csv:
-            return read_sponsor_csv(self.spark, self.sponsor_csv, numbered=False)
         return self.source("sponsors")
 
     @cached_property

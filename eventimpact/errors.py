@@ -5,6 +5,10 @@ class EventImpactError(Exception):
     """Base class of the errors that this package raises on purpose."""
 
 
+class MissingTableError(EventImpactError):
+    """The data folder lacks a table that the job reads."""
+
+
 class RejectedRowsError(EventImpactError):
     """A strict run met rows that cannot be typed."""
 

@@ -18,13 +18,14 @@ def finish_correlation(mart: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation of finish and change in each season of a series."""
     rows = mart.dropna(subset=["best_position", "price_change_pct"])
     rows = rows.withColumn("change", comparable("price_change_pct"))
-    tied_positions, position_ranks, change_ranks = concurrently(
+    tied_positions, tied_changes, position_ranks, change_ranks = concurrently(
         mart.sparkSession,
         lambda: HotKeys(rows, [*SEASON, "best_position"]),
+        lambda: HotKeys(rows, [*SEASON, "change"]),
         lambda: mean_ranks(rows, SEASON, "best_position", "position_rank"),
         lambda: mean_ranks(rows, SEASON, "change", "change_rank"),
     )
-    ranked = HotKeys(rows, [*SEASON, "change"]).join(tied_positions.join(rows, position_ranks), change_ranks)
+    ranked = tied_changes.join(tied_positions.join(rows, position_ranks), change_ranks)
     enough = (F.count("*") >= 3) & varies("change")
     return ranked.groupBy(*SEASON).agg(
         F.count("*").alias("n_rows"),
@@ -41,7 +42,10 @@ def finish_regression(mart: DataFrame) -> DataFrame:
     """
     rows = mart.where(f"best_position >= 1 AND abs(price_change_pct) <= {PLAUSIBLE_CHANGE}")
     terms = rows.selectExpr(
-        "season", "ln(best_position) AS p", "double(best_position = 1) AS w", "price_change_pct AS y"
+        "season",
+        "ln(best_position) AS p",
+        "double(best_position = 1) AS w",
+        "price_change_pct AS y",
     )
     moments = terms.groupBy("season").agg(
         F.count("*").alias("n_rows"),
@@ -66,5 +70,6 @@ def finish_regression(mart: DataFrame) -> DataFrame:
                 'won', slope_w, pp / det
             ) AS (term, coefficient, leverage)""",
         )
-        .selectExpr("season", "term", "n_rows", "coefficient", "sqrt(noise * leverage) AS std_error")
+        .withColumn("std_error", F.expr("sqrt(noise * leverage)"))
+        .select("season", "term", "n_rows", "coefficient", "std_error")
     )

@@ -41,10 +41,13 @@ def with_probability(model: LogisticRegressionModel | None, finishes: DataFrame)
         return finishes.withColumn("p_up", F.lit(0.5))
     chance = vector_to_array(F.col("probability"))[1]
     limited = F.least(F.greatest(chance, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))
-    return model.transform(_with_features(finishes)).select(*finishes.columns, limited.alias("p_up"))
+    scored = model.transform(_with_features(finishes))
+    return scored.select(*finishes.columns, limited.alias("p_up"))
 
 
-def backtest_direction(store: Store, mart: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
+def backtest_direction(
+    store: Store, mart: DataFrame, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
     """Train on the earlier races, save the model, and score the later ones with the saved copy.
 
     The store's report names the model's folder and its log loss on those later races.

@@ -32,7 +32,7 @@ def podium_paths(points: DataFrame) -> DataFrame:
         _repeatable_mean(F.when(F.col("day_offset") == day, limited)).alias(name)
         for day, name in zip(DAYS, PATH)
     ]
-    reactions = points.where(F.col("finish").isin("win", "podium") & F.col("day_offset").isin(*DAYS))
+    reactions = points.where("finish IN ('win', 'podium') AND day_offset > 0")
     return reactions.groupBy("ticker").agg(*means).dropna()
 
 
@@ -108,7 +108,8 @@ def _with_all_clusters(paths: DataFrame, centres: Centres) -> tuple[Centres, boo
     """Restart one empty cluster, if there is any, at the point that lies farthest from a centre."""
     empty = [cluster for cluster in range(CLUSTERS) if cluster not in centres]
     if empty:
-        distance, *point = paths.agg(F.max(F.struct(_nearest(centres)["distance"], *PATH))).first()[0]
+        farthest = F.max(F.struct(_nearest(centres)["distance"], *PATH))
+        distance, *point = paths.agg(farthest).first()[0]
         if distance > SAME_POINT:
             return {**centres, empty[0]: point}, True
     return centres, False

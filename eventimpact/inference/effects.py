@@ -1,8 +1,8 @@
 """Separating each team's effect on its sponsors' shares from each race date's.
 
 Given the date effects, a team's effect follows from its own races. Eliminating the teams leaves one
-equation per date, which conjugate gradients solve. Each step is one scan of the teams; only a vector
-with an entry per race date, which the calendar bounds, leaves the executors.
+equation per date, which conjugate gradients solve. Each step is one scan of the teams; only a
+vector with an entry per race date, which the calendar bounds, leaves the executors.
 """
 
 import json
@@ -57,7 +57,9 @@ def team_and_date_effects(races: DataFrame) -> DataFrame:
     def explained(effects: np.ndarray) -> Column:
         """The part of a team's effect that the given date effects take away."""
         effect_on = lookup(effects)
-        total = F.aggregate("cells", F.lit(0.0), lambda s, cell: s + cell.n * effect_on(cell.race_date))
+        total = F.aggregate(
+            "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * effect_on(cell.race_date)
+        )
         return total / (F.col("n_rows") + PENALTY)
 
     def product(effects: np.ndarray) -> np.ndarray:

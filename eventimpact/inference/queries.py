@@ -51,8 +51,8 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str, **options) -> D
     data = Dataset(spark, data_dir, **options)
     with data.store.update() as draft:
         monthly = sketches.month_sketches(data.prices)
-        stored = draft.replace(sketches.MONTH_SKETCHES, monthly, clustered=True)
-    return sketches.period_coverage(stored)
+        draft.replace(sketches.MONTH_SKETCHES, monthly, clustered=True)
+    return sketches.period_coverage(data.store.read(sketches.MONTH_SKETCHES))
 
 
 def heavy_tickers(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -35,14 +35,16 @@ def _seed(*keys: str) -> Column:
 
 def season_intervals(mart: DataFrame, level: float = 0.95) -> DataFrame:
     """A percentile interval for each team's season average, resampling whole race dates."""
+    tail = (1 - level) / 2
 
     @F.pandas_udf("ci_low double, ci_high double")
     def interval(seeds: pd.Series, totals: pd.Series, counts: pd.Series) -> pd.DataFrame:
         bounds = []
         for seed, total, count in zip(seeds, totals, counts):
-            drawn = np.random.default_rng(seed).integers(len(total), size=(BOOTSTRAP_DRAWS, len(total)))
+            shape = (BOOTSTRAP_DRAWS, len(total))
+            drawn = np.random.default_rng(seed).integers(len(total), size=shape)
             means = total[drawn].sum(axis=1) / count[drawn].sum(axis=1)
-            bounds.append(np.quantile(means, [(1 - level) / 2, (1 + level) / 2], method="inverted_cdf"))
+            bounds.append(np.quantile(means, [tail, 1 - tail], method="inverted_cdf"))
         return pd.DataFrame(bounds, columns=["ci_low", "ci_high"])
 
     dates = (

@@ -48,7 +48,7 @@ def month_sketches(prices: DataFrame) -> DataFrame:
 
 def period_coverage(sketches: DataFrame) -> DataFrame:
     """Estimates for every month, every year and 'all', from the monthly sketches alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")

@@ -63,9 +63,12 @@ def with_change(mart: DataFrame) -> DataFrame:
 
 
 def team_race_averages(mart: DataFrame) -> DataFrame:
-    """Per series, team and race date: the best finish and ``race_avg``, the sponsors' mean change."""
+    """Per series, team and race date: the best finish, and the mean change as ``race_avg``."""
     return (
         with_change(mart)
         .groupBy("series", *TEAM_DATE)
-        .agg(F.min("best_position").alias("best_position"), F.avg("price_change_pct").alias("race_avg"))
+        .agg(
+            F.min("best_position").alias("best_position"),
+            F.avg("price_change_pct").alias("race_avg"),
+        )
     )

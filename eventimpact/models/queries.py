@@ -54,6 +54,11 @@ def event_sponsors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return Dataset(spark, data_dir, **options).requests
 
 
+def ticker_fetch_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The date ranges to ask a price provider for, so that no bar is downloaded twice."""
+    return requests.fetch_ranges(Dataset(spark, data_dir, **options).requests)
+
+
 def event_window_join(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The daily bars that fall inside the window of each price request."""
     return Dataset(spark, data_dir, **options).window_bars

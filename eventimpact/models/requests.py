@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventimpact.functions.dates import add_business_days
 from eventimpact.functions.parsing import iso_date
 from eventimpact.models.keys import HISTORY, HISTORY_BAR, SPONSOR_EVENT
+from eventimpact.operators.intervals import with_run_number
 from eventimpact.operators.joins import HotKeys, range_join, skew_join
 
 WINDOW_DAYS = 5
@@ -17,12 +18,13 @@ SPONSORSHIP = ["constructor", "yfinance_ticker"]
 TYPICAL_RACES = 25
 
 
-def with_window(events: DataFrame, before: int = WINDOW_DAYS, after: int = WINDOW_DAYS) -> DataFrame:
+def with_window(
+    events: DataFrame, before: int = WINDOW_DAYS, after: int = WINDOW_DAYS
+) -> DataFrame:
     """Add the window of business days around ``race_date``. ``end_date`` is exclusive."""
     day = F.col("race_date")
-    return events.withColumns(
-        {"start_date": add_business_days(day, -before), "end_date": add_business_days(day, after + 1)}
-    )
+    start, end = add_business_days(day, -before), add_business_days(day, after + 1)
+    return events.withColumns({"start_date": start, "end_date": end})
 
 
 def team_dates(raw_results: DataFrame) -> DataFrame:
@@ -66,8 +68,24 @@ def sponsor_events(requests: DataFrame) -> DataFrame:
     return requests.select(*SPONSOR_EVENT, *WINDOW).distinct()
 
 
+def fetch_ranges(requests: DataFrame) -> DataFrame:
+    """The fewest date ranges per ticker that cover all its requests and no other day."""
+    windows = requests.groupBy("ticker", *WINDOW).agg(F.count("*").alias("n_requests"))
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    return (
+        with_run_number(windows, ["ticker"], start, end, 0, "range_no")
+        .groupBy("ticker", "range_no")
+        .agg(
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
+            F.sum("n_requests").alias("n_requests"),
+        )
+        .drop("range_no")
+    )
+
+
 def window_bars(requests: DataFrame, bars: DataFrame, tickers: HotKeys) -> DataFrame:
-    """Each request's bars. Every calendar day of the window counts, as some markets trade Sundays."""
+    """Each request's bars. Every day of the window counts, as some markets trade on Sundays."""
     joined = range_join(requests, bars, tickers, "ticker_date")
     return joined.select(*HISTORY_BAR, "currency", "open", "close", "high", "low", "volume")
 
@@ -76,7 +94,7 @@ def request_coverage(requests: DataFrame, bars: DataFrame, tickers: HotKeys) ->
     """Every request with its number of bars, and whether it has one on each side of the race."""
     days = bars.select("ticker", "ticker_date")
     joined = range_join(requests, days, tickers, "ticker_date", keep_unmatched=True)
+    two_sided = F.expr("(min(ticker_date) < race_date AND max(ticker_date) > race_date) IS TRUE")
     return joined.groupBy(*HISTORY, "display_name", *WINDOW).agg(
-        F.count("ticker_date").alias("n_bars"),
-        F.expr("(min(ticker_date) < race_date AND max(ticker_date) > race_date) IS TRUE AS two_sided"),
+        F.count("ticker_date").alias("n_bars"), two_sided.alias("two_sided")
     )

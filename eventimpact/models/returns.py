@@ -12,11 +12,17 @@ def ticker_returns(bars: DataFrame) -> DataFrame:
     """The change from each positive close to the ticker's next, however far apart they lie."""
     # A ticker has one bar a day, so the calendar bounds this window.
     by_date = Window.partitionBy("ticker").orderBy("ticker_date")
-    paired = bars.where("close > 0").withColumns(
-        {"previous_date": F.lag("ticker_date").over(by_date), "previous": F.lag("close").over(by_date)}
+    paired = bars.where("close > 0").select(
+        "ticker",
+        "ticker_date",
+        F.lag("ticker_date").over(by_date).alias("previous_date"),
+        F.lag("close").over(by_date).alias("previous_close"),
+        "close",
     )
-    return paired.where("previous_date IS NOT NULL").select(
-        "ticker", "ticker_date", "previous_date", percent_change("previous", "close").alias("return_pct")
+    return (
+        paired.where("previous_date IS NOT NULL")
+        .withColumn("return_pct", percent_change("previous_close", "close"))
+        .drop("previous_close", "close")
     )
 
 
@@ -29,12 +35,14 @@ def with_market(returns: DataFrame) -> DataFrame:
 
 
 def calendar_series(returns: DataFrame) -> DataFrame:
-    """Per ticker, ``returns`` for every calendar day from ``first_day`` on, null where it has none."""
-    steps = F.struct("ticker_date", F.datediff("ticker_date", "previous_date").alias("days"), "return_pct")
+    """Per ticker, ``returns`` for every calendar day from ``first_day`` on, null if it has none."""
+    days = F.datediff("ticker_date", "previous_date").alias("days")
+    steps = F.struct("ticker_date", days, "return_pct")
     gathered = returns.groupBy("ticker").agg(
         F.date_add(F.min("previous_date"), 1).alias("first_day"),
         F.sort_array(F.collect_list(steps)).alias("steps"),
     )
     # A return covers the days since the previous close, so padding each one fills the whole span.
     padded = "step -> array_repeat(double(NULL), step.days - 1) || array(step.return_pct)"
-    return gathered.selectExpr("ticker", "first_day", f"flatten(transform(steps, {padded})) AS returns")
+    filled = f"flatten(transform(steps, {padded})) AS returns"
+    return gathered.selectExpr("ticker", "first_day", filled)

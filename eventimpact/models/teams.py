@@ -10,7 +10,8 @@ from eventimpact.operators.validation import SHOWN_IN_ERRORS
 def with_display_name(rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Add ``display_name``; an unknown team shows as its id."""
     named = rows.join(teams, "constructor", "left")
-    return named.select(*rows.columns, F.coalesce("display_name", "constructor").alias("display_name"))
+    shown = F.coalesce("display_name", "constructor")
+    return named.select(*rows.columns, shown.alias("display_name"))
 
 
 def of_unknown_teams(rows: DataFrame, teams: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
         merges.append(materialize(edges.groupBy("node").agg(pick.alias("label"))))
         edges = materialize(_contracted(edges, merges[-1]))
 
-    labels = merges.pop() if merges else spokes.select("node", F.col("node").alias("label")).limit(0)
+    labels = merges.pop() if merges else edges.toDF("node", "label")
     for earlier in reversed(merges):
         later = labels.toDF("label", "final")
         labels = skew_join(earlier, later, ["label"], "left").select(
@@ -104,7 +104,7 @@ def pagerank(
         raise NotConvergedError(f"PageRank needs more than {MAX_PAGERANK_STEPS} steps")
 
     def labelled(scores: DataFrame, kind: str) -> DataFrame:
-        return scores.select(F.lit(kind).alias("kind"), F.col(kind).alias("node"), "n_links", "score")
+        return scores.selectExpr(f"'{kind}' AS kind", f"{kind} AS node", "n_links", "score")
 
     settled = state.withColumn("score", F.expr("checked + residual"))
     nodes = materialize(

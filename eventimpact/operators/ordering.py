@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventimpact.operators.joins import null_safe_join
+from eventimpact.operators.joins import is_small, null_safe_join
 from eventimpact.scratch import materialize
+from eventimpact.settings import rows_per_task
 
 SLICE = "_slice"
 
@@ -35,9 +36,11 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` over each row and those before it in its group."""
     slices = _sliced(rows, keys, order)
+    if keys and is_small(slices, rows_per_task(rows.sparkSession)):
+        return slices.select(*rows.columns, F.sum(weight).over(_so_far(keys, order)).alias(name))
     earlier = F.sum(F.sum(weight)).over(_earlier_slices(keys, F.asc(SLICE)))
     carried = slices.groupBy(*keys, SLICE).agg(earlier.alias("_earlier")).dropna(subset="_earlier")
-    total = F.zeroifnull("_earlier") + F.sum(weight).over(_slice_so_far(keys, order))
+    total = F.zeroifnull("_earlier") + F.sum(weight).over(_so_far([*keys, SLICE], order))
     return _with_carried(slices, carried, keys).select(*rows.columns, total.alias(name))
 
 
@@ -81,8 +84,8 @@ def nearest_join(
     carried = carried.where("_below IS NOT NULL OR _above IS NOT NULL")
     both = _with_carried(slices, carried, keys).withColumns(
         {
-            "_below": F.greatest("_below", F.max("_offer").over(_slice_so_far(keys, order))),
-            "_above": F.least("_above", F.min("_offer").over(_slice_so_far(keys, backward))),
+            "_below": F.greatest("_below", F.max("_offer").over(_so_far([*keys, SLICE], order))),
+            "_above": F.least("_above", F.min("_offer").over(_so_far([*keys, SLICE], backward))),
         }
     )
 
@@ -106,9 +109,9 @@ def _earlier_slices(keys: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_so_far(keys: Sequence[str], order: Order) -> WindowSpec:
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _with_carried(slices: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -113,7 +113,8 @@ def _load_seasons(draft: Draft, data: Dataset) -> None:
     seasons = results.select(ASKED_SEASON).distinct()
 
     def matching(stored: DataFrame, how: str) -> DataFrame:
-        return stored.withColumn("asked_season", whole_number("season")).join(seasons, ASKED_SEASON, how)
+        typed = stored.withColumn("asked_season", whole_number("season"))
+        return typed.join(seasons, ASKED_SEASON, how)
 
     deleted = matching(draft.read(RAW_RESULTS), "left_semi")
     fetch, retired, months = concurrently(
@@ -136,12 +137,14 @@ def _add(
     draft: Draft, fetch: PriceFetch, results: DataFrame, retired: DataFrame | None = None
 ) -> None:
     """Append results and their prices, deleting the prices of ``retired`` teams and dates."""
+    bad = bad_payloads(fetch.data.payloads)
+    newly_bad = bad.join(draft.read(REJECTED_PAYLOADS), "payload_id", "left_anti")
     bars, *_ = concurrently(
         draft.spark,
         partial(fetch.write, draft, retired),
         partial(draft.append, RAW_RESULTS, as_raw_results(results, fetch.data.as_of)),
         partial(draft.append, LOADED_ROUNDS, results.select(ASKED_ROUND).distinct()),
-        partial(draft.replace, REJECTED_PAYLOADS, bad_payloads(fetch.data.payloads)),
+        partial(draft.append, REJECTED_PAYLOADS, newly_bad),
     )
     fetch.finish(draft, bars, retired)
 

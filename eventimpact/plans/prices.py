@@ -46,7 +46,8 @@ class PriceFetch:
             months = STAGED_PRICES.partitions_of(replacing.dropna())
             kept = _without(draft.read(RAW_PRICES, months), replacing)
             draft.replace(RAW_PRICES, kept, months)
-        return as_window_bars(draft.append(RAW_PRICES, as_raw_prices(self.bars)))
+        draft.append(RAW_PRICES, as_raw_prices(self.bars))
+        return as_window_bars(draft.last_written(RAW_PRICES))
 
     def upsert(self, draft: Draft) -> DataFrame:
         """Write each bar in place of the stored rows of its history and day."""

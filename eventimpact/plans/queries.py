@@ -4,9 +4,12 @@ Jobs that change raw tables first copy them from the data folder if the store la
 input files are never touched.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.dataset import Dataset
+from eventimpact.errors import MissingTableError
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import MART, RAW_PRICES, RAW_RESULTS, STAGED_PRICES, STAGED_RESULTS
 from eventimpact.plans import loads, repairs, upkeep
@@ -125,8 +128,12 @@ def _import_raw_tables(data: Dataset, append: bool) -> DataFrame:
 
 
 def _with_raw_tables(data: Dataset, *tables: Table) -> Dataset:
-    stored = data.store.snapshot()
-    missing = {table: data.source(table.name) for table in tables if not stored.has(table)}
-    if missing:
-        loads.import_tables(data.store, missing)
+    stored, copies = data.store.snapshot(), {}
+    for table in tables:
+        # A table that is in neither place counts as empty.
+        with suppress(MissingTableError):
+            if not stored.has(table):
+                copies[table] = data.source(table.name)
+    if copies:
+        loads.import_tables(data.store, copies)
     return data

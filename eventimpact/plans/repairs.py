@@ -1,4 +1,4 @@
-"""Repairs for what an incremental load never revisits: lost prices, late prices, changed results."""
+"""Repairs for what an incremental load never revisits: lost or late prices, changed results."""
 
 from functools import partial
 
@@ -30,9 +30,10 @@ def fill_price_gaps(data: Dataset) -> DataFrame:
     A loader that stopped between its two writes leaves such gaps. Returns the added bars.
     """
     with data.store.update() as draft:
-        raced = stage_results(draft.read(RAW_RESULTS)).accepted.select(TEAM_DATE).dropna().distinct()
+        raced = stage_results(draft.read(RAW_RESULTS)).accepted.select(TEAM_DATE).distinct()
         priced = stage_prices(draft.read(RAW_PRICES)).accepted.select(TEAM_DATE).distinct()
-        fetch = PriceFetch(data, materialize(raced.join(priced, TEAM_DATE, "left_anti")))
+        gaps = raced.dropna().join(priced, TEAM_DATE, "left_anti")
+        fetch = PriceFetch(data, materialize(gaps))
         added = fetch.write(draft)
         fetch.finish(draft, added)
     return added
@@ -77,7 +78,8 @@ def apply_result_corrections(data: Dataset) -> DataFrame:
         )
 
         def replace_races() -> None:
-            months = RAW_RESULTS.partitions_of(_join_races(draft.read(RAW_RESULTS), races, "left_semi"))
+            replaced = _join_races(draft.read(RAW_RESULTS), races, "left_semi")
+            months = RAW_RESULTS.partitions_of(replaced)
             kept = _join_races(draft.read(RAW_RESULTS, months), races, "left_anti")
             corrected = _join_races(feed, races, "inner").select(kept.columns)
             draft.replace(RAW_RESULTS, kept.union(corrected), months)
@@ -85,8 +87,8 @@ def apply_result_corrections(data: Dataset) -> DataFrame:
 
         changes = position_changes(old, new).join(races, ROUND, "left_semi")
         log = changes.withColumn("merged_on", F.lit(data.as_of))
-        logged, _ = concurrently(data.spark, partial(draft.append, RESULT_CHANGES, log), replace_races)
-    return logged.drop("merged_on")
+        concurrently(data.spark, partial(draft.append, RESULT_CHANGES, log), replace_races)
+    return draft.last_written(RESULT_CHANGES).drop("merged_on")
 
 
 def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -110,6 +112,7 @@ def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _join_races(untyped: DataFrame, races: DataFrame, how: str) -> DataFrame:
-    typed = untyped.withColumns({"_season": whole_number("season"), "_round": whole_number("round")})
+    numbers = {"_season": whole_number("season"), "_round": whole_number("round")}
+    typed = untyped.withColumns(numbers)
     races = races.withColumnsRenamed({"season": "_season", "round": "_round"})
     return typed.join(races, ["series", "_season", "_round"], how).drop("_season", "_round")

@@ -4,7 +4,8 @@ WITH results AS (
     SELECT * FROM event_window_join
 ), sides AS (
     SELECT ticker, constructor, race_date,
-        list(close ORDER BY ticker_date DESC, close DESC) FILTER (ticker_date < race_date) AS earlier,
+        list(close ORDER BY ticker_date DESC, close DESC) FILTER (ticker_date < race_date)
+            AS earlier,
         list(close ORDER BY ticker_date, close DESC) FILTER (ticker_date > race_date) AS later
     FROM prices
     GROUP BY ALL

@@ -1,5 +1,8 @@
 WITH shared_races AS (
-    SELECT series, season, round FROM accepted_results GROUP BY ALL HAVING count(DISTINCT origin) = 2
+    SELECT series, season, round
+    FROM accepted_results
+    GROUP BY ALL
+    HAVING count(DISTINCT origin) = 2
 ), lowest AS (
     SELECT origin, series, season, round, driver, min(position) AS position
     FROM accepted_results JOIN shared_races USING (series, season, round)

@@ -62,7 +62,8 @@ def refresh_models(draft: Draft, strict: bool = False, create: bool = True) -> N
         partial(restage, RAW_RESULTS, STAGED_RESULTS),
         partial(restage, RAW_PRICES, STAGED_PRICES),
     )
-    months = draft.changed(STAGED_RESULTS) | draft.changed(STAGED_PRICES) if draft.has(MART) else None
+    restaged = draft.changed(STAGED_RESULTS) | draft.changed(STAGED_PRICES)
+    months = restaged if draft.has(MART) else None
     if months or (months is None and create):
         _rebuild_mart(draft, months)
 

@@ -31,12 +31,13 @@ def sort_payloads(store: Store, checked: DataFrame) -> DataFrame:
     Returns every answer's verdict; a sound answer is either 'current' or 'superseded'.
     """
     with store.update() as draft:
-        filed, bad = concurrently(
+        concurrently(
             store.spark,
             partial(draft.replace, CURRENT_PAYLOADS, current_payloads(checked)),
             partial(draft.replace, REJECTED_PAYLOADS, bad_payloads(checked)),
         )
-    verdicts = bad.select("payload_id", "verdict").union(filed.selectExpr("payload_id", "'current'"))
+    filed = draft.read(CURRENT_PAYLOADS).selectExpr("payload_id", "'current' AS verdict")
+    verdicts = filed.union(draft.read(REJECTED_PAYLOADS).select(filed.columns))
     landed = checked.select("payload_id", *REQUEST)
     return landed.join(verdicts, "payload_id", "left").fillna("superseded", "verdict")
 
@@ -44,9 +45,9 @@ def sort_payloads(store: Store, checked: DataFrame) -> DataFrame:
 def compact_prices(store: Store, prices: DataFrame) -> int:
     """Replace the staged prices by one row per bar, and report how many rows that removed."""
     with store.update() as draft:
-        before, after = concurrently(
-            store.spark, prices.count, lambda: draft.replace(STAGED_PRICES, compacted(prices)).count()
-        )
+        rewrite = partial(draft.replace, STAGED_PRICES, compacted(prices))
+        before, _ = concurrently(store.spark, prices.count, rewrite)
+        after = draft.read(STAGED_PRICES).count()
         counts = {"n_before": before, "n_after": after, "n_removed": before - after}
         draft.replace_with_row(COMPACTION_REPORT, counts)
     log.info("compaction removed %d of %d price rows", before - after, before)
@@ -60,8 +61,8 @@ def export_mart(store: Store, mart: DataFrame) -> str:
     """
     order = [F.asc_nulls_last(name) for name in EXPORT_ORDER]
     rows = numbered(mart, ["season"], order, "row_no", "bigint")
+    in_order = rows.repartitionByRange("season", "row_no").sortWithinPartitions("season", "row_no")
     with store.update() as draft:
-        in_order = rows.repartitionByRange("season", "row_no").sortWithinPartitions("season", "row_no")
         draft.replace(MART_EXPORT, in_order, clustered=True)
         (folder,) = draft.folders(MART_EXPORT)
     log.info("exported the mart to %s", folder)
@@ -70,8 +71,6 @@ def export_mart(store: Store, mart: DataFrame) -> str:
 
 def monthly_counts(stored: Snapshot, *tables: Table) -> DataFrame:
     """The rows of monthly tables per month. Rows whose date is unreadable have a null month."""
-    months = [
-        stored.read(table).select(F.lit(table.name).alias("table_name"), table.partition().alias("month"))
-        for table in tables
-    ]
-    return reduce(DataFrame.union, months).groupBy("table_name", "month").agg(F.count("*").alias("n_rows"))
+    months = [stored.read(table).select(F.lit(table.name), table.partition()) for table in tables]
+    rows = reduce(DataFrame.union, months).toDF("table_name", "month")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))

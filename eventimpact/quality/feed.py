@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.prices import finite
 from eventimpact.models.keys import HISTORY, SPONSOR_EVENT, TEAM_DATE
+from eventimpact.models.mart import history_closes
 from eventimpact.models.requests import sponsor_events
-from eventimpact.operators.asof import nearest_on_each_side
 from eventimpact.operators.joins import range_join, skew_join
 from eventimpact.operators.validation import Checked, split_by_rules
 from eventimpact.scratch import concurrently
-from eventimpact.sources.bars import PRICES
+from eventimpact.sources.bars import BAR, PRICES, dated_deliveries
 from eventimpact.sources.schemas import SOURCE_SCHEMAS
 from eventimpact.store import Store, Table
 
 PASSED_BARS = Table("passed_price_bars", SOURCE_SCHEMAS["price_bars"])
 REJECTED_BARS = Table("rejected_price_bars", f"{PASSED_BARS.schema}, reason string")
 
+# No real share gains or loses this factor in a day and is back the day after.
+SPIKE_FACTOR = 4
+
 
 def checked_deliveries(deliveries: DataFrame, exchanges: DataFrame) -> Checked:
     """Split deliveries into possible and impossible ones."""
@@ -40,12 +43,49 @@ def quarantine_deliveries(store: Store, deliveries: DataFrame, exchanges: DataFr
     """Store the deliveries that pass and those that don't, and return the latter."""
     passed, rejected = checked_deliveries(deliveries, exchanges)
     with store.update() as draft:
-        _, quarantined = concurrently(
+        concurrently(
             store.spark,
             partial(draft.replace, PASSED_BARS, passed, clustered=True),
             partial(draft.replace, REJECTED_BARS, rejected),
         )
-    return quarantined
+    return draft.read(REJECTED_BARS)
+
+
+def spikes(bars: DataFrame) -> DataFrame:
+    """Closes far above or far below both neighbours, as a misplaced decimal point makes them."""
+    # A ticker has one bar a day, so the calendar bounds this window.
+    by_date = Window.partitionBy("ticker").orderBy("ticker_date")
+    return (
+        bars.where("close > 0")
+        .select(
+            *BAR,
+            "bar_id",
+            F.lag("close").over(by_date).alias("previous_close"),
+            "close",
+            F.lead("close").over(by_date).alias("next_close"),
+        )
+        .dropna()
+        .where(
+            f"close >= {SPIKE_FACTOR} * greatest(previous_close, next_close) "
+            f"OR {SPIKE_FACTOR} * close <= least(previous_close, next_close)"
+        )
+    )
+
+
+def restatements(deliveries: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """The bars whose last delivery has another close than their first."""
+    version = F.struct("fetched_at", "bar_id", "close")
+    return (
+        dated_deliveries(deliveries, exchanges)
+        .groupBy(*BAR)
+        .agg(
+            F.count("*").alias("n_deliveries"),
+            F.min(version)["close"].alias("first_close"),
+            F.max(version)["close"].alias("last_close"),
+            F.max("fetched_at").alias("restated_at"),
+        )
+        .where("NOT first_close <=> last_close")
+    )
 
 
 def coverage_by_team(coverage: DataFrame) -> DataFrame:
@@ -103,15 +143,15 @@ def gap_runs(bars: DataFrame) -> DataFrame:
 
 def shifted_closes(requests: DataFrame, local_bars: DataFrame, utc_bars: DataFrame) -> DataFrame:
     """The requests whose closes around the race depend on which of two datings the bars have."""
-    bars = local_bars.withColumn("in_utc", F.lit(False)).union(utc_bars.withColumn("in_utc", F.lit(True)))
+    bars = local_bars.selectExpr("*", "false AS in_utc").union(utc_bars.selectExpr("*", "true"))
     # A ticker's closes are the same for all its teams, so they are found once per race date.
     inside = range_join(sponsor_events(requests), bars, ["ticker"], "ticker_date")
-    closes = nearest_on_each_side(inside, [*SPONSOR_EVENT, "in_utc"], "race_date", "ticker_date", "close")
+    closes = history_closes(inside, [*SPONSOR_EVENT, "in_utc"], "close")
     compared = closes.groupBy(*SPONSOR_EVENT).agg(
-        F.expr("max(before_value) FILTER (WHERE NOT in_utc) AS local_before"),
-        F.expr("max(after_value) FILTER (WHERE NOT in_utc) AS local_after"),
-        F.expr("max(before_value) FILTER (WHERE in_utc) AS utc_before"),
-        F.expr("max(after_value) FILTER (WHERE in_utc) AS utc_after"),
+        F.expr("max(before_close) FILTER (WHERE NOT in_utc) AS local_before"),
+        F.expr("max(after_close) FILTER (WHERE NOT in_utc) AS local_after"),
+        F.expr("max(before_close) FILTER (WHERE in_utc) AS utc_before"),
+        F.expr("max(after_close) FILTER (WHERE in_utc) AS utc_after"),
     )
     shifted = compared.where("NOT (local_before <=> utc_before AND local_after <=> utc_after)")
     return skew_join(requests.select(HISTORY), shifted, SPONSOR_EVENT)

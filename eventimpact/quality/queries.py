@@ -32,6 +32,11 @@ def missing_rounds(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return results.unanswered_rounds(data.calendar, data.payloads)
 
 
+def rescheduled_races(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Rounds whose date has changed since the calendar first listed them, moving their window."""
+    return results.moved_rounds(Dataset(spark, data_dir, **options).payloads)
+
+
 def price_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many of each team's sponsors the price feed covers at each race."""
     return feed.coverage_by_team(Dataset(spark, data_dir, **options).coverage)
@@ -56,6 +61,17 @@ def bar_quality_audit(spark: SparkSession, data_dir: str, **options) -> DataFram
     return quarantined.select("bar_id", "ticker", "reason")
 
 
+def price_spike_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """One-day jumps that look valid bar by bar, yet would dominate any average they enter."""
+    return feed.spikes(Dataset(spark, data_dir, **options).bars)
+
+
+def bar_restatements(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Closes that the price feed changed after delivering them, which stored copies may predate."""
+    data = Dataset(spark, data_dir, **options)
+    return feed.restatements(data.deliveries, data.exchanges)
+
+
 def price_gap_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Suspensions and feed holes: runs of trading days without a close for a ticker."""
     return feed.gap_runs(Dataset(spark, data_dir, **options).bars)

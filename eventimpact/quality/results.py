@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from eventimpact.models.keys import ROUND
 from eventimpact.models.teams import of_unknown_teams
 from eventimpact.operators.validation import first_reason
-from eventimpact.sources.payloads import current_payloads, due_rounds, nested_results
+from eventimpact.sources.payloads import (
+    calendar_entries,
+    current_payloads,
+    due_rounds,
+    nested_results,
+)
 
 
 def unknown_team_counts(stored: DataFrame, landed: DataFrame, teams: DataFrame) -> DataFrame:
@@ -20,7 +25,11 @@ def unknown_team_counts(stored: DataFrame, landed: DataFrame, teams: DataFrame)
 def unanswered_rounds(calendar: DataFrame, checked: DataFrame) -> DataFrame:
     """The due rounds without results: 'never_asked', answered 'empty', or always 'failed'."""
     asked = checked.where("endpoint = 'results'")
-    answered = nested_results(current_payloads(asked)).where("array_size(results) > 0")
+    answered = (
+        nested_results(current_payloads(asked))
+        .where("array_size(results) > 0")
+        .selectExpr("series", "asked_season AS season", "asked_round AS round")
+    )
     attempts = asked.groupBy(*ROUND).agg(
         F.count("*").alias("n_attempts"), F.count("verdict").alias("n_failed")
     )
@@ -29,8 +38,23 @@ def unanswered_rounds(calendar: DataFrame, checked: DataFrame) -> DataFrame:
     )
     return (
         due_rounds(calendar)
-        .join(answered.select("series", "asked_season", "asked_round").toDF(*ROUND), ROUND, "left_anti")
+        .join(answered, ROUND, "left_anti")
         .join(attempts, ROUND, "left")
         .fillna(0, "n_attempts")
         .select(*ROUND, "n_attempts", reason.alias("reason"))
     )
+
+
+def moved_rounds(checked: DataFrame) -> DataFrame:
+    """The rounds that the first and the last calendar to date them put on different days."""
+    listing = F.struct("fetched_at", "payload_id", "race_date")
+    return (
+        calendar_entries(checked.where("verdict IS NULL"))
+        .groupBy(*ROUND)
+        .agg(
+            F.min(listing)["race_date"].alias("first_date"),
+            F.max(listing)["race_date"].alias("race_date"),
+        )
+        .withColumn("days_moved", F.datediff("race_date", "first_date"))
+        .where("days_moved != 0")
+    )

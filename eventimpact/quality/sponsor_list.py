@@ -49,7 +49,8 @@ def line_issues(
 
 def no_longer_trading(sponsors: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """The listed symbols that never had a positive close, or none in the last 30 days."""
-    last_trades = bars.where("close > 0").groupBy("ticker").agg(F.max("ticker_date").alias("last_date"))
+    trades = bars.where("close > 0")
+    last_trades = trades.groupBy("ticker").agg(F.max("ticker_date").alias("last_date"))
     status = first_reason(
         {"never_traded": "last_date IS NULL", "stopped": F.col("last_date") < as_of - STOPPED_AFTER}
     )

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT constructor, race_date, s.ticker IS NOT NULL AS in_store, f.ticker IS NOT NULL AS in_feed,
+    SELECT constructor, race_date,
+        s.ticker IS NOT NULL AS in_store, f.ticker IS NOT NULL AS in_feed,
         (s.ticker_open, s.ticker_close, s.high, s.low, s.volume)
             IS NOT DISTINCT FROM (f.open, f.close, f.high, f.low, f.volume) AS same
     FROM compact_ticker_data s

@@ -18,8 +18,8 @@ def dropouts(results: DataFrame, prices: DataFrame) -> DataFrame:
             F.count("*").alias("n_days"),
             F.min("ticker_date").alias("first_date"),
             F.max("ticker_date").alias("last_date"),
-            F.expr("max_by(ticker_close, ticker_date) FILTER (WHERE ticker_date < race_date) before"),
-            F.expr("min_by(ticker_close, ticker_date) FILTER (WHERE ticker_date > race_date) after"),
+            F.expr("max_by(ticker_close, if(ticker_date < race_date, ticker_date, NULL)) before"),
+            F.expr("min_by(ticker_close, if(ticker_date > race_date, ticker_date, NULL)) after"),
         )
     )
     raced = results.selectExpr(*TEAM_DATE, "true AS raced").distinct()
@@ -39,7 +39,8 @@ def dropouts(results: DataFrame, prices: DataFrame) -> DataFrame:
 def drift(prices: DataFrame, window_bars: DataFrame) -> DataFrame:
     """Per team and race date on both sides, how the stored bars compare with the feed's."""
     stored = compacted(prices).selectExpr(
-        *HISTORY_BAR, "struct(ticker_open AS open, ticker_close AS close, high, low, volume) AS stored"
+        *HISTORY_BAR,
+        "struct(ticker_open AS open, ticker_close AS close, high, low, volume) AS stored",
     )
     fed = window_bars.selectExpr(*HISTORY_BAR, "struct(open, close, high, low, volume) AS fed")
     return (

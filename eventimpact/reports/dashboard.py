@@ -56,7 +56,8 @@ def with_labels(mart: DataFrame, prices: DataFrame) -> DataFrame:
 def metric_tiles(mart: DataFrame, prices: DataFrame, teams: DataFrame) -> DataFrame:
     """The labels of every mart row, beside its team's name and mean change in that race."""
     averages = mart.groupBy(*TEAM_RACE).agg(F.avg("price_change_pct").alias("team_avg_variation"))
-    tiles = HotKeys(mart, TEAM_RACE).join(with_labels(mart, prices), with_display_name(averages, teams))
+    labelled, named = with_labels(mart, prices), with_display_name(averages, teams)
+    tiles = HotKeys(mart, TEAM_RACE).join(labelled, named)
     return tiles.select(
         *MART_KEY, "display_name", "best_position", "currency", *LABELS, "team_avg_variation"
     )
@@ -86,12 +87,15 @@ def team_choices(mart: DataFrame, teams: DataFrame) -> DataFrame:
 
 def named_races(mart: DataFrame) -> DataFrame:
     """The first round and date of each race name of a team's season."""
-    return mart.groupBy(*BOARD).agg(F.min("round").alias("round"), F.min("race_date").alias("race_date"))
+    return mart.groupBy(*BOARD).agg(
+        F.min("round").alias("round"), F.min("race_date").alias("race_date")
+    )
 
 
 def race_choices(mart: DataFrame) -> DataFrame:
     """Each team's race names of a season, numbered in round order."""
-    return numbered(named_races(mart), TEAM_SEASON, ["round", F.asc_nulls_last("race_name")], "place")
+    order = ["round", F.asc_nulls_last("race_name")]
+    return numbered(named_races(mart), TEAM_SEASON, order, "place")
 
 
 def ticker_choices(mart: DataFrame, prices: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ def ticker_choices(mart: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def selection_metrics(mart: DataFrame) -> DataFrame:
-    """The mart row shown for each team, race name and ticker: the earliest, if there are several."""
+    """The mart row shown for each team, race name and ticker; of several, the earliest."""
     keys = [*BOARD, "ticker"]
     shown = first_per_group(mart, keys, ["race_date", "round"])
     return shown.select(*keys, *CLOSES, "best_position")
@@ -136,7 +140,8 @@ def race_page(
     board = in_race.where(F.col("constructor") == constructor)
     shown = F.lit(True) if ticker is None else F.col("ticker") == ticker
     own_prices = prices.where(shown).join(board.select("ticker"), "ticker", "left_semi")
-    charted = own_prices.where(F.col("constructor") == constructor).join(board, HISTORY, "left_semi")
+    team_prices = own_prices.where(F.col("constructor") == constructor)
+    charted = team_prices.join(board, HISTORY, "left_semi")
     return RacePage(
         tiles=metric_tiles(board, own_prices, teams).where(shown).orderBy("ticker", "race_date"),
         chart=chart_bars(charted).orderBy(*HISTORY, "ticker_date"),

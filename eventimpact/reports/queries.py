@@ -105,6 +105,12 @@ def variation_by_finish(spark: SparkSession, data_dir: str, **options) -> DataFr
     return summaries.by_finish(Dataset(spark, data_dir, **options).saved_mart)
 
 
+def variation_by_surprise(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How shares moved after unexpectedly good or bad finishes, as expected ones are priced in."""
+    data = Dataset(spark, data_dir, **options)
+    return summaries.by_surprise(data.results, data.mart)
+
+
 def variation_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The mart summed up at four grains, from one team's season to everything."""
     return summaries.rolled_up(Dataset(spark, data_dir, **options).mart)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.aggregates import share_positive
 from eventimpact.functions.prices import comparable, finish_band
-from eventimpact.models.keys import SEASON, TEAM_RACE
+from eventimpact.models.keys import SEASON, TEAM_RACE, TEAM_SEASON
 from eventimpact.models.mart import team_race_averages, with_change
 from eventimpact.operators.joins import null_safe_join
 from eventimpact.operators.medians import median_by
@@ -13,6 +13,9 @@ from eventimpact.operators.medians import median_by
 # A rollup's grain, by how many of its three columns are summed over.
 GRAINS = ["team", "series", "season", "all"]
 FORM_RACES = 5
+# A finish is a surprise if it is at most half, or at least twice, the team's usual position.
+SURPRISE_FACTOR = 2
+MIN_EARLIER_RACES = 3
 
 
 def season_totals(mart: DataFrame, reloaded: DataFrame) -> DataFrame:
@@ -40,7 +43,13 @@ def by_finish(mart: DataFrame) -> DataFrame:
         share_positive("price_change_pct").alias("share_up"),
     )
     return summary.select(
-        "season", "finish", "n_rows", "avg_variation", "median_variation", "stddev_variation", "share_up"
+        "season",
+        "finish",
+        "n_rows",
+        "avg_variation",
+        "median_variation",
+        "stddev_variation",
+        "share_up",
     )
 
 
@@ -81,6 +90,35 @@ def form_trend(mart: DataFrame) -> DataFrame:
     ).drop("race_no")
 
 
+def by_surprise(results: DataFrame, mart: DataFrame) -> DataFrame:
+    """Changes per season after finishes 'better' than, 'worse' than or as 'expected'.
+
+    The expectation is the team's mean finish on its earlier race dates of the season.
+    """
+    team_day = [*TEAM_SEASON, "race_date"]
+    finishes = results.groupBy(*team_day).agg(F.min("position").alias("finish")).dropna()
+    # One row per race date, so the calendar bounds the window.
+    by_date = Window.partitionBy(*TEAM_SEASON).orderBy("race_date")
+    usual = F.avg("finish").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    surprise = (
+        F.when(F.col("finish") * SURPRISE_FACTOR <= usual, "better")
+        .when(F.col("finish") >= usual * SURPRISE_FACTOR, "worse")
+        .otherwise("expected")
+    )
+    known_form = F.row_number().over(by_date) > MIN_EARLIER_RACES
+    judged = finishes.select(*team_day, F.when(known_form, surprise).alias("surprise")).dropna()
+    return (
+        with_change(mart)
+        .join(judged, team_day)
+        .groupBy("season", "surprise")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("price_change_pct").alias("avg_variation"),
+            share_positive("price_change_pct").alias("share_up"),
+        )
+    )
+
+
 def by_driver(results: DataFrame, mart: DataFrame) -> DataFrame:
     """Each racing driver's mean sponsor change, overall and in the races they led their team in."""
     entries = results.groupBy(*TEAM_RACE, "driver").agg(F.min("position").alias("position"))
@@ -98,6 +136,6 @@ def by_driver(results: DataFrame, mart: DataFrame) -> DataFrame:
             F.count("*").alias("n_entries"),
             F.count_if("led").alias("n_led"),
             F.expr("sum(total) / sum(n_changes) AS avg_variation"),
-            F.expr("sum(if(led, total, NULL)) / sum(if(led, n_changes, NULL)) AS avg_led_variation"),
+            F.expr("sum(if(led, total, 0)) / sum(if(led, n_changes, NULL)) AS avg_led_variation"),
         )
     )

@@ -1,9 +1,20 @@
-"""Input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""Input tables: files or folders named ``<table>.parquet``, ``.json`` or ``.csv`` in one folder."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventimpact.errors import MissingTableError
 from eventimpact.files import Location
 from eventimpact.sources.schemas import SOURCE_SCHEMAS
+from eventimpact.sources.sponsor_csv import CSV_READING, read_sponsor_csv
+
+# In order of preference. In text files, a timestamp without an offset is in UTC.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
+    "csv": {**CSV_READING, "timeZone": "UTC"},
+}
 
 # Feeds that cost far more to decode than to shuffle, and the unique id that spreads each evenly.
 FEED_IDS = {"api_payloads": "payload_id", "price_bars": "bar_id"}
@@ -11,14 +22,34 @@ FEED_IDS = {"api_payloads": "payload_id", "price_bars": "bar_id"}
 NARROW_SCAN_BYTES = range(256 * 1024, 16 * 1024 * 1024)
 
 
-def source_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+class Source(NamedTuple):
+    """Where an input table lies, and in which format."""
+
+    name: str
+    format: str
+    location: Location
+
+    def load(self, streaming: bool = False, **options) -> DataFrame:
+        """Read the table with its declared schema."""
+        spark = self.location.spark
+        reader = (spark.readStream if streaming else spark.read).schema(SOURCE_SCHEMAS[self.name])
+        reader = reader.format(self.format).options(**FORMAT_OPTIONS[self.format], **options)
+        return reader.load(self.location.path)
+
+
+def find_source(spark: SparkSession, data_dir: str, name: str) -> Source:
+    for file_format in FORMAT_OPTIONS:
+        location = Location(spark, f"{data_dir}/{name}.{file_format}")
+        if location.exists():
+            return Source(name, file_format, location)
+    raise MissingTableError(f"{data_dir} has no table {name} as {' or '.join(FORMAT_OPTIONS)}")
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    path = source_path(data_dir, name)
-    rows = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-    if name in FEED_IDS and Location(spark, path).size() in NARROW_SCAN_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, FEED_IDS[name])
-    return rows
+    """An input table, ready to be processed on all cores."""
+    source = find_source(spark, data_dir, name)
+    if (name, source.format) == ("sponsors", "csv"):
+        return read_sponsor_csv(spark, source.location.path)
+    if name in FEED_IDS and source.location.size() in NARROW_SCAN_BYTES:
+        return source.load().repartition(spark.sparkContext.defaultParallelism, FEED_IDS[name])
+    return source.load()

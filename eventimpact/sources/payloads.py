@@ -80,19 +80,28 @@ def payloads_for(
     )
 
 
-def race_calendar(current: DataFrame, as_of: date) -> DataFrame:
-    """The dated races of every season, whether each has been run, and the latest round that has."""
-    entries = _entries(current.where("endpoint = 'races' AND round IS NULL"), RACE_SCHEMA)
+def calendar_entries(answers: DataFrame) -> DataFrame:
+    """The races with a readable round and date in every answer for a whole season's calendar."""
+    entries = _entries(answers.where("endpoint = 'races' AND round IS NULL"), RACE_SCHEMA)
     races = entries.select(
+        "payload_id",
+        "fetched_at",
         "series",
         "season",
         whole_number("entry.round").alias("round"),
         F.col("entry.raceName").alias("race_name"),
         iso_date("entry.date").alias("race_date"),
     )
+    return races.dropna(subset=["round", "race_date"])
+
+
+def race_calendar(current: DataFrame, as_of: date) -> DataFrame:
+    """Every season's dated races, whether each has been run, and the latest round that has."""
+    # A season's races come from one answer, which bounds the window.
     latest = F.expr("max(if(completed, round, 0))").over(Window.partitionBy("series", "season"))
     return (
-        races.dropna(subset=["round", "race_date"])
+        calendar_entries(current)
+        .drop("payload_id", "fetched_at")
         .withColumn("completed", F.col("race_date") <= as_of)
         .withColumn("latest_round", latest)
         .distinct()
@@ -170,5 +179,5 @@ def season_teams(current: DataFrame) -> DataFrame:
 
 
 def _entries(payloads: DataFrame, schema: str) -> DataFrame:
-    texts = payloads.select("payload_id", *REQUEST, F.explode("entries").alias("text"))
+    texts = payloads.withColumn("text", F.explode("entries")).drop("entries")
     return texts.withColumn("entry", computed_once(F.from_json("text", schema))).drop("text")

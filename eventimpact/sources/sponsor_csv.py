@@ -16,6 +16,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Values may span lines. A wrong header or a malformed line fails the read.
+CSV_READING = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def write_sponsor_csv(sponsors: DataFrame, path: str) -> None:
@@ -23,15 +25,15 @@ def write_sponsor_csv(sponsors: DataFrame, path: str) -> None:
     sponsors.select("line_no", *SPONSOR_TEXT).write.options(**DIALECT, quoteAll="true").csv(path)
 
 
-def read_sponsor_csv(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def read_sponsor_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the list as text, so that codes such as '0012345', '1E5' and 'NA' survive.
 
-    Empty text becomes null. A wrong header or a malformed line fails the read. Files that are not
-    ``numbered`` have only the six text columns, and get a ``line_no`` that rises within each file.
+    Empty text becomes null. Files without a ``line_no`` column get one that rises within each file.
     """
+    header = spark.read.text(path).first()
+    numbered = header is None or "line_no" in header.value
     schema = StructType.fromDDL(SOURCE_SCHEMAS["sponsors"])
-    reader = spark.read.options(**DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
-    lines = reader.schema(schema if numbered else schema[1:]).csv(path)
+    lines = spark.read.options(**CSV_READING).schema(schema if numbered else schema[1:]).csv(path)
     line_no = F.col("line_no") if numbered else F.monotonically_increasing_id() + 1
     text = [F.nullif(name, F.lit("")).alias(name) for name in SPONSOR_TEXT]
     return lines.select(line_no.alias("line_no"), *text)

@@ -21,9 +21,12 @@ MERGED_SPONSORS = Table(
     "constructor string, yfinance_ticker string, sponsor string, ticker string, exchange string, "
     "currency string, edit_id bigint",
 )
-REJECTED_EDITS = Table("rejected_sponsor_edits", f"{SOURCE_SCHEMAS['sponsor_edits']}, reason string")
+REJECTED_EDITS = Table(
+    "rejected_sponsor_edits", f"{SOURCE_SCHEMAS['sponsor_edits']}, reason string"
+)
 PERIODS = Table(
-    "sponsorship_periods", "constructor string, yfinance_ticker string, valid_from date, valid_to date"
+    "sponsorship_periods",
+    "constructor string, yfinance_ticker string, valid_from date, valid_to date",
 )
 
 
@@ -56,10 +59,11 @@ def edited_list(sponsors: DataFrame, edits: DataFrame, as_of: date) -> DataFrame
 
 def merge_edits(store: Store, sponsors: DataFrame, edits: DataFrame, as_of: date) -> None:
     """Store the edited list, and quarantine the invalid edits."""
+    merged = edited_list(sponsors, edits, as_of)
     with store.update() as draft:
         concurrently(
             store.spark,
-            partial(draft.replace, MERGED_SPONSORS, edited_list(sponsors, edits, as_of), clustered=True),
+            partial(draft.replace, MERGED_SPONSORS, merged, clustered=True),
             partial(draft.replace, REJECTED_EDITS, checked_edits(edits).rejected),
         )
 
@@ -86,7 +90,7 @@ def active_periods(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
 
 def race_day_requests(pairs: DataFrame, teams: DataFrame, periods: DataFrame) -> DataFrame:
     """Price requests for the sponsors that each team had on the day of the race."""
-    listed = periods.withColumnsRenamed({"constructor": "display_name", "yfinance_ticker": "ticker"})
+    listed = periods.toDF("display_name", "ticker", "valid_from", "valid_to")
     return (
         requests_from(pairs, teams, listed)
         .where("valid_from <= race_date AND (valid_to IS NULL OR race_date < valid_to)")

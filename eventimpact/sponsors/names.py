@@ -48,7 +48,7 @@ def resolve_lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
     that show it agree. Lines without any stay 'unmatched'.
     """
     lines = materialize(_lines(sponsors, edits))
-    known = lines.where("by_symbol IS NOT NULL").selectExpr("*", "by_symbol AS symbol", "1 AS votes")
+    known = lines.withColumn("symbol", F.col("by_symbol")).where("symbol IS NOT NULL")
     names = materialize(_majority(known, ["name_key"]))
     spellings = lines.select("name_key").distinct().join(names, "name_key", "left_anti")
     name_matches = names.selectExpr("name_key", "symbol AS by_name").unionByName(
@@ -63,8 +63,10 @@ def resolve_lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
         lambda: HotKeys(lines, ["name_key"]),
     )
     evidence = ["symbol", "listing", "name", "similar_name"]
+    looked_up = frequent_listings.join(lines, listings, "left")
+    looked_up = frequent_names.join(looked_up, name_matches, "left")
     matched = materialize(
-        frequent_names.join(frequent_listings.join(lines, listings, "left"), name_matches, "left").select(
+        looked_up.select(
             "origin",
             "line_id",
             "constructor",
@@ -100,7 +102,7 @@ def _lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
 
 def _majority(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each non-null key, the symbol that has more than half of its votes, if one does."""
-    tallies = votes.dropna(subset=list(keys)).groupBy(*keys, "symbol").agg(F.sum("votes").alias("n"))
+    tallies = votes.dropna(subset=list(keys)).groupBy(*keys, "symbol").agg(F.count("*").alias("n"))
     leaders = tallies.groupBy(*keys).agg(
         F.max(F.struct("n", "symbol")).alias("leader"), F.sum("n").alias("total")
     )

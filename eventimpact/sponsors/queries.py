@@ -23,7 +23,8 @@ def sponsorship_periods(spark: SparkSession, data_dir: str, **options) -> DataFr
     data = Dataset(spark, data_dir, **options)
     periods = edits.active_periods(data.sponsors, data.sponsor_edits)
     with data.store.update() as draft:
-        return draft.replace(edits.PERIODS, periods, clustered=True)
+        draft.replace(edits.PERIODS, periods, clustered=True)
+    return data.store.read(edits.PERIODS)
 
 
 def point_in_time_variation(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -25,6 +25,7 @@ PARTITION = "part"
 WHOLE = "all"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 VERSIONS = "_versions"
+MAX_PARTITION_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class Snapshot:
     def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table, or some of its partitions."""
         return [
-            f"{self.root.path}/{table.name}/{folder}"
+            self._path(table, folder)
             for partition, folders in sorted(self._partitions(table).items())
             if partitions is None or partition in partitions
             for folder in folders
@@ -103,6 +104,9 @@ class Snapshot:
     def _manifest_file(self, version: int) -> Location:
         return self.root / f"{VERSIONS}/{version:010d}.json"
 
+    def _path(self, table: Table, folder: str) -> str:
+        return f"{self.root.path}/{table.name}/{folder}"
+
     def _partitions(self, table: Table) -> dict[str, list[str]]:
         return self._manifest["tables"].get(table.name, {}).get("partitions", {})
 
@@ -124,20 +128,25 @@ class Draft(Snapshot):
         super().__init__(root, version)
         self._published = json.dumps(self._manifest)
         self._changed: dict[str, set[str]] = defaultdict(set)
+        self._last_written: dict[str, list[str]] = {}
         self._made: list[OwnFolder] = []
 
     def changed(self, table: Table) -> set[str]:
         """The partitions of a table that this draft has added to, rewritten or emptied."""
         return set(self._changed[table.name])
 
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of this draft's latest write to a table, as stored."""
+        return self._read_folders(table, self._last_written[table.name])
+
     def replace(
         self,
         table: Table,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         clustered: bool = False,
-    ) -> DataFrame:
-        """Put ``rows`` in place of the table, or of some partitions, and return them as stored.
+    ) -> None:
+        """Put ``rows`` in place of the table, or of some of its partitions.
 
         Rows of other partitions are appended. Pass ``clustered`` to skip the shuffle when each
         task already holds few partitions.
@@ -147,8 +156,7 @@ class Draft(Snapshot):
         for partition, folder in written.items():
             self._partitions(table).setdefault(partition, []).append(folder)
         self._changed[table.name].update(written)
-        base = f"{self.root.path}/{table.name}"
-        return self._read_folders(table, [f"{base}/{folder}" for folder in written.values()])
+        self._last_written[table.name] = [self._path(table, folder) for folder in written.values()]
 
     def replace_with_row(self, table: Table, values: Mapping[str, object]) -> None:
         """Make one row of plain values, such as a job's counts, the whole table."""
@@ -156,9 +164,12 @@ class Draft(Snapshot):
         row = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in fields]
         self.replace(table, self.spark.range(1, numPartitions=1).select(row), clustered=True)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without touching the stored files, and return them as stored."""
-        return self.replace(table, rows, partitions=())
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows in new files. Partitions that many appends have scattered are merged first."""
+        stored = self._partitions(table)
+        if scattered := [name for name in stored if len(stored[name]) >= MAX_PARTITION_FOLDERS]:
+            self.replace(table, self.read(table, scattered), scattered)
+        self.replace(table, rows, partitions=())
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Delete the stored rows that match a row of ``keys`` in all its columns, and add ``rows``.

@@ -50,11 +50,12 @@ def update_closes(draft: Draft, raw_prices: DataFrame, table: Table = EVENT_CLOS
 def interleaved(raw_results: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Two streams as one, so that each advances at its own pace under a single checkpoint."""
     results = raw_results.select(F.struct("*").alias("result"))
-    return results.unionByName(raw_prices.select(F.struct("*").alias("price")), allowMissingColumns=True)
+    prices = raw_prices.select(F.struct("*").alias("price"))
+    return results.unionByName(prices, allowMissingColumns=True)
 
 
 def update_overview(draft: Draft, batch: DataFrame) -> None:
-    """Apply a batch of ``interleaved`` rows: redo the touched months' totals, then add up months."""
+    """Apply a batch of ``interleaved`` rows: redo the touched months, then add up all months."""
     results = stage_results(batch.where("result IS NOT NULL").select("result.*")).accepted
     prices = batch.where("price IS NOT NULL").select("price.*")
     lowest = partial(best_positions, position="best_position")
@@ -85,5 +86,5 @@ def update_overview(draft: Draft, batch: DataFrame) -> None:
 
 def _nearest_closes(closes: DataFrame) -> DataFrame:
     """A history's two closes stand for all its bars so far, so they are merged as bars."""
-    sides = "stack(2, before_date, before_close, after_date, after_close) AS (ticker_date, ticker_close)"
-    return history_closes(closes.selectExpr(*HISTORY, sides))
+    sides = F.expr("stack(2, before_date, before_close, after_date, after_close)")
+    return history_closes(closes.select(*HISTORY, sides.alias("ticker_date", "ticker_close")))

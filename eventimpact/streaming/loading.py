@@ -39,7 +39,7 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     stops being so. Prices are fetched again for just the teams and dates of those rows.
     """
     if draft.folders(RAW_RESULTS) and not draft.has(STREAMED_RESULTS):
-        raise StoreMismatchError(f"{draft.root.path} was filled by batch loads; stream into a new store")
+        raise StoreMismatchError(f"{draft.root.path} was filled by batch loads; use a new store")
     checked = materialize(checked_payloads(payloads, data.as_of))
     sound = checked.where("verdict IS NULL AND endpoint != 'constructors'").select(ANSWERS.columns)
     _, answers = concurrently(
@@ -52,12 +52,14 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     if not months:
         return
 
-    kept = draft.read(STREAMED_RESULTS, months).join(changes.where("NOT added"), "payload_id", "left_anti")
+    removed = changes.where("NOT added")
+    kept = draft.read(STREAMED_RESULTS, months).join(removed, "payload_id", "left_anti")
     results = kept.unionByName(changes.where("added").drop("added"))
     touched = team_dates(changes)
+    still_raced = null_safe_join(team_dates(results), touched, TEAM_DATE, "left_semi")
 
     def replace_prices() -> tuple[PriceFetch, DataFrame]:
-        fetch = PriceFetch(data, null_safe_join(team_dates(results), touched, TEAM_DATE, "left_semi"))
+        fetch = PriceFetch(data, still_raced)
         return fetch, fetch.write(draft, replacing=touched)
 
     (fetch, bars), *_ = concurrently(
@@ -72,7 +74,9 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
 def _keep_newest(draft: Draft, sound: DataFrame) -> DataFrame:
     """Merge new answers into the stored ones, and return all answers of their years."""
     years = ANSWERS.partitions_of(sound)
-    return draft.replace(ANSWERS, newest_answers(draft.read(ANSWERS, years).union(sound)), years, clustered=True)
+    newest = newest_answers(draft.read(ANSWERS, years).union(sound))
+    draft.replace(ANSWERS, newest, years, clustered=True)
+    return draft.read(ANSWERS, years)
 
 
 def _changes(draft: Draft, answers: DataFrame, seasons: DataFrame, data: Dataset) -> DataFrame:
@@ -83,4 +87,5 @@ def _changes(draft: Draft, answers: DataFrame, seasons: DataFrame, data: Dataset
     new = due.join(stored.select("payload_id").distinct(), "payload_id", "left_anti")
     added = as_raw_results(result_rows(new), data.as_of).select(STREAMED_RESULTS.columns)
     removed = stored.join(due, "payload_id", "left_anti")
-    return added.withColumn("added", F.lit(True)).unionByName(removed.withColumn("added", F.lit(False)))
+    marked = added.withColumn("added", F.lit(True))
+    return marked.unionByName(removed.withColumn("added", F.lit(False)))

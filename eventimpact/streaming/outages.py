@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.dates import local_date, month_start
+from eventimpact.operators.intervals import with_run_number
 from eventimpact.scratch import materialize
 from eventimpact.store import Draft, Table
 
@@ -35,8 +36,10 @@ def update_outages(draft: Draft, payloads: DataFrame) -> None:
     pieces = bursts.withColumn("is_new", F.lit(True)).union(
         draft.read(OUTAGES).withColumn("is_new", F.lit(False))
     )
+    first, last = F.unix_micros("first_at"), F.unix_micros("last_at")
+    runs = with_run_number(pieces, ["series"], first, last, MAX_GAP_MICROS, "outage_no")
     affected = F.bool_or("is_new").over(Window.partitionBy("series", "outage_no"))
-    changed = materialize(_with_outage_no(pieces).withColumn("affected", affected).where("affected"))
+    changed = materialize(runs.withColumn("affected", affected).where("affected"))
     merged = changed.groupBy("series", "outage_no").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
@@ -44,10 +47,3 @@ def update_outages(draft: Draft, payloads: DataFrame) -> None:
         F.sum("n_throttled").alias("n_throttled"),
     )
     draft.upsert(OUTAGES, merged, changed.select("series", "first_at"))
-
-
-def _with_outage_no(pieces: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("series").orderBy("first_at", "is_new")
-    reached = F.max(F.unix_micros("last_at")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    starts = pieces.withColumn("starts", F.unix_micros("first_at") - reached > MAX_GAP_MICROS)
-    return starts.withColumn("outage_no", F.count_if("starts").over(in_time))

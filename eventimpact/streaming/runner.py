@@ -4,13 +4,11 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
 from eventimpact.errors import StoreMismatchError
-from eventimpact.files import Location
 from eventimpact.scratch import temporary_scratch
-from eventimpact.sources.landing import source_path
+from eventimpact.sources.landing import find_source
 from eventimpact.sources.schemas import SOURCE_SCHEMAS
 from eventimpact.store import Draft, Store, Table
 
@@ -23,24 +21,21 @@ ApplyBatch = Callable[[Draft, DataFrame], None]
 def landed_stream(data: Dataset, name: str) -> DataFrame:
     """An input table as a stream, whose backlog comes in a few batches of bounded size.
 
-    A table that is a folder is followed as files land in it. A single file cannot grow and cannot be
+    A table that is a folder is followed as files land in it. A single file can neither grow nor be
     read in parts, so it is split once into files inside the store.
     """
-    source = Location(data.spark, source_path(data.data_dir, name))
-    reader = data.spark.readStream.schema(SOURCE_SCHEMAS[name])
-    if source.is_folder():
-        batch_bytes = min(math.ceil(max(source.size(), 1) / BACKLOG_BATCHES), MAX_BATCH_BYTES)
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source.path)
-    parts = Table(f"landed_{name}", SOURCE_SCHEMAS[name])
-    rows = data.spark.read.schema(parts.schema).parquet(source.path)
+    source = find_source(data.spark, data.data_dir, name)
+    if source.location.is_folder():
+        share = math.ceil(max(source.location.size(), 1) / BACKLOG_BATCHES)
+        return source.load(streaming=True, maxBytesPerTrigger=min(share, MAX_BATCH_BYTES))
+    rows, parts = source.load(), Table(f"landed_{name}", SOURCE_SCHEMAS[name])
     with data.store.update() as draft:
         if not draft.has(parts):
-            split = rows.repartition(BACKLOG_BATCHES, F.xxhash64(*rows.columns))
-            draft.replace(parts, split, clustered=True)
+            draft.replace(parts, rows.repartition(BACKLOG_BATCHES, *rows.columns), clustered=True)
         elif draft.read(parts).count() != rows.count():
-            raise StoreMismatchError(f"{source.path} was replaced; land new rows as files in a folder")
-        (folder,) = draft.folders(parts)
-    return reader.option("maxFilesPerTrigger", 1).parquet(folder)
+            raise StoreMismatchError(f"{name} was replaced; land new rows as files in a folder")
+    (folder,) = draft.folders(parts)
+    return data.spark.readStream.schema(parts.schema).load(folder, "parquet", maxFilesPerTrigger=1)
 
 
 def run_stream(

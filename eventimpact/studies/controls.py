@@ -12,7 +12,8 @@ from eventimpact.scratch import materialize
 
 def non_sponsors(rows: DataFrame, sponsors: DataFrame) -> DataFrame:
     """The rows whose ticker is nowhere on the sponsor list."""
-    return rows.join(sponsors.selectExpr("yfinance_ticker AS ticker").distinct(), "ticker", "left_anti")
+    listed = sponsors.selectExpr("yfinance_ticker AS ticker").distinct()
+    return rows.join(listed, "ticker", "left_anti")
 
 
 def moves_across(race_dates: DataFrame, bars: DataFrame) -> DataFrame:

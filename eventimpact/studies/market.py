@@ -18,7 +18,7 @@ def market_model(events: DataFrame, returns: DataFrame) -> DataFrame:
     The summed residual follows from sums over the later days, so one aggregate does both.
     """
     spans = events.withColumn("fit_start", F.date_sub("start_date", FIT_DAYS))
-    days = range_join(spans, returns, ["ticker"], "ticker_date", "fit_start", bucket_days=FIT_DAYS // 2)
+    days = range_join(spans, returns, ["ticker"], "ticker_date", "fit_start", bucket_days=60)
     fitting, later = F.expr("ticker_date < start_date"), F.expr("ticker_date > race_date")
     own, market = F.when(fitting, F.col("return_pct")), F.when(fitting, F.col("market_pct"))
     fitted = days.groupBy(*SPONSOR_EVENT).agg(

@@ -22,10 +22,11 @@ def path_points(results: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumn("before_close", before_close.over(Window.partitionBy(*HISTORY)))
         .where("last_date > race_date AND before_close > 0 AND ticker_close > 0")
         .where(F.abs("day_offset") <= WINDOW_DAYS)
-        .select(*HISTORY, "day_offset", percent_change("before_close", "ticker_close").alias("path_pct"))
+        .withColumn("path_pct", percent_change("before_close", "ticker_close"))
+        .select(*HISTORY, "day_offset", "path_pct")
     )
-    finishes = best_positions(results).select(*TEAM_DATE, finish_band("best_position").alias("finish"))
-    return points.join(finishes, TEAM_DATE)
+    finishes = best_positions(results).withColumn("finish", finish_band("best_position"))
+    return points.join(finishes.select(*TEAM_DATE, "finish"), TEAM_DATE)
 
 
 def typical_paths(points: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Synthetic controls: what a sponsor's shares would have done had its team not won.
 
 The control is a blend of all non-sponsors that traded before and after the race, with weights that
-sum to 1. They are fitted to the sponsor's daily returns before the race by ridge regression towards equal weights
-(Ben-Michael, Feller and Rothstein, 2021). In its dual form the fit needs only the donors' mean and
-covariance by day. Those are sums over donors, so no task holds them all and none is left out.
+sum to 1. They are fitted to the sponsor's daily returns before the race by ridge regression towards
+equal weights (Ben-Michael, Feller and Rothstein, 2021). In its dual form the fit needs only the
+donors' mean and covariance by day. Those are sums over donors, so no task holds them all and none
+is left out.
 """
 
 from collections.abc import Iterator
@@ -69,7 +70,8 @@ def _span() -> Column:
     """A series' returns around ``race_date``, null on days without one."""
     start = f"datediff(race_date, first_day) - {LOOKBACK_DAYS}"
     blank = f"array_repeat(double(NULL), {SPAN_DAYS})"
-    return F.expr(f"slice({blank} || returns || {blank}, {start} + {SPAN_DAYS + 1}, {SPAN_DAYS}) AS span")
+    padded = f"{blank} || returns || {blank}"
+    return F.expr(f"slice({padded}, {start} + {SPAN_DAYS + 1}, {SPAN_DAYS}) AS span")
 
 
 def _donor_moments(donors: DataFrame, events: DataFrame) -> DataFrame:
@@ -131,14 +133,13 @@ def _fit_events(events: pd.DataFrame, moments: pd.DataFrame) -> pd.DataFrame:
             across = slice(first, last + 1)
             synthetic = 100 * np.expm1(np.sum(mean[across] + covariance[across, fitted] @ dual))
             error *= 100
-        rows.append(
-            (event.ticker, event.race_date, n_donors, len(fitted), error, event.change_pct, synthetic)
-        )
+        fit = n_donors, len(fitted), error
+        rows.append((event.ticker, event.race_date, *fit, event.change_pct, synthetic))
     return pd.DataFrame(rows)
 
 
 def ridge_dual(kernel: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
-    """Dual ridge coefficients for the penalty with the least leave-one-out error, and that error."""
+    """Dual ridge coefficients at the penalty with the least leave-one-out error, and that error."""
     values, vectors = np.linalg.eigh(kernel)
     penalties = np.array(PENALTIES) * max(values.mean(), 1e-12)
     inverse = 1 / (np.maximum(values, 0)[:, None] + penalties)

@@ -74,7 +74,11 @@ def race(race_round, race_date, name="Alpha GP", finishers=None, season=2026) ->
     entry = {"season": str(season), "round": str(race_round), "raceName": name, "date": race_date}
     if finishers is not None:
         entry["Results"] = [
-            {"position": position, "Driver": {"driverId": who}, "Constructor": {"constructorId": team}}
+            {
+                "position": position,
+                "Driver": {"driverId": who},
+                "Constructor": {"constructorId": team},
+            }
             for who, team, position in finishers
         ]
     return entry

@@ -8,7 +8,16 @@ import math
 import random
 from datetime import date, timedelta
 
-from tests import builders
+from tests.builders import (
+    delivery,
+    instant,
+    payload,
+    race,
+    races_body,
+    sponsor_line,
+    stored_price,
+    stored_result,
+)
 
 TEAMS = {
     "red": "Red",
@@ -24,9 +33,11 @@ SYMBOLS = ["HUB", "AAA", "aaa", "BBB", "CCC", "FLAT", "0012", ""]
 CONTROLS = ["N1", "N2", "N3", "N4", "N5"]
 ZONES = {"East": "Asia/Tokyo", "West": "America/New_York", "Odd": "+09:00", "Void": "Nowhere/Land"}
 RACE_NAMES = ["Warden's Reach Grand Prix", "Großer Preis", "Twin GP", "Twin GP", ""]
+COMPANY_NAMES = ['A "B", C\\', " pad ", "x\ny", "x\r\ny", "", None, "NULL", "#1"]
+FIRST_FETCH = instant("2026-09-30T20:00")
 BAD_NUMBERS = ["R", "", "3=", "+2", "1.0", "1234567890", "７", "4\n", "\t4"]
 BAD_DATES = ["TBC", "2026-02-30", "2026-3-8", "2026-03-08T00", "2026-03-1T", "2026", "\t2026-03-8"]
-BAD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
+BAD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 100.0]
 BAD_BODIES = [None, "", "<html></html>", "[]", "{}", '{"MRData": {"RaceTable": {"Races": {}}}}']
 
 
@@ -44,7 +55,10 @@ class HostileWorld:
     def tables(self) -> dict[str, list[dict]]:
         return {
             "teams": [{"constructor": key, "display_name": name} for key, name in TEAMS.items()],
-            "exchanges": [{"exchange": e, "time_zone": z, "currency": "X"} for e, z in ZONES.items()],
+            "exchanges": [
+                {"exchange": name, "time_zone": zone, "currency": "X"}
+                for name, zone in ZONES.items()
+            ],
             "sponsors": [self._line() for _ in range(36)],
             "sponsor_edits": self._repeated([self._edit(edit_id) for edit_id in range(70)]),
             "api_payloads": list(self._payloads()),
@@ -62,7 +76,11 @@ class HostileWorld:
         return rows
 
     def _number(self, value: int) -> str:
-        return self._mostly(self._mostly(str(value), [f" {value} ", f"0{value}"]), BAD_NUMBERS, 0.05)
+        readable = self._mostly(str(value), [f" {value} ", f"0{value}"])
+        return self._mostly(readable, BAD_NUMBERS, 0.05)
+
+    def _position(self) -> str | None:
+        return self._mostly(self._number(self.rng.randrange(13)), [None, "1"], 0.2)
 
     def _date(self, day: date) -> str:
         return self._mostly(self._mostly(str(day), [f" {day}  "]), BAD_DATES, 0.05)
@@ -77,16 +95,16 @@ class HostileWorld:
 
     def _finishers(self):
         return [
-            (f"{team}-{seat}", team, self._mostly(self._number(self.rng.randrange(13)), [None, "1"], 0.2))
+            (f"{team}-{seat}", team, self._position())
             for team in ENTRANTS
             for seat in range(self.rng.choice([0, 1, 2, 2]))
         ]
 
     def _line(self) -> dict:
-        return builders.sponsor_line(
-            self._mostly(self.rng.choice(list(TEAMS.values())), [None, "red", "Écurie"], 0.15),
+        return sponsor_line(
+            self._mostly(self.rng.choice(list(TEAMS.values())), [None, "red", "E\u0301curie"], 0.15),
             self._mostly(self.rng.choice([*SYMBOLS, "HUB", "HUB"]), [None, "NOBARS", "HUB "], 0.15),
-            sponsor=self.rng.choice(['A "B", C\\', " pad ", "x\ny", "x\r\ny", "", None, "NULL", "#1"]),
+            sponsor=self.rng.choice(COMPANY_NAMES),
             ticker=self.rng.choice(["0012345", "1E5", "NA", '"', "\\"]),
             exchange=self.rng.choice([*ZONES, "Lost", None]),
             currency=self._mostly("USD", [None, "usd"], 0.3),
@@ -103,31 +121,35 @@ class HostileWorld:
 
     def _answer(self, endpoint, body, series, season, race_round=None) -> dict:
         broken = [*BAD_BODIES, body[:-1], body + "}", body.replace("MRData", "mrdata")]
-        return builders.payload(
+        return payload(
             self._mostly(endpoint, [endpoint.upper(), endpoint + " "], 0.15),
             self._mostly(body, broken, 0.15),
             race_round,
             series=series,
             season=self._mostly(season, [2027], 0.03),
-            fetched_at=builders.instant("2026-09-30T20:00") + timedelta(minutes=15 * self.rng.randrange(40)),
+            fetched_at=FIRST_FETCH + timedelta(minutes=15 * self.rng.randrange(40)),
             http_status=self._mostly(200, [None, 199, 204, 300, 429, 500], 0.3),
         )
 
     def _payloads(self):
         for (series, season), days in self.races.items():
             for _ in range(6):
-                listed = [builders.race(self._number(n), self._date(d)) for n, d in enumerate(days)]
-                yield self._answer("races", builders.races_body([*listed, listed[1], 7]), series, season)
-                teams = [{"constructorId": t, "name": self._mostly("n", [None, "N"], 0.5)} for t in ENTRANTS * 2]
+                planned = [self._mostly(day, [day + timedelta(70)], 0.15) for day in days]
+                races = [race(self._number(n), self._date(day)) for n, day in enumerate(planned)]
+                yield self._answer("races", races_body([*races, races[1], 7]), series, season)
+                teams = [
+                    {"constructorId": team, "name": self._mostly("n", [None, "N"], 0.5)}
+                    for team in ENTRANTS * 2
+                ]
                 body = json.dumps({"MRData": {"ConstructorTable": {"Constructors": teams}}})
                 yield self._answer("constructors", body, series, season)
             for number, day in enumerate(days):
                 for _ in range(self.rng.choice([0, 2, 3, 3, 3, 4])):
                     name = self._mostly(RACE_NAMES[number % 5], [None], 0.15)
                     finishers = [*self._finishers(), (None, "blue", 11)]
-                    entry = builders.race(self._number(number), self._date(day), name, finishers, season)
+                    entry = race(self._number(number), self._date(day), name, finishers, season)
                     entry["Results"] += self._mostly([], [[None], ["text"], [{}]], 0.3)
-                    body = builders.races_body(self._mostly([entry], [[], [entry, entry]]))
+                    body = races_body(self._mostly([entry], [[], [entry, entry]]))
                     yield self._answer("results", body, series, season, number)
 
     def _deliveries(self):
@@ -135,11 +157,11 @@ class HostileWorld:
             for offset in range(170):
                 day = date(2026, 5, 1) + timedelta(offset)
                 for _ in range(self.rng.choice([0, 1, 1, 2])):
-                    yield builders.delivery(
+                    yield delivery(
                         ticker,
                         f"{day}T{self.rng.choice(['03:59', '04:00', '14:59', '15:00'])}",
                         exchange=self._mostly(list(ZONES)[index % 2], [*ZONES, "Lost", None]),
-                        fetched_at=builders.instant(f"2026-11-0{self.rng.randint(1, 2)}"),
+                        fetched_at=instant(f"2026-11-0{self.rng.randint(1, 2)}"),
                         **self._bar(ticker),
                     )
 
@@ -151,7 +173,7 @@ class HostileWorld:
     def _stored_results(self):
         for series, season, number, day in self._stored_races():
             for driver, team, position in self._finishers():
-                yield builders.stored_result(
+                yield stored_result(
                     team,
                     position,
                     self._date(day),
@@ -170,6 +192,5 @@ class HostileWorld:
                     for offset in self.rng.sample(range(-8, 9), self.rng.choice([1, 3, 12, 15])):
                         stamp = f"{day + timedelta(offset)}T{self._mostly('00:00', ['23:59'])}"
                         currency = self._mostly("USD", [None, "usd"]) if ticker != "CCC" else None
-                        yield builders.stored_price(
-                            ticker, team, self._date(day), stamp, currency=currency, **self._bar(ticker)
-                        )
+                        history = ticker, team, self._date(day)
+                        yield stored_price(*history, stamp, currency=currency, **self._bar(ticker))

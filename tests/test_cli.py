@@ -39,7 +39,7 @@ def test_a_query_reads_the_stored_mart(loaded, tmp_path):
 @pytest.mark.parametrize(
     "command, printed",
     [
-        (["sql", "SELECT * FROM missing_prices WHERE constructor = :t", "--value", "t=blue"], "GONE"),
+        (["sql", "SELECT * FROM missing_prices WHERE constructor = :t", "--value=t=blue"], "GONE"),
         (["answers", "RESULTS", "2026", "2"], "MRData"),
         (["page", "--series=cup", "--season=2026", "--team=red", "--race=King's GP"], "USD 120.00"),
     ],
@@ -55,7 +55,8 @@ def test_status_counts_rows(loaded, capsys):
 
 
 def test_expected_failures_give_a_message_and_an_exit_code(spark, tmp_path, store_dir, capsys):
-    data = Dataset(spark, land(tmp_path / "in", raw_race_results=[stored_result("a", "R")]), store_dir)
+    data_dir = land(tmp_path / "in", raw_race_results=[stored_result("a", "R")])
+    data = Dataset(spark, data_dir, store_dir)
     assert main(["transform", "--strict", *inputs(data)]) == 1
     assert main(["run", "no_such_query", *inputs(data)]) == 1
     errors = capsys.readouterr().err

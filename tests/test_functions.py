@@ -80,8 +80,8 @@ def test_local_dates_follow_the_zone_and_its_summer_time(spark):
 
 
 def test_only_zone_names_count_as_zones(spark):
-    zones = {"Asia/Tokyo": True, "UTC": True, "EST": True, "+09:00": False, "Tokyo": False, "": False}
-    assert applied(spark, "string", zones, is_zone_name(F.col("x"))) == list(zones.values())
+    zones = ["Asia/Tokyo", "UTC", "EST", "+09:00", "Tokyo", ""]
+    assert applied(spark, "string", zones, is_zone_name(F.col("x"))) == [True] * 3 + [False] * 3
 
 
 def test_only_finite_prices_survive(spark):

@@ -56,12 +56,13 @@ def assert_true_strengths(found, results: pd.DataFrame):
     found = {row[:3]: row[3:] for row in found.collect()}
     for season, entries in best.groupby(["series", "season"]):
         pairs = entries.merge(entries, on=race)
-        pairs = pairs.assign(met=pairs.position_x != pairs.position_y, won=pairs.position_x < pairs.position_y)
-        met = pairs.pivot_table("met", "constructor_x", "constructor_y", "sum", fill_value=0).to_numpy()
+        pairs = pairs.eval("met = position_x != position_y").eval("won = position_x < position_y")
+        met = pairs.pivot_table("met", "constructor_x", "constructor_y", "sum", 0).to_numpy()
         wins = pairs.groupby("constructor_x")["won"].sum()
         strength, target = np.ones(len(wins)), wins.to_numpy() + 1
         for _ in range(20_000):
-            strength = target / (2 / (strength + 1) + (met / np.add.outer(strength, strength)).sum(1))
+            against_others = (met / np.add.outer(strength, strength)).sum(axis=1)
+            strength = target / (2 / (strength + 1) + against_others)
         for team, *expected in zip(wins.index, wins, met.sum(axis=1), strength):
             assert found[(*season, team)] == pytest.approx(expected, rel=5e-4)
             checked += 1
@@ -79,8 +80,9 @@ def test_a_season_too_large_for_one_task_gets_the_same_strengths(spark):
     rows += [("big", 1, 9, "alone", 1), ("big", 1, 0, None, 1), ("big", 1, 0, "t1", None)]
     rows += [("small", 1, 1, "a", 1), ("small", 1, 1, "b", 2)]
     with session_settings(spark, {ROWS_PER_TASK: "10"}):
-        found = team_strengths(spark.createDataFrame(rows + rows[:9], RESULTS))
-    assert_true_strengths(found, pd.DataFrame(rows, columns=[f.split()[0] for f in RESULTS.split(", ")]))
+        results = spark.createDataFrame(rows + rows[:9], RESULTS)
+        found = team_strengths(results)
+    assert_true_strengths(found, results.toPandas())
 
 
 def test_team_and_date_effects_minimize_the_penalized_error(spark, data_dir):
@@ -89,7 +91,8 @@ def test_team_and_date_effects_minimize_the_penalized_error(spark, data_dir):
     design = pd.concat({kind: pd.get_dummies(label) for kind, label in labels.items()}, axis=1)
     x = design.to_numpy(dtype=float)
     exact = np.linalg.solve(x.T @ x + 10 * np.eye(x.shape[1]), x.T @ seen.race_avg.to_numpy())
-    found = {row[:2]: row[2:] for row in queries.team_effects_net_of_dates(spark, data_dir).collect()}
+    effects = queries.team_effects_net_of_dates(spark, data_dir).collect()
+    found = {row[:2]: row[2:] for row in effects}
     assert set(found) == set(design.columns)
     for key, *expected in zip(design.columns, x.sum(axis=0), exact):
         assert found[key] == pytest.approx(expected, abs=1e-4)
@@ -101,7 +104,7 @@ def test_bootstrap_bounds_lie_near_the_enumerated_quantiles(spark):
         f"team{t}": [[rng.gauss(0, 3) for _ in range(rng.randint(1, 4))] for _ in range(5)]
         for t in range(12)
     }
-    rows = [(team, n, 1, v) for team, races in teams.items() for n, vs in enumerate(races) for v in vs]
+    rows = [(team, n, 1, change) for team in teams for n in range(5) for change in teams[team][n]]
     mart = mart_of(spark, [*rows, *[("few", n, 1, 1.0 if n else None) for n in range(5)]])
     found = resampling.season_intervals(mart)
     assert {row.constructor for row in found.collect()} == set(teams)
@@ -118,7 +121,7 @@ def test_p_values_lie_near_the_enumerated_ones(spark, block_rows):
     rng, rows, expected = random.Random(5), [], {}
     for series in "abcdef":
         races = [[(p, float(rng.randrange(5))) for p in rng.sample(range(9), 6)] for _ in range(3)]
-        rows += [(series, f"t{p}", week(n), p, v) for n, units in enumerate(races) for p, v in units]
+        rows += [(series, f"t{p}", week(n), p, v) for n in range(3) for p, v in races[n]]
         marked = [[v for p, v in units if 1 <= p <= 3] for units in races]
         choices = [combinations([v for _, v in units], len(m)) for units, m in zip(races, marked)]
         sums = [sum(map(sum, choice)) for choice in product(*choices)]
@@ -150,7 +153,7 @@ def test_distinct_counts_from_stored_sketches(spark, data_dir, store_dir):
         for period in ("all", f"{bar['race_date']:%Y}", f"{bar['race_date']:%Y-%m}"):
             periods[period].append((bar["ticker"], bar["ticker_date"]))
     found = queries.approx_distinct_coverage(spark, data_dir, store_dir=store_dir).collect()
-    assert {row.period: row.n_rows for row in found} == {p: len(bars) for p, bars in periods.items()}
+    assert {row.period: row.n_rows for row in found} == {p: len(periods[p]) for p in periods}
     for row in found:
         exact = len(dict(periods[row.period])), len(set(periods[row.period]))
         assert (row.n_tickers, row.n_bars) == pytest.approx(exact, rel=0.03, abs=1)
@@ -179,7 +182,8 @@ def test_the_classifier_is_as_good_as_an_exact_logistic_fit(spark, sample_dir, s
 
 
 def test_the_classifier_abstains_without_examples_of_both_kinds(spark, store_dir):
-    mart = mart_of(spark, [("a", 0, 1, 2.0), ("a", 1, 5, 1.0), ("a", 1, 0, -1.0), ("a", 40, 2, -1.0)])
+    earlier = [("a", 0, 1, 2.0), ("a", 1, 5, 1.0), ("a", 1, 0, -1.0)]
+    mart = mart_of(spark, [*earlier, ("a", 40, 2, -1.0)])
     found = backtest_direction(Store(spark, store_dir), mart)
     assert rows_of(found.select("went_up", "p_up")) == [(False, 0.5)]
 

@@ -40,6 +40,7 @@ EXPECTED_MART = [
     ("red", 2, 4, "AAA", 120, 90, -25),
 ]
 LATER = instant("2026-05-01")
+OLD_PRICES = [stored_price("AAA", "red", "2025-06-08", f"2025-06-0{n}", n) for n in (6, 9)]
 
 
 @pytest.fixture
@@ -85,7 +86,8 @@ def test_a_full_reload_replaces_everything_and_reports_what_it_skipped(feeds, ru
     assert shown(run(queries.full_reload)) == EXPECTED_MART
     assert store.read(tables.RAW_PRICES).count() == 20
     assert rows_of(store.read(tables.RAW_RESULTS).select("loaded_on")) == [(day("2026-09-27"),)] * 7
-    assert rows_of(store.read(tables.MISSING_PRICES).select("ticker", "display_name", "end_date")) == [
+    missing = store.read(tables.MISSING_PRICES).select("ticker", "display_name", "end_date")
+    assert rows_of(missing) == [
         ("BOTH", "Red", day("2026-03-26")),
         ("FAR", "Red", day("2026-03-16")),
         ("GONE", "Blue", day("2026-03-16")),
@@ -120,10 +122,10 @@ def test_a_round_with_unreadable_numbers_is_appended_once_and_other_months_stay(
         feeds,
         api_payloads=[payload("results", races_body([unreadable]), 2, fetched_at=LATER)],
         raw_race_results=[stored_result("red", "1")],
-        raw_ticker_data=[stored_price("AAA", "red", "2025-06-08", f"2025-06-0{n}", n) for n in (6, 9)],
+        raw_ticker_data=OLD_PRICES,
     )
     run(queries.incremental_load, as_of=day("2026-01-01"))
-    old_months = {table: store.snapshot().folders(table) for table in (tables.STAGED_PRICES, tables.MART)}
+    old_months = {t: store.snapshot().folders(t) for t in (tables.STAGED_PRICES, tables.MART)}
     run(queries.incremental_load)
     run(queries.incremental_load, as_of=day("2026-10-01"))
     assert store.read(tables.RAW_RESULTS).where("round = 'R2'").count() == 1
@@ -133,10 +135,7 @@ def test_a_round_with_unreadable_numbers_is_appended_once_and_other_months_stay(
 
 def test_reloading_a_season_twice_keeps_other_seasons_and_doubles_nothing(feeds, run, store):
     dropped = stored_result("red", "R", "2026-01-04", season=" 2026")
-    prices = [
-        stored_price("AAA", "red", "2026-01-04", "2026-01-05", 1),
-        *[stored_price("AAA", "red", "2025-06-08", f"2025-06-0{n}", n) for n in (6, 9)],
-    ]
+    prices = [stored_price("AAA", "red", "2026-01-04", "2026-01-05", 1), *OLD_PRICES]
     land(feeds, raw_race_results=[stored_result("red", "1"), dropped], raw_ticker_data=prices)
     for _ in range(2):
         summary = run(queries.reload_season).select("season", "reloaded", "n_rows")
@@ -174,7 +173,8 @@ def test_late_prices_replace_the_stored_copies_of_their_day(feeds, run, store):
 def test_corrections_are_merged_and_logged_once(feeds, run, store):
     run(queries.full_reload, as_of=day("2026-03-20"))
     penalised = [("r1", "red", "1"), ("r2", "red", "2"), ("b1", "blue", "D"), ("n1", "green", None)]
-    land(feeds, api_payloads=[results_answer(1, "2026-03-08", "Alpha GP", penalised, fetched_at=LATER)])
+    correction = results_answer(1, "2026-03-08", "Alpha GP", penalised, fetched_at=LATER)
+    land(feeds, api_payloads=[correction])
     assert rows_of(run(queries.merge_result_corrections).drop("series", "season", "round")) == [
         ("b1", 1, None, "removed"),
         ("g1", 3, None, "removed"),
@@ -188,9 +188,10 @@ def test_corrections_are_merged_and_logged_once(feeds, run, store):
 
 
 def test_strict_runs_fail_before_anything_is_published(feeds, run, store):
+    unknown = results_answer(2, "2026-03-18", "GP", [("x", "stranger", "1")], fetched_at=LATER)
     land(
         feeds,
-        api_payloads=[results_answer(2, "2026-03-18", "GP", [("x", "stranger", "1")], fetched_at=LATER)],
+        api_payloads=[unknown],
         raw_race_results=[stored_result("red", "3=")],
         raw_ticker_data=[stored_price("AAA", "red", "08 Jun 2025", "2025-06-06", 1)],
     )

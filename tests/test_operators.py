@@ -76,7 +76,7 @@ def test_range_join_includes_the_start_and_excludes_the_end(spark, rng, bucket_d
 def test_shared_counts_meet_each_pair_once_per_group(spark, as_on_a_cluster, rng):
     groups = {0: range(25), **{g: rng.sample(range(30), 3) for g in range(1, 12)}}
     rows = spark.createDataFrame([(g, m) for g in groups for m in groups[g]], "g int, m int")
-    pairs = Counter(pair for members in groups.values() for pair in combinations(sorted(members), 2))
+    pairs = Counter(pair for g in groups for pair in combinations(sorted(groups[g]), 2))
     assert as_counter(shared_counts(rows, "g", "m")) == Counter((*p, n) for p, n in pairs.items())
 
 
@@ -142,14 +142,15 @@ def test_narrowed_medians_are_exact(spark, as_on_a_cluster, rng):
 
 def test_the_nearest_day_wins_even_without_a_value(spark):
     bars = [(5, 7.0), (6, None), (8, 99.0), (9, 1.0), (9, 2.0), (9, None), (10, 50.0)]
-    rows = spark.createDataFrame([(march(8), march(d), v) for d, v in bars], "e date, d date, v double")
+    dated = [(march(8), march(day), value) for day, value in bars]
+    rows = spark.createDataFrame(dated, "e date, d date, v double")
     found = nearest_on_each_side(rows, ["e"], "e", "d", "v").collect()
     assert found == [(march(8), march(6), None, march(9), 2.0)]
 
 
 def test_the_previous_event_is_strictly_earlier(spark):
     rows = spark.createDataFrame([("k", march(d)) for d in (1, 3, 4, 9)], "k string, d date")
-    events = spark.createDataFrame([("k", march(3)), ("k", march(3)), ("x", march(5))], "k string, e date")
+    events = spark.createDataFrame([("k", march(3))] * 2 + [("x", march(5))], "k string, e date")
     found = sorted(with_previous_event(rows, events, ["k"], "d", "e").collect())
     assert [row.e for row in found] == [None, None, march(3), march(3)]
 
@@ -161,7 +162,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     groups = defaultdict(set)
     for team, label in connected_components(materialize(links), "team", "ticker").collect():
         groups[label].add(team)
-    assert sorted(groups.values(), key=len) == [{"alone"}, *({t for t, _ in g} for g in (hub, chain))]
+    assert sorted(groups.values(), key=len) == [{"alone"}, set(dict(hub)), set(dict(chain))]
 
 
 def test_pagerank_solves_its_equations(spark, rng):

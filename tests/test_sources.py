@@ -1,5 +1,9 @@
+import csv
+import json
+
 import pytest
 
+from eventimpact.errors import MissingTableError
 from eventimpact.sources import payloads
 from eventimpact.sources.bars import daily_bars
 from eventimpact.sources.landing import read_source
@@ -17,7 +21,7 @@ from tests.builders import (
     source_frame,
     sponsor_line,
 )
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 
 AS_OF = day("2026-03-10")
 EMPTY = races_body([])
@@ -91,8 +95,8 @@ def test_a_range_of_days_is_local_and_reaches_the_scan(spark, tmp_path):
 
 
 def test_csv_files_give_back_every_value(spark, tmp_path):
-    values = ["0012", "1E5", "NA", "NULL", " a ", 'a,"b"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb"]
-    values += ["\r", "\n", "é\U0001f3ce", "#", "﻿a", "\0", "x" * 30_000, "sponsor", None]
+    values = ["0012", "1E5", "NA", "NULL", " a ", 'a,"b"', '"', '""', "a\\", '\\"', "a\nb", "\r"]
+    values += ["a\r\nb", "\n", "é\U0001f3ce", "#", "\ufeffa", "\0", "x" * 30_000, "sponsor", None]
     lines = [sponsor_line(value, value, sponsor=value, currency=value) for value in values]
     rows = source_frame(spark, "sponsors", lines)
     write_sponsor_csv(rows.repartition(3), str(tmp_path / "csv"))
@@ -104,10 +108,26 @@ def test_a_plain_csv_file_is_numbered_in_file_order(spark, tmp_path):
     path = tmp_path / "list.csv"
     header = "constructor,sponsor,ticker,exchange,yfinance_ticker,currency"
     path.write_bytes(f'{header}\r\nRed,"Z, Inc.",007,East,007.E,JPY\r\nBlue,A,,,A,USD\r\n'.encode())
-    assert rows_of(read_sponsor_csv(spark, str(path), numbered=False)) == [
+    assert rows_of(read_sponsor_csv(spark, str(path))) == [
         (1, "Red", "Z, Inc.", "007", "East", "007.E", "JPY"),
         (2, "Blue", "A", None, None, "A", "USD"),
     ]
     path.write_text(header.replace("sponsor,ticker", "ticker,sponsor") + "\na,b,c,d,e,f\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_sponsor_csv(spark, str(path), numbered=False).collect()
+        read_sponsor_csv(spark, str(path)).collect()
+
+
+def test_tables_may_land_as_json_lines_or_csv(spark, tmp_path):
+    answers = [calendar_answer(race(1, "2026-03-08")), payload("races", None, http_status=None)]
+    lines = [json.dumps(answer, default=str) for answer in answers]
+    (tmp_path / "api_payloads.json").write_text("\n".join(lines))
+    bar = source_frame(spark, "price_bars", [delivery("007", "2026-03-09", 1.5)])
+    with open(tmp_path / "price_bars.csv", "w") as file:
+        (row,) = bar.toArrow().to_pylist()
+        csv.writer(file).writerows([row, {**row, "bar_ts": "2026-03-09T00:00:00"}.values()])
+
+    expected = source_frame(spark, "api_payloads", answers)
+    assert_same_table(read_source(spark, str(tmp_path), "api_payloads"), expected)
+    assert_same_table(read_source(spark, str(tmp_path), "price_bars"), bar)
+    with pytest.raises(MissingTableError, match="teams"):
+        read_source(spark, str(tmp_path), "teams")

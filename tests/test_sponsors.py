@@ -50,10 +50,11 @@ def test_without_edits_race_day_sponsors_are_the_listed_ones(spark, hostile_tabl
 
 def test_lines_are_resolved_by_their_strongest_evidence(spark, as_on_a_cluster):
     # Made-up companies, misspelt on purpose.
-    known = [sponsor_line("Red", "VEL.X", sponsor="Velmora Fuels, Inc.", ticker="VEL", exchange="X")]
-    known += [sponsor_line("Red", "VEL.X", sponsor="Velmora Fuels, Inc.") for _ in range(9)]
+    known = [sponsor_line("Red", "VEL.X", sponsor="Velmora Fuels, Inc.") for _ in range(10)]
+    known[0].update(ticker="VEL", exchange="X")
     known += [sponsor_line("Red", f"T{v}", sponsor=f"Tarv{v}n Bank") for v in "AO"]
-    known += [sponsor_line("Red", "QX", sponsor="QX Co"), sponsor_line("Red", "L", sponsor="ab" * 1500)]
+    known += [sponsor_line("Red", "QX", sponsor="QX Co")]
+    known += [sponsor_line("Red", "L", sponsor="ab" * 1500)]
     cases = [
         ({"yfinance_ticker": " vel.x"}, "VEL.X", "symbol"),
         ({"ticker": "vel", "exchange": "X", "sponsor": "Tarvan Bank"}, "VEL.X", "listing"),
@@ -81,8 +82,10 @@ def test_lines_are_resolved_by_their_strongest_evidence(spark, as_on_a_cluster):
 def test_hidden_symbols_are_recovered_from_names_alone(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     hidden = F.xxhash64("line_no") % 10 == 0
-    blanked = data.sponsors.withColumns({c: F.when(~hidden, F.col(c)) for c in ("yfinance_ticker", "ticker")})
-    truth = dict(data.sponsors.where(hidden).selectExpr("line_no", "upper(trim(yfinance_ticker))").collect())
+    codes = {name: F.when(~hidden, F.col(name)) for name in ("yfinance_ticker", "ticker")}
+    blanked = data.sponsors.withColumns(codes)
+    symbols = data.sponsors.where(hidden).selectExpr("line_no", "upper(trim(yfinance_ticker))")
+    truth = dict(symbols.collect())
     resolved = resolve_lines(blanked, data.sponsor_edits).collect()
     visible = {row.proposed_symbol for row in resolved if row.matched_by == "symbol"}
     guesses = [

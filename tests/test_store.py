@@ -38,11 +38,21 @@ def test_a_missing_store_reads_as_empty(spark, store_dir):
 def test_appends_match_columns_by_name_and_keep_stored_files(spark, store, store_dir):
     before = files_in(store_dir)
     with store.update() as draft:
-        assert rows_of(draft.append(NUMBERS, numbers(spark, 2, word="new"))) == [(2, "new")]
+        draft.append(NUMBERS, numbers(spark, 2, word="new"))
+        assert rows_of(draft.last_written(NUMBERS)) == [(2, "new")]
     assert store.read(NUMBERS).count() == 5
     assert before < files_in(store_dir)
 
 
+def test_many_appends_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("eventimpact.store.MAX_PARTITION_FOLDERS", 3)
+    for n in range(3, 8):
+        with store.update() as draft:
+            draft.append(NUMBERS, numbers(spark, n))
+    assert len(store.snapshot().folders(NUMBERS, ["0"])) <= 3
+    assert [n for n, _ in rows_of(store.read(NUMBERS))] == [1, 2, 3, 4, 5, 6, 7, 11, None]
+
+
 def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, store):
     untouched = store.snapshot().folders(NUMBERS, ["1"])
     changes = numbers(spark, 2, 25, None, word="new")

@@ -26,7 +26,8 @@ from tests.support import assert_same_table, rows_of, sql_result, stopped_before
 
 def run_in_parts(spark, query, streamed, all_tables, folder, store_dir):
     """Land the streamed tables in shuffled thirds, and restart the job after each."""
-    parts = {name: random.Random(3).sample(all_tables[name], len(all_tables[name])) for name in streamed}
+    rng = random.Random(3)
+    parts = {name: rng.sample(all_tables[name], len(all_tables[name])) for name in streamed}
     land(folder, **{name: rows for name, rows in all_tables.items() if name not in streamed})
     for third in range(3):
         data_dir = land(folder, **{name: rows[third::3] for name, rows in parts.items()})
@@ -44,7 +45,9 @@ def run_in_parts(spark, query, streamed, all_tables, folder, store_dir):
         ("stream_feed_outages", ["api_payloads"]),
     ],
 )
-def test_order_and_restarts_leave_no_trace(spark, hostile_tables, tmp_path, store_dir, name, streamed):
+def test_order_and_restarts_leave_no_trace(
+    spark, hostile_tables, tmp_path, store_dir, name, streamed
+):
     query, feeds = getattr(queries, name), tmp_path / "feeds"
     result = run_in_parts(spark, query, streamed, hostile_tables, feeds, store_dir)
     assert_same_table(result, sql_result(name, feeds))
@@ -54,9 +57,9 @@ def test_order_and_restarts_leave_no_trace(spark, hostile_tables, tmp_path, stor
     assert Store(spark, store_dir).version == version
 
 
-def test_a_streaming_load_ends_with_the_tables_of_a_full_one(spark, hostile_tables, tmp_path, store_dir):
-    feeds, batch_dir = tmp_path / "feeds", str(tmp_path / "batch")
-    run_in_parts(spark, queries.incremental_stream, ["api_payloads"], hostile_tables, feeds, store_dir)
+def test_a_streaming_load_ends_like_a_full_one(spark, hostile_tables, tmp_path, store_dir):
+    query, feeds, batch_dir = queries.incremental_stream, tmp_path / "in", str(tmp_path / "batch")
+    run_in_parts(spark, query, ["api_payloads"], hostile_tables, feeds, store_dir)
     full_reload(spark, str(feeds), store_dir=batch_dir)
     for table in set(tables.LOADED_TABLES) - {tables.LOADED_ROUNDS}:
         assert_same_table(Store(spark, store_dir).read(table), Store(spark, batch_dir).read(table))
@@ -101,8 +104,9 @@ def test_a_stop_on_either_side_of_publishing_counts_each_delivery_once(spark, tm
     land_and_run(1)
     with stopped_before_publishing():
         land_and_run(2)
-    with mock.patch.object(Draft, "publish", publish_and_stop), pytest.raises(Exception, match="cut"):
-        land_and_run(3)
+    with mock.patch.object(Draft, "publish", publish_and_stop):
+        with pytest.raises(Exception, match="power cut"):
+            land_and_run(3)
     assert rows_of(land_and_run(4).select("close", "n_deliveries")) == [(4, 4)]
 
 
@@ -116,7 +120,7 @@ def test_batches_without_their_checkpoint_are_refused(spark, tmp_path, store_dir
 
 def test_a_late_failure_unites_two_outages_across_a_month_end(spark, tmp_path, store_dir):
     def outages_after(*stamps):
-        failures = [payload("races", None, http_status=429, fetched_at=instant(at)) for at in stamps]
+        failures = [payload("races", "", http_status=429, fetched_at=instant(at)) for at in stamps]
         data_dir = land(tmp_path / "feeds", api_payloads=failures)
         found = queries.stream_feed_outages(spark, data_dir, store_dir=store_dir)
         return [row.n_failures for row in found.orderBy("first_at").collect()]

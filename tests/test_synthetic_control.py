@@ -20,7 +20,8 @@ def log_returns():
     sectors = rng.normal(0, 0.01, (2, len(DAYS)))
     sectors[:, MONDAY_AFTER] = 0.05, 0.0
     names = [f"donor{n}" for n in range(30)] + ["winner", "placebo", "newcomer"]
-    shares = {name: sectors[n % 2] + rng.normal(0, 0.002, len(DAYS)) for n, name in enumerate(names)}
+    noise = rng.normal(0, 0.002, (len(names), len(DAYS)))
+    shares = {name: sectors[n % 2] + noise[n] for n, name in enumerate(names)}
     shares["winner"][MONDAY_AFTER] += PLANTED_EFFECT
     return shares
 
@@ -36,7 +37,7 @@ def effects_of(spark, log_returns):
     bars += [("winner", RACE - timedelta(1), None, None, None), ("placebo", RACE, "X", 0.0, 1)]
     sponsors = [("winner",), ("placebo",), ("newcomer",), ("no bars",)]
     found = synthetic.synthetic_effects(
-        spark.createDataFrame([(name, RACE) for (name,) in sponsors], "ticker string, race_date date"),
+        spark.createDataFrame([(*row, RACE) for row in sponsors], "ticker string, race_date date"),
         spark.createDataFrame([*sponsors, (None,)], "yfinance_ticker string"),
         spark.createDataFrame(
             bars, "ticker string, ticker_date date, exchange string, close double, volume bigint"
@@ -80,7 +81,8 @@ def test_the_dual_fit_equals_explicit_donor_weights(spark, log_returns, as_on_a_
 def test_only_sponsors_of_winners_are_estimated(spark, hostile_dir):
     results = sql_result("accepted_results", hostile_dir).to_pandas()
     wins = results.query("origin == 'feed' and position == 1")
-    backed = sql_result("event_sponsors", hostile_dir).to_pandas().merge(wins, on=["constructor", "race_date"])
+    requests = sql_result("event_sponsors", hostile_dir).to_pandas()
+    backed = requests.merge(wins, on=["constructor", "race_date"])
     found = [row[:2] for row in synthetic_control_effect(spark, hostile_dir).collect()]
     assert 0 < len(found) == len(set(found))
     assert set(found) <= set(zip(backed.ticker, backed.race_date))
