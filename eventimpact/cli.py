@@ -187,7 +187,7 @@ def _parser() -> Parser:
 def _with_inputs(sub: Parser, needs_store: bool = False) -> Parser:
     sub.add_argument("--data", required=True, help="folder of input tables")
     sub.add_argument("--store", required=needs_store, help="folder of the store")
-    sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default today")
+    sub.add_argument("--as-of", type=date.fromisoformat, help="yyyy-mm-dd; by default, today")
     sub.add_argument("--strict", action="store_true", help="fail on bad rows and unknown teams")
     return sub
 

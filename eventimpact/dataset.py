@@ -16,7 +16,14 @@ from eventimpact.models.requests import (
     window_bars,
 )
 from eventimpact.models.staging import stage_prices, stage_results
-from eventimpact.models.tables import MART, RAW_PRICES, RAW_RESULTS, STAGED_PRICES, STAGED_RESULTS
+from eventimpact.models.tables import (
+    MART,
+    MERGED_SPONSORS,
+    RAW_PRICES,
+    RAW_RESULTS,
+    STAGED_PRICES,
+    STAGED_RESULTS,
+)
 from eventimpact.operators.joins import HotKeys
 from eventimpact.scratch import materialize, scratch_folder
 from eventimpact.settings import DEFAULT_AS_OF
@@ -28,19 +35,23 @@ from eventimpact.store import Snapshot, Store, Table
 
 @dataclass
 class Dataset:
-    """The input tables in ``data_dir`` as of one day. Its other fields are every query's options.
+    """The input tables in ``data_dir``. The remaining fields are every named query's options.
 
     Tables that the store in ``store_dir`` holds are read from there, all from one version, and jobs
     write there. Without it, staging and mart are derived on the fly and jobs write to a scratch
-    store. ``strict`` makes jobs fail on rejected rows and unknown teams instead of reporting them.
+    store. Races up to ``as_of`` count as run; None means today. ``strict`` makes jobs fail on
+    rejected rows and unknown teams instead of reporting them.
     """
 
     spark: SparkSession
     data_dir: str
     store_dir: str | None = None
-    as_of: date = DEFAULT_AS_OF
+    as_of: date | None = DEFAULT_AS_OF
     strict: bool = False
 
+    def __post_init__(self):
+        self.as_of = self.as_of or date.today()
+
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name)
 
@@ -58,7 +69,7 @@ class Dataset:
 
     @cached_property
     def sponsors(self) -> DataFrame:
-        return self.source("sponsors")
+        return self._stored(MERGED_SPONSORS) or self.source("sponsors")
 
     @cached_property
     def shared_tickers(self) -> HotKeys:

@@ -10,7 +10,7 @@ from eventimpact.models.keys import HISTORY, SPONSOR_EVENT, TEAM_DATE, TEAM_RACE
 from eventimpact.models.requests import sponsor_events
 from eventimpact.models.tables import MART
 from eventimpact.operators.asof import nearest_on_each_side
-from eventimpact.operators.joins import range_join, skew_join
+from eventimpact.operators.joins import null_safe_join, range_join, skew_join
 
 CLOSES = ["before_close", "after_close", "price_change_pct"]
 TWO_SIDED = "before_date IS NOT NULL AND after_date IS NOT NULL"
@@ -36,11 +36,9 @@ def best_positions(results: DataFrame, position: str = "position") -> DataFrame:
 
 
 def with_closes(finishes: DataFrame, closes: DataFrame) -> DataFrame:
-    """Pair finishes with the two-sided histories of the same team and day.
-
-    Neither side is partitioned by team and day yet, so adaptive execution can split a large team.
-    """
-    return finishes.join(closes.where(TWO_SIDED), TEAM_DATE)
+    """Pair finishes with the two-sided histories of the same team and day."""
+    # A plain join would keep a large team in one task whenever a report then groups by team.
+    return null_safe_join(finishes.dropna(subset=TEAM_DATE), closes.where(TWO_SIDED), TEAM_DATE)
 
 
 def build_mart(results: DataFrame, prices: DataFrame) -> DataFrame:

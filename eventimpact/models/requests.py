@@ -43,6 +43,11 @@ def shared_tickers(listed: DataFrame) -> HotKeys:
     return HotKeys(listed, ["ticker"], fan_out=TYPICAL_RACES)
 
 
+def large_teams(listed: DataFrame) -> HotKeys:
+    """The teams that have so many sponsors that their requests must be split over tasks."""
+    return HotKeys(listed, ["display_name"], fan_out=TYPICAL_RACES)
+
+
 def with_listed_currency(listed: DataFrame, sponsors: DataFrame) -> DataFrame:
     """Add the currency on each ticker's first line of the sponsor list, whichever team's it is."""
     currencies = sponsors.groupBy(F.col("yfinance_ticker").alias("ticker")).agg(
@@ -51,16 +56,17 @@ def with_listed_currency(listed: DataFrame, sponsors: DataFrame) -> DataFrame:
     return skew_join(listed, currencies, ["ticker"], "left")
 
 
-def requests_from(pairs: DataFrame, teams: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pair every known team's race dates, and their windows, with its ``listed`` rows."""
-    races = with_window(pairs.dropna().join(teams, "constructor"))
-    return skew_join(listed, races, ["display_name"], fan_out=TYPICAL_RACES)
+def team_windows(pairs: DataFrame, teams: DataFrame) -> DataFrame:
+    """The race dates of known teams, with the team's display name and the window."""
+    return with_window(pairs.dropna().join(teams, "constructor"))
 
 
 def price_requests(pairs: DataFrame, teams: DataFrame, sponsors: DataFrame) -> DataFrame:
     """One request per team, race date and sponsor. Unknown and unsponsored teams make none."""
-    listed = with_listed_currency(listed_tickers(sponsors), sponsors)
-    return requests_from(pairs, teams, listed).select(*HISTORY, "display_name", "currency", *WINDOW)
+    listed = listed_tickers(sponsors)
+    priced = with_listed_currency(listed, sponsors)
+    requests = large_teams(listed).join(priced, team_windows(pairs, teams))
+    return requests.select(*HISTORY, "display_name", "currency", *WINDOW)
 
 
 def sponsor_events(requests: DataFrame) -> DataFrame:

@@ -58,6 +58,9 @@ MISSING_PRICES = Table(
 )
 # The requests whose answers were loaded. A body's own season and round may be unreadable.
 LOADED_ROUNDS = Table("loaded_rounds", "series string, asked_season int, asked_round int")
+# The sponsor list with its edits applied. Loads use it once the store has it.
+MERGED_SPONSORS = Table("sponsors", f"{SOURCE_SCHEMAS['sponsors']}, edit_id bigint")
+
 # A streaming load's results with the answer that each came from, so that it can take them back.
 STREAMED_RESULTS = Table(
     "stream_results",

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.models.requests import SPONSORSHIP, requests_from
+from eventimpact.models.requests import SPONSORSHIP, large_teams, team_windows
+from eventimpact.models.tables import MERGED_SPONSORS
 from eventimpact.operators.ordering import first_per_group
 from eventimpact.operators.validation import Checked, split_by_rules
 from eventimpact.scratch import concurrently
@@ -16,11 +17,6 @@ from eventimpact.store import Store, Table
 # The start of a sponsorship that is on the list, for which no start is known.
 LISTED_SINCE = date(1900, 1, 1)
 
-MERGED_SPONSORS = Table(
-    "merged_sponsors",
-    "constructor string, yfinance_ticker string, sponsor string, ticker string, exchange string, "
-    "currency string, edit_id bigint",
-)
 REJECTED_EDITS = Table(
     "rejected_sponsor_edits", f"{SOURCE_SCHEMAS['sponsor_edits']}, reason string"
 )
@@ -45,11 +41,12 @@ def edited_list(sponsors: DataFrame, edits: DataFrame, as_of: date) -> DataFrame
     """The sponsorships that remain once the valid edits effective by ``as_of`` are applied.
 
     An edit replaces a whole row, so only each sponsorship's last word counts: its latest edit, or
-    else its first line. ``sponsors`` may also be an earlier result, which has no line numbers.
+    else its first line. Edited rows move to the end of the list, in order of entry.
     """
     due = checked_edits(edits).accepted.where(F.col("effective_date") <= as_of)
+    last_line = sponsors.agg(F.zeroifnull(F.max("line_no"))).scalar()
     versions = sponsors.dropna(subset=SPONSORSHIP).unionByName(
-        due.withColumn("line_no", F.lit(None).cast("bigint")), allowMissingColumns=True
+        due.withColumn("line_no", last_line + 1 + F.col("edit_id")), allowMissingColumns=True
     )
     last_word = first_per_group(
         versions, SPONSORSHIP, [F.desc_nulls_last("effective_date"), F.desc("edit_id"), "line_no"]
@@ -92,7 +89,8 @@ def race_day_requests(pairs: DataFrame, teams: DataFrame, periods: DataFrame) ->
     """Price requests for the sponsors that each team had on the day of the race."""
     listed = periods.toDF("display_name", "ticker", "valid_from", "valid_to")
     return (
-        requests_from(pairs, teams, listed)
+        large_teams(listed)
+        .join(listed, team_windows(pairs, teams))
         .where("valid_from <= race_date AND (valid_to IS NULL OR race_date < valid_to)")
         .drop("valid_from", "valid_to")
     )

@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.dataset import Dataset
 from eventimpact.models.mart import mart_from_bars
-from eventimpact.models.requests import team_dates
+from eventimpact.models.requests import SPONSORSHIP, team_dates
 from eventimpact.models.staging import stage_results
+from eventimpact.models.tables import MERGED_SPONSORS
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.sponsors import edits, network
 from eventimpact.sponsors.names import resolve_lines
 
 
 def merge_sponsor_edits(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Apply the edits that are in effect to the sponsor list, and store the result."""
+    """Apply the edits that are in effect to the sponsor list, and store it for later loads."""
     data = Dataset(spark, data_dir, **options)
-    edits.merge_edits(data.store, data.sponsors, data.sponsor_edits, data.as_of)
-    return data.store.read(edits.MERGED_SPONSORS)
+    edits.merge_edits(data.store, data.source("sponsors"), data.sponsor_edits, data.as_of)
+    merged = data.store.read(MERGED_SPONSORS)
+    return merged.select(*SPONSORSHIP, "sponsor", "ticker", "exchange", "currency", "edit_id")
 
 
 def sponsorship_periods(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the periods in which each ticker backed each team."""
     data = Dataset(spark, data_dir, **options)
-    periods = edits.active_periods(data.sponsors, data.sponsor_edits)
+    periods = edits.active_periods(data.source("sponsors"), data.sponsor_edits)
     with data.store.update() as draft:
         draft.replace(edits.PERIODS, periods, clustered=True)
     return data.store.read(edits.PERIODS)
@@ -33,7 +35,7 @@ def point_in_time_variation(spark: SparkSession, data_dir: str, **options) -> Da
     results, periods = concurrently(
         spark,
         lambda: materialize(data.feed_results),
-        lambda: materialize(edits.active_periods(data.sponsors, data.sponsor_edits)),
+        lambda: materialize(edits.active_periods(data.source("sponsors"), data.sponsor_edits)),
     )
     requests = materialize(edits.race_day_requests(team_dates(results), data.teams, periods))
     return mart_from_bars(stage_results(results).accepted, requests, data.bars)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventimpact.dataset import Dataset
 from eventimpact.models.tables import MART
+from eventimpact.store import Draft
 from eventimpact.streaming import bars, closes, outages
 from eventimpact.streaming.loading import load_answers
 from eventimpact.streaming.runner import landed_stream, run_stream
@@ -19,7 +20,11 @@ def incremental_stream(
 ) -> DataFrame:
     """Load API answers and their corrections as they land, and return the mart."""
     data = Dataset(spark, data_dir, **options)
-    apply = partial(load_answers, data=data)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        # A new dataset for each batch sees the prices that have landed, and the day that it now is.
+        load_answers(draft, batch, Dataset(batch.sparkSession, data_dir, **options))
+
     run_stream(landed_stream(data, "api_payloads"), data.store, "answers", apply, every)
     return data.store.read(MART)
 

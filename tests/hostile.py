@@ -28,6 +28,7 @@ TEAMS = {
     "ｚ": "Wide",
     "idle": "Idle",
 }
+NEAR_TEAM_NAMES = [None, "red", "E\u0301curie"]
 ENTRANTS = [*list(TEAMS)[:-1], "stranger", "RED", None]
 SYMBOLS = ["HUB", "AAA", "aaa", "BBB", "CCC", "FLAT", "0012", ""]
 CONTROLS = ["N1", "N2", "N3", "N4", "N5"]
@@ -102,7 +103,7 @@ class HostileWorld:
 
     def _line(self) -> dict:
         return sponsor_line(
-            self._mostly(self.rng.choice(list(TEAMS.values())), [None, "red", "E\u0301curie"], 0.15),
+            self._mostly(self.rng.choice(list(TEAMS.values())), NEAR_TEAM_NAMES, 0.15),
             self._mostly(self.rng.choice([*SYMBOLS, "HUB", "HUB"]), [None, "NOBARS", "HUB "], 0.15),
             sponsor=self.rng.choice(COMPANY_NAMES),
             ticker=self.rng.choice(["0012345", "1E5", "NA", '"', "\\"]),

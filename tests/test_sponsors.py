@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
-from eventimpact.settings import DEFAULT_AS_OF
 from eventimpact.sponsors import edits, queries
 from eventimpact.sponsors.names import resolve_lines
 from eventimpact.store import Store
@@ -34,10 +33,15 @@ def test_periods_neither_split_nor_touch(spark):
     ]
 
 
-def test_merging_the_log_again_changes_nothing(spark, hostile_dir, store_dir):
+def test_later_jobs_see_the_merged_list_and_merging_again_changes_nothing(
+    spark, hostile_dir, store_dir
+):
     merged = queries.merge_sponsor_edits(spark, hostile_dir, store_dir=store_dir)
-    log = Dataset(spark, hostile_dir).sponsor_edits
-    assert_same_table(edits.edited_list(merged, log, DEFAULT_AS_OF), merged)
+    data = Dataset(spark, hostile_dir, store_dir)
+    stored, log = data.sponsors, data.sponsor_edits
+    assert_same_table(stored.select(merged.columns), merged)
+    assert stored.select("line_no").dropna().distinct().count() == merged.count()
+    assert_same_table(edits.edited_list(stored, log, data.as_of).select(merged.columns), merged)
     rejected = Store(spark, store_dir).read(edits.REJECTED_EDITS)
     assert 0 < rejected.count() == log.count() - edits.checked_edits(log).accepted.count()
 
