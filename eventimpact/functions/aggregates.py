@@ -18,3 +18,16 @@ def correlation(x: Column | str, y: Column | str) -> Column:
 def share_positive(name: str) -> Column:
     """The fraction of the non-null values that lie above 0."""
     return F.avg((F.col(name) > 0).cast("double"))
+
+
+def repeatable_sum(value: Column) -> Column:
+    """A sum that is the same to the last bit in whatever order the rows arrive.
+
+    It adds exact decimals. Only values too large for those fall back to floating point.
+    """
+    exact = F.sum(value.try_cast("decimal(28, 17)")).cast("double")
+    return F.when(F.max(F.abs(value)) < 1e10, exact).otherwise(F.sum(value))
+
+
+def repeatable_mean(value: Column) -> Column:
+    return F.try_divide(repeatable_sum(value), F.count(value))

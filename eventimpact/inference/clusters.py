@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.errors import NotConvergedError
+from eventimpact.functions.aggregates import repeatable_mean
 from eventimpact.operators.ordering import numbered
 from eventimpact.scratch import materialize
 from eventimpact.store import Store, Table
@@ -29,7 +30,7 @@ def podium_paths(points: DataFrame) -> DataFrame:
     """Each ticker's mean path after podium finishes, with outliers limited."""
     limited = F.least(F.greatest("path_pct", F.lit(-MAX_REACTION)), F.lit(MAX_REACTION))
     means = [
-        _repeatable_mean(F.when(F.col("day_offset") == day, limited)).alias(name)
+        repeatable_mean(F.when(F.col("day_offset") == day, limited)).alias(name)
         for day, name in zip(DAYS, PATH)
     ]
     reactions = points.where("finish IN ('win', 'podium') AND day_offset > 0")
@@ -67,13 +68,8 @@ def _k_means(paths: DataFrame) -> DataFrame:
     raise NotConvergedError(f"the clusters need more than {MAX_STEPS} steps")
 
 
-def _repeatable_mean(value: Column) -> Column:
-    """A mean over exact decimal sums, which is the same in whatever order the rows arrive."""
-    return F.try_divide(F.sum(value.cast("decimal(18, 15)")).cast("double"), F.count(value))
-
-
 def _centre() -> list[Column]:
-    return [_repeatable_mean(F.col(name)).alias(name) for name in PATH]
+    return [repeatable_mean(F.col(name)).alias(name) for name in PATH]
 
 
 def _equal_groups(total: int) -> Column:

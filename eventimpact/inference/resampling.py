@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventimpact.functions.aggregates import repeatable_mean, repeatable_sum
 from eventimpact.models.keys import TEAM_SEASON
 from eventimpact.models.mart import with_change
 from eventimpact.operators.joins import SALT, HotKeys
@@ -50,13 +51,13 @@ def season_intervals(mart: DataFrame, level: float = 0.95) -> DataFrame:
     dates = (
         with_change(mart)
         .groupBy(*TEAM_SEASON, "race_date")
-        .agg(F.sum("price_change_pct").alias("total"), F.count("*").alias("count"))
+        .agg(repeatable_sum(F.col("price_change_pct")).alias("total"), F.count("*").alias("count"))
         .repartition(shuffle_tasks(mart.sparkSession), *TEAM_SEASON)
     )
     # One element per race date, so the calendar bounds the arrays.
     teams = dates.groupBy(*TEAM_SEASON).agg(
         F.count("*").alias("n_races"),
-        F.expr("sum(total) / sum(count) AS avg_variation"),
+        (repeatable_sum(F.col("total")) / F.sum("count")).alias("avg_variation"),
         F.sort_array(F.collect_list(F.struct("race_date", "total", "count"))).alias("dates"),
     )
     return (
@@ -101,11 +102,13 @@ def podium_test(races: DataFrame) -> DataFrame:
         .groupBy("series", "shuffle")
         .agg(F.sum("total").alias("shuffled_total"))
     )
+    on_podium = F.expr("if(podium, race_avg, NULL)")
+    off_podium = F.expr("if(podium, NULL, race_avg)")
     observed = units.groupBy("series").agg(
         F.expr("count_if(podium) AS n_podium"),
         F.expr("count_if(NOT podium) AS n_other"),
-        F.expr("sum(if(podium, race_avg, 0)) AS podium_total"),
-        F.expr("avg(if(podium, race_avg, NULL)) - avg(if(podium, NULL, race_avg)) AS difference"),
+        repeatable_sum(on_podium).alias("podium_total"),
+        (repeatable_mean(on_podium) - repeatable_mean(off_podium)).alias("difference"),
     )
     gain = F.expr("(shuffled_total - podium_total) * (1 / n_podium + 1 / n_other)")
     return (

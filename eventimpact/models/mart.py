@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventimpact.functions.aggregates import repeatable_mean
 from eventimpact.functions.prices import percent_change
 from eventimpact.models.keys import HISTORY, SPONSOR_EVENT, TEAM_DATE, TEAM_RACE
 from eventimpact.models.requests import sponsor_events
@@ -67,6 +68,6 @@ def team_race_averages(mart: DataFrame) -> DataFrame:
         .groupBy("series", *TEAM_DATE)
         .agg(
             F.min("best_position").alias("best_position"),
-            F.avg("price_change_pct").alias("race_avg"),
+            repeatable_mean(F.col("price_change_pct")).alias("race_avg"),
         )
     )

@@ -45,4 +45,4 @@ def calendar_series(returns: DataFrame) -> DataFrame:
     # A return covers the days since the previous close, so padding each one fills the whole span.
     padded = "step -> array_repeat(double(NULL), step.days - 1) || array(step.return_pct)"
     filled = f"flatten(transform(steps, {padded})) AS returns"
-    return gathered.selectExpr("ticker", "first_day", filled)
+    return gathered.selectExpr("ticker", "first_day", filled, "size(steps) AS n_returns")

@@ -59,6 +59,7 @@ class HotKeys:
         spark = rows.sparkSession
         limit = max(1, int(rows_per_task(spark) / fan_out))
         self.keys = list(keys)
+        self._fans_out = fan_out > 1
         self._ways = None
         if is_small(rows, limit):
             return
@@ -93,6 +94,9 @@ class HotKeys:
         keys = [*self.keys, *also_on]
         if self._ways is not None:
             rows, lookup, keys = self.scatter(rows), self.replicate(lookup), [*keys, SALT]
+            if self._fans_out:
+                # A broadcast of either side would leave a key's output in the task that has it.
+                lookup = lookup.hint("merge")
         return null_safe_join(rows, lookup, keys, how, condition).drop(SALT)
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:

@@ -47,37 +47,38 @@ def transform(
 
 
 def refresh_models(draft: Draft, strict: bool = False, create: bool = True) -> None:
-    """Rebuild the months of staging and mart whose raw rows the draft has changed.
+    """Stage the raw rows that the draft has written, and rebuild those months of the mart.
 
     With ``create``, a derived table that doesn't exist yet is built whole.
     """
-
-    def restage(raw: Table, staged: Table) -> None:
-        months = draft.changed(raw) if draft.has(staged) else None
-        if months or (months is None and create):
-            _stage(draft, raw, _check_stored(draft, raw, months), strict, months, clustered=True)
-
     concurrently(
         draft.spark,
-        partial(restage, RAW_RESULTS, STAGED_RESULTS),
-        partial(restage, RAW_PRICES, STAGED_PRICES),
+        partial(_restage, draft, RAW_RESULTS, strict, create),
+        partial(_restage, draft, RAW_PRICES, strict, create),
     )
-    restaged = draft.changed(STAGED_RESULTS) | draft.changed(STAGED_PRICES)
-    months = restaged if draft.has(MART) else None
-    if months or (months is None and create):
+    months = draft.changed(STAGED_RESULTS) | draft.changed(STAGED_PRICES)
+    if draft.has(MART) and months:
         _rebuild_mart(draft, months)
+    elif create and not draft.has(MART):
+        _rebuild_mart(draft, None)
 
 
-def _check_stored(draft: Draft, raw: Table, months: Collection[str] | None) -> Checked:
-    """Type months of a stored raw table. Its files hold one month each, and so need no shuffle."""
+def _restage(draft: Draft, raw: Table, strict: bool, create: bool) -> None:
+    staged, _ = STAGING[raw]
+    if draft.has(staged) and not draft.is_new(raw):
+        read, months, needed = draft.read_new, draft.replaced(raw), draft.changed(raw)
+    else:
+        read, months, needed = draft.read, None, create or draft.has(staged)
+    if not needed:
+        return
     if raw is RAW_RESULTS:
-        return stage_results(draft.read(raw, months))
-    # Only an unreadable race date rejects a price, and those rows have a partition of their own.
-    undated = {NULL_PARTITION} if months is None else {NULL_PARTITION} & set(months)
-    return Checked(
-        stage_prices(draft.read(raw, months)).accepted,
-        stage_prices(draft.read(raw, undated)).rejected,
-    )
+        checked = stage_results(read(raw))
+    else:
+        # Only an unreadable race date rejects a price, and such rows have their own partition.
+        undated = read(raw, [NULL_PARTITION])
+        checked = Checked(stage_prices(read(raw)).accepted, stage_prices(undated).rejected)
+    # Stored raw files hold one month each, so staging them needs no shuffle.
+    _stage(draft, raw, checked, strict, months, clustered=True)
 
 
 def _stage(

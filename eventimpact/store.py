@@ -8,7 +8,6 @@ the folders of every table. A job that stops earlier leaves readers on the previ
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -126,14 +125,29 @@ class Draft(Snapshot):
 
     def __init__(self, root: Location, version: int):
         super().__init__(root, version)
-        self._published = json.dumps(self._manifest)
-        self._changed: dict[str, set[str]] = defaultdict(set)
+        self._base = Snapshot(root, version)
         self._last_written: dict[str, list[str]] = {}
         self._made: list[OwnFolder] = []
 
+    def is_new(self, table: Table) -> bool:
+        """Whether this draft has created the table."""
+        return self.has(table) and not self._base.has(table)
+
     def changed(self, table: Table) -> set[str]:
         """The partitions of a table that this draft has added to, rewritten or emptied."""
-        return set(self._changed[table.name])
+        before, now = self._base._partitions(table), self._partitions(table)
+        return {name for name in before.keys() | now.keys() if before.get(name) != now.get(name)}
+
+    def replaced(self, table: Table) -> set[str]:
+        """The partitions of a table whose earlier files this draft has dropped."""
+        before, now = self._base._partitions(table), self._partitions(table)
+        return {name for name in before if before[name][0] not in now.get(name, ())}
+
+    def read_new(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows in this draft's own files: all of the replaced partitions, and appended ones."""
+        earlier = set(self._base.folders(table))
+        own = [folder for folder in self.folders(table, partitions) if folder not in earlier]
+        return self._read_folders(table, own)
 
     def last_written(self, table: Table) -> DataFrame:
         """The rows of this draft's latest write to a table, as stored."""
@@ -151,11 +165,12 @@ class Draft(Snapshot):
         Rows of other partitions are appended. Pass ``clustered`` to skip the shuffle when each
         task already holds few partitions.
         """
+        if partitions is not None:
+            self._merge_scattered(table, skipping=partitions)
         written = self._write(table, rows.select(table.columns), clustered)
         self.clear(table, partitions)
         for partition, folder in written.items():
             self._partitions(table).setdefault(partition, []).append(folder)
-        self._changed[table.name].update(written)
         self._last_written[table.name] = [self._path(table, folder) for folder in written.values()]
 
     def replace_with_row(self, table: Table, values: Mapping[str, object]) -> None:
@@ -165,10 +180,7 @@ class Draft(Snapshot):
         self.replace(table, self.spark.range(1, numPartitions=1).select(row), clustered=True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in new files. Partitions that many appends have scattered are merged first."""
-        stored = self._partitions(table)
-        if scattered := [name for name in stored if len(stored[name]) >= MAX_PARTITION_FOLDERS]:
-            self.replace(table, self.read(table, scattered), scattered)
+        """Add rows in new files."""
         self.replace(table, rows, partitions=())
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
@@ -183,10 +195,9 @@ class Draft(Snapshot):
     def clear(self, table: Table, partitions: Collection[str] | None = None) -> None:
         """Leave a table, or some partitions, empty. Earlier versions keep their files."""
         stored = self._partitions(table)
-        dropped = set(stored) if partitions is None else set(stored) & set(partitions)
+        dropped = stored if partitions is None else partitions
         kept = {name: folders for name, folders in stored.items() if name not in dropped}
         self._manifest["tables"][table.name] = {"schema": table.schema, "partitions": kept}
-        self._changed[table.name].update(dropped)
 
     def new_folder(self, name: str) -> OwnFolder:
         """A fresh folder under ``name``, which is removed again if the job fails."""
@@ -198,10 +209,9 @@ class Draft(Snapshot):
         self._manifest["batches"][stream] = batch_id
 
     def publish(self) -> None:
-        manifest = json.dumps(self._manifest)
-        if manifest == self._published:
+        if self._manifest == self._base._manifest:
             return
-        if not self._manifest_file(self.version + 1).create_text(manifest):
+        if not self._manifest_file(self.version + 1).create_text(json.dumps(self._manifest)):
             self.discard()
             raise ConcurrentUpdateError(f"{self.root.path} changed after version {self.version}")
 
@@ -209,6 +219,16 @@ class Draft(Snapshot):
         for folder in self._made:
             folder.remove()
 
+    def _merge_scattered(self, table: Table, skipping: Collection[str]) -> None:
+        """Rewrite the partitions that many appends have spread over small files."""
+        scattered = [
+            name
+            for name, folders in self._partitions(table).items()
+            if len(folders) >= MAX_PARTITION_FOLDERS and name not in skipping
+        ]
+        if scattered:
+            self.replace(table, self.read(table, scattered), scattered)
+
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> dict[str, str]:
         folder = self.new_folder(table.name)
         columns = table.folders_by

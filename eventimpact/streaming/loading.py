@@ -52,15 +52,16 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     if not months:
         return
 
-    removed = changes.where("NOT added")
-    kept = draft.read(STREAMED_RESULTS, months).join(removed, "payload_id", "left_anti")
+    stored = draft.read(STREAMED_RESULTS, months)
+    kept = stored.join(changes.where("NOT added"), "payload_id", "left_anti")
     results = kept.unionByName(changes.where("added").drop("added"))
     touched = team_dates(changes)
+    already_priced = null_safe_join(team_dates(stored), touched, TEAM_DATE, "left_semi")
     still_raced = null_safe_join(team_dates(results), touched, TEAM_DATE, "left_semi")
 
     def replace_prices() -> tuple[PriceFetch, DataFrame]:
         fetch = PriceFetch(data, still_raced)
-        return fetch, fetch.write(draft, replacing=touched)
+        return fetch, fetch.write(draft, replacing=already_priced)
 
     (fetch, bars), *_ = concurrently(
         draft.spark,

@@ -7,7 +7,7 @@ from eventimpact.functions.aggregates import correlation
 from eventimpact.models.requests import listed_tickers
 from eventimpact.models.returns import calendar_series
 from eventimpact.operators.joins import HotKeys, shared_counts, skew_join
-from eventimpact.scratch import concurrently, materialize
+from eventimpact.scratch import materialize
 
 MIN_COMMON_DAYS = 30
 # Only sizes the split of tickers that back very many teams; results never depend on it.
@@ -34,11 +34,11 @@ def co_movement(sponsors: DataFrame, returns: DataFrame) -> DataFrame:
     Each ticker's returns travel as arrays that the calendar bounds, so a pair is shuffled as one
     row. Its days are only unpacked inside the task that sums them up.
     """
-    pairs, series = concurrently(
-        returns.sparkSession,
-        lambda: materialize(shared_counts(listed_tickers(sponsors), "display_name", "ticker")),
-        lambda: materialize(calendar_series(returns)),
-    )
+    long_enough = calendar_series(returns).where(F.col("n_returns") >= MIN_COMMON_DAYS)
+    series = materialize(long_enough.drop("n_returns"))
+    # Only tickers with enough returns are paired, so nearly every pair is a row of the answer.
+    listed = skew_join(listed_tickers(sponsors), series.select("ticker"), ["ticker"])
+    pairs = materialize(shared_counts(listed, "display_name", "ticker"))
     joined = pairs
     for side in "ab":
         own = series.toDF(f"ticker_{side}", f"first_{side}", f"returns_{side}")

@@ -19,7 +19,7 @@ from eventimpact.inference.sketches import MONTH_SKETCHES
 from eventimpact.models.tables import MART
 from eventimpact.settings import ROWS_PER_TASK
 from eventimpact.store import Store
-from tests.support import assert_same_table, rows_of, session_settings, sql_result
+from tests.support import rows_of, session_settings, sql_result
 
 RESULTS = "series string, season int, round int, constructor string, position int"
 RACES = "series string, constructor string, race_date date, best_position int, race_avg double"
@@ -113,7 +113,7 @@ def test_bootstrap_bounds_lie_near_the_enumerated_quantiles(spark):
         q1, q5, q95, q99 = np.quantile(means, [0.01, 0.05, 0.95, 0.99], method="inverted_cdf")
         assert q1 - 1e-9 <= row.ci_low <= q5 + 1e-9 and q95 - 1e-9 <= row.ci_high <= q99 + 1e-9
         assert row.avg_variation == pytest.approx(np.mean(sum(teams[row.constructor], [])))
-    assert_same_table(resampling.season_intervals(mart.repartition(5)), found)
+    assert rows_of(resampling.season_intervals(mart.repartition(5))) == rows_of(found)
 
 
 @pytest.mark.parametrize("block_rows", [1000, 2])
@@ -134,7 +134,7 @@ def test_p_values_lie_near_the_enumerated_ones(spark, block_rows):
     p_values = {row.series: row.p_value for row in found.collect()}
     assert p_values == pytest.approx({**expected, "apart": 1.0}, abs=0.04)
     assert found.where("series = 'apart'").first()[1:4] == pytest.approx((1, 1, -0.2))
-    assert_same_table(again, found)
+    assert rows_of(again) == rows_of(found)
 
 
 def test_quantiles_are_actual_values_of_nearly_the_right_rank(spark, data_dir):

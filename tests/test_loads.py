@@ -108,6 +108,9 @@ def test_incremental_loads_survive_a_stop_and_end_like_a_full_one(run, store, st
     assert shown(store.read(tables.MART)) == EXPECTED_MART[:-1]
 
     assert shown(run(queries.incremental_load)) == EXPECTED_MART
+    for table in (tables.RAW_PRICES, tables.STAGED_PRICES):
+        assert set(store.snapshot(1).folders(table)) < set(store.snapshot().folders(table))
+    assert_models_follow_raw_tables(store)
     assert [store.read(t).count() for t in (tables.RAW_RESULTS, tables.RAW_PRICES)] == [5, 20]
     assert store.read(tables.MISSING_PRICES).count() == 3
 
@@ -144,6 +147,17 @@ def test_reloading_a_season_twice_keeps_other_seasons_and_doubles_nothing(feeds,
     assert_models_follow_raw_tables(store)
 
 
+def test_imports_keep_existing_models_in_step(spark, feeds, run, store, tmp_path):
+    land(feeds, raw_race_results=[stored_result("red", "1")], raw_ticker_data=OLD_PRICES)
+    assert run(queries.ticker_variation).count() == 1
+    archive = land(tmp_path / "archive", raw_race_results=[stored_result("red", "2", "2024-05-05")])
+    queries.sink_overwrite(spark, archive, store_dir=store.root.path)
+    assert_models_follow_raw_tables(store)
+
+    run(queries.sink_append)
+    assert [store.read(t).count() for t in (tables.STAGED_RESULTS, tables.MART)] == [2, 1]
+
+
 def test_lost_prices_are_fetched_once(feeds, run, store):
     land(feeds, raw_race_results=[stored_result("blue", "1", "2026-03-08")])
     assert [run(queries.resume_stopped_load).count() for _ in range(2)] == [7, 0]
