@@ -15,30 +15,29 @@ def stage_results(raw: DataFrame, *kept: str) -> Checked:
 
     A position may be null, but text such as 'R' rejects the row.
     """
-    typed = raw.withColumns(
-        {
-            "_season": whole_number("season"),
-            "_round": whole_number("round"),
-            "_date": iso_date("date"),
-            "_position": whole_number("position"),
-        }
+    values = F.struct(
+        whole_number("season").alias("season"),
+        whole_number("round").alias("round"),
+        iso_date("date").alias("race_date"),
+        whole_number("position").alias("position"),
     )
     rules = {
-        "bad_season": "_season IS NULL",
-        "bad_round": "_round IS NULL",
-        "bad_date": "_date IS NULL",
-        "bad_position": "_position IS NULL AND position IS NOT NULL",
+        "bad_season": "typed.season IS NULL",
+        "bad_round": "typed.round IS NULL",
+        "bad_date": "typed.race_date IS NULL",
+        "bad_position": "typed.position IS NULL AND position IS NOT NULL",
     }
+    typed = raw.withColumn("typed", computed_once(values))
     accepted, rejected = split_by_rules(typed, rules, raw.columns)
-    staged = accepted.selectExpr(
+    staged = accepted.select(
         "series",
-        "_season AS season",
-        "_round AS round",
+        "typed.season",
+        "typed.round",
         "race_name",
-        "_date AS race_date",
+        "typed.race_date",
         "driver",
         "constructor",
-        "_position AS position",
+        "typed.position",
         *kept,
     )
     return Checked(staged, rejected)

@@ -56,6 +56,8 @@ MISSING_PRICES = Table(
     "end_date date",
     race_month,
 )
+# The races that were loaded early, but whose prices were fetched again after their window closed.
+CLOSED_WINDOWS = Table("closed_windows", "constructor string, race_date date")
 # The requests whose answers were loaded. A body's own season and round may be unreadable.
 LOADED_ROUNDS = Table("loaded_rounds", "series string, asked_season int, asked_round int")
 # The sponsor list with its edits applied. Loads use it once the store has it.
@@ -80,5 +82,6 @@ LOADED_TABLES = (
     REJECTED_PAYLOADS,
     UNKNOWN_TEAMS,
     MISSING_PRICES,
+    CLOSED_WINDOWS,
     LOADED_ROUNDS,
 )

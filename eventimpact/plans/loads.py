@@ -13,8 +13,10 @@ from eventimpact.models.progress import beyond_loaded
 from eventimpact.models.requests import team_dates
 from eventimpact.models.staging import as_legacy_prices, as_raw_results
 from eventimpact.models.tables import (
+    CLOSED_WINDOWS,
     LOADED_ROUNDS,
     LOADED_TABLES,
+    RAW_PRICES,
     RAW_RESULTS,
     REJECTED_PAYLOADS,
     STREAMED_RESULTS,
@@ -66,8 +68,9 @@ def import_tables(store: Store, tables: Mapping[Table, DataFrame], append: bool
         require_batch_store(draft)
         write = draft.append if append else draft.replace
         concurrently(store.spark, *[partial(write, *entry) for entry in tables.items()])
-        if RAW_RESULTS in tables and not append and draft.has(LOADED_ROUNDS):
-            draft.clear(LOADED_ROUNDS)
+        for raw, notes in ((RAW_RESULTS, LOADED_ROUNDS), (RAW_PRICES, CLOSED_WINDOWS)):
+            if raw in tables and not append and draft.has(notes):
+                draft.clear(notes)
         refresh_models(draft, create=False)
 
 

@@ -10,7 +10,7 @@ from eventimpact.functions.parsing import whole_number
 from eventimpact.models.keys import HISTORY_BAR, ROUND, TEAM_DATE
 from eventimpact.models.requests import with_window
 from eventimpact.models.staging import stage_prices, stage_results
-from eventimpact.models.tables import RAW_PRICES, RAW_RESULTS, STAGED_PRICES
+from eventimpact.models.tables import CLOSED_WINDOWS, RAW_PRICES, RAW_RESULTS, STAGED_PRICES
 from eventimpact.plans.loads import require_batch_store
 from eventimpact.plans.prices import PriceFetch
 from eventimpact.plans.transform import refresh_models
@@ -42,7 +42,8 @@ def fill_price_gaps(data: Dataset) -> DataFrame:
 def upsert_open_windows(data: Dataset) -> DataFrame:
     """Fetch prices again for the races that were stored before their window had closed.
 
-    Each bar replaces the stored rows of its history and day. Returns the bars, with an ``outcome``
+    Each bar replaces the stored rows of its history and day. Windows that have closed by now are
+    noted, so that later runs don't grow with the store's age. Returns the bars, with an ``outcome``
     of 'updated' or 'inserted'.
     """
     with data.store.update() as draft:
@@ -52,9 +53,13 @@ def upsert_open_windows(data: Dataset) -> DataFrame:
             .agg(F.max("loaded_on").alias("loaded_on"))
         )
         early = with_window(loads).where("constructor IS NOT NULL AND loaded_on < end_date")
-        fetch = PriceFetch(data, materialize(early.select(TEAM_DATE)))
+        still_open = early.join(draft.read(CLOSED_WINDOWS), TEAM_DATE, "left_anti")
+        fetch = PriceFetch(data, materialize(still_open.select(TEAM_DATE)))
+        closing = with_window(fetch.pairs).where(F.col("end_date") <= data.as_of)
         before = draft.read(RAW_PRICES, STAGED_PRICES.partitions_of(fetch.pairs))
-        bars = fetch.upsert(draft)
+        bars, _ = concurrently(
+            data.spark, partial(fetch.upsert, draft), partial(draft.append, CLOSED_WINDOWS, closing)
+        )
         fetch.finish(draft, bars)
     known = stage_prices(before).accepted.select(*HISTORY_BAR, F.lit("updated").alias("outcome"))
     return bars.join(known.distinct(), HISTORY_BAR, "left").fillna("inserted", "outcome")

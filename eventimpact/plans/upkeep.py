@@ -1,6 +1,7 @@
 """Upkeep of a store: sorting landed answers, compacting prices and exporting the mart."""
 
 import logging
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from eventimpact.models.histories import compacted
 from eventimpact.models.tables import MART, REJECTED_PAYLOADS, STAGED_PRICES
 from eventimpact.operators.ordering import numbered
 from eventimpact.scratch import concurrently
-from eventimpact.sources.payloads import REQUEST, bad_payloads, current_payloads
+from eventimpact.sources.payloads import REQUEST, bad_payloads, checked_payloads, current_payloads
 from eventimpact.sources.schemas import SOURCE_SCHEMAS
 from eventimpact.store import Snapshot, Store, Table
 
@@ -25,11 +26,12 @@ MART_EXPORT = Table("mart_export", f"{MART.schema}, row_no bigint", folders_by=(
 EXPORT_ORDER = ["round", "race_date", "series", "race_name", "constructor", "ticker"]
 
 
-def sort_payloads(store: Store, checked: DataFrame) -> DataFrame:
+def sort_payloads(store: Store, payloads: DataFrame, as_of: date) -> DataFrame:
     """File the current answers by endpoint, season and round, and quarantine the bad ones.
 
     Returns every answer's verdict; a sound answer is either 'current' or 'superseded'.
     """
+    checked = checked_payloads(payloads, as_of)
     with store.update() as draft:
         concurrently(
             store.spark,
@@ -38,7 +40,7 @@ def sort_payloads(store: Store, checked: DataFrame) -> DataFrame:
         )
     filed = draft.read(CURRENT_PAYLOADS).selectExpr("payload_id", "'current' AS verdict")
     verdicts = filed.union(draft.read(REJECTED_PAYLOADS).select(filed.columns))
-    landed = checked.select("payload_id", *REQUEST)
+    landed = payloads.withColumn("endpoint", F.lower("endpoint")).select("payload_id", *REQUEST)
     return landed.join(verdicts, "payload_id", "left").fillna("superseded", "verdict")
 
 

@@ -11,7 +11,7 @@ from eventimpact.models.mart import history_closes
 from eventimpact.models.requests import sponsor_events
 from eventimpact.operators.joins import range_join, skew_join
 from eventimpact.operators.validation import Checked, split_by_rules
-from eventimpact.scratch import concurrently
+from eventimpact.scratch import concurrently, materialize
 from eventimpact.sources.bars import BAR, PRICES, dated_deliveries
 from eventimpact.sources.schemas import SOURCE_SCHEMAS
 from eventimpact.store import Store, Table
@@ -105,9 +105,8 @@ def gap_runs(bars: DataFrame) -> DataFrame:
     a day are looked up in the exchange's numbered trading days.
     """
     closes = bars.dropna(subset=["exchange", "close"])
-    listings = closes.groupBy("ticker", "exchange").agg(
-        F.sort_array(F.collect_list("ticker_date")).alias("days")
-    )
+    days = F.sort_array(F.collect_list("ticker_date")).alias("days")
+    listings = materialize(closes.groupBy("ticker", "exchange").agg(days))
     by_day = Window.partitionBy("exchange").orderBy("day")
     trading_days = (
         listings.select("exchange", F.explode("days").alias("day"))

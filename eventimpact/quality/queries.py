@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
-from eventimpact.models.requests import team_dates
+from eventimpact.models.requests import window_bars
 from eventimpact.models.teams import require_known_teams
 from eventimpact.operators.validation import repeated_keys
 from eventimpact.quality import feed, results, sponsor_list, stored
@@ -29,7 +29,8 @@ def team_name_strict(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def missing_rounds(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Due rounds whose results have not landed, with the attempts made so far."""
     data = Dataset(spark, data_dir, **options)
-    return results.unanswered_rounds(data.calendar, data.payloads)
+    landed = data.source("api_payloads")
+    return results.unanswered_rounds(data.calendar, landed, data.current_payloads)
 
 
 def rescheduled_races(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -88,8 +89,9 @@ def store_feed_reconciliation(spark: SparkSession, data_dir: str, **options) ->
     data = Dataset(spark, data_dir, **options)
     # Most of the store is older than the feed. The feed's race dates, which the calendar bounds,
     # drop those rows before they are shuffled.
-    race_dates = F.broadcast(team_dates(data.feed_results).select("race_date").distinct())
-    return stored.drift(data.prices.join(race_dates, "race_date", "left_semi"), data.window_bars)
+    race_dates = F.broadcast(data.saved_requests.select("race_date").distinct())
+    fed = window_bars(data.saved_requests, data.bars, data.shared_tickers)
+    return stored.drift(data.prices.join(race_dates, "race_date", "left_semi"), fed)
 
 
 def trading_date_shift(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from eventimpact.models.keys import ROUND
 from eventimpact.models.teams import of_unknown_teams
 from eventimpact.operators.validation import first_reason
-from eventimpact.sources.payloads import (
-    calendar_entries,
-    current_payloads,
-    due_rounds,
-    nested_results,
-)
+from eventimpact.sources.payloads import calendar_entries, due_rounds, has_finishers
 
 
 def unknown_team_counts(stored: DataFrame, landed: DataFrame, teams: DataFrame) -> DataFrame:
@@ -22,26 +17,24 @@ def unknown_team_counts(stored: DataFrame, landed: DataFrame, teams: DataFrame)
     return of_unknown_teams(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows")), teams)
 
 
-def unanswered_rounds(calendar: DataFrame, checked: DataFrame) -> DataFrame:
+def unanswered_rounds(calendar: DataFrame, landed: DataFrame, current: DataFrame) -> DataFrame:
     """The due rounds without results: 'never_asked', answered 'empty', or always 'failed'."""
-    asked = checked.where("endpoint = 'results'")
-    answered = (
-        nested_results(current_payloads(asked))
-        .where("array_size(results) > 0")
-        .selectExpr("series", "asked_season AS season", "asked_round AS round")
-    )
-    attempts = asked.groupBy(*ROUND).agg(
-        F.count("*").alias("n_attempts"), F.count("verdict").alias("n_failed")
+    attempts = (
+        landed.where("lower(endpoint) = 'results'")
+        .groupBy(*ROUND)
+        .agg(F.count("*").alias("n_attempts"))
     )
+    answers = current.where("endpoint = 'results'").select(*ROUND, has_finishers().alias("filled"))
     reason = first_reason(
-        {"never_asked": "n_attempts = 0", "empty": "n_failed < n_attempts", "failed": "true"}
+        {"never_asked": "n_attempts = 0", "failed": "filled IS NULL", "empty": "NOT filled"}
     )
     return (
         due_rounds(calendar)
-        .join(answered, ROUND, "left_anti")
         .join(attempts, ROUND, "left")
+        .join(answers, ROUND, "left")
         .fillna(0, "n_attempts")
         .select(*ROUND, "n_attempts", reason.alias("reason"))
+        .where("reason IS NOT NULL")
     )
 
 

@@ -6,7 +6,7 @@ of the wrong type then gives nulls in its own row instead of voiding the whole a
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.parsing import computed_once, iso_date, whole_number
@@ -120,11 +120,10 @@ def due_rounds(calendar: DataFrame) -> DataFrame:
 
 
 def nested_results(current: DataFrame) -> DataFrame:
-    """One row per race in the results answers, with its finishers in the array ``results``.
+    """One row per race in the results answers, with its finishers' JSON in the array ``results``.
 
     ``asked_season`` and ``asked_round`` are the request's; all other values are the body's text.
     """
-    finishers = F.transform("entry.Results", lambda text: F.from_json(text, RESULT_SCHEMA))
     return _entries(current.where("endpoint = 'results'"), RACE_SCHEMA).select(
         "payload_id",
         "series",
@@ -134,10 +133,19 @@ def nested_results(current: DataFrame) -> DataFrame:
         "entry.round",
         F.col("entry.raceName").alias("race_name"),
         "entry.date",
-        finishers.alias("results"),
+        F.col("entry.Results").alias("results"),
     )
 
 
+def has_finishers() -> Column:
+    """Whether a sound results answer lists at least one finisher."""
+
+    def finished(race: Column) -> Column:
+        return F.zeroifnull(F.array_size(F.from_json(race, RACE_SCHEMA)["Results"])) > 0
+
+    return F.exists("entries", finished)
+
+
 def due_answers(current: DataFrame, as_of: date) -> DataFrame:
     """The results answers for rounds completed by ``as_of``. A season needs a calendar for that."""
     return (
@@ -153,6 +161,7 @@ def result_rows(answers: DataFrame) -> DataFrame:
     return (
         nested_results(answers)
         .withColumn("result", F.explode("results"))
+        .withColumn("result", computed_once(F.from_json("result", RESULT_SCHEMA)))
         .selectExpr(
             "*",
             "result.Driver.driverId AS driver",

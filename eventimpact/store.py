@@ -40,6 +40,7 @@ class Table:
     schema: str
     partition: Callable[[], Column] | None = None
     folders_by: tuple[str, ...] = ()
+    rows_per_file: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -237,7 +238,8 @@ class Draft(Snapshot):
         if not clustered:
             # Rebalancing splits large partitions over many tasks and merges small ones.
             rows = rows.hint("rebalance", *columns)
-        rows.write.partitionBy(*columns).parquet(folder.path)
+        limit = {"maxRecordsPerFile": table.rows_per_file} if table.rows_per_file else {}
+        rows.write.options(**limit).partitionBy(*columns).parquet(folder.path)
         if table.partition is None:
             return {WHOLE: folder.name}
         names = folder.names(f"{PARTITION}=*")

@@ -1,17 +1,16 @@
 """Loading API answers as they land, so that the store always equals a full load of them."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
 from eventimpact.errors import StoreMismatchError
+from eventimpact.functions.parsing import iso_date
 from eventimpact.models.keys import SEASON, TEAM_DATE
-from eventimpact.models.requests import team_dates
 from eventimpact.models.staging import as_raw_results
 from eventimpact.models.tables import RAW_RESULTS, REJECTED_PAYLOADS, STREAMED_RESULTS
-from eventimpact.operators.joins import null_safe_join
 from eventimpact.plans.prices import PriceFetch
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.sources.payloads import (
@@ -55,21 +54,20 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     stored = draft.read(STREAMED_RESULTS, months)
     kept = stored.join(changes.where("NOT added"), "payload_id", "left_anti")
     results = kept.unionByName(changes.where("added").drop("added"))
-    touched = team_dates(changes)
-    already_priced = null_safe_join(team_dates(stored), touched, TEAM_DATE, "left_semi")
-    still_raced = null_safe_join(team_dates(results), touched, TEAM_DATE, "left_semi")
 
-    def replace_prices() -> tuple[PriceFetch, DataFrame]:
-        fetch = PriceFetch(data, still_raced)
-        return fetch, fetch.write(draft, replacing=already_priced)
+    def replace_prices() -> tuple[PriceFetch, DataFrame, DataFrame]:
+        touched = materialize(_touched_pairs(changes, stored, results))
+        priced = touched.where("before").select(TEAM_DATE)
+        fetch = PriceFetch(data, touched.where("after").select(TEAM_DATE))
+        return fetch, fetch.write(draft, replacing=priced), priced
 
-    (fetch, bars), *_ = concurrently(
+    (fetch, bars, priced), *_ = concurrently(
         draft.spark,
         replace_prices,
         partial(draft.replace, STREAMED_RESULTS, results, months),
         partial(draft.replace, RAW_RESULTS, results, months),
     )
-    fetch.finish(draft, bars, retired=touched)
+    fetch.finish(draft, bars, retired=priced)
 
 
 def _keep_newest(draft: Draft, sound: DataFrame) -> DataFrame:
@@ -90,3 +88,12 @@ def _changes(draft: Draft, answers: DataFrame, seasons: DataFrame, data: Dataset
     removed = stored.join(due, "payload_id", "left_anti")
     marked = added.withColumn("added", F.lit(True))
     return marked.unionByName(removed.withColumn("added", F.lit(False)))
+
+
+def _touched_pairs(changes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The teams and dates of ``changes``, and whether each has results ``before`` and ``after``."""
+    sides = {"changed": changes, "before": before, "after": after}
+    pair = "constructor", iso_date("date").alias("race_date")
+    rows = [results.select(*pair, F.lit(side).alias("side")) for side, results in sides.items()]
+    present = [F.bool_or(F.col("side") == side).alias(side) for side in sides]
+    return reduce(DataFrame.union, rows).groupBy(*TEAM_DATE).agg(*present).where("changed")

@@ -28,14 +28,18 @@ def landed_stream(data: Dataset, name: str) -> DataFrame:
     if source.location.is_folder():
         share = math.ceil(max(source.location.size(), 1) / BACKLOG_BATCHES)
         return source.load(streaming=True, maxBytesPerTrigger=min(share, MAX_BATCH_BYTES))
-    rows, parts = source.load(), Table(f"landed_{name}", SOURCE_SCHEMAS[name])
+    rows = source.load()
+    n_rows, files_per_batch = rows.count(), data.spark.sparkContext.defaultParallelism
+    rows_per_file = math.ceil(n_rows / (BACKLOG_BATCHES * files_per_batch))
+    parts = Table(f"landed_{name}", SOURCE_SCHEMAS[name], rows_per_file=rows_per_file)
     with data.store.update() as draft:
         if not draft.has(parts):
-            draft.replace(parts, rows.repartition(BACKLOG_BATCHES, *rows.columns), clustered=True)
-        elif draft.read(parts).count() != rows.count():
+            draft.replace(parts, rows, clustered=True)
+        elif draft.read(parts).count() != n_rows:
             raise StoreMismatchError(f"{name} was replaced; land new rows as files in a folder")
     (folder,) = draft.folders(parts)
-    return data.spark.readStream.schema(parts.schema).load(folder, "parquet", maxFilesPerTrigger=1)
+    reader = data.spark.readStream.schema(parts.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def run_stream(

@@ -173,12 +173,13 @@ def test_late_prices_replace_the_stored_copies_of_their_day(feeds, run, store):
     ]
     result = stored_result("blue", "1", "2026-03-08", loaded_on=day("2026-03-15"))
     land(feeds, raw_race_results=[result], raw_ticker_data=early)
-    outcomes = run(queries.refresh_open_windows).groupBy("outcome").count()
+    while_open = run(queries.refresh_open_windows, as_of=day("2026-03-15"))
+    outcomes = while_open.groupBy("outcome").count()
     assert rows_of(outcomes) == [("inserted", 6), ("updated", 1)]
     assert store.read(tables.RAW_PRICES).count() == 8
 
     land(feeds, price_bars=[delivery("GONE", "2026-03-09", 3)])
-    run(queries.refresh_open_windows)
+    assert [run(queries.refresh_open_windows).count() for _ in range(2)] == [8, 0]
     assert store.read(tables.RAW_PRICES).count() == 9
     assert store.read(tables.MISSING_PRICES).isEmpty()
     assert shown(store.read(tables.MART)) == EXPECTED_MART[:3]

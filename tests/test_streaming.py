@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from eventimpact.errors import StoreMismatchError
@@ -12,6 +13,7 @@ from eventimpact.plans.queries import full_reload
 from eventimpact.store import Draft, Store
 from eventimpact.streaming import queries
 from tests.builders import (
+    arrow_table,
     calendar_answer,
     delivery,
     instant,
@@ -110,6 +112,19 @@ def test_a_stop_on_either_side_of_publishing_counts_each_delivery_once(spark, tm
     assert rows_of(land_and_run(4).select("close", "n_deliveries")) == [(4, 4)]
 
 
+def test_a_single_file_comes_in_batches_and_only_once(spark, tmp_path, store_dir):
+    def run_on(n_rows):
+        rows = [delivery("T", "2026-03-09", close) for close in range(n_rows)]
+        pq.write_table(arrow_table("price_bars", rows), tmp_path / "price_bars.parquet")
+        return queries.stream_bar_upsert(spark, str(tmp_path), store_dir=store_dir)
+
+    for _ in range(2):
+        assert rows_of(run_on(900).select("close", "n_deliveries")) == [(899, 900)]
+        assert Store(spark, store_dir).snapshot().last_batch("daily_bars") == 2
+    with pytest.raises(StoreMismatchError):
+        run_on(901)
+
+
 def test_batches_without_their_checkpoint_are_refused(spark, tmp_path, store_dir):
     with Store(spark, store_dir).update() as draft:
         draft.record_batch("daily_bars", 5)
