@@ -22,10 +22,9 @@ def add_business_days(day: Column, count: int) -> Column:
     return F.date_add(day, since_monday + 2 * weekends - weekday)
 
 
-def local_date(instant: Column, zone: Column) -> Column:
-    """The calendar day on which an instant falls in a time zone."""
-    seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+def utc_date(instant: Column) -> Column:
+    """The UTC day of an instant; after ``from_utc_timestamp``, its day in that zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def is_zone_name(zone: Column) -> Column:

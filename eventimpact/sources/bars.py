@@ -1,11 +1,12 @@
 """The price feed: from repeated and corrected deliveries to one bar per ticker and trading day."""
 
+from collections import defaultdict
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.functions.dates import is_zone_name, local_date
+from eventimpact.functions.dates import is_zone_name, utc_date
 from eventimpact.functions.parsing import computed_once
 from eventimpact.functions.prices import finite
 from eventimpact.operators.ordering import first_per_group
@@ -21,14 +22,15 @@ def dated_deliveries(deliveries: DataFrame, exchanges: DataFrame | None) -> Data
     Monday's bar in Tokyo is stamped on Sunday in UTC, which would put it on race day. UTC serves
     only where the zone is unknown, or throughout if ``exchanges`` is None.
     """
-    zone = F.lit("UTC")
-    if exchanges is not None:
-        zones = exchanges.where(is_zone_name(F.col("time_zone"))).select("exchange", "time_zone")
-        # One row per stock exchange: the lookup does not grow with the data.
-        deliveries = deliveries.join(F.broadcast(zones), "exchange", "left")
-        zone = F.coalesce("time_zone", zone)
-    dated = deliveries.withColumn("ticker_date", computed_once(local_date(F.col("bar_ts"), zone)))
-    return dated.withColumns({price: finite(price) for price in PRICES}).drop("time_zone")
+    stamp, exchange = F.col("bar_ts"), F.col("exchange")
+    # Spark resolves a constant zone once, but a zone in a column again for every row.
+    local_times = [
+        F.when(exchange.isin(names), F.from_utc_timestamp(stamp, zone))
+        for zone, names in _exchanges_by_zone(exchanges).items()
+    ]
+    day = utc_date(F.coalesce(*local_times, stamp))
+    dated = deliveries.withColumn("ticker_date", computed_once(day))
+    return dated.withColumns({price: finite(price) for price in PRICES})
 
 
 def daily_bars(
@@ -47,3 +49,12 @@ def daily_bars(
     newest_first = [F.desc("fetched_at"), F.desc("bar_id")]
     latest = first_per_group(dated_deliveries(deliveries, exchanges), BAR, newest_first)
     return latest.select(*BAR, *BAR_VALUES)
+
+
+def _exchanges_by_zone(exchanges: DataFrame | None) -> dict[str, list[str]]:
+    """The lookup has one row per stock exchange, and so does not grow with the data."""
+    zones = defaultdict(list)
+    if exchanges is not None:
+        for row in exchanges.where(is_zone_name(F.col("time_zone"))).collect():
+            zones[row.time_zone].append(row.exchange)
+    return zones

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.operators.joins import HotKeys
+from eventimpact.operators.joins import HotKeys, null_safe_join, skew_join
 from eventimpact.operators.validation import first_reason
-from eventimpact.scratch import concurrently, materialize
+from eventimpact.scratch import materialize
 
 # Words that state a company's legal form and say nothing about which company it is.
 LEGAL_FORMS = (
@@ -23,6 +23,7 @@ LEGAL_FORMS = (
 # In shorter names, one letter is too often the difference between two real companies.
 MIN_FUZZY_LENGTH = 6
 LATIN_LETTERS = range(0xC0, 0x250)
+EVIDENCE = ["symbol", "listing", "name", "code", "similar_name"]
 
 
 def company_name(sponsor: Column) -> Column:
@@ -43,37 +44,26 @@ def name_key(company: Column) -> Column:
 def resolve_lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
     """One row per line of the list and per upsert, with the symbol and company that it means.
 
-    ``matched_by`` is the evidence used: the line's own 'symbol', tidied; its 'listing', that is its
-    local code and exchange; its 'name'; or a 'similar_name'. Evidence only counts where most lines
-    that show it agree. Lines without any stay 'unmatched'.
+    ``matched_by`` is the first evidence that applies, or else 'unmatched':
+
+    * 'symbol': the line's own, tidied.
+    * 'listing': that of most lines with its local code and exchange.
+    * 'name': that of most lines with its company name.
+    * 'code': its local code, with the ending that most symbols of its exchange have.
+    * 'similar_name': that of the one company whose name is a typo away.
     """
     lines = materialize(_lines(sponsors, edits))
     known = lines.withColumn("symbol", F.col("by_symbol")).where("symbol IS NOT NULL")
-    names = materialize(_majority(known, ["name_key"]))
-    spellings = lines.select("name_key").distinct().join(names, "name_key", "left_anti")
-    name_matches = names.selectExpr("name_key", "symbol AS by_name").unionByName(
-        _similar(spellings, names).selectExpr("name_key", "symbol AS by_similar_name"),
-        allowMissingColumns=True,
-    )
-    listings = _majority(known, ["code", "exchange"]).withColumnRenamed("symbol", "by_listing")
-
-    frequent_listings, frequent_names = concurrently(
-        lines.sparkSession,
-        lambda: HotKeys(lines, ["code", "exchange"]),
-        lambda: HotKeys(lines, ["name_key"]),
-    )
-    evidence = ["symbol", "listing", "name", "similar_name"]
-    looked_up = frequent_listings.join(lines, listings, "left")
-    looked_up = frequent_names.join(looked_up, name_matches, "left")
     matched = materialize(
-        looked_up.select(
+        _with_name_evidence(_with_code_evidence(lines, known), lines, known).select(
             "origin",
             "line_id",
             "constructor",
             "sponsor",
             "yfinance_ticker",
-            F.coalesce(*[f"by_{kind}" for kind in evidence]).alias("proposed_symbol"),
-            first_reason({kind: f"by_{kind} IS NOT NULL" for kind in evidence}).alias("matched_by"),
+            F.coalesce(*[f"by_{kind}" for kind in EVIDENCE]).alias("proposed_symbol"),
+            first_reason({kind: f"by_{kind} IS NOT NULL" for kind in EVIDENCE}).alias("matched_by"),
+            "company",
         )
     )
     usual_names = (
@@ -81,10 +71,33 @@ def resolve_lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
         .groupBy("symbol", "company")
         .count()
         .groupBy(F.col("symbol").alias("proposed_symbol"))
-        .agg(F.expr("min(struct(-count, company)).company AS company"))
+        .agg(F.expr("min(struct(-count, company)).company AS usual_name"))
+    )
+    return (
+        skew_join(matched, usual_names, ["proposed_symbol"], "left")
+        .withColumn("company", F.coalesce("usual_name", "company"))
+        .drop("usual_name")
+        .fillna("unmatched", "matched_by")
+    )
+
+
+def _with_code_evidence(lines: DataFrame, known: DataFrame) -> DataFrame:
+    listings = _majority(known, ["code", "exchange"]).withColumnRenamed("symbol", "by_listing")
+    ending = F.expr("if(startswith(symbol, code), substring(symbol, length(code) + 1), NULL)")
+    endings = _majority(known.withColumn("ending", ending), ["exchange"], "ending")
+    listed = skew_join(lines, listings, ["code", "exchange"], "left")
+    completed = null_safe_join(listed, endings, ["exchange"], "left")
+    return completed.withColumn("by_code", F.concat("code", "ending"))
+
+
+def _with_name_evidence(rows: DataFrame, lines: DataFrame, known: DataFrame) -> DataFrame:
+    names = materialize(_majority(known, ["name_key"]))
+    spellings = lines.select("name_key").distinct().join(names, "name_key", "left_anti")
+    matches = names.selectExpr("name_key", "symbol AS by_name").unionByName(
+        _similar(spellings, names).selectExpr("name_key", "symbol AS by_similar_name"),
+        allowMissingColumns=True,
     )
-    named = HotKeys(matched, ["proposed_symbol"]).join(matched, usual_names, "left")
-    return named.fillna("unmatched", "matched_by")
+    return HotKeys(lines, ["name_key"]).join(rows, matches, "left")
 
 
 def _lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
@@ -100,13 +113,13 @@ def _lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def _majority(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each non-null key, the symbol that has more than half of its votes, if one does."""
-    tallies = votes.dropna(subset=list(keys)).groupBy(*keys, "symbol").agg(F.count("*").alias("n"))
+def _majority(votes: DataFrame, keys: Sequence[str], choice: str = "symbol") -> DataFrame:
+    """For each non-null key, the ``choice`` of more than half of its rows, if there is one."""
+    tallies = votes.dropna(subset=list(keys)).groupBy(*keys, choice).agg(F.count("*").alias("n"))
     leaders = tallies.groupBy(*keys).agg(
-        F.max(F.struct("n", "symbol")).alias("leader"), F.sum("n").alias("total")
+        F.max(F.struct("n", choice)).alias("leader"), F.sum("n").alias("total")
     )
-    return leaders.where("2 * leader.n > total").select(*keys, "leader.symbol")
+    return leaders.where("2 * leader.n > total").select(*keys, f"leader.{choice}")
 
 
 def _similar(spellings: DataFrame, names: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.functions.dates import local_date, month_start
+from eventimpact.functions.dates import month_start, utc_date
 from eventimpact.operators.intervals import with_run_number
 from eventimpact.scratch import materialize
 from eventimpact.store import Draft, Table
@@ -13,7 +13,7 @@ MAX_GAP_MICROS = 30 * 60 * 1_000_000
 OUTAGES = Table(
     "feed_outages",
     "series string, first_at timestamp, last_at timestamp, n_failures bigint, n_throttled bigint",
-    lambda: month_start(local_date(F.col("first_at"), F.lit("UTC"))),
+    lambda: month_start(utc_date(F.col("first_at"))),
 )
 
 

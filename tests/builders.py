@@ -47,7 +47,9 @@ def land(folder: Path, **tables: list[dict]) -> str:
         table = folder / f"{name}.parquet"
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, tables.get(name, [])), table / f"{next(_ids)}.parquet")
+            # A running stream must never see half a file.
+            pq.write_table(arrow_table(name, tables.get(name, [])), table / "_landing")
+            (table / "_landing").rename(table / f"{next(_ids)}.parquet")
     return str(folder)
 
 

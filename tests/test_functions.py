@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
-from eventimpact.functions.dates import add_business_days, is_zone_name, local_date
+from eventimpact.functions.dates import add_business_days, is_zone_name, utc_date
 from eventimpact.functions.parsing import iso_date, whole_number
 from eventimpact.functions.prices import (
     change_label,
@@ -75,7 +75,7 @@ def test_local_dates_follow_the_zone_and_its_summer_time(spark):
         ("1969-12-31T23:59:59.5", "UTC", "1969-12-31"),
     ]
     rows = spark.createDataFrame([(instant(t), z) for t, z, _ in cases], "t timestamp, z string")
-    found = rows.select(local_date(F.col("t"), F.col("z"))).collect()
+    found = rows.select(utc_date(F.from_utc_timestamp("t", F.col("z")))).collect()
     assert [value for (value,) in found] == [day(expected) for *_, expected in cases]
 
 

@@ -69,6 +69,7 @@ def test_lines_are_resolved_by_their_strongest_evidence(spark, as_on_a_cluster):
         ({"sponsor": "Vlemora Fuels & Co"}, "VEL.X", "similar_name"),
         ({"sponsor": "Velmora Fuelz"}, "VEL.X", "similar_name"),
         ({"sponsor": "ab" * 1500 + "c"}, "L", "similar_name"),
+        ({"ticker": "new", "exchange": "X", "sponsor": "Velmara Fuels"}, "NEW.X", "code"),
         ({"sponsor": "Tarvun Bank"}, None, "unmatched"),
         ({"sponsor": "Velmora Bank"}, None, "unmatched"),
         ({"sponsor": "QY Co"}, None, "unmatched"),

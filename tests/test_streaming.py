@@ -1,6 +1,8 @@
 """Streams must end like their batch counterparts, whatever the order, batching and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
@@ -118,6 +120,7 @@ def test_a_single_file_comes_in_batches_and_only_once(spark, tmp_path, store_dir
         pq.write_table(arrow_table("price_bars", rows), tmp_path / "price_bars.parquet")
         return queries.stream_bar_upsert(spark, str(tmp_path), store_dir=store_dir)
 
+    pq.write_table(arrow_table("exchanges", []), tmp_path / "exchanges.parquet")
     for _ in range(2):
         assert rows_of(run_on(900).select("close", "n_deliveries")) == [(899, 900)]
         assert Store(spark, store_dir).snapshot().last_batch("daily_bars") == 2
@@ -125,6 +128,33 @@ def test_a_single_file_comes_in_batches_and_only_once(spark, tmp_path, store_dir
         run_on(901)
 
 
+def test_a_running_load_sees_prices_that_land_after_its_start(spark, tmp_path, store_dir):
+    example, store = worked_example(), Store(spark, store_dir)
+    (calendar, *results), prices = example.pop("api_payloads"), example.pop("price_bars")
+    data_dir = land(tmp_path / "feeds", api_payloads=[calendar], **example)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            queries.incremental_stream, spark, data_dir, every="1 second", store_dir=store_dir
+        )
+
+        def wait_for(version):
+            deadline = time.monotonic() + 300
+            while store.version < version and not job.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+
+        try:
+            wait_for(1)
+            land(tmp_path / "feeds", price_bars=prices)
+            land(tmp_path / "feeds", api_payloads=results)
+            wait_for(2)
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert job.result().count() == 7
+
+
 def test_batches_without_their_checkpoint_are_refused(spark, tmp_path, store_dir):
     with Store(spark, store_dir).update() as draft:
         draft.record_batch("daily_bars", 5)
