@@ -32,17 +32,3 @@ def with_market(returns: DataFrame) -> DataFrame:
     market = median_by(returns, ["ticker_date"], "return_pct", "market_pct")
     # One row per calendar day.
     return returns.join(F.broadcast(market), "ticker_date").select(*returns.columns, "market_pct")
-
-
-def calendar_series(returns: DataFrame) -> DataFrame:
-    """Per ticker, ``returns`` for every calendar day from ``first_day`` on, null if it has none."""
-    days = F.datediff("ticker_date", "previous_date").alias("days")
-    steps = F.struct("ticker_date", days, "return_pct")
-    gathered = returns.groupBy("ticker").agg(
-        F.date_add(F.min("previous_date"), 1).alias("first_day"),
-        F.sort_array(F.collect_list(steps)).alias("steps"),
-    )
-    # A return covers the days since the previous close, so padding each one fills the whole span.
-    padded = "step -> array_repeat(double(NULL), step.days - 1) || array(step.return_pct)"
-    filled = f"flatten(transform(steps, {padded})) AS returns"
-    return gathered.selectExpr("ticker", "first_day", filled, "size(steps) AS n_returns")

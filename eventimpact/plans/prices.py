@@ -14,7 +14,7 @@ from eventimpact.models.tables import MISSING_PRICES, RAW_PRICES, STAGED_PRICES,
 from eventimpact.models.teams import of_unknown_teams, require_known_teams
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize
-from eventimpact.sources.bars import daily_bars
+from eventimpact.sources.bars import daily_bars, deliveries_during
 from eventimpact.store import Draft
 
 
@@ -31,9 +31,7 @@ class PriceFetch:
         self.pairs = pairs
         self.requests = materialize(price_requests(pairs, data.teams, data.sponsors))
         # Loading a few races should not decode the whole price feed.
-        first, end = self.requests.agg(F.min("start_date"), F.max("end_date")).first()
-        days = (first, end) if first else (data.as_of, data.as_of)
-        bars = daily_bars(data.deliveries, data.exchanges, days)
+        bars = daily_bars(deliveries_during(data.deliveries, self.requests), data.exchanges)
         self.bars = window_bars(self.requests, bars, data.shared_tickers)
 
     def write(self, draft: Draft, replacing: DataFrame | None = None) -> DataFrame:

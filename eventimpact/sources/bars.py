@@ -1,12 +1,11 @@
 """The price feed: from repeated and corrected deliveries to one bar per ticker and trading day."""
 
 from collections import defaultdict
-from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.functions.dates import is_zone_name, utc_date
+from eventimpact.functions.dates import SECONDS_PER_DAY, is_zone_name, utc_date
 from eventimpact.functions.parsing import computed_once
 from eventimpact.functions.prices import finite
 from eventimpact.operators.ordering import first_per_group
@@ -33,24 +32,24 @@ def dated_deliveries(deliveries: DataFrame, exchanges: DataFrame | None) -> Data
     return dated.withColumns({price: finite(price) for price in PRICES})
 
 
-def daily_bars(
-    deliveries: DataFrame, exchanges: DataFrame | None, days: tuple[date, date] | None = None
-) -> DataFrame:
-    """The last delivery of each ticker and trading day, whole.
-
-    ``days``, a first day and an exclusive end, limits the bars and is pushed down to the scan.
-    """
-    if days is not None:
-        start, end = (datetime.combine(day, time(), UTC) for day in days)
-        widest_offset = timedelta(days=1)
-        nearby = F.col("bar_ts").between(start - widest_offset, end + widest_offset)
-        bars = daily_bars(deliveries.where(nearby), exchanges)
-        return bars.where((F.col("ticker_date") >= days[0]) & (F.col("ticker_date") < days[1]))
+def daily_bars(deliveries: DataFrame, exchanges: DataFrame | None) -> DataFrame:
+    """The last delivery of each ticker and trading day, whole."""
     newest_first = [F.desc("fetched_at"), F.desc("bar_id")]
     latest = first_per_group(dated_deliveries(deliveries, exchanges), BAR, newest_first)
     return latest.select(*BAR, *BAR_VALUES)
 
 
+def deliveries_during(deliveries: DataFrame, windows: DataFrame) -> DataFrame:
+    """The deliveries that can lie within the windows' overall span, by a filter on the scan."""
+    span = windows.agg(F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date")))
+    first, end = span.first()
+    if first is None:
+        return deliveries.limit(0)
+    # No zone is a whole day away from UTC.
+    bounds = [F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first - 1, end + 1)]
+    return deliveries.where(F.col("bar_ts").between(*bounds))
+
+
 def _exchanges_by_zone(exchanges: DataFrame | None) -> dict[str, list[str]]:
     """The lookup has one row per stock exchange, and so does not grow with the data."""
     zones = defaultdict(list)

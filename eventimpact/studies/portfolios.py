@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.aggregates import correlation
 from eventimpact.models.requests import listed_tickers
-from eventimpact.models.returns import calendar_series
 from eventimpact.operators.joins import HotKeys, shared_counts, skew_join
 from eventimpact.scratch import materialize
 
@@ -31,24 +30,40 @@ def team_index(teams: DataFrame, sponsors: DataFrame, returns: DataFrame) -> Dat
 def co_movement(sponsors: DataFrame, returns: DataFrame) -> DataFrame:
     """The correlation of daily returns of every two tickers that back the same team.
 
-    Each ticker's returns travel as arrays that the calendar bounds, so a pair is shuffled as one
-    row. Its days are only unpacked inside the task that sums them up.
+    A ticker's returns travel as one array per year, so a pair is shuffled as a row per year rather
+    than per day. The days are only unpacked inside the task that sums them up.
     """
-    long_enough = calendar_series(returns).where(F.col("n_returns") >= MIN_COMMON_DAYS)
-    series = materialize(long_enough.drop("n_returns"))
+    years = materialize(_yearly_arrays(returns))
+    traded = years.groupBy("ticker").agg(F.sum("n_days").alias("n_days"))
     # Only tickers with enough returns are paired, so nearly every pair is a row of the answer.
-    listed = skew_join(listed_tickers(sponsors), series.select("ticker"), ["ticker"])
+    eligible = traded.where(F.col("n_days") >= MIN_COMMON_DAYS).select("ticker")
+    listed = skew_join(listed_tickers(sponsors), eligible, ["ticker"])
     pairs = materialize(shared_counts(listed, "display_name", "ticker"))
-    joined = pairs
-    for side in "ab":
-        own = series.toDF(f"ticker_{side}", f"first_{side}", f"returns_{side}")
-        joined = HotKeys(pairs, [f"ticker_{side}"], TYPICAL_TRADING_DAYS).join(joined, own)
-    days = joined.selectExpr("*", "posexplode(returns_a) AS (day, a)").selectExpr(
-        *pairs.columns, "a", "get(returns_b, day + datediff(first_a, first_b)) AS b"
-    )
+
+    def with_returns(rows: DataFrame, side: str, also_on: list[str]) -> DataFrame:
+        own = years.selectExpr(f"ticker AS ticker_{side}", "year", f"returns AS returns_{side}")
+        frequent = HotKeys(pairs, [f"ticker_{side}"], TYPICAL_TRADING_DAYS)
+        return frequent.join(rows, own, also_on=also_on)
+
     return (
-        days.dropna(subset=["a", "b"])
+        with_returns(with_returns(pairs, "a", []), "b", ["year"])
+        .selectExpr("*", "posexplode(returns_a) AS (day, a)")
+        .withColumn("b", F.get("returns_b", "day"))
+        .dropna(subset=["a", "b"])
         .groupBy("ticker_a", "ticker_b", F.col("n_shared").alias("n_teams"))
         .agg(F.count("*").alias("n_days"), correlation("a", "b").alias("correlation"))
         .where(F.col("n_days") >= MIN_COMMON_DAYS)
     )
+
+
+def _yearly_arrays(returns: DataFrame) -> DataFrame:
+    """Per ticker and year, its ``returns`` by day of the year, null on days without one."""
+    steps = F.collect_list(F.struct(F.dayofyear("ticker_date").alias("day"), "return_pct"))
+    # Padding each return with the days since the one before puts it at its day's index.
+    skipped = "step.day - coalesce(get(steps, i - 1).day, 0) - 1"
+    padded = f"(step, i) -> array_repeat(double(NULL), {skipped}) || array(step.return_pct)"
+    return (
+        returns.groupBy("ticker", F.year("ticker_date").alias("year"))
+        .agg(F.count("*").alias("n_days"), F.sort_array(steps).alias("steps"))
+        .selectExpr("ticker", "year", "n_days", f"flatten(transform(steps, {padded})) AS returns")
+    )

@@ -7,16 +7,17 @@ donors' mean and covariance by day. Those are sums over donors, so no task holds
 is left out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.models.keys import SPONSOR_EVENT
 from eventimpact.models.requests import WINDOW_REACH
-from eventimpact.models.returns import calendar_series, ticker_returns
+from eventimpact.models.returns import ticker_returns
 from eventimpact.operators.joins import SALT, HotKeys
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.studies.controls import moves_across, non_sponsors
@@ -47,13 +48,9 @@ def synthetic_effects(events: DataFrame, sponsors: DataFrame, bars: DataFrame) -
     """
     spark = bars.sparkSession
     events, bars = concurrently(spark, lambda: materialize(events), lambda: materialize(bars))
-    series = materialize(calendar_series(ticker_returns(bars)))
-    treated = (
-        moves_across(events, bars)
-        .join(events, SPONSOR_EVENT, "left_semi")
-        .join(series, "ticker")
-        .select(*SPONSOR_EVENT, "before_date", "after_date", "change_pct", _span())
-    )
+    series = materialize(_log_return_series(bars))
+    treated = moves_across(events, bars).join(events, SPONSOR_EVENT, "left_semi")
+    treated = treated.drop("exchange", "volume").join(series, "ticker")
     moments = _donor_moments(non_sponsors(series, sponsors), events)
     # A date with very many winners is fitted in several tasks, each with a copy of its moments.
     busy_dates = HotKeys(events, ["race_date"], fan_out=SPAN_DAYS)
@@ -66,79 +63,79 @@ def synthetic_effects(events: DataFrame, sponsors: DataFrame, bars: DataFrame) -
     return effects.withColumn("effect_pct", F.expr("actual_pct - synthetic_pct"))
 
 
-def _span() -> Column:
-    """A series' returns around ``race_date``, null on days without one."""
-    start = f"datediff(race_date, first_day) - {LOOKBACK_DAYS}"
-    blank = f"array_repeat(double(NULL), {SPAN_DAYS})"
-    padded = f"{blank} || returns || {blank}"
-    return F.expr(f"slice({padded}, {start} + {SPAN_DAYS + 1}, {SPAN_DAYS}) AS span")
+def _log_return_series(bars: DataFrame) -> DataFrame:
+    """Per ticker, its ``days`` since 1970 and their ``logs``. The calendar bounds both arrays."""
+    limited = f"greatest(-{MAX_LOG_RETURN}, least({MAX_LOG_RETURN}, log1p(return_pct / 100)))"
+    steps = F.expr(f"collect_list(struct(unix_date(ticker_date) AS day, {limited} AS log))")
+    gathered = ticker_returns(bars).groupBy("ticker").agg(steps.alias("steps"))
+    return gathered.selectExpr("ticker", "steps.day AS days", "steps.log AS logs")
 
 
 def _donor_moments(donors: DataFrame, events: DataFrame) -> DataFrame:
-    """Per race date, the count, sum and summed outer product of the eligible donors' spans."""
-    # One row per calendar day at most.
-    race_dates = F.broadcast(events.select("race_date").distinct())
-    lifetime = F.expr("explode(sequence(first_day, date_add(first_day, size(returns) - 1)))")
-    spans = donors.withColumn("race_date", lifetime).join(race_dates, "race_date")
-    partial = spans.select("race_date", _span()).mapInPandas(_sum_spans, MOMENTS_SCHEMA)
-    # Merging in groups first spares the fitting tasks a matrix from every task before them.
-    grouped = partial.withColumn("group", F.floor(F.spark_partition_id() / MERGE_WIDTH))
-    return grouped.groupBy("race_date", "group").applyInPandas(_merge_moments, MOMENTS_SCHEMA)
-
-
-def _log_returns(spans: pd.Series) -> np.ndarray:
-    logs = np.log1p(np.stack(spans.to_numpy()).astype(float) / 100)
-    return np.clip(logs, -MAX_LOG_RETURN, MAX_LOG_RETURN)
+    """Per race date, parts of the count, sum and summed outer product of its donors' spans."""
+    # One entry per calendar day at most.
+    race_dates = [day for (day,) in events.select("race_date").distinct().collect()]
+
+    def sum_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for race_date, spans in zip(race_dates, _spans(batch, race_dates)):
+                traded = ~np.isnan(spans)
+                before, after = traded[:, :LOOKBACK_DAYS], traded[:, LOOKBACK_DAYS + 1 :]
+                eligible = (before.sum(axis=1) >= MIN_FIT_DAYS) & after.any(axis=1)
+                logs = np.nan_to_num(spans[eligible])
+                sums = logs.sum(axis=0), (logs.T @ logs).ravel()
+                yield pd.DataFrame([(race_date, len(logs), *sums)])
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        sums = [parts[name].sum() for name in ("n_donors", "total", "products")]
+        return pd.DataFrame([(parts["race_date"].iloc[0], *sums)])
 
-
-def _sum_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    sums = {}
-    for batch in batches:
-        for race_date, spans in batch.groupby("race_date")["span"]:
-            logs = _log_returns(spans)
-            traded = ~np.isnan(logs)
-            before, after = traded[:, :LOOKBACK_DAYS], traded[:, LOOKBACK_DAYS + 1 :]
-            logs = np.nan_to_num(logs[(before.sum(axis=1) >= MIN_FIT_DAYS) & after.any(axis=1)])
-            count, total, products = sums.get(race_date, (0, 0, 0))
-            sums[race_date] = (
-                count + len(logs),
-                total + logs.sum(axis=0),
-                products + (logs.T @ logs).ravel(),
-            )
-    for race_date, moments in sums.items():
-        yield pd.DataFrame([(race_date, *moments)])
+    # Merging in groups first spares the fitting tasks a matrix from every task before them.
+    return (
+        donors.mapInPandas(sum_spans, MOMENTS_SCHEMA)
+        .withColumn("group", F.floor(F.spark_partition_id() / MERGE_WIDTH))
+        .groupBy("race_date", "group")
+        .applyInPandas(merge, MOMENTS_SCHEMA)
+    )
 
 
-def _merge_moments(moments: pd.DataFrame) -> pd.DataFrame:
-    summed = [moments[name].sum() for name in ("n_donors", "total", "products")]
-    return pd.DataFrame([(moments["race_date"].iloc[0], *summed)])
+def _spans(series: pd.DataFrame, race_dates: Iterable[date]) -> Iterator[np.ndarray]:
+    """For each date, a row per series of its log returns around it, NaN on days without one."""
+    days, logs = (np.concatenate(series[name].to_numpy()) for name in ("days", "logs"))
+    rows = np.repeat(np.arange(len(series)), series["days"].map(len))
+    for race_date in race_dates:
+        index = days - (race_date - date(1970, 1, 1)).days + LOOKBACK_DAYS
+        inside = (index >= 0) & (index < SPAN_DAYS)
+        spans = np.full((len(series), SPAN_DAYS), np.nan)
+        spans[rows[inside], index[inside]] = logs[inside]
+        yield spans
 
 
 def _fit_events(events: pd.DataFrame, moments: pd.DataFrame) -> pd.DataFrame:
     if events.empty:
         return pd.DataFrame()
     n_donors = int(moments["n_donors"].sum())
-    if n_donors >= MIN_DONORS:
-        mean = moments["total"].sum() / n_donors
-        products = moments["products"].sum().reshape(SPAN_DAYS, SPAN_DAYS)
-        covariance = products / n_donors - np.outer(mean, mean)
+    mean = sum(moments["total"], np.zeros(SPAN_DAYS)) / max(n_donors, 1)
+    squares = sum(moments["products"], np.zeros(SPAN_DAYS**2)) / max(n_donors, 1)
+    covariance = squares.reshape(SPAN_DAYS, SPAN_DAYS) - np.outer(mean, mean)
+    (spans,) = _spans(events, events["race_date"].unique())
+
     rows = []
-    for event, own in zip(events.itertuples(), _log_returns(events["span"])):
+    for event, own in zip(events.itertuples(), spans):
         first = LOOKBACK_DAYS + (event.before_date - event.race_date).days + 1
-        last = LOOKBACK_DAYS + (event.after_date - event.race_date).days
+        across = slice(first, first + (event.after_date - event.before_date).days)
         fitted = np.flatnonzero(~np.isnan(own[:first]))
-        error = synthetic = None
+        error_pct = synthetic_pct = None
         if n_donors >= MIN_DONORS and len(fitted) >= MIN_FIT_DAYS:
-            dual, error = ridge_dual(covariance[np.ix_(fitted, fitted)], (own - mean)[fitted])
-            across = slice(first, last + 1)
-            synthetic = 100 * np.expm1(np.sum(mean[across] + covariance[across, fitted] @ dual))
-            error *= 100
-        fit = n_donors, len(fitted), error
-        rows.append((event.ticker, event.race_date, *fit, event.change_pct, synthetic))
+            dual, error = _ridge_dual(covariance[np.ix_(fitted, fitted)], (own - mean)[fitted])
+            blend = mean[across] + covariance[across, fitted] @ dual
+            error_pct, synthetic_pct = 100 * error, 100 * np.expm1(blend.sum())
+        fit = n_donors, len(fitted), error_pct
+        rows.append((event.ticker, event.race_date, *fit, event.change_pct, synthetic_pct))
     return pd.DataFrame(rows)
 
 
-def ridge_dual(kernel: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
+def _ridge_dual(kernel: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
     """Dual ridge coefficients at the penalty with the least leave-one-out error, and that error."""
     values, vectors = np.linalg.eigh(kernel)
     penalties = np.array(PENALTIES) * max(values.mean(), 1e-12)

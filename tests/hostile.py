@@ -154,6 +154,9 @@ class HostileWorld:
                     yield self._answer("results", body, series, season, number)
 
     def _deliveries(self):
+        for stray in ("1969-12-31", "2025-12-30", "2025-12-31", "2026-01-01", "9000-01-01"):
+            for ticker in ("HUB", "AAA", "N1"):
+                yield delivery(ticker, stray, 7.0 + len(ticker) + int(stray[-1]))
         for index, ticker in enumerate(SYMBOLS + CONTROLS):
             for offset in range(170):
                 day = date(2026, 5, 1) + timedelta(offset)

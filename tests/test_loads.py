@@ -99,6 +99,13 @@ def test_a_full_reload_replaces_everything_and_reports_what_it_skipped(feeds, ru
     assert rows_of(quarantined) == [("<html>", "http_error")]
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_do_not_stop_a_load(feeds, run, store):
+    races = [race(2, at, "GP", [("b1", "blue", "1")]) for at in ("0001-01-01", "9999-12-31")]
+    land(feeds, api_payloads=[payload("results", races_body(races), 2, fetched_at=LATER)])
+    assert shown(run(queries.full_reload)) == EXPECTED_MART[:-1]
+    assert store.read(tables.MISSING_PRICES).count() == 2 + 2 * 4
+
+
 def test_incremental_loads_survive_a_stop_and_end_like_a_full_one(run, store, store_dir):
     first = run(queries.incremental_load, as_of=day("2026-03-10"))
     assert shown(first) == EXPECTED_MART[:-1]

@@ -5,7 +5,7 @@ import pytest
 
 from eventimpact.errors import MissingTableError
 from eventimpact.sources import payloads
-from eventimpact.sources.bars import daily_bars
+from eventimpact.sources.bars import deliveries_during
 from eventimpact.sources.landing import read_source
 from eventimpact.sources.sponsor_csv import read_sponsor_csv, write_sponsor_csv
 from tests.builders import (
@@ -81,17 +81,13 @@ def test_selecting_answers_checks_its_arguments(spark):
         payloads.payloads_for(rows, 2027, "races", AS_OF)
 
 
-def test_a_range_of_days_is_local_and_reaches_the_scan(spark, tmp_path):
-    stamps = ["2026-03-01T14:59", "2026-03-01T15:00", "2026-03-03T14:59", "2026-03-03T15:00"]
-    data_dir = land(
-        tmp_path,
-        price_bars=[delivery("T", stamp, n, exchange="East") for n, stamp in enumerate(stamps)],
-        exchanges=[{"exchange": "East", "time_zone": "Asia/Tokyo", "currency": "JPY"}],
-    )
-    tables = [read_source(spark, data_dir, name) for name in ("price_bars", "exchanges")]
-    bars = daily_bars(*tables, days=(day("2026-03-02"), day("2026-03-04")))
-    assert "GreaterThanOrEqual(bar_ts" in bars._jdf.queryExecution().executedPlan().toString()
-    assert rows_of(bars.select("close")) == [(1.0,), (2.0,)]
+def test_the_span_of_a_load_reaches_the_scan_and_allows_for_zones(spark, tmp_path):
+    stamps = ["2026-02-20", "2026-03-01T15:00", "2026-03-04T04:59", "2026-03-20"]
+    data_dir = land(tmp_path, price_bars=[delivery("T", at, n) for n, at in enumerate(stamps)])
+    windows = spark.sql("SELECT DATE '2026-03-02' AS start_date, DATE '2026-03-04' AS end_date")
+    near = deliveries_during(read_source(spark, data_dir, "price_bars"), windows)
+    assert "GreaterThanOrEqual(bar_ts" in near._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(near.select("close")) == [(1.0,), (2.0,)]
 
 
 def test_csv_files_give_back_every_value(spark, tmp_path):

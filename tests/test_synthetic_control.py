@@ -86,3 +86,8 @@ def test_only_sponsors_of_winners_are_estimated(spark, hostile_dir):
     found = [row[:2] for row in synthetic_control_effect(spark, hostile_dir).collect()]
     assert 0 < len(found) == len(set(found))
     assert set(found) <= set(zip(backed.ticker, backed.race_date))
+
+
+def test_without_donors_there_is_no_control(spark, log_returns):
+    (winner,) = effects_of(spark, {"winner": log_returns["winner"]}).values()
+    assert (winner.n_donors, winner.synthetic_pct, winner.effect_pct) == (0, None, None)
