@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.aggregates import repeatable_mean
@@ -18,14 +18,14 @@ TWO_SIDED = "before_date IS NOT NULL AND after_date IS NOT NULL"
 
 
 def history_closes(
-    prices: DataFrame, keys: Sequence[str] = HISTORY, close: str = "ticker_close"
+    prices: DataFrame, keys: Sequence[str] = HISTORY, close: str = "ticker_close", **others: Column
 ) -> DataFrame:
     """Per history, the last trading day before the race and the first after, with their closes.
 
     A race-day bar is on neither side. A day without a close is not replaced by another day.
     """
     return (
-        nearest_on_each_side(prices, keys, "race_date", "ticker_date", close)
+        nearest_on_each_side(prices, keys, "race_date", "ticker_date", close, **others)
         .withColumnsRenamed({"before_value": "before_close", "after_value": "after_close"})
         .withColumn("price_change_pct", percent_change("before_close", "after_close"))
     )

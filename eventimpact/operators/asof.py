@@ -2,24 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def nearest_on_each_side(
-    rows: DataFrame, keys: Sequence[str], event: str, day: str, value: str
+    rows: DataFrame, keys: Sequence[str], event: str, day: str, value: str, **others: Column
 ) -> DataFrame:
     """Per event, the last day strictly before it and the first strictly after, with their values.
 
-    Returns ``keys``, which include ``event``, and before_date, before_value, after_date and
-    after_value. Of several rows on one day the highest value counts; a day whose values are all
-    null still wins. One aggregate finds both sides, so each task shuffles one row per event.
+    Returns ``keys``, which include ``event``, then before_date, before_value, after_date,
+    after_value and any ``others``, which are further aggregates. Of several rows on one day the
+    highest value counts; a day whose values are all null still wins. One aggregate finds both
+    sides, so each task shuffles one row per event.
     """
     distance = F.datediff(day, event)
     closeness = F.struct((-F.abs(distance)).alias("closeness"), F.col(value).alias("value"))
     sides = rows.groupBy(*keys).agg(
         F.max(F.when(distance < 0, closeness)).alias("_before"),
         F.max(F.when(distance > 0, closeness)).alias("_after"),
+        *[aggregate.alias(name) for name, aggregate in others.items()],
     )
     return sides.select(
         *keys,
@@ -27,6 +29,7 @@ def nearest_on_each_side(
         F.col("_before.value").alias("before_value"),
         F.date_sub(event, "_after.closeness").alias("after_date"),
         F.col("_after.value").alias("after_value"),
+        *others,
     )
 
 

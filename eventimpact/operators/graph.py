@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
         # Each order serves twice: a hub first takes the lowest label near it, then attracts all.
         pick = F.min(F.least(_drawn("node", step // 2), _drawn("neighbour", step // 2)))["node"]
         merges.append(materialize(edges.groupBy("node").agg(pick.alias("label"))))
-        edges = materialize(_contracted(edges, merges[-1]))
+        edges = materialize(_relabelled(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
     for earlier in reversed(merges):
@@ -52,7 +52,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return proper.union(proper.select("neighbour", "node"))
 
 
-def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Rename both ends of every edge. The edges run both ways, so one count serves both joins."""
     hubs = HotKeys(edges, ["node"])
     for _ in range(2):

@@ -1,7 +1,7 @@
 """Joins that split frequent keys over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-judges by input size. It therefore misses joins to a freshly aggregated lookup, and joins whose
+goes by input size. It therefore misses joins to a freshly aggregated lookup, and joins whose
 output is far larger than their input. These operators count the keys and salt the frequent ones.
 """
 

@@ -46,10 +46,10 @@ def split_by_rules(
     rows: DataFrame, rules: Mapping[str, Column | str], columns: Sequence[str] | None = None
 ) -> Checked:
     """Reject the rows that break a rule. Rejected rows keep only ``columns``, by default all."""
-    judged = rows.withColumn("reason", first_reason(rules))
+    marked = rows.withColumn("reason", first_reason(rules))
     return Checked(
-        judged.where("reason IS NULL").drop("reason"),
-        judged.where("reason IS NOT NULL").select(*(columns or rows.columns), "reason"),
+        marked.where("reason IS NULL").drop("reason"),
+        marked.where("reason IS NOT NULL").select(*(columns or rows.columns), "reason"),
     )
 
 

@@ -85,7 +85,7 @@ def ticker_variation(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def select_payloads(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Judge every landed API answer, filing the current ones and quarantining the bad."""
+    """Test every landed API answer, filing the current ones and quarantining the bad."""
     data = Dataset(spark, data_dir, **options)
     return upkeep.sort_payloads(data.store, data.source("api_payloads"), data.as_of)
 

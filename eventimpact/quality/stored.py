@@ -3,37 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.models.histories import compacted, daily_closes
+from eventimpact.models.histories import compacted
 from eventimpact.models.keys import HISTORY, HISTORY_BAR, TEAM_DATE
+from eventimpact.models.mart import history_closes
 from eventimpact.operators.joins import null_safe_join
 from eventimpact.operators.validation import first_reason
 
 
 def dropouts(results: DataFrame, prices: DataFrame) -> DataFrame:
     """The histories that give the mart no price change, with the first reason that applies."""
-    histories = (
-        daily_closes(prices)
-        .groupBy(*HISTORY)
-        .agg(
-            F.count("*").alias("n_days"),
-            F.min("ticker_date").alias("first_date"),
-            F.max("ticker_date").alias("last_date"),
-            F.expr("max_by(ticker_close, if(ticker_date < race_date, ticker_date, NULL)) before"),
-            F.expr("min_by(ticker_close, if(ticker_date > race_date, ticker_date, NULL)) after"),
-        )
-    )
+    histories = history_closes(prices, n_days=F.size(F.collect_set("ticker_date")).cast("bigint"))
     raced = results.selectExpr(*TEAM_DATE, "true AS raced").distinct()
     reason = first_reason(
         {
             "no_result": "raced IS NULL",
-            "no_before": "first_date >= race_date",
-            "no_after": "last_date <= race_date",
-            "null_close": "before IS NULL OR after IS NULL",
-            "zero_before": "before = 0",
+            "no_before": "before_date IS NULL",
+            "no_after": "after_date IS NULL",
+            "null_close": "before_close IS NULL OR after_close IS NULL",
+            "zero_before": "before_close = 0",
         }
     )
-    judged = null_safe_join(histories, raced, TEAM_DATE, "left")
-    return judged.select(*HISTORY, reason.alias("reason"), "n_days").where("reason IS NOT NULL")
+    marked = null_safe_join(histories, raced, TEAM_DATE, "left")
+    return marked.select(*HISTORY, reason.alias("reason"), "n_days").where("reason IS NOT NULL")
 
 
 def drift(prices: DataFrame, window_bars: DataFrame) -> DataFrame:

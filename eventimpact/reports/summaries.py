@@ -106,10 +106,10 @@ def by_surprise(results: DataFrame, mart: DataFrame) -> DataFrame:
         .otherwise("expected")
     )
     known_form = F.row_number().over(by_date) > MIN_EARLIER_RACES
-    judged = finishes.select(*team_day, F.when(known_form, surprise).alias("surprise")).dropna()
+    marked = finishes.select(*team_day, F.when(known_form, surprise).alias("surprise")).dropna()
     return (
         with_change(mart)
-        .join(judged, team_day)
+        .join(marked, team_day)
         .groupBy("season", "surprise")
         .agg(
             F.count("*").alias("n_rows"),
