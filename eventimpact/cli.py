@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.catalog import AREAS, named_queries, queries_in
 from eventimpact.dataset import Dataset
-from eventimpact.errors import EventImpactError
+from eventimpact.errors import BadArgumentError, EventImpactError
 from eventimpact.plans.loads import LOAD_MODES, run_load
 from eventimpact.plans.transform import transform
 from eventimpact.reports.adhoc import run_sql
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_scratch():
             args.handler(args)
-    except (EventImpactError, ValueError) as error:
+    except EventImpactError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -66,11 +66,11 @@ def _run(args: Arguments) -> None:
     """Run a named query or job."""
     query = named_queries().get(args.name)
     if query is None:
-        raise ValueError(f"there is no query {args.name!r}; 'list' shows the names")
+        raise BadArgumentError(f"there is no query {args.name!r}; 'list' shows the names")
     options = _options(args)
     if args.every:
         if args.name not in queries_in("streaming"):
-            raise ValueError("--every only applies to streaming jobs")
+            raise BadArgumentError("--every only applies to streaming jobs")
         options["every"] = args.every
     rows = query(build_session(), args.data, **options)
     for column, value in args.where:

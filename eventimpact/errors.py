@@ -5,6 +5,10 @@ class EventImpactError(Exception):
     """Base class of the errors that this package raises on purpose."""
 
 
+class BadArgumentError(EventImpactError, ValueError):
+    """The caller asked for something that cannot exist, such as an unknown load mode."""
+
+
 class MissingTableError(EventImpactError):
     """The data folder lacks a table that the job reads."""
 

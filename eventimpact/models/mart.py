@@ -38,7 +38,7 @@ def best_positions(results: DataFrame, position: str = "position") -> DataFrame:
 
 def with_closes(finishes: DataFrame, closes: DataFrame) -> DataFrame:
     """Pair finishes with the two-sided histories of the same team and day."""
-    # A plain join would keep a large team in one task whenever a report then groups by team.
+    # Adaptive execution would not split a large team in a plain join that is then grouped by team.
     return null_safe_join(finishes.dropna(subset=TEAM_DATE), closes.where(TWO_SIDED), TEAM_DATE)
 
 

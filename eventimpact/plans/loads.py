@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from eventimpact.dataset import Dataset
-from eventimpact.errors import StoreMismatchError
+from eventimpact.errors import BadArgumentError, StoreMismatchError
 from eventimpact.functions.parsing import whole_number
 from eventimpact.models.keys import ROUND
 from eventimpact.models.progress import beyond_loaded
@@ -53,7 +53,7 @@ def run_load(data: Dataset, mode: str) -> None:
     A load that stops publishes nothing, so running it again neither loses nor doubles rows.
     """
     if mode not in LOAD_MODES:
-        raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
+        raise BadArgumentError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     with data.store.update() as draft, temporary_scratch():
         require_batch_store(draft)
         LOAD_MODES[mode](draft, data)

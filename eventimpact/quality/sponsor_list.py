@@ -25,12 +25,14 @@ def line_issues(
     )
     names = teams.selectExpr("display_name AS constructor", "true AS known_team").distinct()
     first_lines = sponsors.groupBy(*SPONSORSHIP).agg(F.min("line_no").alias("line_no"))
+    # One row per stock exchange: the lookup does not grow with the data.
+    listed = F.broadcast(exchanges.selectExpr("exchange", "true AS listed"))
 
     lines = HotKeys(sponsors, ["yfinance_ticker"]).join(sponsors, symbols, "left")
     lines = (
         HotKeys(sponsors, ["constructor"])
         .join(lines, names, "left")
-        .join(F.broadcast(exchanges.selectExpr("exchange", "true AS listed")), "exchange", "left")
+        .join(listed, "exchange", "left")
         .join(first_lines.selectExpr("line_no", "true AS is_first"), "line_no", "left")
     )
     issues = all_reasons(

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventimpact.errors import BadArgumentError
 from eventimpact.functions.parsing import computed_once, iso_date, whole_number
 from eventimpact.operators.ordering import first_per_group
 from eventimpact.operators.validation import first_reason
@@ -70,9 +71,9 @@ def payloads_for(
 ) -> DataFrame:
     """The answers for one endpoint and round of a season, or for the season as a whole."""
     if endpoint.lower() not in ENDPOINTS:
-        raise ValueError(f"endpoint must be one of {', '.join(ENDPOINTS)}, not {endpoint!r}")
+        raise BadArgumentError(f"endpoint must be one of {', '.join(ENDPOINTS)}, not {endpoint!r}")
     if season > as_of.year:
-        raise ValueError(f"season {season} lies in the future")
+        raise BadArgumentError(f"season {season} lies in the future")
     return payloads.where(
         (F.lower("endpoint") == endpoint.lower())
         & (F.col("season") == season)

@@ -8,6 +8,7 @@ the folders of every table. A job that stops earlier leaves readers on the previ
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from eventimpact.errors import ConcurrentUpdateError
 from eventimpact.files import Location, OwnFolder
 from eventimpact.operators.joins import null_safe_join
 
+log = logging.getLogger(__name__)
+
 PARTITION = "part"
 WHOLE = "all"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -33,7 +36,8 @@ class Table:
 
     ``partition`` gives each row's partition, the unit in which the table is rewritten; it must
     take few values, such as months. ``folders_by`` instead lays out a table that is always
-    replaced whole in ``column=value`` folders, for outside readers.
+    replaced whole in ``column=value`` folders, for outside readers. ``rows_per_file`` cuts a
+    task's output into several files.
     """
 
     name: str
@@ -211,10 +215,13 @@ class Draft(Snapshot):
 
     def publish(self) -> None:
         if self._manifest == self._base._manifest:
+            log.info("%s is up to date", self.root.path)
             return
         if not self._manifest_file(self.version + 1).create_text(json.dumps(self._manifest)):
             self.discard()
             raise ConcurrentUpdateError(f"{self.root.path} changed after version {self.version}")
+        changed = ", ".join(table.name for table in self.tables() if self.changed(table))
+        log.info("published version %d of %s: %s", self.version + 1, self.root.path, changed)
 
     def discard(self) -> None:
         for folder in self._made:

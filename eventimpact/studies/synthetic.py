@@ -31,6 +31,7 @@ MIN_DONORS = 2
 MAX_LOG_RETURN = 0.2
 # Ridge penalties to choose from, as multiples of the mean eigenvalue of the donors' covariance.
 PENALTIES = (0.1, 0.3, 1.0, 3.0, 10.0, 30.0, 100.0, 1000.0)
+# How many tasks' sums one task adds up.
 MERGE_WIDTH = 256
 
 MOMENTS_SCHEMA = "race_date date, n_donors bigint, total array<double>, products array<double>"

@@ -188,6 +188,17 @@ def test_the_classifier_abstains_without_examples_of_both_kinds(spark, store_dir
     assert rows_of(found.select("went_up", "p_up")) == [(False, 0.5)]
 
 
+@pytest.mark.parametrize(
+    "earlier, expected",
+    [([(2, 1.0)] * 3 + [(2, -1.0)], 0.75), ([(1, 1.0), (2, 1.0), (8, 0.0), (9, -1.0)], 1.0)],
+    ids=["one finish only", "perfectly separable"],
+)
+def test_the_classifier_copes_with_degenerate_examples(spark, store_dir, earlier, expected):
+    mart = mart_of(spark, [*[("a", 0, *example) for example in earlier], ("a", 40, 1, 1.0)])
+    (scored,) = backtest_direction(Store(spark, store_dir), mart).collect()
+    assert scored.p_up == pytest.approx(expected, abs=1e-4) and scored.p_up < 1
+
+
 def test_clusters_are_settled_and_beat_equal_groups(spark, sample_dir, store_dir):
     points = sql_result("path_points", sample_dir).to_pandas().query("finish in ('win', 'podium')")
     limited = points.assign(path_pct=points.path_pct.clip(-10, 10))
@@ -212,3 +223,9 @@ def test_all_clusters_are_used_when_most_points_coincide(spark, store_dir):
     rows += [(f"other{n}", 5.0, 5.0, 5.0 + n) for n in range(3)]
     found = cluster_paths(Store(spark, store_dir), spark.createDataFrame(rows, POINTS))
     assert sorted(n for _, n in found.groupBy("cluster").count().collect()) == [1, 1, 1, 40]
+
+
+def test_fewer_distinct_points_than_clusters(spark, store_dir):
+    rows = [(f"t{n}", 0.1, 1 / 3, float(n % 2)) for n in range(9)]
+    found = cluster_paths(Store(spark, store_dir), spark.createDataFrame(rows, POINTS))
+    assert sorted(n for _, n in found.groupBy("cluster").count().collect()) == [4, 5]

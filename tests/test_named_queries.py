@@ -1,5 +1,7 @@
 """Every named query that SQL can state, against that SQL in DuckDB."""
 
+from pathlib import Path
+
 import pytest
 
 from eventimpact.catalog import named_queries, sql_definitions
@@ -48,7 +50,9 @@ SELF_STEERING = [
 
 
 def test_every_query_says_what_it_is_for():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
