@@ -47,12 +47,15 @@ def build_mart(results: DataFrame, prices: DataFrame) -> DataFrame:
     return with_closes(best_positions(results), history_closes(prices)).select(MART.columns)
 
 
+def with_feed_closes(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the closes in each request's window, found once for all teams of a ticker and date."""
+    inside = range_join(sponsor_events(requests), bars, ["ticker"], "ticker_date")
+    return skew_join(requests, history_closes(inside, SPONSOR_EVENT, "close"), SPONSOR_EVENT)
+
+
 def mart_from_bars(results: DataFrame, requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The mart that loading ``requests`` would give, without copying bars for every team."""
-    inside = range_join(sponsor_events(requests), bars, ["ticker"], "ticker_date")
-    closes = skew_join(
-        requests.select(HISTORY), history_closes(inside, SPONSOR_EVENT, "close"), SPONSOR_EVENT
-    )
+    closes = with_feed_closes(requests, bars)
     return with_closes(best_positions(results), closes).select(MART.columns)
 
 

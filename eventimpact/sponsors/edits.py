@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventimpact.models.requests import SPONSORSHIP, large_teams, team_windows
+from eventimpact.models.mart import CLOSES, TWO_SIDED, with_feed_closes
+from eventimpact.models.requests import SPONSORSHIP, large_teams, team_windows, with_window
 from eventimpact.models.tables import MERGED_SPONSORS
 from eventimpact.operators.ordering import first_per_group
 from eventimpact.operators.validation import Checked, split_by_rules
-from eventimpact.scratch import concurrently
+from eventimpact.scratch import concurrently, materialize
 from eventimpact.sources.schemas import SOURCE_SCHEMAS
 from eventimpact.store import Store, Table
 
@@ -94,3 +95,18 @@ def race_day_requests(pairs: DataFrame, teams: DataFrame, periods: DataFrame) ->
         .where("valid_from <= race_date AND (valid_to IS NULL OR race_date < valid_to)")
         .drop("valid_from", "valid_to")
     )
+
+
+def moves_at_changes(periods: DataFrame, bars: DataFrame) -> DataFrame:
+    """The price change across each known 'start' and 'end' of a sponsorship, as across a race."""
+    changes = periods.selectExpr(
+        "constructor",
+        "yfinance_ticker AS ticker",
+        "stack(2, 'start', valid_from, 'end', valid_to) AS (kind, race_date)",
+    )
+    requests = materialize(with_window(changes.where(F.col("race_date") > LISTED_SINCE)))
+    return (
+        with_feed_closes(requests, bars)
+        .where(TWO_SIDED)
+        .selectExpr("constructor", "ticker", "kind", "race_date AS effective_date", *CLOSES)
+    )

@@ -41,6 +41,13 @@ def point_in_time_variation(spark: SparkSession, data_dir: str, **options) -> Da
     return mart_from_bars(stage_results(results).accepted, requests, data.bars)
 
 
+def sponsorship_change_moves(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How shares moved when a sponsorship began or ended, a yardstick for moves across races."""
+    data = Dataset(spark, data_dir, **options)
+    periods = edits.active_periods(data.source("sponsors"), data.sponsor_edits)
+    return edits.moves_at_changes(periods, data.bars)
+
+
 def shared_sponsor_rivals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Teams of one season whose averages rest on some of the same shares, and to what degree."""
     return network.rivals(Dataset(spark, data_dir, **options).mart)
