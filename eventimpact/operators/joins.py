@@ -11,13 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventimpact.scratch import materialize
 from eventimpact.settings import rows_per_task, shuffle_tasks
 
-# Bounds the broadcast list of frequent keys. A key beyond it holds under 1/20,000 of the rows and
-# takes the ordinary join.
-MAX_HOT_KEYS = 20_000
-# About the least that a distinct row takes in a compressed file.
-MIN_ROW_BYTES = 4
+# A longer list of frequent keys is joined as a table, which adaptive execution can split.
+MAX_BROADCAST_KEYS = 20_000
 
 WAYS = "_ways"
 SALT = "_salt"
@@ -42,12 +40,6 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def is_small(rows: DataFrame, row_count: int) -> bool:
-    """Whether the planner's size estimate rules out more rows than this, so no job need count."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= row_count * MIN_ROW_BYTES
-
-
 class HotKeys:
     """The keys of a table that are too frequent for one task, and how many ways to split each.
 
@@ -61,16 +53,16 @@ class HotKeys:
         self.keys = list(keys)
         self._fans_out = fan_out > 1
         self._ways = None
-        if is_small(rows, limit):
-            return
         frequent = (
             rows.groupBy(*keys)
             .agg(F.ceil(F.count("*") / limit).cast("int").alias(WAYS))
             .where(f"{WAYS} > 1")
         )
-        found = frequent.orderBy(F.desc(WAYS)).limit(MAX_HOT_KEYS).toArrow()
-        if found.num_rows:
-            self._ways = spark.createDataFrame(found, frequent.schema)
+        found = frequent.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        if found.num_rows > MAX_BROADCAST_KEYS:
+            self._ways = materialize(frequent)
+        elif found.num_rows:
+            self._ways = F.broadcast(spark.createDataFrame(found, frequent.schema))
 
     def scatter(self, rows: DataFrame, by: Sequence[str] = (), name: str = SALT) -> DataFrame:
         """Assign each row to one part of its key, by a hash that a retried task repeats."""
@@ -102,7 +94,7 @@ class HotKeys:
     def _with_ways(self, rows: DataFrame) -> DataFrame:
         if self._ways is None:
             return rows.withColumn(WAYS, F.lit(1))
-        return null_safe_join(rows, F.broadcast(self._ways), self.keys, "left").fillna(1, WAYS)
+        return null_safe_join(rows, self._ways, self.keys, "left").fillna(1, WAYS)
 
 
 def skew_join(

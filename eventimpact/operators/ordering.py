@@ -4,14 +4,13 @@ A window function sorts each group in one task. These operators instead cut the
 slices of equal size, run the window inside each slice, and carry one summary from slice to slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventimpact.operators.joins import is_small, null_safe_join
+from eventimpact.operators.joins import null_safe_join
 from eventimpact.scratch import materialize
-from eventimpact.settings import rows_per_task
 
 SLICE = "_slice"
 
@@ -35,13 +34,14 @@ def running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, weight: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``weight`` over each row and those before it in its group."""
-    slices = _sliced(rows, keys, order)
-    if keys and is_small(slices, rows_per_task(rows.sparkSession)):
-        return slices.select(*rows.columns, F.sum(weight).over(_so_far(keys, order)).alias(name))
-    earlier = F.sum(F.sum(weight)).over(_earlier_slices(keys, F.asc(SLICE)))
-    carried = slices.groupBy(*keys, SLICE).agg(earlier.alias("_earlier")).dropna(subset="_earlier")
-    total = F.zeroifnull("_earlier") + F.sum(weight).over(_so_far([*keys, SLICE], order))
-    return _with_carried(slices, carried, keys).select(*rows.columns, total.alias(name))
+    return _running(rows, keys, order, weight, name, F.sum, lambda a, b: F.zeroifnull(a) + b)
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """Add the largest non-null ``value`` of each row and those before it in its group."""
+    return _running(rows, keys, order, value, name, F.max, F.greatest)
 
 
 def numbered(
@@ -99,6 +99,22 @@ def nearest_join(
     return matched.where(F.col(name).isNotNull())
 
 
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: Column,
+    name: str,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    slices = _sliced(rows, keys, order)
+    earlier = aggregate(aggregate(value)).over(_earlier_slices(keys, F.asc(SLICE)))
+    carried = slices.groupBy(*keys, SLICE).agg(earlier.alias("_earlier")).dropna(subset="_earlier")
+    whole = combine(F.col("_earlier"), aggregate(value).over(_so_far([*keys, SLICE], order)))
+    return _with_carried(slices, carried, keys).select(*rows.columns, whole.alias(name))
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Label rows with their range partition. Writing them fixes the sampled boundaries."""
     ranged = rows.repartitionByRange(*keys, *order)

@@ -16,11 +16,6 @@ FORMAT_OPTIONS = {
     "csv": {**CSV_READING, "timeZone": "UTC"},
 }
 
-# Feeds that cost far more to decode than to shuffle, and the unique id that spreads each evenly.
-FEED_IDS = {"api_payloads": "payload_id", "price_bars": "bar_id"}
-# In this range of bytes Spark reads a table with very few tasks, yet there is work for many.
-NARROW_SCAN_BYTES = range(256 * 1024, 16 * 1024 * 1024)
-
 
 class Source(NamedTuple):
     """Where an input table lies, and in which format."""
@@ -46,10 +41,8 @@ def find_source(spark: SparkSession, data_dir: str, name: str) -> Source:
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, ready to be processed on all cores."""
+    """An input table with its declared schema, in whichever format it has landed."""
     source = find_source(spark, data_dir, name)
     if (name, source.format) == ("sponsors", "csv"):
         return read_sponsor_csv(spark, source.location.path)
-    if name in FEED_IDS and source.location.size() in NARROW_SCAN_BYTES:
-        return source.load().repartition(spark.sparkContext.defaultParallelism, FEED_IDS[name])
     return source.load()

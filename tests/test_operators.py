@@ -15,7 +15,13 @@ from eventimpact.operators.asof import nearest_on_each_side, with_previous_event
 from eventimpact.operators.graph import connected_components, pagerank
 from eventimpact.operators.joins import SALT, HotKeys, range_join, shared_counts, skew_join
 from eventimpact.operators.medians import median_by
-from eventimpact.operators.ordering import first_per_group, mean_ranks, nearest_join, numbered
+from eventimpact.operators.ordering import (
+    first_per_group,
+    mean_ranks,
+    nearest_join,
+    numbered,
+    running_max,
+)
 from eventimpact.scratch import materialize
 
 
@@ -38,7 +44,7 @@ def as_counter(frame):
 
 @pytest.mark.parametrize("listed_keys", [1, 100])
 def test_skew_join_keeps_every_row(spark, as_on_a_cluster, rng, monkeypatch, listed_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", listed_keys)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", listed_keys)
     rows = [(skewed_key(rng), n) for n in range(200)]
     lookup = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)]
     joined = skew_join(
@@ -51,8 +57,10 @@ def test_skew_join_keeps_every_row(spark, as_on_a_cluster, rng, monkeypatch, lis
     assert as_counter(joined) == Counter((k, n, v) for k, n in rows for v in matches[k])
 
 
-def test_only_frequent_keys_are_split(spark, as_on_a_cluster):
-    rows = spark.range(403).selectExpr("if(id < 400, 'hot', 'rare') AS k", "id")
+@pytest.mark.parametrize("listed_keys", [1, 100])
+def test_all_frequent_keys_are_split_and_no_other(spark, as_on_a_cluster, monkeypatch, listed_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", listed_keys)
+    rows = spark.range(403).selectExpr("if(id < 400, string(id % 3), 'rare') AS k", "id")
     parts = as_counter(HotKeys(rows, ["k"]).scatter(rows).select("k", SALT))
     assert parts["rare", 0] == 3
     assert max(parts.values()) < 20
@@ -92,6 +100,12 @@ def test_numbering_continues_across_slices(spark, as_on_a_cluster, rng, keys):
     assert {row.n: row.place for row in found.collect()} == expected
 
 
+def test_running_max_is_carried_over_slices_without_values(spark, as_on_a_cluster):
+    rows = spark.range(200).selectExpr("id < 150 AS k", "id", "if(id IN (3, 120), id, NULL) AS v")
+    found = running_max(rows, ["k"], ["id"], F.col("v"), "latest").orderBy("id").collect()
+    assert [row.latest for row in found] == [None] * 3 + [3] * 117 + [120] * 30 + [None] * 50
+
+
 def test_ties_share_their_mean_rank(spark, as_on_a_cluster):
     frame = spark.createDataFrame([("k", v) for v in (5, 1, 5, 9, 5, 1)], "k string, v int")
     assert {r.v: r.r for r in mean_ranks(frame, ["k"], "v", "r").collect()} == {1: 1.5, 5: 4, 9: 6}
