@@ -1,15 +1,115 @@
 """Each corpus operator applied to a whole table of a data folder, with its usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventimpact.llm.boilerplate import drop_boilerplate_lines
+from eventimpact.llm.decontamination import find_contamination
+from eventimpact.llm.mixing import plan_mix, rotating_weights
+from eventimpact.llm.multi_index import MultiIndex
+from eventimpact.llm.pii import DISCOVERED, SEED_FORMATS, find_personal_data
+from eventimpact.llm.recurrent import Network
 from eventimpact.llm.repeats import remove_repeats
+from eventimpact.llm.simhash import simhash_groups
+from eventimpact.llm.token_files import read_tokens, write_tokens
+from eventimpact.llm.toxicity import fit_toxicity, score_toxicity
+from eventimpact.llm.web import visible_text
+from eventimpact.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id among its near copies."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, and list what the files hold."""
+    return export_tokens(read_table(spark, data_dir, "documents"))
+
+
+def export_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write token files, by default to a scratch folder, and index them by reading them back."""
+    path = path or scratch_folder(docs.sparkSession, "tokens")
+    write_tokens(docs, path)
+    stored = read_tokens(docs.sparkSession, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a network that has not seen the held-out fifth's labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_network(docs, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_network(docs: DataFrame, data_dir: str) -> Network:
+    """Fit to the data folder's labels, leaving a fifth of the ids out for measuring accuracy."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat ten words of a benchmark item, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's emails, IP addresses, cards and phones, and identifiers found from them."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    seeds = F.filter("spans", lambda span: span["kind"] != DISCOVERED)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, SEED_FORMATS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weigh 1, 2 and 3 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, rotating_weights(docs))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner products for every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return MultiIndex(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's visible text without the lines that its site repeats."""
+    pages = read_table(spark, data_dir, "pages")
+    return drop_boilerplate_lines(pages.withColumn("text", visible_text(F.col("html"))))
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text repeats 50 bytes of an earlier document, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -19,3 +119,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
