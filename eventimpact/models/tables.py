@@ -56,10 +56,9 @@ MISSING_PRICES = Table(
     "end_date date",
     race_month,
 )
-# The races that were loaded early, but whose prices were fetched again after their window closed.
-CLOSED_WINDOWS = Table("closed_windows", "constructor string, race_date date")
-# The requests whose answers were loaded. A body's own season and round may be unreadable.
-LOADED_ROUNDS = Table("loaded_rounds", "series string, asked_season int, asked_round int")
+# The answers that were loaded. One whose own round is unreadable does not advance its season, so
+# only this keeps a replay from loading it again; a corrected answer has a new id and is loaded.
+LOADED_ANSWERS = Table("loaded_answers", "payload_id bigint, series string, asked_season int")
 # The sponsor list with its edits applied. Loads use it once the store has it.
 MERGED_SPONSORS = Table("sponsors", f"{SOURCE_SCHEMAS['sponsors']}, edit_id bigint")
 
@@ -82,6 +81,5 @@ LOADED_TABLES = (
     REJECTED_PAYLOADS,
     UNKNOWN_TEAMS,
     MISSING_PRICES,
-    CLOSED_WINDOWS,
-    LOADED_ROUNDS,
+    LOADED_ANSWERS,
 )

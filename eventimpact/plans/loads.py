@@ -8,27 +8,24 @@ from pyspark.sql import DataFrame
 from eventimpact.dataset import Dataset
 from eventimpact.errors import BadArgumentError, StoreMismatchError
 from eventimpact.functions.parsing import whole_number
-from eventimpact.models.keys import ROUND
 from eventimpact.models.progress import beyond_loaded
 from eventimpact.models.requests import team_dates
 from eventimpact.models.staging import as_legacy_prices, as_raw_results
 from eventimpact.models.tables import (
-    CLOSED_WINDOWS,
-    LOADED_ROUNDS,
+    LOADED_ANSWERS,
     LOADED_TABLES,
     RAW_PRICES,
     RAW_RESULTS,
     REJECTED_PAYLOADS,
     STREAMED_RESULTS,
 )
-from eventimpact.plans.prices import PriceFetch
+from eventimpact.plans.prices import PriceFetch, finish_load
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize, temporary_scratch
 from eventimpact.sources.payloads import bad_payloads, due_answers, result_rows
 from eventimpact.store import Draft, Store, Table
 
 ASKED_SEASON = ["series", "asked_season"]
-ASKED_ROUND = [*ASKED_SEASON, "asked_round"]
 
 LEGACY_RESULTS = Table(
     "raw_race_results",
@@ -56,7 +53,7 @@ def run_load(data: Dataset, mode: str) -> None:
         raise BadArgumentError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     with data.store.update() as draft, temporary_scratch():
         require_batch_store(draft)
-        LOAD_MODES[mode](draft, data)
+        finish_load(draft, data, LOAD_MODES[mode](draft, data))
 
 
 def import_tables(store: Store, tables: Mapping[Table, DataFrame], append: bool = False) -> None:
@@ -68,9 +65,8 @@ def import_tables(store: Store, tables: Mapping[Table, DataFrame], append: bool
         require_batch_store(draft)
         write = draft.append if append else draft.replace
         concurrently(store.spark, *[partial(write, *entry) for entry in tables.items()])
-        for raw, notes in ((RAW_RESULTS, LOADED_ROUNDS), (RAW_PRICES, CLOSED_WINDOWS)):
-            if raw in tables and not append and draft.has(notes):
-                draft.clear(notes)
+        if RAW_RESULTS in tables and not append and draft.has(LOADED_ANSWERS):
+            draft.clear(LOADED_ANSWERS)
         refresh_models(draft, create=False)
 
 
@@ -94,24 +90,24 @@ def require_batch_store(draft: Draft) -> None:
         raise StoreMismatchError(f"a streaming load keeps the results in {draft.root.path}")
 
 
-def _load_full(draft: Draft, data: Dataset) -> None:
+def _load_full(draft: Draft, data: Dataset) -> PriceFetch:
     results = materialize(data.feed_results)
     for table in LOADED_TABLES:
         draft.clear(table)
-    _add(draft, PriceFetch(data, team_dates(results)), results)
+    return _add(draft, PriceFetch(data, team_dates(results)), results)
 
 
-def _load_new_rounds(draft: Draft, data: Dataset) -> None:
+def add_new_rounds(draft: Draft, data: Dataset) -> PriceFetch | None:
+    """Append the rounds above each season's highest stored one to the raw tables, if any."""
     new = beyond_loaded(due_answers(data.current_payloads, data.as_of), draft.read(RAW_RESULTS))
-    new = new.join(draft.read(LOADED_ROUNDS).toDF(*ROUND), ROUND, "left_anti")
+    new = new.join(draft.read(LOADED_ANSWERS).select("payload_id"), "payload_id", "left_anti")
     results = materialize(result_rows(new))
     if results.isEmpty():
-        refresh_models(draft, data.strict)
-    else:
-        _add(draft, PriceFetch(data, team_dates(results)), results)
+        return None
+    return _add(draft, PriceFetch(data, team_dates(results)), results)
 
 
-def _load_seasons(draft: Draft, data: Dataset) -> None:
+def _load_seasons(draft: Draft, data: Dataset) -> PriceFetch:
     results = materialize(data.feed_results)
     seasons = results.select(ASKED_SEASON).distinct()
 
@@ -127,29 +123,29 @@ def _load_seasons(draft: Draft, data: Dataset) -> None:
         lambda: RAW_RESULTS.partitions_of(deleted),
     )
     kept = matching(draft.read(RAW_RESULTS, months), "left_anti")
-    other_rounds = draft.read(LOADED_ROUNDS).join(seasons, ASKED_SEASON, "left_anti")
+    other_answers = draft.read(LOADED_ANSWERS).join(seasons, ASKED_SEASON, "left_anti")
     concurrently(
         data.spark,
         partial(draft.replace, RAW_RESULTS, kept, months),
-        partial(draft.replace, LOADED_ROUNDS, other_rounds),
+        partial(draft.replace, LOADED_ANSWERS, other_answers),
     )
-    _add(draft, fetch, results, retired)
+    return _add(draft, fetch, results, retired)
 
 
 def _add(
     draft: Draft, fetch: PriceFetch, results: DataFrame, retired: DataFrame | None = None
-) -> None:
+) -> PriceFetch:
     """Append results and their prices, deleting the prices of ``retired`` teams and dates."""
     bad = bad_payloads(fetch.data.payloads)
     newly_bad = bad.join(draft.read(REJECTED_PAYLOADS), "payload_id", "left_anti")
-    bars, *_ = concurrently(
+    concurrently(
         draft.spark,
         partial(fetch.write, draft, retired),
         partial(draft.append, RAW_RESULTS, as_raw_results(results, fetch.data.as_of)),
-        partial(draft.append, LOADED_ROUNDS, results.select(ASKED_ROUND).distinct()),
+        partial(draft.append, LOADED_ANSWERS, results.select(LOADED_ANSWERS.columns).distinct()),
         partial(draft.append, REJECTED_PAYLOADS, newly_bad),
     )
-    fetch.finish(draft, bars, retired)
+    return fetch
 
 
-LOAD_MODES = {"full": _load_full, "incremental": _load_new_rounds, "seasons": _load_seasons}
+LOAD_MODES = {"full": _load_full, "incremental": add_new_rounds, "seasons": _load_seasons}

@@ -1,5 +1,6 @@
 """Fetching the prices of some teams and race dates into a store, as every load and repair does."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from eventimpact.models.requests import price_requests, window_bars
 from eventimpact.models.staging import as_raw_prices, as_window_bars
 from eventimpact.models.tables import MISSING_PRICES, RAW_PRICES, STAGED_PRICES, UNKNOWN_TEAMS
 from eventimpact.models.teams import of_unknown_teams, require_known_teams
+from eventimpact.operators.joins import HotKeys
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.sources.bars import daily_bars, deliveries_during
@@ -33,44 +35,63 @@ class PriceFetch:
         # Loading a few races should not decode the whole price feed.
         bars = daily_bars(deliveries_during(data.deliveries, self.requests), data.exchanges)
         self.bars = window_bars(self.requests, bars, data.shared_tickers)
+        self._renewed = pairs
 
-    def write(self, draft: Draft, replacing: DataFrame | None = None) -> DataFrame:
-        """Add the bars to the raw prices, and return them.
+    def write(self, draft: Draft, retired: DataFrame | None = None) -> None:
+        """Add the bars to the raw prices, deleting all prices of the ``retired`` pairs.
 
-        Stored rows that match a row of ``replacing``, as staging reads them, are deleted. It holds
-        constructor and race_date, and may narrow them down by ticker and ticker_date.
+        From here on, ``bars`` reads what was stored.
         """
-        if replacing is not None and draft.folders(RAW_PRICES):
-            months = STAGED_PRICES.partitions_of(replacing.dropna())
-            kept = _without(draft.read(RAW_PRICES, months), replacing)
-            draft.replace(RAW_PRICES, kept, months)
+        if retired is not None:
+            self._renewed = self.pairs.unionByName(retired)
+            delete_prices(draft, retired)
         draft.append(RAW_PRICES, as_raw_prices(self.bars))
-        return as_window_bars(draft.last_written(RAW_PRICES))
+        self.bars = as_window_bars(draft.last_written(RAW_PRICES))
 
-    def upsert(self, draft: Draft) -> DataFrame:
+    def upsert(self, draft: Draft) -> None:
         """Write each bar in place of the stored rows of its history and day."""
         self.bars = materialize(self.bars)
-        return self.write(draft, replacing=self.bars.select(HISTORY_BAR))
+        delete_prices(draft, self.bars.select(HISTORY_BAR))
+        self.write(draft)
 
-    def finish(self, draft: Draft, written: DataFrame, retired: DataFrame | None = None) -> None:
-        """Bring staging, mart and the reports in line with the draft's raw tables.
-
-        The reports' entries for these pairs are renewed, and those for ``retired`` pairs dropped.
-        """
-        renewed = self.pairs if retired is None else self.pairs.unionByName(retired)
-        missing = self.requests.join(written.select(HISTORY).distinct(), HISTORY, "left_anti")
+    def report(self, draft: Draft) -> None:
+        """Renew the reports' entries for the written pairs, and drop those for retired ones."""
+        missing = self.requests.join(self.bars.select(HISTORY).distinct(), HISTORY, "left_anti")
         unknown = of_unknown_teams(self.pairs, self.data.teams)
         concurrently(
             draft.spark,
-            partial(refresh_models, draft, self.data.strict),
-            partial(draft.upsert, MISSING_PRICES, missing, renewed),
-            partial(draft.upsert, UNKNOWN_TEAMS, unknown, renewed),
+            partial(draft.upsert, MISSING_PRICES, missing, self._renewed),
+            partial(draft.upsert, UNKNOWN_TEAMS, unknown, self._renewed),
         )
 
 
-def _without(raw_prices: DataFrame, keys: DataFrame) -> DataFrame:
-    typed = raw_prices.withColumns(
-        {"_race_date": iso_date("race_date"), "ticker_date": F.col("date").cast("date")}
-    )
-    keys = keys.withColumnRenamed("race_date", "_race_date")
-    return typed.join(keys, keys.columns, "left_anti").select(raw_prices.columns)
+def finish_load(draft: Draft, data: Dataset, *fetches: PriceFetch | None) -> None:
+    """Bring staging, mart and the reports in line with the draft's raw tables."""
+
+    def report() -> None:
+        for fetch in filter(None, fetches):
+            fetch.report(draft)
+
+    concurrently(draft.spark, partial(refresh_models, draft, data.strict), report)
+
+
+def delete_prices(draft: Draft, keys: DataFrame) -> None:
+    """Delete the raw prices that match a row of ``keys``, as staging reads them.
+
+    ``keys`` holds constructor and race_date, and may narrow them down by ticker and ticker_date.
+    Only the months that have such prices are rewritten.
+    """
+    if not draft.folders(RAW_PRICES):
+        return
+    wanted = keys.dropna().withColumnRenamed("race_date", "_race_date")
+
+    def typed(months: Collection[str]) -> DataFrame:
+        days = {"_race_date": iso_date("race_date"), "ticker_date": F.col("date").cast("date")}
+        return draft.read(RAW_PRICES, months).withColumns(days)
+
+    nearby = typed(STAGED_PRICES.partitions_of(keys.dropna()))
+    large_teams = HotKeys(nearby, ["constructor"])
+    others = [name for name in wanted.columns if name != "constructor"]
+    if months := RAW_PRICES.partitions_of(large_teams.join(nearby, wanted, "left_semi", others)):
+        kept = large_teams.join(typed(months), wanted, "left_anti", others)
+        draft.replace(RAW_PRICES, kept, months)

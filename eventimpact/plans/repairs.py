@@ -10,12 +10,12 @@ from eventimpact.functions.parsing import whole_number
 from eventimpact.models.keys import HISTORY_BAR, ROUND, TEAM_DATE
 from eventimpact.models.requests import with_window
 from eventimpact.models.staging import stage_prices, stage_results
-from eventimpact.models.tables import CLOSED_WINDOWS, RAW_PRICES, RAW_RESULTS, STAGED_PRICES
+from eventimpact.models.tables import RAW_PRICES, RAW_RESULTS, STAGED_PRICES
 from eventimpact.plans.loads import require_batch_store
-from eventimpact.plans.prices import PriceFetch
+from eventimpact.plans.prices import PriceFetch, finish_load
 from eventimpact.plans.transform import refresh_models
-from eventimpact.scratch import concurrently, materialize
-from eventimpact.store import Table
+from eventimpact.scratch import concurrently, materialize, temporary_scratch
+from eventimpact.store import Draft, Table
 
 RESULT_CHANGES = Table(
     "result_changes",
@@ -29,40 +29,25 @@ def fill_price_gaps(data: Dataset) -> DataFrame:
 
     A loader that stopped between its two writes leaves such gaps. Returns the added bars.
     """
-    with data.store.update() as draft:
-        raced = stage_results(draft.read(RAW_RESULTS)).accepted.select(TEAM_DATE).distinct()
-        priced = stage_prices(draft.read(RAW_PRICES)).accepted.select(TEAM_DATE).distinct()
-        gaps = raced.dropna().join(priced, TEAM_DATE, "left_anti")
-        fetch = PriceFetch(data, materialize(gaps))
-        added = fetch.write(draft)
-        fetch.finish(draft, added)
-    return added
+    with data.store.update() as draft, temporary_scratch():
+        fetch = add_lost_prices(draft, data)
+        finish_load(draft, data, fetch)
+    return fetch.bars
 
 
 def upsert_open_windows(data: Dataset) -> DataFrame:
     """Fetch prices again for the races that were stored before their window had closed.
 
-    Each bar replaces the stored rows of its history and day. Windows that have closed by now are
-    noted, so that later runs don't grow with the store's age. Returns the bars, with an ``outcome``
-    of 'updated' or 'inserted'.
+    Such a race stays open for good, since a bar may land or be corrected at any later time. Each
+    bar replaces the stored rows of its history and day. Returns the bars, with an ``outcome`` of
+    'updated' or 'inserted'.
     """
-    with data.store.update() as draft:
-        loads = (
-            stage_results(draft.read(RAW_RESULTS), "loaded_on")
-            .accepted.groupBy(*TEAM_DATE)
-            .agg(F.max("loaded_on").alias("loaded_on"))
-        )
-        early = with_window(loads).where("constructor IS NOT NULL AND loaded_on < end_date")
-        still_open = early.join(draft.read(CLOSED_WINDOWS), TEAM_DATE, "left_anti")
-        fetch = PriceFetch(data, materialize(still_open.select(TEAM_DATE)))
-        closing = with_window(fetch.pairs).where(F.col("end_date") <= data.as_of)
-        before = draft.read(RAW_PRICES, STAGED_PRICES.partitions_of(fetch.pairs))
-        bars, _ = concurrently(
-            data.spark, partial(fetch.upsert, draft), partial(draft.append, CLOSED_WINDOWS, closing)
-        )
-        fetch.finish(draft, bars)
+    with data.store.update() as draft, temporary_scratch():
+        fetch = renew_open_windows(draft, data)
+        finish_load(draft, data, fetch)
+    before = data.store.snapshot(draft.version).read(RAW_PRICES, draft.replaced(RAW_PRICES))
     known = stage_prices(before).accepted.select(*HISTORY_BAR, F.lit("updated").alias("outcome"))
-    return bars.join(known.distinct(), HISTORY_BAR, "left").fillna("inserted", "outcome")
+    return fetch.bars.join(known.distinct(), HISTORY_BAR, "left").fillna("inserted", "outcome")
 
 
 def apply_result_corrections(data: Dataset) -> DataFrame:
@@ -71,31 +56,58 @@ def apply_result_corrections(data: Dataset) -> DataFrame:
     A corrected race keeps its ``loaded_on``, since its prices are no newer than before. Returns
     this run's part of the log.
     """
-    with data.store.update() as draft:
+    with data.store.update() as draft, temporary_scratch():
         require_batch_store(draft)
-        feed = materialize(data.feed_results)
-        old = stage_results(draft.read(RAW_RESULTS), "loaded_on").accepted
-        new = stage_results(feed).accepted
-        races = materialize(
-            old.groupBy(*ROUND)
-            .agg(F.max("loaded_on").alias("loaded_on"))
-            .join(new.select(ROUND).distinct(), ROUND, "left_semi")
-        )
-
-        def replace_races() -> None:
-            replaced = _join_races(draft.read(RAW_RESULTS), races, "left_semi")
-            months = RAW_RESULTS.partitions_of(replaced)
-            kept = _join_races(draft.read(RAW_RESULTS, months), races, "left_anti")
-            corrected = _join_races(feed, races, "inner").select(kept.columns)
-            draft.replace(RAW_RESULTS, kept.union(corrected), months)
-            refresh_models(draft, data.strict, create=False)
-
-        changes = position_changes(old, new).join(races, ROUND, "left_semi")
-        log = changes.withColumn("merged_on", F.lit(data.as_of))
-        concurrently(data.spark, partial(draft.append, RESULT_CHANGES, log), replace_races)
+        correct_results(draft, data)
+        refresh_models(draft, data.strict, create=False)
     return draft.last_written(RESULT_CHANGES).drop("merged_on")
 
 
+def add_lost_prices(draft: Draft, data: Dataset) -> PriceFetch:
+    """The step of ``fill_price_gaps`` that changes the raw prices."""
+    raced = stage_results(draft.read(RAW_RESULTS)).accepted.select(TEAM_DATE).distinct()
+    priced = stage_prices(draft.read(RAW_PRICES)).accepted.select(TEAM_DATE).distinct()
+    fetch = PriceFetch(data, materialize(raced.dropna().join(priced, TEAM_DATE, "left_anti")))
+    fetch.write(draft)
+    return fetch
+
+
+def renew_open_windows(draft: Draft, data: Dataset) -> PriceFetch:
+    """The step of ``upsert_open_windows`` that changes the raw prices."""
+    loads = (
+        stage_results(draft.read(RAW_RESULTS), "loaded_on")
+        .accepted.groupBy(*TEAM_DATE)
+        .agg(F.max("loaded_on").alias("loaded_on"))
+    )
+    early = with_window(loads).where("constructor IS NOT NULL AND loaded_on < end_date")
+    fetch = PriceFetch(data, materialize(early.select(TEAM_DATE)))
+    fetch.upsert(draft)
+    return fetch
+
+
+def correct_results(draft: Draft, data: Dataset) -> None:
+    """The step of ``apply_result_corrections`` that changes the raw results and the log."""
+    feed = materialize(data.feed_results)
+    old = stage_results(draft.read(RAW_RESULTS), "loaded_on").accepted
+    new = stage_results(feed).accepted
+    races = materialize(
+        old.groupBy(*ROUND)
+        .agg(F.max("loaded_on").alias("loaded_on"))
+        .join(new.select(ROUND).distinct(), ROUND, "left_semi")
+    )
+
+    def replace_races() -> None:
+        replaced = _join_races(draft.read(RAW_RESULTS), races, "left_semi")
+        months = RAW_RESULTS.partitions_of(replaced)
+        kept = _join_races(draft.read(RAW_RESULTS, months), races, "left_anti")
+        corrected = _join_races(feed, races, "inner").select(kept.columns)
+        draft.replace(RAW_RESULTS, kept.union(corrected), months)
+
+    changes = position_changes(old, new).join(races, ROUND, "left_semi")
+    log = changes.withColumn("merged_on", F.lit(data.as_of))
+    concurrently(data.spark, partial(draft.append, RESULT_CHANGES, log), replace_races)
+
+
 def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The finishers who were 'added', 'removed' or 'moved' between two sets of staged results."""
     both = old.selectExpr(*ROUND, "driver", "position", "false AS is_new").union(

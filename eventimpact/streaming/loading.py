@@ -11,7 +11,7 @@ from eventimpact.functions.parsing import iso_date
 from eventimpact.models.keys import SEASON, TEAM_DATE
 from eventimpact.models.staging import as_raw_results
 from eventimpact.models.tables import RAW_RESULTS, REJECTED_PAYLOADS, STREAMED_RESULTS
-from eventimpact.plans.prices import PriceFetch
+from eventimpact.plans.prices import PriceFetch, finish_load
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.sources.payloads import (
     bad_payloads,
@@ -55,19 +55,19 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     kept = stored.join(changes.where("NOT added"), "payload_id", "left_anti")
     results = kept.unionByName(changes.where("added").drop("added"))
 
-    def replace_prices() -> tuple[PriceFetch, DataFrame, DataFrame]:
+    def replace_prices() -> PriceFetch:
         touched = materialize(_touched_pairs(changes, stored, results))
-        priced = touched.where("before").select(TEAM_DATE)
         fetch = PriceFetch(data, touched.where("after").select(TEAM_DATE))
-        return fetch, fetch.write(draft, replacing=priced), priced
+        fetch.write(draft, retired=touched.where("before").select(TEAM_DATE))
+        return fetch
 
-    (fetch, bars, priced), *_ = concurrently(
+    fetch, *_ = concurrently(
         draft.spark,
         replace_prices,
         partial(draft.replace, STREAMED_RESULTS, results, months),
         partial(draft.replace, RAW_RESULTS, results, months),
     )
-    fetch.finish(draft, bars, retired=priced)
+    finish_load(draft, data, fetch)
 
 
 def _keep_newest(draft: Draft, sound: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from eventimpact.dataset import Dataset
 from eventimpact.errors import RejectedRowsError, UnknownTeamError
 from eventimpact.models import tables
 from eventimpact.models.mart import build_mart
+from eventimpact.models.queries import pending_rounds
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.plans import queries, upkeep
 from eventimpact.plans.repairs import RESULT_CHANGES
@@ -186,11 +187,32 @@ def test_late_prices_replace_the_stored_copies_of_their_day(feeds, run, store):
     assert store.read(tables.RAW_PRICES).count() == 8
 
     land(feeds, price_bars=[delivery("GONE", "2026-03-09", 3)])
-    assert [run(queries.refresh_open_windows).count() for _ in range(2)] == [8, 0]
-    assert store.read(tables.RAW_PRICES).count() == 9
+    assert run(queries.refresh_open_windows).count() == 8
+    stored = rows_of(store.read(tables.RAW_PRICES))
+    assert rows_of(run(queries.refresh_open_windows).select("outcome")) == [("updated",)] * 8
+    assert rows_of(store.read(tables.RAW_PRICES)) == stored and len(stored) == 9
     assert store.read(tables.MISSING_PRICES).isEmpty()
     assert shown(store.read(tables.MART)) == EXPECTED_MART[:3]
 
+    land(feeds, price_bars=[delivery("GONE", "2026-03-06", 2, fetched_at=instant("2026-09-01"))])
+    assert run(queries.refresh_open_windows).where("outcome = 'inserted'").count() == 1
+    assert ("blue", 1, 1, "GONE", 2, 3, 50) in shown(store.read(tables.MART))
+
+
+def test_a_corrected_answer_loads_after_an_unreadable_one(feeds, run, store):
+    body = races_body([race("R2", "2026-03-18", "King's GP", [("r1", "red", "4")])])
+    land(feeds, api_payloads=[payload("results", body, 2, fetched_at=LATER)])
+    assert shown(run(queries.incremental_load)) == EXPECTED_MART[:-1]
+    assert [row["round"] for row in run(pending_rounds).collect()] == [2]
+
+    mended = payload("results", body.replace("R2", "2"), 2, fetched_at=instant("2026-06-01"))
+    land(feeds, api_payloads=[mended])
+    assert shown(run(queries.incremental_load)) == EXPECTED_MART
+    assert run(pending_rounds).isEmpty()
+    version = store.version
+    run(queries.incremental_load)
+    assert store.version == version
+
 
 def test_corrections_are_merged_and_logged_once(feeds, run, store):
     run(queries.full_reload, as_of=day("2026-03-20"))

@@ -65,7 +65,7 @@ def test_a_streaming_load_ends_like_a_full_one(spark, hostile_tables, tmp_path,
     query, feeds, batch_dir = queries.incremental_stream, tmp_path / "in", str(tmp_path / "batch")
     run_in_parts(spark, query, ["api_payloads"], hostile_tables, feeds, store_dir)
     full_reload(spark, str(feeds), store_dir=batch_dir)
-    for table in set(tables.LOADED_TABLES) - {tables.LOADED_ROUNDS}:
+    for table in set(tables.LOADED_TABLES) - {tables.LOADED_ANSWERS}:
         assert_same_table(Store(spark, store_dir).read(table), Store(spark, batch_dir).read(table))
 
     with pytest.raises(StoreMismatchError):
