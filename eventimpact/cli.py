@@ -110,7 +110,8 @@ def _status(args: Arguments) -> None:
 
 
 def _options(args: Arguments) -> dict[str, object]:
-    return {"store_dir": args.store, "as_of": args.as_of, "strict": args.strict}
+    flags = {"strict": args.strict, "edited_sponsors": args.edited_sponsors}
+    return {"store_dir": args.store, "as_of": args.as_of, **flags}
 
 
 def _dataset(args: Arguments) -> Dataset:
@@ -189,6 +190,7 @@ def _with_inputs(sub: Parser, needs_store: bool = False) -> Parser:
     sub.add_argument("--store", required=needs_store, help="folder of the store")
     sub.add_argument("--as-of", type=date.fromisoformat, help="yyyy-mm-dd; by default, today")
     sub.add_argument("--strict", action="store_true", help="fail on bad rows and unknown teams")
+    sub.add_argument("--edited-sponsors", action="store_true", help="use the store's merged list")
     return sub
 
 

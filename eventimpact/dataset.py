@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventimpact.errors import MissingTableError
 from eventimpact.models.mart import build_mart
 from eventimpact.models.requests import (
     listed_tickers,
@@ -40,7 +41,8 @@ class Dataset:
     Tables that the store in ``store_dir`` holds are read from there, all from one version, and jobs
     write there. Without it, staging and mart are derived on the fly and jobs write to a scratch
     store. Races up to ``as_of`` count as run; None means today. ``strict`` makes jobs fail on
-    rejected rows and unknown teams instead of reporting them.
+    rejected rows and unknown teams instead of reporting them. ``edited_sponsors`` takes the list
+    that ``merge_sponsor_edits`` has stored instead of the input.
     """
 
     spark: SparkSession
@@ -48,6 +50,7 @@ class Dataset:
     store_dir: str | None = None
     as_of: date | None = DEFAULT_AS_OF
     strict: bool = False
+    edited_sponsors: bool = False
 
     def __post_init__(self):
         self.as_of = self.as_of or date.today()
@@ -69,7 +72,11 @@ class Dataset:
 
     @cached_property
     def sponsors(self) -> DataFrame:
-        return self._stored(MERGED_SPONSORS) or self.source("sponsors")
+        if not self.edited_sponsors:
+            return self.source("sponsors")
+        if (merged := self._stored(MERGED_SPONSORS)) is None:
+            raise MissingTableError("the store has no edited sponsor list; run merge_sponsor_edits")
+        return merged
 
     @cached_property
     def shared_tickers(self) -> HotKeys:

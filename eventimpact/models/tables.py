@@ -59,7 +59,7 @@ MISSING_PRICES = Table(
 # The answers that were loaded. One whose own round is unreadable does not advance its season, so
 # only this keeps a replay from loading it again; a corrected answer has a new id and is loaded.
 LOADED_ANSWERS = Table("loaded_answers", "payload_id bigint, series string, asked_season int")
-# The sponsor list with its edits applied. Loads use it once the store has it.
+# The sponsor list with its edits applied, for jobs that are asked to use it.
 MERGED_SPONSORS = Table("sponsors", f"{SOURCE_SCHEMAS['sponsors']}, edit_id bigint")
 
 # A streaming load's results with the answer that each came from, so that it can take them back.

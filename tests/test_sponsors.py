@@ -1,10 +1,14 @@
+import pytest
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
+from eventimpact.errors import MissingTableError
+from eventimpact.plans.queries import full_reload
+from eventimpact.sources.queries import scan_sponsors
 from eventimpact.sponsors import edits, queries
 from eventimpact.sponsors.names import resolve_lines
 from eventimpact.store import Store
-from tests.builders import day, land, source_frame, sponsor_line
+from tests.builders import day, land, source_frame, sponsor_line, worked_example
 from tests.support import assert_same_table, rows_of, sql_result
 
 
@@ -33,11 +37,11 @@ def test_periods_neither_split_nor_touch(spark):
     ]
 
 
-def test_later_jobs_see_the_merged_list_and_merging_again_changes_nothing(
+def test_jobs_can_ask_for_the_merged_list_and_merging_again_changes_nothing(
     spark, hostile_dir, store_dir
 ):
     merged = queries.merge_sponsor_edits(spark, hostile_dir, store_dir=store_dir)
-    data = Dataset(spark, hostile_dir, store_dir)
+    data = Dataset(spark, hostile_dir, store_dir, edited_sponsors=True)
     stored, log = data.sponsors, data.sponsor_edits
     assert_same_table(stored.select(merged.columns), merged)
     assert stored.select("line_no").dropna().distinct().count() == merged.count()
@@ -46,6 +50,17 @@ def test_later_jobs_see_the_merged_list_and_merging_again_changes_nothing(
     assert 0 < rejected.count() == log.count() - edits.checked_edits(log).accepted.count()
 
 
+def test_a_reload_ignores_the_merged_list_unless_asked(spark, tmp_path, store_dir):
+    ended = [edit(1, "2026-01-01", "delete", "AAA")]
+    data_dir = land(tmp_path / "feeds", **worked_example(), sponsor_edits=ended)
+    with pytest.raises(MissingTableError):
+        full_reload(spark, data_dir, store_dir=store_dir, edited_sponsors=True)
+    assert queries.merge_sponsor_edits(spark, data_dir, store_dir=store_dir).count() == 7
+    assert scan_sponsors(spark, data_dir, store_dir=store_dir).count() == 8
+    assert full_reload(spark, data_dir, store_dir=store_dir).count() == 7
+    assert full_reload(spark, data_dir, store_dir=store_dir, edited_sponsors=True).count() == 5
+
+
 def test_without_edits_race_day_sponsors_are_the_listed_ones(spark, hostile_tables, tmp_path):
     data_dir = land(tmp_path, **{**hostile_tables, "sponsor_edits": []})
     found = queries.point_in_time_variation(spark, data_dir)
