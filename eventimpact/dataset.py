@@ -1,10 +1,12 @@
 """The tables that a query can read: the inputs, a store, and what derives from them."""
 
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventimpact.errors import MissingTableError
 from eventimpact.models.mart import build_mart
@@ -29,7 +31,7 @@ from eventimpact.operators.joins import HotKeys
 from eventimpact.scratch import materialize, scratch_folder
 from eventimpact.settings import DEFAULT_AS_OF
 from eventimpact.sources import payloads
-from eventimpact.sources.bars import daily_bars
+from eventimpact.sources.bars import daily_bars, deliveries_for
 from eventimpact.sources.landing import read_source
 from eventimpact.store import Snapshot, Store, Table
 
@@ -91,6 +93,13 @@ class Dataset:
         """Every landed API answer, with its verdict."""
         return payloads.checked_payloads(self.source("api_payloads"), self.as_of)
 
+    def with_saved_payloads(self) -> "Dataset":
+        """The same dataset with its answers checked once and on disk, for jobs that reuse them."""
+        saved = copy(self)
+        rejected_body = F.when(F.col("verdict").isNotNull(), F.col("body"))
+        saved.payloads = materialize(self.payloads.withColumn("body", rejected_body))
+        return saved
+
     @cached_property
     def current_payloads(self) -> DataFrame:
         return payloads.current_payloads(self.payloads)
@@ -122,15 +131,21 @@ class Dataset:
     def bars(self) -> DataFrame:
         return daily_bars(self.deliveries, self.exchanges)
 
+    def bars_for(self, windows: DataFrame) -> DataFrame:
+        """``bars`` as far as ``windows`` need them. Others may be missing or outdated."""
+        return daily_bars(deliveries_for(self.deliveries, windows), self.exchanges)
+
     @cached_property
     def window_bars(self) -> DataFrame:
         """The bars that a full load would store."""
-        return window_bars(self.requests, self.bars, self.shared_tickers)
+        requests = self.saved_requests
+        return window_bars(requests, self.bars_for(requests), self.shared_tickers)
 
     @cached_property
     def coverage(self) -> DataFrame:
         """Every request with the number of its bars."""
-        return request_coverage(self.requests, self.bars, self.shared_tickers)
+        requests = self.saved_requests
+        return request_coverage(requests, self.bars_for(requests), self.shared_tickers)
 
     @cached_property
     def raw_results(self) -> DataFrame:

@@ -53,7 +53,7 @@ def run_load(data: Dataset, mode: str) -> None:
         raise BadArgumentError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     with data.store.update() as draft, temporary_scratch():
         require_batch_store(draft)
-        finish_load(draft, data, LOAD_MODES[mode](draft, data))
+        finish_load(draft, data, LOAD_MODES[mode](draft, data.with_saved_payloads()))
 
 
 def import_tables(store: Store, tables: Mapping[Table, DataFrame], append: bool = False) -> None:

@@ -16,7 +16,6 @@ from eventimpact.models.teams import of_unknown_teams, require_known_teams
 from eventimpact.operators.joins import HotKeys
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize
-from eventimpact.sources.bars import daily_bars, deliveries_during
 from eventimpact.store import Draft
 
 
@@ -32,9 +31,7 @@ class PriceFetch:
         self.data = data
         self.pairs = pairs
         self.requests = materialize(price_requests(pairs, data.teams, data.sponsors))
-        # Loading a few races should not decode the whole price feed.
-        bars = daily_bars(deliveries_during(data.deliveries, self.requests), data.exchanges)
-        self.bars = window_bars(self.requests, bars, data.shared_tickers)
+        self.bars = window_bars(self.requests, data.bars_for(self.requests), data.shared_tickers)
         self._renewed = pairs
 
     def write(self, draft: Draft, retired: DataFrame | None = None) -> None:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
-from eventimpact.models.requests import window_bars
 from eventimpact.models.teams import require_known_teams
 from eventimpact.operators.validation import repeated_keys
 from eventimpact.quality import feed, results, sponsor_list, stored
-from eventimpact.sources.bars import daily_bars
+from eventimpact.sources.bars import daily_bars, deliveries_for
 
 
 def duplicate_grain_check(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -90,11 +89,12 @@ def store_feed_reconciliation(spark: SparkSession, data_dir: str, **options) ->
     # Most of the store is older than the feed. The feed's race dates, which the calendar bounds,
     # drop those rows before they are shuffled.
     race_dates = F.broadcast(data.saved_requests.select("race_date").distinct())
-    fed = window_bars(data.saved_requests, data.bars, data.shared_tickers)
-    return stored.drift(data.prices.join(race_dates, "race_date", "left_semi"), fed)
+    return stored.drift(data.prices.join(race_dates, "race_date", "left_semi"), data.window_bars)
 
 
 def trading_date_shift(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The requests whose closes would be wrong if bars were dated in UTC."""
     data = Dataset(spark, data_dir, **options)
-    return feed.shifted_closes(data.saved_requests, data.bars, daily_bars(data.deliveries, None))
+    wanted = deliveries_for(data.deliveries, data.saved_requests)
+    local_bars, utc_bars = daily_bars(wanted, data.exchanges), daily_bars(wanted, None)
+    return feed.shifted_closes(data.saved_requests, local_bars, utc_bars)

@@ -13,6 +13,9 @@ from eventimpact.operators.ordering import first_per_group
 PRICES = ["open", "high", "low", "close"]
 BAR = ["ticker", "ticker_date"]
 BAR_VALUES = ["bar_id", "exchange", *PRICES, "volume"]
+# Wanted tickers are broadcast as hashes with this many values, which bounds the broadcast.
+TICKER_SLOTS = 1 << 20
+MAX_SCAN_RANGES = 8
 
 
 def dated_deliveries(deliveries: DataFrame, exchanges: DataFrame | None) -> DataFrame:
@@ -39,15 +42,31 @@ def daily_bars(deliveries: DataFrame, exchanges: DataFrame | None) -> DataFrame:
     return latest.select(*BAR, *BAR_VALUES)
 
 
-def deliveries_during(deliveries: DataFrame, windows: DataFrame) -> DataFrame:
-    """The deliveries that can lie within the windows' overall span, by a filter on the scan."""
-    span = windows.agg(F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date")))
-    first, end = span.first()
-    if first is None:
-        return deliveries.limit(0)
-    # No zone is a whole day away from UTC.
-    bounds = [F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first - 1, end + 1)]
-    return deliveries.where(F.col("bar_ts").between(*bounds))
+def deliveries_for(deliveries: DataFrame, windows: DataFrame) -> DataFrame:
+    """The deliveries that can lie in ``windows`` (ticker, start_date, end_date), and few others.
+
+    The dates become a filter that reaches the files, and the tickers a broadcast set of hashes, so
+    unwanted deliveries are never dated or shuffled.
+    """
+    days = windows.selectExpr("unix_date(start_date) AS start", "unix_date(end_date) AS end")
+    # The calendar bounds the distinct windows. No zone is a whole day away from UTC.
+    spans = [(start - 1, end + 1) for start, end in days.dropna().distinct().collect()]
+    during = F.lit(False)
+    for span in _covering(spans):
+        bounds = [F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in span]
+        during |= F.col("bar_ts").between(*bounds)
+    slot = F.pmod(F.xxhash64("ticker"), TICKER_SLOTS)
+    slots = F.broadcast(windows.select(slot.alias("_slot")).distinct())
+    return deliveries.where(during).join(slots, slot == F.col("_slot"), "left_semi")
+
+
+def _covering(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``MAX_SCAN_RANGES`` ranges that cover all spans and leave out the widest gaps."""
+    starts, ends = sorted(start for start, _ in spans), sorted(end for _, end in spans)
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if start > end]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SCAN_RANGES - 1])
+    edges = [*starts[:1], *[day for gap in gaps for day in gap], *ends[-1:]]
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def _exchanges_by_zone(exchanges: DataFrame | None) -> dict[str, list[str]]:

@@ -97,16 +97,20 @@ def race_day_requests(pairs: DataFrame, teams: DataFrame, periods: DataFrame) ->
     )
 
 
-def moves_at_changes(periods: DataFrame, bars: DataFrame) -> DataFrame:
-    """The price change across each known 'start' and 'end' of a sponsorship, as across a race."""
+def change_windows(periods: DataFrame) -> DataFrame:
+    """Each known 'start' and 'end' of a sponsorship, with the window of a race on that day."""
     changes = periods.selectExpr(
         "constructor",
         "yfinance_ticker AS ticker",
         "stack(2, 'start', valid_from, 'end', valid_to) AS (kind, race_date)",
     )
-    requests = materialize(with_window(changes.where(F.col("race_date") > LISTED_SINCE)))
+    return with_window(changes.where(F.col("race_date") > LISTED_SINCE))
+
+
+def moves_at_changes(changes: DataFrame, bars: DataFrame) -> DataFrame:
+    """The price change across each row of ``change_windows``, as across a race."""
     return (
-        with_feed_closes(requests, bars)
+        with_feed_closes(changes, bars)
         .where(TWO_SIDED)
         .selectExpr("constructor", "ticker", "kind", "race_date AS effective_date", *CLOSES)
     )

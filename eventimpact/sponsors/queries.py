@@ -38,14 +38,15 @@ def point_in_time_variation(spark: SparkSession, data_dir: str, **options) -> Da
         lambda: materialize(edits.active_periods(data.source("sponsors"), data.sponsor_edits)),
     )
     requests = materialize(edits.race_day_requests(team_dates(results), data.teams, periods))
-    return mart_from_bars(stage_results(results).accepted, requests, data.bars)
+    return mart_from_bars(stage_results(results).accepted, requests, data.bars_for(requests))
 
 
 def sponsorship_change_moves(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How shares moved when a sponsorship began or ended, a yardstick for moves across races."""
     data = Dataset(spark, data_dir, **options)
     periods = edits.active_periods(data.source("sponsors"), data.sponsor_edits)
-    return edits.moves_at_changes(periods, data.bars)
+    changes = materialize(edits.change_windows(periods))
+    return edits.moves_at_changes(changes, data.bars_for(changes))
 
 
 def shared_sponsor_rivals(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -40,3 +40,14 @@ def test_copies_of_a_bar_are_dropped_before_the_only_shuffle(data):
 def test_a_report_by_team_leaves_the_mart_join_free_to_be_split(data, as_on_a_cluster):
     plan = plan_of(data.mart.groupBy("constructor", "race_date").count())
     assert plan.index("Exchange") < plan.index("SortMergeJoin")
+
+
+@pytest.mark.parametrize("table", ["window_bars", "coverage"])
+def test_requests_narrow_the_feed_by_date_and_ticker_before_copies_are_dropped(data, table):
+    steps = plan_of(getattr(data, table)).splitlines()
+    (scan,) = [n for n, step in enumerate(steps) if "FileScan parquet [bar_id" in step]
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(bar_ts", steps[scan])
+    trim = max(n for n in range(scan) if "WindowGroupLimit" in steps[n])
+    below_trim = "".join(steps[trim:scan])
+    assert re.search("BroadcastHashJoin.*ticker.*LeftSemi", below_trim)
+    assert "Exchange" not in below_trim

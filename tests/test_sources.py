@@ -4,8 +4,7 @@ import json
 import pytest
 
 from eventimpact.errors import MissingTableError
-from eventimpact.sources import payloads
-from eventimpact.sources.bars import deliveries_during
+from eventimpact.sources import bars, payloads
 from eventimpact.sources.landing import read_source
 from eventimpact.sources.sponsor_csv import read_sponsor_csv, write_sponsor_csv
 from tests.builders import (
@@ -81,13 +80,16 @@ def test_selecting_answers_checks_its_arguments(spark):
         payloads.payloads_for(rows, 2027, "races", AS_OF)
 
 
-def test_the_span_of_a_load_reaches_the_scan_and_allows_for_zones(spark, tmp_path):
+@pytest.mark.parametrize(("n_ranges", "closes"), [(8, [1, 2]), (2, [0, 1, 2]), (1, [0, 1, 2, 3])])
+def test_stray_windows_do_not_widen_the_scan(spark, tmp_path, monkeypatch, n_ranges, closes):
+    monkeypatch.setattr(bars, "MAX_SCAN_RANGES", n_ranges)
     stamps = ["2026-02-20", "2026-03-01T15:00", "2026-03-04T04:59", "2026-03-20"]
-    data_dir = land(tmp_path, price_bars=[delivery("T", at, n) for n, at in enumerate(stamps)])
-    windows = spark.sql("SELECT DATE '2026-03-02' AS start_date, DATE '2026-03-04' AS end_date")
-    near = deliveries_during(read_source(spark, data_dir, "price_bars"), windows)
-    assert "GreaterThanOrEqual(bar_ts" in near._jdf.queryExecution().executedPlan().toString()
-    assert rows_of(near.select("close")) == [(1.0,), (2.0,)]
+    landed = [delivery(ticker, at, n) for n, at in enumerate(stamps) for ticker in ("T", "OTHER")]
+    starts = "DATE '2026-03-02', DATE '1999-01-01', DATE '9999-12-31'"
+    windows = spark.sql(f"SELECT 'T' AS ticker, explode(array({starts})) AS start_date")
+    feed = read_source(spark, land(tmp_path, price_bars=landed), "price_bars")
+    near = bars.deliveries_for(feed, windows.selectExpr("*", "start_date + 2 AS end_date"))
+    assert [close for (close,) in rows_of(near.select("close"))] == closes
 
 
 def test_csv_files_give_back_every_value(spark, tmp_path):
