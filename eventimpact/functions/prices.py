@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COMPARED_DECIMALS = 9
+# From here on doubles lie over 0.01 apart, and Spark prints the shortest digits, not the exact ones.
+COARSE_FROM = 2.0**46
+# The digits of the largest double, in base 2 ** 30 as well as in base 10 ** 9.
+LIMBS = 35
 
 
 def finite(name: str) -> Column:
@@ -31,7 +35,14 @@ def direction(change: str) -> Column:
 
 def two_decimals(name: str) -> Column:
     """A number as text with two decimals, rounding its binary value to nearest, ties to even."""
-    return F.call_function("format_number", F.col(name), F.lit("0.00"))
+    value, size = F.col(name), F.abs(name)
+
+    def rounded(number: Column) -> Column:
+        return F.call_function("format_number", number, F.lit("0.00"))
+
+    sign = F.when(value < 0, "-").otherwise("")
+    in_parts = F.concat(sign, _whole_digits(size), F.substring(rounded(size % 1), 2, 3))
+    return F.when((size >= COARSE_FROM) & (size < math.inf), in_parts).otherwise(rounded(value))
 
 
 def price_label(currency: str, price: str) -> Column:
@@ -54,3 +65,23 @@ def finish_band(position: str) -> Column:
         .when(place.between(4, 10), "top_ten")
         .otherwise("other")
     )
+
+
+def _whole_digits(size: Column) -> Column:
+    """The exact digits before a double's point: from base 2 ** 30 to 10 ** 9 by Horner's rule."""
+
+    def carried(state: Column, limb: Column) -> Column:
+        total = limb * 2**30 + state["carry"]
+        carry = F.call_function("div", total, F.lit(10**9))
+        done = F.array_append(state["done"], total % 10**9)
+        return F.struct(carry.alias("carry"), done.alias("done"))
+
+    def extended(limbs: Column, place: Column) -> Column:
+        digit = F.floor(size / F.pow(2.0, 30 * place) % 2**30)
+        start = F.struct(digit.alias("carry"), F.slice(limbs, 1, 0).alias("done"))
+        return F.aggregate(limbs, start, carried)["done"]
+
+    zero = F.lit([0] * LIMBS).cast("array<bigint>")
+    limbs = F.aggregate(F.sequence(F.lit(LIMBS - 1), F.lit(0)), zero, extended)
+    padded = F.transform(F.reverse(limbs), lambda limb: F.lpad(limb.cast("string"), 9, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))

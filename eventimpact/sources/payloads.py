@@ -27,11 +27,18 @@ RESULT_SCHEMA = (
 )
 TEAM_SCHEMA = "constructorId string, name string"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark prints a decimal number again through a double, turning 1.50 into 1.5, so such tokens are put
+# in quotes first. Group 1 skips strings, whole numbers and all else up to the next one.
+NEXT_DECIMAL = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:0|-?[1-9][0-9]*+)(?![.eE]))*+)'
+    r"(-?[0-9][0-9.eE+-]*+)"
+)
 
 
 def checked_payloads(payloads: DataFrame, as_of: date) -> DataFrame:
     """Lower-case the endpoint, and add the body's ``entries`` and a ``verdict``, null if sound."""
-    envelope = F.from_json("body", ENVELOPE_SCHEMA, STRICT_JSON)["MRData"]
+    body = F.regexp_replace("body", NEXT_DECIMAL, '$1"$2"')
+    envelope = F.from_json(body, ENVELOPE_SCHEMA, STRICT_JSON)["MRData"]
     entries = F.when(
         F.col("endpoint") == "constructors", envelope["ConstructorTable"]["Constructors"]
     ).otherwise(envelope["RaceTable"]["Races"])

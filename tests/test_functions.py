@@ -98,6 +98,8 @@ def test_labels_round_the_binary_value_like_python(spark):
     rng = random.Random(0)
     values = [0.125, 0.375, 0.005, 1.005, 2.675, -0.001, 1234567.891, 99.995]
     values += [round(rng.uniform(-50, 50), 3) for _ in range(5_000)]
+    values += [1e15 + 0.125, -(2.0**46), 2.0**63, 1e23, 1.7976931348623157e308]
+    values += [rng.uniform(-1, 1) * 10.0**power for power in [*range(10, 20)] * 30 + [99, 200]]
     assert applied(spark, "double", values, two_decimals("x")) == [f"{v:.2f}" for v in values]
     assert applied(spark, "double", [-0.001, None], change_label("x")) == ["-0.00%", None]
 

@@ -39,6 +39,15 @@ def test_only_a_complete_json_object_with_the_array_is_a_sound_body(spark):
     assert [row.verdict for row in rows.collect()] == ["bad_body"] * len(bad) + [None] * len(good)
 
 
+def test_numbers_keep_the_text_that_the_body_gives_them(spark):
+    tokens = ["1.50", "1E5", "-0", "7", "-12", "0.1234567890123456789012", "2e-3"]
+    results = ", ".join(f'{{"note": "a \\" 1.0 \\\\", "position":{token}}}' for token in tokens)
+    entry = f'{{"round": 1.0, "raceName": "GP: 2.50", "Results": [{results}]}}'
+    answers = checked(spark, [payload("results", EMPTY.replace("[]", f"[{entry}]"), 1)])
+    rows = payloads.result_rows(answers).select("round", "race_name", "position").collect()
+    assert rows == [("1.0", "GP: 2.50", token) for token in tokens]
+
+
 def test_the_first_failed_test_is_the_verdict(spark):
     rows = [
         payload("races ", None, season=2027, http_status=500),
