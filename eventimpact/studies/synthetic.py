@@ -4,11 +4,13 @@ The control is a blend of all non-sponsors that traded before and after the race
 sum to 1. They are fitted to the sponsor's daily returns before the race by ridge regression towards
 equal weights (Ben-Michael, Feller and Rothstein, 2021). In its dual form the fit needs only the
 donors' mean and covariance by day. Those are sums over donors, so no task holds them all and none
-is left out.
+is left out. The weights are applied to the donors' real returns. Closes that spike for one day are
+taken for bad prices and dropped, for sponsors and donors alike.
 """
 
 from collections.abc import Iterable, Iterator
 from datetime import date
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,9 @@ from eventimpact.models.keys import SPONSOR_EVENT
 from eventimpact.models.requests import WINDOW_REACH
 from eventimpact.models.returns import ticker_returns
 from eventimpact.operators.joins import SALT, HotKeys
+from eventimpact.quality.feed import spikes
 from eventimpact.scratch import concurrently, materialize
+from eventimpact.sources.bars import BAR
 from eventimpact.studies.controls import moves_across, non_sponsors
 
 LOOKBACK_DAYS = 90
@@ -27,7 +31,7 @@ LOOKBACK_DAYS = 90
 SPAN_DAYS = LOOKBACK_DAYS + 1 + WINDOW_REACH
 MIN_FIT_DAYS = 20
 MIN_DONORS = 2
-# Daily log returns are limited to this when fitting, so that a tenfold price cannot steer a blend.
+# Daily log returns are limited to this in the fit alone, so that one wild day cannot steer a blend.
 MAX_LOG_RETURN = 0.2
 # Ridge penalties to choose from, as multiples of the mean eigenvalue of the donors' covariance.
 PENALTIES = (0.1, 0.3, 1.0, 3.0, 10.0, 30.0, 100.0, 1000.0)
@@ -49,6 +53,7 @@ def synthetic_effects(events: DataFrame, sponsors: DataFrame, bars: DataFrame) -
     """
     spark = bars.sparkSession
     events, bars = concurrently(spark, lambda: materialize(events), lambda: materialize(bars))
+    bars = bars.join(materialize(spikes(bars).select(BAR)), BAR, "left_anti")
     series = materialize(_log_return_series(bars))
     treated = moves_across(events, bars).join(events, SPONSOR_EVENT, "left_semi")
     treated = treated.drop("exchange", "volume").join(series, "ticker")
@@ -66,14 +71,18 @@ def synthetic_effects(events: DataFrame, sponsors: DataFrame, bars: DataFrame) -
 
 def _log_return_series(bars: DataFrame) -> DataFrame:
     """Per ticker, its ``days`` since 1970 and their ``logs``. The calendar bounds both arrays."""
-    limited = f"greatest(-{MAX_LOG_RETURN}, least({MAX_LOG_RETURN}, log1p(return_pct / 100)))"
-    steps = F.expr(f"collect_list(struct(unix_date(ticker_date) AS day, {limited} AS log))")
+    step = F.expr("struct(unix_date(ticker_date) AS day, log1p(return_pct / 100) AS log)")
+    steps = F.collect_list(step)
     gathered = ticker_returns(bars).groupBy("ticker").agg(steps.alias("steps"))
     return gathered.selectExpr("ticker", "steps.day AS days", "steps.log AS logs")
 
 
 def _donor_moments(donors: DataFrame, events: DataFrame) -> DataFrame:
-    """Per race date, parts of the count, sum and summed outer product of its donors' spans."""
+    """Per race date, parts of the count, sum and summed products of its donors' spans.
+
+    Sums and rows of products come for the limited returns and then for the real ones. The columns
+    of the products are always the limited returns, on which the weights rest.
+    """
     # One entry per calendar day at most.
     race_dates = [day for (day,) in events.select("race_date").distinct().collect()]
 
@@ -84,7 +93,8 @@ def _donor_moments(donors: DataFrame, events: DataFrame) -> DataFrame:
                 before, after = traded[:, :LOOKBACK_DAYS], traded[:, LOOKBACK_DAYS + 1 :]
                 eligible = (before.sum(axis=1) >= MIN_FIT_DAYS) & after.any(axis=1)
                 logs = np.nan_to_num(spans[eligible])
-                sums = logs.sum(axis=0), (logs.T @ logs).ravel()
+                both = np.hstack([_limited(logs), logs])
+                sums = both.sum(axis=0), (both.T @ both[:, :SPAN_DAYS]).ravel()
                 yield pd.DataFrame([(race_date, len(logs), *sums)])
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
@@ -104,41 +114,54 @@ def _spans(series: pd.DataFrame, race_dates: Iterable[date]) -> Iterator[np.ndar
     """For each date, a row per series of its log returns around it, NaN on days without one."""
     days, logs = (np.concatenate(series[name].to_numpy()) for name in ("days", "logs"))
     rows = np.repeat(np.arange(len(series)), series["days"].map(len))
+    by_day = np.argsort(days)
     for race_date in race_dates:
-        index = days - (race_date - date(1970, 1, 1)).days + LOOKBACK_DAYS
-        inside = (index >= 0) & (index < SPAN_DAYS)
+        first = (race_date - date(1970, 1, 1)).days - LOOKBACK_DAYS
+        inside = by_day[slice(*np.searchsorted(days, [first, first + SPAN_DAYS], sorter=by_day))]
         spans = np.full((len(series), SPAN_DAYS), np.nan)
-        spans[rows[inside], index[inside]] = logs[inside]
+        spans[rows[inside], days[inside] - first] = logs[inside]
         yield spans
 
 
+def _limited(logs: np.ndarray) -> np.ndarray:
+    return np.clip(logs, -MAX_LOG_RETURN, MAX_LOG_RETURN)
+
+
 def _fit_events(events: pd.DataFrame, moments: pd.DataFrame) -> pd.DataFrame:
     if events.empty:
         return pd.DataFrame()
     n_donors = int(moments["n_donors"].sum())
-    mean = sum(moments["total"], np.zeros(SPAN_DAYS)) / max(n_donors, 1)
-    squares = sum(moments["products"], np.zeros(SPAN_DAYS**2)) / max(n_donors, 1)
-    covariance = squares.reshape(SPAN_DAYS, SPAN_DAYS) - np.outer(mean, mean)
+    means = sum(moments["total"], np.zeros(2 * SPAN_DAYS)) / max(n_donors, 1)
+    products = sum(moments["products"], np.zeros(2 * SPAN_DAYS**2)) / max(n_donors, 1)
+    mean, real_mean = np.split(means, 2)
+    covariances = products.reshape(-1, SPAN_DAYS) - np.outer(means, mean)
+    covariance, real_covariance = np.split(covariances, 2)
     (spans,) = _spans(events, events["race_date"].unique())
 
+    # Shares of one exchange trade on the same days, so most events share a decomposition.
+    @lru_cache(maxsize=64)
+    def decomposed(days: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        return np.linalg.eigh(covariance[np.ix_(days, days)])
+
     rows = []
-    for event, own in zip(events.itertuples(), spans):
+    for event, own in zip(events.itertuples(), _limited(spans)):
         first = LOOKBACK_DAYS + (event.before_date - event.race_date).days + 1
         across = slice(first, first + (event.after_date - event.before_date).days)
         fitted = np.flatnonzero(~np.isnan(own[:first]))
         error_pct = synthetic_pct = None
         if n_donors >= MIN_DONORS and len(fitted) >= MIN_FIT_DAYS:
-            dual, error = _ridge_dual(covariance[np.ix_(fitted, fitted)], (own - mean)[fitted])
-            blend = mean[across] + covariance[across, fitted] @ dual
+            dual, error = _ridge_dual(*decomposed(tuple(fitted)), (own - mean)[fitted])
+            blend = real_mean[across] + real_covariance[across, fitted] @ dual
             error_pct, synthetic_pct = 100 * error, 100 * np.expm1(blend.sum())
         fit = n_donors, len(fitted), error_pct
         rows.append((event.ticker, event.race_date, *fit, event.change_pct, synthetic_pct))
     return pd.DataFrame(rows)
 
 
-def _ridge_dual(kernel: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
+def _ridge_dual(
+    values: np.ndarray, vectors: np.ndarray, target: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Dual ridge coefficients at the penalty with the least leave-one-out error, and that error."""
-    values, vectors = np.linalg.eigh(kernel)
     penalties = np.array(PENALTIES) * max(values.mean(), 1e-12)
     inverse = 1 / (np.maximum(values, 0)[:, None] + penalties)
     duals = vectors @ (inverse * (vectors.T @ target)[:, None])

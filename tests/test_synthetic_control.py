@@ -41,7 +41,7 @@ def effects_of(spark, log_returns):
         spark.createDataFrame([*sponsors, (None,)], "yfinance_ticker string"),
         spark.createDataFrame(
             bars, "ticker string, ticker_date date, exchange string, close double, volume bigint"
-        ),
+        ).selectExpr("*", "0 AS bar_id"),
     )
     return {row.ticker: row for row in found.collect()}
 
@@ -56,6 +56,20 @@ def test_the_blend_tells_a_planted_effect_from_a_sector_move(spark, log_returns)
     assert effects["newcomer"].effect_pct is None
 
 
+@pytest.mark.parametrize("factor", [0.7, 1.3])
+def test_a_move_of_the_whole_market_is_no_effect(spark, log_returns, factor):
+    shock = np.log(factor) * (np.arange(len(DAYS)) == MONDAY_AFTER)
+    placebo = effects_of(spark, {name: own + shock for name, own in log_returns.items()})["placebo"]
+    assert placebo.actual_pct == pytest.approx(100 * (factor - 1), abs=1)
+    assert placebo.effect_pct == pytest.approx(0, abs=1)
+
+
+def test_a_tenfold_donor_price_does_not_spoil_the_effect(spark, log_returns):
+    spike = np.diff(np.log(10) * (np.arange(len(DAYS)) == MONDAY_AFTER), prepend=0)
+    winner = effects_of(spark, log_returns | {"donor0": log_returns["donor0"] + spike})["winner"]
+    assert winner.effect_pct == pytest.approx(100 * PLANTED_EFFECT, abs=1)
+
+
 def test_the_dual_fit_equals_explicit_donor_weights(spark, log_returns, as_on_a_cluster):
     donors = np.array([returns for name, returns in log_returns.items() if "donor" in name]).T
     centred = donors - donors.mean(axis=1, keepdims=True)
