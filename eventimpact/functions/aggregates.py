@@ -23,10 +23,13 @@ def share_positive(name: str) -> Column:
 def repeatable_sum(value: Column) -> Column:
     """A sum that is the same to the last bit in whatever order the rows arrive.
 
-    It adds exact decimals. Only values too large for those fall back to floating point.
+    Whole parts and fractions are added as exact decimals. Only what a value has in whole multiples
+    of 2 ** 93, about 1e28, is added as doubles, and that is exact too up to a total of 2 ** 146.
     """
-    exact = F.sum(value.try_cast("decimal(28, 17)")).cast("double")
-    return F.when(F.max(F.abs(value)) < 1e10, exact).otherwise(F.sum(value))
+    low, fraction = value % 2.0**93, value % 1
+    whole = F.sum((low - fraction).try_cast("decimal(28, 0)")).cast("double")
+    fractions = F.sum(fraction.try_cast("decimal(28, 17)")).cast("double")
+    return F.sum(value - F.nanvl(low, F.lit(0.0))) + whole + fractions
 
 
 def repeatable_mean(value: Column) -> Column:

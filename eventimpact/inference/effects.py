@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.errors import NotConvergedError
@@ -24,55 +24,56 @@ MAX_STEPS = 500
 def team_and_date_effects(races: DataFrame) -> DataFrame:
     """The ridge fit of ``race_avg`` as a team effect plus a date effect, without an intercept."""
     observed = races.where(F.abs("race_avg") <= PLAUSIBLE_CHANGE)
-    cells = observed.groupBy("constructor", "race_date").agg(
-        F.count("*").alias("n"), F.sum("race_avg").alias("total")
+    cells = materialize(
+        observed.groupBy("constructor", "race_date").agg(
+            F.count("*").alias("n"), F.sum("race_avg").alias("total")
+        )
     )
+    number = (F.row_number().over(Window.orderBy("race_date")) - 1).alias("date_no")
+    numbers = cells.select("race_date").distinct().select("race_date", number)
+    cells = cells.join(F.broadcast(numbers), "race_date")
     teams = materialize(
         cells.groupBy("constructor").agg(
             F.sum("n").alias("n_rows"),
             F.sum("total").alias("team_total"),
-            F.collect_list(F.struct("race_date", "n", "total")).alias("cells"),
+            F.collect_list(F.struct("date_no", "race_date", "n", "total")).alias("cells"),
         )
     )
     dates = (
         teams.selectExpr(f"n_rows + {PENALTY} AS size", "team_total", "inline(cells)")
-        .groupBy("race_date")
+        .groupBy("date_no", "race_date")
         .agg(
             F.sum("n").alias("n_rows"),
             F.expr("sum(total - n * team_total / size) AS target"),
             F.expr(f"{PENALTY} + sum(n * {PENALTY} / size) AS row_sum"),
         )
     )
-    known = sorted(dates.collect())
-    first = known[0].race_date if known else None
-    offsets = np.array([(row.race_date - first).days for row in known], dtype=int)
+    known = sorted(dates.drop("race_date").collect())
     counts, target, row_sums = np.array([row[1:] for row in known], dtype=float).reshape(-1, 3).T
 
     def lookup(effects: np.ndarray) -> Callable[[Column], Column]:
-        by_day = np.zeros(offsets.max(initial=0) + 1)
-        by_day[offsets] = effects
-        values = F.from_json(F.lit(json.dumps(by_day.tolist())), "array<double>")
-        return lambda day: F.get(values, F.datediff(day, F.lit(first)))
+        values = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
+        return lambda date_no: F.get(values, date_no)
 
     def explained(effects: np.ndarray) -> Column:
         """The part of a team's effect that the given date effects take away."""
         effect_on = lookup(effects)
         total = F.aggregate(
-            "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * effect_on(cell.race_date)
+            "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * effect_on(cell.date_no)
         )
         return total / (F.col("n_rows") + PENALTY)
 
     def product(effects: np.ndarray) -> np.ndarray:
         shares = teams.withColumn("share", explained(effects)).selectExpr("share", "inline(cells)")
-        sums = sorted(shares.groupBy("race_date").agg(F.expr("sum(n * share)")).collect())
+        sums = sorted(shares.groupBy("date_no").agg(F.expr("sum(n * share)")).collect())
         return (counts + PENALTY) * effects - np.array([total for _, total in sums])
 
     # The matrix is diagonally dominant, so a residual over its row's sum bounds the error.
     effects = _conjugate_gradients(product, target, counts + PENALTY, TOLERANCE * row_sums)
     team_effect = F.expr(f"team_total / (n_rows + {PENALTY})") - explained(effects)
     team_rows = teams.select(F.lit("team"), "constructor", "n_rows", team_effect)
-    day = F.col("race_date")
-    date_rows = dates.select(F.lit("date"), day.cast("string"), "n_rows", lookup(effects)(day))
+    label, date_effect = F.col("race_date").cast("string"), lookup(effects)(F.col("date_no"))
+    date_rows = dates.select(F.lit("date"), label, "n_rows", date_effect)
     return team_rows.union(date_rows).toDF("kind", "label", "n_rows", "effect")
 
 

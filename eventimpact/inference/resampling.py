@@ -24,8 +24,8 @@ SHUFFLES = 2_000
 MIN_RACES = 5
 PODIUM = 3
 TIE_MARGIN = 1e-9
-# A race is cut into blocks this many times smaller than a task's rows, as each is drawn from often.
-BLOCK_FAN_OUT = 250
+# A race is drawn from in blocks of this many units. The draws depend on it, so it is no setting.
+BLOCK_UNITS = 1_000
 
 RACE_DAY = ["series", "race_date"]
 
@@ -76,7 +76,7 @@ def podium_test(races: DataFrame) -> DataFrame:
     placed = races.where("best_position IS NOT NULL")
     units = materialize(placed.withColumn("podium", F.col("best_position").between(1, PODIUM)))
     blocks = (
-        HotKeys(units, RACE_DAY, BLOCK_FAN_OUT)
+        HotKeys(units, RACE_DAY, part_rows=BLOCK_UNITS)
         .scatter(units, by=["constructor"])
         .repartition(shuffle_tasks(races.sparkSession), *RACE_DAY, SALT)
         .groupBy(*RACE_DAY, SALT)

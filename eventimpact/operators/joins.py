@@ -44,12 +44,15 @@ class HotKeys:
     """The keys of a table that are too frequent for one task, and how many ways to split each.
 
     ``fan_out`` is roughly the number of rows that the join makes of each input row. Measuring
-    runs one small job; the result can serve many joins.
+    runs one small job; the result can serve many joins. ``part_rows`` fixes the size of a part
+    where it must not follow the session's settings.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], fan_out: float = 1):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], fan_out: float = 1, part_rows: int | None = None
+    ):
         spark = rows.sparkSession
-        limit = max(1, int(rows_per_task(spark) / fan_out))
+        limit = part_rows or max(1, int(rows_per_task(spark) / fan_out))
         self.keys = list(keys)
         self._fans_out = fan_out > 1
         self._ways = None

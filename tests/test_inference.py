@@ -14,6 +14,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from eventimpact.inference import queries, resampling
 from eventimpact.inference.classifier import DIRECTION_REPORT, HOLDOUT_START, backtest_direction
 from eventimpact.inference.clusters import CENTRES, PATH, cluster_paths
+from eventimpact.inference.effects import team_and_date_effects
 from eventimpact.inference.ratings import team_strengths
 from eventimpact.inference.sketches import MONTH_SKETCHES
 from eventimpact.models.tables import MART
@@ -74,7 +75,7 @@ def test_team_strengths(spark, data_dir):
     assert_true_strengths(queries.team_strength_ratings(spark, data_dir), results)
 
 
-def test_a_season_too_large_for_one_task_gets_the_same_strengths(spark):
+def test_strengths_when_seasons_and_races_are_split_over_tasks(spark):
     rng = random.Random(2)
     rows = [("big", 1, r, f"t{t}", t // 3 + rng.randrange(5)) for r in range(4) for t in range(15)]
     rows += [("big", 1, 9, "alone", 1), ("big", 1, 0, None, 1), ("big", 1, 0, "t1", None)]
@@ -98,6 +99,14 @@ def test_team_and_date_effects_minimize_the_penalized_error(spark, data_dir):
         assert found[key] == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_far_off_race_date_adds_one_unknown_and_no_more(spark):
+    rows = [("cup", "a", week(0), 1, 12.0), ("cup", "b", date(9999, 12, 31), 1, -24.0)]
+    effects = team_and_date_effects(spark.createDataFrame(rows, RACES))
+    assert len(effects._jdf.queryExecution().analyzed().toString()) < 20_000
+    expected = {"a": 1, "2025-03-02": 1, "b": -2, "9999-12-31": -2}
+    assert {row.label: row.effect for row in effects.collect()} == pytest.approx(expected)
+
+
 def test_bootstrap_bounds_lie_near_the_enumerated_quantiles(spark):
     rng = random.Random(4)
     teams = {
@@ -117,7 +126,8 @@ def test_bootstrap_bounds_lie_near_the_enumerated_quantiles(spark):
 
 
 @pytest.mark.parametrize("block_rows", [1000, 2])
-def test_p_values_lie_near_the_enumerated_ones(spark, block_rows):
+def test_p_values_lie_near_the_enumerated_ones(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(resampling, "BLOCK_UNITS", block_rows)
     rng, rows, expected = random.Random(5), [], {}
     for series in "abcdef":
         races = [[(p, float(rng.randrange(5))) for p in rng.sample(range(9), 6)] for _ in range(3)]
@@ -129,8 +139,9 @@ def test_p_values_lie_near_the_enumerated_ones(spark, block_rows):
     rows += [("a", "unplaced", week(0), None, 99.0), ("only podiums", "t", week(0), 1, 1.0)]
     rows += [("apart", "t", week(0), 1, 0.1), ("apart", "t", week(1), 9, 0.3)]
     races = spark.createDataFrame(rows, RACES)
-    with session_settings(spark, {ROWS_PER_TASK: str(block_rows * resampling.BLOCK_FAN_OUT)}):
-        found, again = resampling.podium_test(races), resampling.podium_test(races.repartition(3))
+    found = resampling.podium_test(races)
+    with session_settings(spark, {ROWS_PER_TASK: "3"}):
+        again = resampling.podium_test(races.repartition(3))
     p_values = {row.series: row.p_value for row in found.collect()}
     assert p_values == pytest.approx({**expected, "apart": 1.0}, abs=0.04)
     assert found.where("series = 'apart'").first()[1:4] == pytest.approx((1, 1, -0.2))
