@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.errors import MissingTableError
-from eventimpact.models.mart import build_mart
+from eventimpact.models.mart import build_mart, priced_races
 from eventimpact.models.requests import (
     listed_tickers,
     price_requests,
@@ -167,6 +167,11 @@ class Dataset:
     def mart(self) -> DataFrame:
         return self._stored(MART) or build_mart(self.results, self.prices)
 
+    @cached_property
+    def mart_races(self) -> DataFrame:
+        """The teams and races of ``mart``, once or more each."""
+        return self._stored(MART) or priced_races(self.results, self.prices)
+
     @cached_property
     def saved_mart(self) -> DataFrame:
         """``mart`` on disk, for queries that read it more than once."""

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.aggregates import repeatable_mean
 from eventimpact.functions.prices import percent_change
+from eventimpact.models.histories import date_bounds
 from eventimpact.models.keys import HISTORY, SPONSOR_EVENT, TEAM_DATE, TEAM_RACE
-from eventimpact.models.requests import sponsor_events
+from eventimpact.models.requests import WINDOW_DAYS, sponsor_events
 from eventimpact.models.tables import MART
 from eventimpact.operators.asof import nearest_on_each_side
-from eventimpact.operators.joins import null_safe_join, range_join, skew_join
+from eventimpact.operators.joins import HotKeys, range_join, skew_join
 
 CLOSES = ["before_close", "after_close", "price_change_pct"]
 TWO_SIDED = "before_date IS NOT NULL AND after_date IS NOT NULL"
@@ -36,15 +37,31 @@ def best_positions(results: DataFrame, position: str = "position") -> DataFrame:
     return results.groupBy(*TEAM_RACE).agg(F.min(position).alias("best_position"))
 
 
-def with_closes(finishes: DataFrame, closes: DataFrame) -> DataFrame:
-    """Pair finishes with the two-sided histories of the same team and day."""
-    # Adaptive execution would not split a large team in a plain join that is then grouped by team.
-    return null_safe_join(finishes.dropna(subset=TEAM_DATE), closes.where(TWO_SIDED), TEAM_DATE)
+def large_teams_of(prices: DataFrame) -> HotKeys:
+    """The teams with so many stored prices that their histories must be split over tasks."""
+    return HotKeys(prices, ["constructor"], fan_out=1 / (2 * WINDOW_DAYS))
+
+
+def with_finishes(histories: DataFrame, finishes: DataFrame, large_teams: HotKeys) -> DataFrame:
+    """Pair rows about histories with the finishes of the same team and day."""
+    return large_teams.join(histories, finishes.dropna(subset=TEAM_DATE), also_on=["race_date"])
+
+
+def with_closes(finishes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Pair finishes with the closes of the two-sided histories of the same team and day."""
+    return with_finishes(history_closes(prices).where(TWO_SIDED), finishes, large_teams_of(prices))
 
 
 def build_mart(results: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per team, race and ticker. Both inputs are reduced to their grain before the join."""
-    return with_closes(best_positions(results), history_closes(prices)).select(MART.columns)
+    return with_closes(best_positions(results), prices).select(MART.columns)
+
+
+def priced_races(results: DataFrame, prices: DataFrame) -> DataFrame:
+    """The teams and races that have mart rows, found without pairing any with its sponsors."""
+    two_sided = date_bounds(prices).where("first_date < race_date AND race_date < last_date")
+    raced = results.select(TEAM_RACE).distinct().dropna(subset=TEAM_DATE)
+    return skew_join(raced, two_sided.select(TEAM_DATE).distinct(), TEAM_DATE)
 
 
 def with_feed_closes(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -55,8 +72,9 @@ def with_feed_closes(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def mart_from_bars(results: DataFrame, requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The mart that loading ``requests`` would give, without copying bars for every team."""
-    closes = with_feed_closes(requests, bars)
-    return with_closes(best_positions(results), closes).select(MART.columns)
+    closes = with_feed_closes(requests, bars).where(TWO_SIDED)
+    large_teams = HotKeys(requests, ["constructor"])
+    return with_finishes(closes, best_positions(results), large_teams).select(MART.columns)
 
 
 def with_change(mart: DataFrame) -> DataFrame:

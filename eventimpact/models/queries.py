@@ -126,5 +126,5 @@ def best_position(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def event_price_join(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every finisher's own result beside the closes of each of their team's sponsors."""
     data = Dataset(spark, data_dir, **options)
-    joined = mart.with_closes(data.results, mart.history_closes(data.prices))
+    joined = mart.with_closes(data.results, data.prices)
     return joined.select(*data.results.columns, "ticker", "before_close", "after_close")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.errors import UnknownTeamError
+from eventimpact.operators.joins import skew_join
 from eventimpact.operators.validation import SHOWN_IN_ERRORS
 
 
 def with_display_name(rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Add ``display_name``; an unknown team shows as its id."""
-    named = rows.join(teams, "constructor", "left")
+    named = skew_join(rows, teams, ["constructor"], "left")
     shown = F.coalesce("display_name", "constructor")
     return named.select(*rows.columns, shown.alias("display_name"))
 

@@ -19,6 +19,7 @@ from eventimpact.models.tables import (
     REJECTED_PAYLOADS,
     STREAMED_RESULTS,
 )
+from eventimpact.operators.joins import skew_join
 from eventimpact.plans.prices import PriceFetch, finish_load
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize, temporary_scratch
@@ -113,7 +114,7 @@ def _load_seasons(draft: Draft, data: Dataset) -> PriceFetch:
 
     def matching(stored: DataFrame, how: str) -> DataFrame:
         typed = stored.withColumn("asked_season", whole_number("season"))
-        return typed.join(seasons, ASKED_SEASON, how)
+        return skew_join(typed, seasons, ASKED_SEASON, how)
 
     deleted = matching(draft.read(RAW_RESULTS), "left_semi")
     fetch, retired, months = concurrently(

@@ -126,9 +126,10 @@ def gap_runs(bars: DataFrame) -> DataFrame:
     ).where("datediff(resumed, stopped) > 1")
     stops = trading_days.selectExpr("exchange", "day AS stopped", "day_no AS stop_no", "next_day")
     resumes = trading_days.selectExpr("exchange", "day AS resumed", "day_no", "previous_day")
+    large_exchanges = HotKeys(listings, ["exchange"])
+    stopped = large_exchanges.join(steps, stops, also_on=["stopped"])
     return (
-        steps.join(stops, ["exchange", "stopped"])
-        .join(resumes, ["exchange", "resumed"])
+        large_exchanges.join(stopped, resumes, also_on=["resumed"])
         .selectExpr(
             "ticker",
             "exchange",

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.prices import change_label, comparable, direction, price_label
@@ -81,7 +81,7 @@ def chart_bars(prices: DataFrame) -> DataFrame:
 
 def team_choices(mart: DataFrame, teams: DataFrame) -> DataFrame:
     """The mart's teams with their display names, numbered by id."""
-    named = with_display_name(mart.select("constructor").distinct(), teams)
+    named = with_display_name(materialize(mart.select("constructor").distinct()), teams)
     return numbered(named, [], ["constructor"], "place", "bigint")
 
 
@@ -94,8 +94,9 @@ def named_races(mart: DataFrame) -> DataFrame:
 
 def race_choices(mart: DataFrame) -> DataFrame:
     """Each team's race names of a season, numbered in round order."""
-    order = ["round", F.asc_nulls_last("race_name")]
-    return numbered(named_races(mart), TEAM_SEASON, order, "place")
+    # A season's calendar bounds the window, and a filter on team or season passes through it.
+    in_order = Window.partitionBy(*TEAM_SEASON).orderBy("round", F.asc_nulls_last("race_name"))
+    return named_races(mart).withColumn("place", F.row_number().over(in_order))
 
 
 def ticker_choices(mart: DataFrame, prices: DataFrame) -> DataFrame:

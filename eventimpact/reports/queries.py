@@ -43,12 +43,12 @@ def price_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def list_constructors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The teams to choose from, with their display names."""
     data = Dataset(spark, data_dir, **options)
-    return dashboard.team_choices(data.mart, data.teams)
+    return dashboard.team_choices(data.mart_races, data.teams)
 
 
 def list_races(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The races to choose from for each team and season, in round order."""
-    return dashboard.race_choices(Dataset(spark, data_dir, **options).mart)
+    return dashboard.race_choices(Dataset(spark, data_dir, **options).mart_races)
 
 
 def list_tickers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -59,7 +59,7 @@ def list_tickers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def race_date_lookup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The date around which the chart of each team and race name is drawn."""
-    return dashboard.named_races(Dataset(spark, data_dir, **options).mart).drop("round")
+    return dashboard.named_races(Dataset(spark, data_dir, **options).mart_races).drop("round")
 
 
 def ticker_currency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -108,7 +108,7 @@ def variation_by_finish(spark: SparkSession, data_dir: str, **options) -> DataFr
 def variation_by_surprise(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How shares moved after unexpectedly good or bad finishes, as expected ones are priced in."""
     data = Dataset(spark, data_dir, **options)
-    return summaries.by_surprise(data.results, data.mart)
+    return summaries.by_surprise(data.results, data.saved_mart)
 
 
 def variation_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:

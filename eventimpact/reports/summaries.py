@@ -7,7 +7,7 @@ from eventimpact.functions.aggregates import share_positive
 from eventimpact.functions.prices import comparable, finish_band
 from eventimpact.models.keys import SEASON, TEAM_RACE, TEAM_SEASON
 from eventimpact.models.mart import team_race_averages, with_change
-from eventimpact.operators.joins import null_safe_join
+from eventimpact.operators.joins import null_safe_join, skew_join
 from eventimpact.operators.medians import median_by
 
 # A rollup's grain, by how many of its three columns are summed over.
@@ -108,8 +108,7 @@ def by_surprise(results: DataFrame, mart: DataFrame) -> DataFrame:
     known_form = F.row_number().over(by_date) > MIN_EARLIER_RACES
     marked = finishes.select(*team_day, F.when(known_form, surprise).alias("surprise")).dropna()
     return (
-        with_change(mart)
-        .join(marked, team_day)
+        skew_join(with_change(mart), marked, team_day)
         .groupBy("season", "surprise")
         .agg(
             F.count("*").alias("n_rows"),

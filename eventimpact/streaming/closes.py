@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.models.keys import HISTORY, TEAM_RACE, TEAM_SEASON
-from eventimpact.models.mart import best_positions, history_closes, with_closes
+from eventimpact.models.mart import TWO_SIDED, best_positions, history_closes, with_finishes
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import race_month
+from eventimpact.operators.joins import HotKeys
 from eventimpact.scratch import concurrently
 from eventimpact.store import Draft, Table
 from eventimpact.streaming.merging import fold_into
@@ -65,7 +66,8 @@ def update_overview(draft: Draft, batch: DataFrame) -> None:
         partial(update_closes, draft, prices, OVERVIEW_CLOSES),
     )
     months = draft.changed(OVERVIEW_FINISHES) | draft.changed(OVERVIEW_CLOSES)
-    mart = with_closes(draft.read(OVERVIEW_FINISHES, months), draft.read(OVERVIEW_CLOSES, months))
+    closes = draft.read(OVERVIEW_CLOSES, months).where(TWO_SIDED)
+    mart = with_finishes(closes, draft.read(OVERVIEW_FINISHES, months), HotKeys(closes, ["constructor"]))
     totals = mart.groupBy(race_month().alias("month"), *TEAM_SEASON).agg(
         F.min("best_position").alias("best_position"),
         F.count("price_change_pct").alias("n_changes"),

@@ -7,7 +7,7 @@ from eventimpact.functions.aggregates import share_positive
 from eventimpact.functions.prices import finish_band, percent_change
 from eventimpact.models.histories import compacted, daily_closes, with_day_offsets
 from eventimpact.models.keys import HISTORY, SPONSOR_EVENT, TEAM_DATE
-from eventimpact.models.mart import best_positions
+from eventimpact.models.mart import best_positions, large_teams_of, with_finishes
 from eventimpact.models.requests import WINDOW_DAYS, WINDOW_REACH, with_window
 
 
@@ -26,7 +26,7 @@ def path_points(results: DataFrame, prices: DataFrame) -> DataFrame:
         .select(*HISTORY, "day_offset", "path_pct")
     )
     finishes = best_positions(results).withColumn("finish", finish_band("best_position"))
-    return points.join(finishes.select(*TEAM_DATE, "finish"), TEAM_DATE)
+    return with_finishes(points, finishes.select(*TEAM_DATE, "finish"), large_teams_of(prices))
 
 
 def typical_paths(points: DataFrame) -> DataFrame:

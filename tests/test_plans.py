@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide how the main jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from eventimpact.dataset import Dataset
+from tests.builders import land, stored_price, stored_result
 
 
 @pytest.fixture
@@ -37,9 +39,12 @@ def test_copies_of_a_bar_are_dropped_before_the_only_shuffle(data):
     assert "WindowGroupLimit" in below_shuffle
 
 
-def test_a_report_by_team_leaves_the_mart_join_free_to_be_split(data, as_on_a_cluster):
-    plan = plan_of(data.mart.groupBy("constructor", "race_date").count())
-    assert plan.index("Exchange") < plan.index("SortMergeJoin")
+def test_the_histories_of_one_large_team_are_joined_in_many_tasks(spark, tmp_path, as_on_a_cluster):
+    days = ["2025-06-06", "2025-06-09"]
+    prices = [stored_price(f"T{n}", "red", "2025-06-08", at, 1) for n in range(800) for at in days]
+    data_dir = land(tmp_path, raw_race_results=[stored_result("red", "1")], raw_ticker_data=prices)
+    tasks = Dataset(spark, data_dir).mart.selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 800 and max(Counter(tasks).values()) < 250
 
 
 @pytest.mark.parametrize("table", ["window_bars", "coverage"])
