@@ -21,6 +21,7 @@ from eventimpact.scratch import temporary_scratch
 from eventimpact.settings import build_session
 from eventimpact.sources.payloads import payloads_for
 from eventimpact.store import Store
+from eventimpact.streaming.stored import readable_tables
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -128,7 +129,7 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 def _print_tables(store: Store) -> None:
     stored = store.snapshot()
     print(f"version {stored.version}")
-    for table in sorted(stored.tables(), key=lambda table: table.name):
+    for table in sorted(readable_tables(stored), key=lambda table: table.name):
         print(f"  {table.name:<28}{stored.read(table).count():>16,} rows")
 
 

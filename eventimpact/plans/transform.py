@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from eventimpact.models.keys import TEAM_DATE
 from eventimpact.models.mart import build_mart
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import (
@@ -16,8 +17,9 @@ from eventimpact.models.tables import (
     STAGED_PRICES,
     STAGED_RESULTS,
 )
+from eventimpact.operators.joins import skew_join
 from eventimpact.operators.validation import Checked
-from eventimpact.scratch import concurrently
+from eventimpact.scratch import concurrently, materialize
 from eventimpact.store import NULL_PARTITION, Draft, Store, Table
 
 # Where the accepted and the rejected rows of each raw table go.
@@ -47,7 +49,7 @@ def transform(
 
 
 def refresh_models(draft: Draft, strict: bool = False, create: bool = True) -> None:
-    """Stage the raw rows that the draft has written, and rebuild those months of the mart.
+    """Stage the raw rows that the draft has written, and bring the mart in line with them.
 
     With ``create``, a derived table that doesn't exist yet is built whole.
     """
@@ -58,7 +60,7 @@ def refresh_models(draft: Draft, strict: bool = False, create: bool = True) -> N
     )
     months = draft.changed(STAGED_RESULTS) | draft.changed(STAGED_PRICES)
     if draft.has(MART) and months:
-        _rebuild_mart(draft, months)
+        _update_mart(draft, months)
     elif create and not draft.has(MART):
         _rebuild_mart(draft, None)
 
@@ -102,3 +104,17 @@ def _stage(
 def _rebuild_mart(draft: Draft, months: Collection[str] | None) -> None:
     mart = build_mart(draft.read(STAGED_RESULTS, months), draft.read(STAGED_PRICES, months))
     draft.replace(MART, mart, months)
+
+
+def _update_mart(draft: Draft, months: set[str]) -> None:
+    """Rebuild the months that are new or lost rows. Elsewhere redo only the races that gained any."""
+    rewritten = draft.replaced(STAGED_RESULTS) | draft.replaced(STAGED_PRICES)
+    grown = {month for month in months - rewritten if draft.folders(MART, [month])}
+    if months - grown:
+        _rebuild_mart(draft, months - grown)
+    if grown:
+        staged = STAGED_RESULTS, STAGED_PRICES
+        results, prices = (draft.read_new(table, grown).select(TEAM_DATE) for table in staged)
+        races = materialize(results.union(prices).distinct())
+        rows = [skew_join(draft.read(t, grown), races, TEAM_DATE, "left_semi") for t in staged]
+        draft.upsert(MART, build_mart(*rows), races)

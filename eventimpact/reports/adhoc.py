@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventimpact.dataset import Dataset
 from eventimpact.models.tables import MART, RAW_PRICES, RAW_RESULTS, STAGED_PRICES, STAGED_RESULTS
+from eventimpact.streaming.stored import readable_tables
 
 
 def register_views(data: Dataset) -> None:
@@ -17,7 +18,7 @@ def register_views(data: Dataset) -> None:
         STAGED_PRICES.name: data.prices,
         MART.name: data.mart,
     }
-    for table in data.snapshot.tables() if data.snapshot else []:
+    for table in readable_tables(data.snapshot) if data.snapshot else []:
         if table.name not in views:
             views[table.name] = data.snapshot.read(table)
     for name, rows in views.items():

@@ -37,7 +37,8 @@ class Table:
     ``partition`` gives each row's partition, the unit in which the table is rewritten; it must
     take few values, such as months. ``folders_by`` instead lays out a table that is always
     replaced whole in ``column=value`` folders, for outside readers. ``rows_per_file`` cuts a
-    task's output into several files.
+    task's output into several files. A table with ``merge`` takes changes as appended rows, which
+    that function reduces to one per ``key`` whenever the table is read.
     """
 
     name: str
@@ -45,6 +46,8 @@ class Table:
     partition: Callable[[], Column] | None = None
     folders_by: tuple[str, ...] = ()
     rows_per_file: int | None = None
+    key: tuple[str, ...] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -86,6 +89,10 @@ class Snapshot:
         ]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        rows = self.read_unmerged(table, partitions)
+        return table.merge(rows).select(table.columns) if table.merge else rows
+
+    def read_unmerged(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self._read_folders(table, self.folders(table, partitions))
 
     def unused_folders(self) -> list[str]:
@@ -191,9 +198,12 @@ class Draft(Snapshot):
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Delete the stored rows that match a row of ``keys`` in all its columns, and add ``rows``.
 
-        Only the partitions of ``keys`` are rewritten.
+        Only the partitions that lose rows are rewritten.
         """
-        touched = table.partitions_of(keys) if self.folders(table) else set()
+        touched = set()
+        if self.folders(table):
+            nearby = self.read(table, table.partitions_of(keys))
+            touched = table.partitions_of(null_safe_join(nearby, keys, keys.columns, "left_semi"))
         kept = null_safe_join(self.read(table, touched), keys, keys.columns, "left_anti")
         self.replace(table, kept.unionByName(rows.select(table.columns)), touched)
 
@@ -245,6 +255,8 @@ class Draft(Snapshot):
         if not clustered:
             # Rebalancing splits large partitions over many tasks and merges small ones.
             rows = rows.hint("rebalance", *columns)
+        if table.key:
+            rows = rows.sortWithinPartitions(*columns, *table.key)
         limit = {"maxRecordsPerFile": table.rows_per_file} if table.rows_per_file else {}
         rows.write.options(**limit).partitionBy(*columns).parquet(folder.path)
         if table.partition is None:

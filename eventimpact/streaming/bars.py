@@ -1,12 +1,23 @@
 """Daily bars and weekly candles from a stream of repeated, corrected and late deliveries."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.dates import month_start, week_start
 from eventimpact.sources.bars import BAR, BAR_VALUES, dated_deliveries
 from eventimpact.store import Draft, Table
-from eventimpact.streaming.merging import fold_into
+from eventimpact.streaming.merging import fold_into, stored_for, supersede, versioned
+
+
+def _newest(bars: DataFrame) -> DataFrame:
+    merged = bars.groupBy(*BAR).agg(
+        F.max(F.struct("fetched_at", *BAR_VALUES)).alias("newest"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+    )
+    return merged.select(*BAR, "newest.*", "n_deliveries")
+
 
 # Both tables are partitioned by the month in which a week starts, so no week straddles partitions.
 DAILY_BARS = Table(
@@ -14,30 +25,35 @@ DAILY_BARS = Table(
     "ticker string, ticker_date date, bar_id bigint, exchange string, open double, high double, "
     "low double, close double, volume bigint, n_deliveries bigint, fetched_at timestamp",
     lambda: month_start(week_start("ticker_date")),
+    key=tuple(BAR),
+    merge=_newest,
 )
-WEEKLY_CANDLES = Table(
+WEEKLY_CANDLES = versioned(
     "weekly_candles",
     "ticker string, week_start date, open double, high double, low double, close double, "
     "volume bigint, n_days bigint",
     lambda: month_start("week_start"),
+    key=["ticker", "week_start"],
 )
 # The candle job keeps its own bars: two streams that fed one table would count deliveries twice.
-CANDLE_BARS = Table("candle_bars", DAILY_BARS.schema, DAILY_BARS.partition)
+CANDLE_BARS = replace(DAILY_BARS, name="candle_bars")
 
 
 def upsert_bars(
     draft: Draft, deliveries: DataFrame, exchanges: DataFrame, table: Table = DAILY_BARS
-) -> None:
+) -> DataFrame:
     """Keep each day's newest delivery. A stale one only raises ``n_deliveries``."""
     dated = dated_deliveries(deliveries, exchanges).withColumn("n_deliveries", F.lit(1))
-    fold_into(draft, table, _newest(dated), BAR, _newest)
+    return fold_into(draft, table, _newest(dated))
 
 
 def update_candles(draft: Draft, deliveries: DataFrame, exchanges: DataFrame) -> None:
-    """Rebuild the touched months' candles from their bars, as a correction can lower a high."""
-    upsert_bars(draft, deliveries, exchanges, CANDLE_BARS)
-    months = draft.changed(CANDLE_BARS)
-    draft.replace(WEEKLY_CANDLES, weekly_candles(draft.read(CANDLE_BARS, months)), months)
+    """Rebuild the touched candles from all their bars, as a correction can lower a high."""
+    changed = upsert_bars(draft, deliveries, exchanges, CANDLE_BARS)
+    weeks = changed.select("ticker", week_start("ticker_date").alias("monday")).distinct()
+    days = weeks.selectExpr("ticker", "monday", "explode(sequence(0, 6)) AS weekday")
+    days = days.selectExpr("ticker", "monday + weekday AS ticker_date")
+    supersede(draft, WEEKLY_CANDLES, weekly_candles(stored_for(draft, CANDLE_BARS, days)))
 
 
 def weekly_candles(bars: DataFrame) -> DataFrame:
@@ -50,11 +66,3 @@ def weekly_candles(bars: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.count("*").alias("n_days"),
     )
-
-
-def _newest(bars: DataFrame) -> DataFrame:
-    merged = bars.groupBy(*BAR).agg(
-        F.max(F.struct("fetched_at", *BAR_VALUES)).alias("newest"),
-        F.sum("n_deliveries").alias("n_deliveries"),
-    )
-    return merged.select(*BAR, "newest.*", "n_deliveries")

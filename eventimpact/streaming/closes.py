@@ -1,51 +1,65 @@
 """Closes around races, and the season overview, from streams of prices and results."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.models.keys import HISTORY, TEAM_RACE, TEAM_SEASON
+from eventimpact.models.keys import HISTORY, ROUND, SEASON, TEAM_DATE, TEAM_SEASON
 from eventimpact.models.mart import TWO_SIDED, best_positions, history_closes, with_finishes
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import race_month
 from eventimpact.operators.joins import HotKeys
-from eventimpact.scratch import concurrently
+from eventimpact.scratch import concurrently, materialize
 from eventimpact.store import Draft, Table
-from eventimpact.streaming.merging import fold_into
+from eventimpact.streaming.merging import fold_into, stored_for, supersede, versioned
+
+
+def _nearest_closes(closes: DataFrame) -> DataFrame:
+    """A history's two closes stand for all its bars so far, so they are merged as bars."""
+    sides = F.expr("stack(2, before_date, before_close, after_date, after_close)")
+    return history_closes(closes.select(*HISTORY, sides.alias("ticker_date", "ticker_close")))
+
 
 EVENT_CLOSES = Table(
     "event_closes",
     "ticker string, constructor string, race_date date, before_date date, before_close double, "
     "after_date date, after_close double, price_change_pct double",
     race_month,
+    key=(*TEAM_DATE, "ticker"),
+    merge=_nearest_closes,
 )
-SEASON_OVERVIEW = Table(
+SEASON_OVERVIEW = versioned(
     "season_overview",
     "series string, season int, constructor string, best_position int, n_changes bigint, "
     "avg_variation double",
+    lambda: F.col("season"),
+    key=["constructor", *SEASON],
 )
 
 # What the overview rests on. Either side of a race may wait for the other indefinitely.
-OVERVIEW_CLOSES = Table("overview_closes", EVENT_CLOSES.schema, race_month)
+OVERVIEW_CLOSES = replace(EVENT_CLOSES, name="overview_closes")
 OVERVIEW_FINISHES = Table(
     "overview_finishes",
     "series string, season int, round int, race_name string, race_date date, constructor string, "
     "best_position int",
     race_month,
+    key=(*TEAM_DATE, *ROUND, "race_name"),
+    merge=partial(best_positions, position="best_position"),
 )
-OVERVIEW_MONTHS = Table(
-    "overview_months",
-    "month date, series string, season int, constructor string, best_position int, "
+OVERVIEW_DAYS = versioned(
+    "overview_days",
+    "series string, season int, constructor string, race_date date, best_position int, "
     "n_changes bigint, total double",
-    lambda: F.col("month"),
+    lambda: F.col("season"),
+    key=[*TEAM_DATE, *SEASON],
 )
 
 
-def update_closes(draft: Draft, raw_prices: DataFrame, table: Table = EVENT_CLOSES) -> None:
+def update_closes(draft: Draft, raw_prices: DataFrame, table: Table = EVENT_CLOSES) -> DataFrame:
     """Move each history's closes to any bars that lie nearer to its race."""
-    closes = history_closes(stage_prices(raw_prices).accepted)
-    fold_into(draft, table, closes, HISTORY, _nearest_closes)
+    return fold_into(draft, table, history_closes(stage_prices(raw_prices).accepted))
 
 
 def interleaved(raw_results: DataFrame, raw_prices: DataFrame) -> DataFrame:
@@ -56,26 +70,29 @@ def interleaved(raw_results: DataFrame, raw_prices: DataFrame) -> DataFrame:
 
 
 def update_overview(draft: Draft, batch: DataFrame) -> None:
-    """Apply a batch of ``interleaved`` rows: redo the touched months, then add up all months."""
+    """Apply a batch of ``interleaved`` rows: redo the touched race days, then their seasons."""
     results = stage_results(batch.where("result IS NOT NULL").select("result.*")).accepted
     prices = batch.where("price IS NOT NULL").select("price.*")
-    lowest = partial(best_positions, position="best_position")
-    concurrently(
+    new_finishes, new_closes = concurrently(
         draft.spark,
-        partial(fold_into, draft, OVERVIEW_FINISHES, best_positions(results), TEAM_RACE, lowest),
+        partial(fold_into, draft, OVERVIEW_FINISHES, best_positions(results)),
         partial(update_closes, draft, prices, OVERVIEW_CLOSES),
     )
-    months = draft.changed(OVERVIEW_FINISHES) | draft.changed(OVERVIEW_CLOSES)
-    closes = draft.read(OVERVIEW_CLOSES, months).where(TWO_SIDED)
-    mart = with_finishes(closes, draft.read(OVERVIEW_FINISHES, months), HotKeys(closes, ["constructor"]))
-    totals = mart.groupBy(race_month().alias("month"), *TEAM_SEASON).agg(
+    touched = new_finishes.select(TEAM_DATE).union(new_closes.select(TEAM_DATE))
+    finishes, closes = concurrently(
+        draft.spark,
+        lambda: stored_for(draft, OVERVIEW_FINISHES, touched),
+        lambda: materialize(stored_for(draft, OVERVIEW_CLOSES, touched).where(TWO_SIDED)),
+    )
+    mart = with_finishes(closes, finishes, HotKeys(closes, ["constructor"]))
+    totals = mart.groupBy(*TEAM_SEASON, "race_date").agg(
         F.min("best_position").alias("best_position"),
         F.count("price_change_pct").alias("n_changes"),
         F.sum("price_change_pct").alias("total"),
     )
-    draft.replace(OVERVIEW_MONTHS, totals, months)
+    seasons = supersede(draft, OVERVIEW_DAYS, totals).select(TEAM_SEASON)
     overview = (
-        draft.read(OVERVIEW_MONTHS)
+        stored_for(draft, OVERVIEW_DAYS, seasons)
         .groupBy(*TEAM_SEASON)
         .agg(
             F.min("best_position").alias("best_position"),
@@ -83,10 +100,4 @@ def update_overview(draft: Draft, batch: DataFrame) -> None:
             F.try_divide(F.sum("total"), F.sum("n_changes")).alias("avg_variation"),
         )
     )
-    draft.replace(SEASON_OVERVIEW, overview, clustered=True)
-
-
-def _nearest_closes(closes: DataFrame) -> DataFrame:
-    """A history's two closes stand for all its bars so far, so they are merged as bars."""
-    sides = F.expr("stack(2, before_date, before_close, after_date, after_close)")
-    return history_closes(closes.select(*HISTORY, sides.alias("ticker_date", "ticker_close")))
+    supersede(draft, SEASON_OVERVIEW, overview)

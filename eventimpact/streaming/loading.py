@@ -1,5 +1,6 @@
 """Loading API answers as they land, so that the store always equals a full load of them."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from eventimpact.models.tables import RAW_RESULTS, REJECTED_PAYLOADS, STREAMED_R
 from eventimpact.plans.prices import PriceFetch, finish_load
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.sources.payloads import (
+    REQUEST,
     bad_payloads,
     checked_payloads,
     due_answers,
@@ -21,6 +23,7 @@ from eventimpact.sources.payloads import (
     result_rows,
 )
 from eventimpact.store import Draft, Table
+from eventimpact.streaming.merging import stored_for
 
 # The newest sound answer to every request so far. Results wait here for their calendar.
 ANSWERS = Table(
@@ -28,6 +31,16 @@ ANSWERS = Table(
     "payload_id bigint, series string, endpoint string, season int, round int, "
     "fetched_at timestamp, entries array<string>",
     lambda: F.col("season"),
+    key=tuple(REQUEST),
+    merge=newest_answers,
+)
+# The race dates that each season's results have had, which tell in what months to look for them.
+RESULT_DATES = Table(
+    "stream_result_dates",
+    "series string, season int, date string",
+    lambda: F.col("season"),
+    key=(*SEASON, "date"),
+    merge=lambda rows: rows.distinct(),
 )
 
 
@@ -35,54 +48,58 @@ def load_answers(draft: Draft, payloads: DataFrame, data: Dataset) -> None:
     """Apply a batch of answers to the raw tables, the staging tables and the mart.
 
     An answer's rows enter the store when it is current and its round is due, and leave when either
-    stops being so. Prices are fetched again for just the teams and dates of those rows.
+    stops being so. Prices are fetched again for just the teams and dates of those rows. New
+    rows are appended; only a month that loses rows is rewritten.
     """
     if draft.folders(RAW_RESULTS) and not draft.has(STREAMED_RESULTS):
         raise StoreMismatchError(f"{draft.root.path} was filled by batch loads; use a new store")
     checked = materialize(checked_payloads(payloads, data.as_of))
     sound = checked.where("verdict IS NULL AND endpoint != 'constructors'").select(ANSWERS.columns)
-    _, answers = concurrently(
+    concurrently(
         draft.spark,
         partial(draft.append, REJECTED_PAYLOADS, bad_payloads(checked)),
-        partial(_keep_newest, draft, sound),
+        partial(draft.append, ANSWERS, newest_answers(sound)),
     )
-    changes = materialize(_changes(draft, answers, sound.select(SEASON).distinct(), data))
+    changes = materialize(_changes(draft, sound.select(SEASON).distinct(), data))
     months = RAW_RESULTS.partitions_of(changes)
     if not months:
         return
+    added, removed = changes.where("added").drop("added"), changes.where("NOT added")
 
-    stored = draft.read(STREAMED_RESULTS, months)
-    kept = stored.join(changes.where("NOT added"), "payload_id", "left_anti")
-    results = kept.unionByName(changes.where("added").drop("added"))
+    def results_after(read: Collection[str]) -> DataFrame:
+        kept = draft.read(STREAMED_RESULTS, read).join(removed, "payload_id", "left_anti")
+        return kept.unionByName(added)
+
+    pairs = _touched_pairs(changes, draft.read(STREAMED_RESULTS, months), results_after(months))
 
     def replace_prices() -> PriceFetch:
-        touched = materialize(_touched_pairs(changes, stored, results))
+        touched = materialize(pairs)
         fetch = PriceFetch(data, touched.where("after").select(TEAM_DATE))
         fetch.write(draft, retired=touched.where("before").select(TEAM_DATE))
         return fetch
 
+    rewritten = RAW_RESULTS.partitions_of(removed)
+    results = results_after(rewritten)
+    dates = added.selectExpr("series", "asked_season AS season", "date").distinct()
     fetch, *_ = concurrently(
         draft.spark,
         replace_prices,
-        partial(draft.replace, STREAMED_RESULTS, results, months),
-        partial(draft.replace, RAW_RESULTS, results, months),
+        partial(draft.replace, STREAMED_RESULTS, results, rewritten),
+        partial(draft.replace, RAW_RESULTS, results, rewritten),
+        partial(draft.append, RESULT_DATES, dates),
     )
     finish_load(draft, data, fetch)
 
 
-def _keep_newest(draft: Draft, sound: DataFrame) -> DataFrame:
-    """Merge new answers into the stored ones, and return all answers of their years."""
-    years = ANSWERS.partitions_of(sound)
-    newest = newest_answers(draft.read(ANSWERS, years).union(sound))
-    draft.replace(ANSWERS, newest, years, clustered=True)
-    return draft.read(ANSWERS, years)
-
-
-def _changes(draft: Draft, answers: DataFrame, seasons: DataFrame, data: Dataset) -> DataFrame:
+def _changes(draft: Draft, seasons: DataFrame, data: Dataset) -> DataFrame:
     """The result rows of ``seasons`` that must be ``added`` or, if that is false, removed."""
-    due = due_answers(answers.join(seasons, SEASON, "left_semi"), data.as_of)
+    due, months = concurrently(
+        draft.spark,
+        lambda: due_answers(stored_for(draft, ANSWERS, seasons), data.as_of),
+        lambda: RAW_RESULTS.partitions_of(stored_for(draft, RESULT_DATES, seasons)),
+    )
     asked = seasons.withColumnRenamed("season", "asked_season")
-    stored = draft.read(STREAMED_RESULTS).join(asked, asked.columns, "left_semi")
+    stored = draft.read(STREAMED_RESULTS, months).join(asked, asked.columns, "left_semi")
     new = due.join(stored.select("payload_id").distinct(), "payload_id", "left_anti")
     added = as_raw_results(result_rows(new), data.as_of).select(STREAMED_RESULTS.columns)
     removed = stored.join(due, "payload_id", "left_anti")

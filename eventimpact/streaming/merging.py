@@ -1,34 +1,51 @@
-"""Folding a batch's partial results into a stored table."""
+"""Tables to which a batch only appends its own changes, however much is stored already.
+
+Reading such a table merges the rows of each key. The store folds a partition's files together once
+they are many, so a month is rewritten once in dozens of batches and not in each.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventimpact.operators.joins import null_safe_join
-from eventimpact.scratch import materialize
-from eventimpact.store import Draft, Table
+from eventimpact.operators.ordering import first_per_group
+from eventimpact.store import NULL_PARTITION, Draft, Table
+
+
+def fold_into(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Append a batch's partial results, and return them as stored.
+
+    The table's ``merge`` must not care about the order of rows or about how they were grouped
+    before, so that batch boundaries leave no trace.
+    """
+    draft.append(table, rows)
+    return draft.last_written(table)
+
+
+def versioned(name: str, schema: str, partition: Callable[[], Column], key: Sequence[str]) -> Table:
+    """A table in which the row that ``supersede`` wrote last is the one that counts for its key."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, key, [F.desc("version")])
+
+    return Table(name, f"{schema}, version int", partition, key=tuple(key), merge=newest)
+
+
+def supersede(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in place of a ``versioned`` table's rows with their keys, and return them."""
+    return fold_into(draft, table, rows.withColumn("version", F.lit(draft.version + 1)))
 
 
-def fold_into(
-    draft: Draft,
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge ``rows``, one per key, with the stored rows of the same keys.
+def stored_for(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
+    """The merged rows that match ``keys``, whose columns include the table's leading key.
 
-    ``combine`` reduces rows to one per key. It must not care about their order or about how they
-    were grouped before, so that batch boundaries leave no trace.
+    Only the keys' partitions are read. Their files are sorted, so the range of the leading key
+    skips most of a partition when the keys are few.
     """
-    rows = rows.select(table.columns)
-    if not draft.folders(table):
-        draft.append(table, rows)
-        return
-    rows = materialize(rows)
-    touched = table.partitions_of(rows)
-    stored = draft.read(table, touched)
-    matched = null_safe_join(stored, rows.select(keys), keys, "left_semi")
-    others = null_safe_join(stored, rows.select(keys), keys, "left_anti")
-    merged = combine(matched.union(rows)).select(table.columns)
-    draft.replace(table, others.union(merged), touched)
+    leading = table.key[0]
+    labels = F.coalesce(table.partition().cast("string"), F.lit(NULL_PARTITION))
+    partitions, low, high = keys.agg(F.collect_set(labels), F.min(leading), F.max(leading)).first()
+    near = draft.read_unmerged(table, partitions).where(F.col(leading).between(low, high))
+    return table.merge(null_safe_join(near, keys.distinct(), keys.columns, "left_semi"))

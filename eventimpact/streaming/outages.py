@@ -22,7 +22,7 @@ def update_outages(draft: Draft, payloads: DataFrame) -> None:
     # Failures within one half-hour slot always belong together. Merging those first leaves a series
     # one row per slot, however many of its requests failed.
     slot = F.floor(F.unix_micros("fetched_at") / MAX_GAP_MICROS)
-    bursts = (
+    bursts = materialize(
         payloads.where("http_status IS NULL OR http_status NOT BETWEEN 200 AND 299")
         .groupBy("series", slot)
         .agg(
@@ -33,10 +33,17 @@ def update_outages(draft: Draft, payloads: DataFrame) -> None:
         )
         .select(OUTAGES.columns)
     )
-    pieces = bursts.withColumn("is_new", F.lit(True)).union(
-        draft.read(OUTAGES).withColumn("is_new", F.lit(False))
-    )
     first, last = F.unix_micros("first_at"), F.unix_micros("last_at")
+    earliest, latest = bursts.agg(F.min(first), F.max(last)).first()
+    if earliest is None:
+        return
+    within_reach = (
+        draft.read(OUTAGES)
+        .where(F.col("last_at") >= F.timestamp_micros(F.lit(earliest - MAX_GAP_MICROS)))
+        .where(F.col("first_at") <= F.timestamp_micros(F.lit(latest + MAX_GAP_MICROS)))
+        .join(bursts.select("series").distinct(), "series", "left_semi")
+    )
+    pieces = bursts.withColumn("is_new", F.lit(True)).union(within_reach.select("*", F.lit(False)))
     runs = with_run_number(pieces, ["series"], first, last, MAX_GAP_MICROS, "outage_no")
     affected = F.bool_or("is_new").over(Window.partitionBy("series", "outage_no"))
     changed = materialize(runs.withColumn("affected", affected).where("affected"))
@@ -46,4 +53,4 @@ def update_outages(draft: Draft, payloads: DataFrame) -> None:
         F.sum("n_failures").alias("n_failures"),
         F.sum("n_throttled").alias("n_throttled"),
     )
-    draft.upsert(OUTAGES, merged, changed.select("series", "first_at"))
+    draft.upsert(OUTAGES, merged, changed.where("NOT is_new").select("series", "first_at"))

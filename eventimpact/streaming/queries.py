@@ -46,7 +46,7 @@ def stream_weekly_candles(
     data = Dataset(spark, data_dir, **options)
     apply = partial(bars.update_candles, exchanges=data.exchanges)
     run_stream(landed_stream(data, "price_bars"), data.store, "weekly_candles", apply, every)
-    return data.store.read(bars.WEEKLY_CANDLES)
+    return data.store.read(bars.WEEKLY_CANDLES).drop("version")
 
 
 def stream_event_closes(
@@ -68,7 +68,7 @@ def stream_season_leaderboard(
         landed_stream(data, "raw_race_results"), landed_stream(data, "raw_ticker_data")
     )
     run_stream(both, data.store, "season_overview", closes.update_overview, every)
-    return data.store.read(closes.SEASON_OVERVIEW)
+    return data.store.read(closes.SEASON_OVERVIEW).drop("version")
 
 
 def stream_feed_outages(

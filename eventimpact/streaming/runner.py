@@ -15,7 +15,7 @@ from eventimpact.store import Draft, Store, Table
 BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 1024**4
 
-ApplyBatch = Callable[[Draft, DataFrame], None]
+ApplyBatch = Callable[[Draft, DataFrame], object]
 
 
 def landed_stream(data: Dataset, name: str) -> DataFrame:

@@ -9,11 +9,14 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from eventimpact.dataset import Dataset
 from eventimpact.errors import StoreMismatchError
 from eventimpact.models import tables
 from eventimpact.plans.queries import full_reload
+from eventimpact.reports.adhoc import run_sql
 from eventimpact.store import Draft, Store
 from eventimpact.streaming import queries
+from eventimpact.streaming.bars import WEEKLY_CANDLES
 from tests.builders import (
     arrow_table,
     calendar_answer,
@@ -23,6 +26,8 @@ from tests.builders import (
     payload,
     race,
     results_answer,
+    stored_price,
+    stored_result,
     worked_example,
 )
 from tests.support import assert_same_table, rows_of, sql_result, stopped_before_publishing
@@ -114,6 +119,54 @@ def test_a_stop_on_either_side_of_publishing_counts_each_delivery_once(spark, tm
     assert rows_of(land_and_run(4).select("close", "n_deliveries")) == [(4, 4)]
 
 
+def rows_on_disk(store_dir):
+    return sum(pq.read_metadata(file).num_rows for file in Path(store_dir).rglob("*.parquet"))
+
+
+def test_a_late_bar_writes_only_its_own_bar_and_candle(spark, tmp_path, store_dir, monkeypatch):
+    def highs_after(*deliveries):
+        data_dir = land(tmp_path / "feeds", price_bars=list(deliveries))
+        queries.stream_weekly_candles(spark, data_dir, store_dir=store_dir)
+        statement = "SELECT high, count(*) FROM weekly_candles GROUP BY high"
+        return rows_of(run_sql(Dataset(spark, data_dir, store_dir), statement))
+
+    month = [delivery(f"T{n}", f"2026-03-{at}", at) for n in range(50) for at in (10, 11)]
+    assert (highs_after(*month), rows_on_disk(store_dir)) == ([(11, 50)], 150)
+    assert highs_after(delivery("T7", "2026-03-11", 3)) == [(10, 1), (11, 49)]
+    assert rows_on_disk(store_dir) == 152
+
+    monkeypatch.setattr("eventimpact.store.MAX_PARTITION_FOLDERS", 2)
+    assert highs_after(delivery("T8", "2026-03-11", 3)) == [(10, 2), (11, 48)]
+    assert Store(spark, store_dir).snapshot().read_unmerged(WEEKLY_CANDLES).count() == 51
+
+
+def test_a_late_price_writes_only_its_own_share_of_the_overview(spark, tmp_path, store_dir):
+    def averages_after(**landed):
+        data_dir = land(tmp_path / "feeds", **landed)
+        overview = queries.stream_season_leaderboard(spark, data_dir, store_dir=store_dir)
+        return rows_of(overview.groupBy("avg_variation").count())
+
+    teams, closes = [f"team{n}" for n in range(20)], {"2025-06-06": 4, "2025-06-10": 5}
+    prices = [stored_price("T", t, "2025-06-08", *bar) for t in teams for bar in closes.items()]
+    results = [stored_result(team, "1") for team in teams]
+    assert averages_after(raw_race_results=results, raw_ticker_data=prices) == [(25, 20)]
+    before, late = rows_on_disk(store_dir), stored_price("T", "team3", "2025-06-08", "2025-06-09", 2)
+    assert averages_after(raw_ticker_data=[late]) == [(-50, 1), (25, 19)]
+    assert rows_on_disk(store_dir) == before + 3
+
+
+def test_a_new_round_is_appended_to_its_month(spark, tmp_path, store_dir):
+    example = worked_example()
+    *first, second = example.pop("api_payloads")
+    for landed in ({"api_payloads": first, **example}, {"api_payloads": [second]}):
+        before = Store(spark, store_dir).snapshot()
+        data_dir = land(tmp_path / "feeds", **landed)
+        mart = queries.incremental_stream(spark, data_dir, store_dir=store_dir)
+    assert mart.count() == 7
+    for table in before.tables():
+        assert set(before.folders(table)) <= set(Store(spark, store_dir).snapshot().folders(table))
+
+
 def test_a_single_file_comes_in_batches_and_only_once(spark, tmp_path, store_dir):
     def run_on(n_rows):
         rows = [delivery("T", "2026-03-09", close) for close in range(n_rows)]
