@@ -17,6 +17,7 @@ SOURCE_SCHEMAS = {
         "edit_id bigint, effective_date date, edit_kind string, constructor string, "
         "sponsor string, ticker string, exchange string, yfinance_ticker string, currency string"
     ),
+    "sponsor_leads": "lead_id bigint, constructor string, sponsor string",
     "teams": "constructor string, display_name string",
     "exchanges": "exchange string, time_zone string, currency string",
     "raw_race_results": (

@@ -1,8 +1,9 @@
 """Working out which company a sponsor line means, and so which symbol it should carry.
 
-Lines that have a symbol vote for what each listing and each company name stands for. Every line is
-then looked up by the strongest evidence it has. Misspellings are found through names with one
-letter left out, which two names a single typo apart have in common, so names are never paired off.
+Lines that have a symbol vote for what each listing, company name and brand stands for. Every line is
+then looked up, with all parts of its name, by the strongest evidence it has. Misspellings are found
+through names with one letter left out, which two names a single typo apart have in common, so names
+are never paired off.
 """
 
 import unicodedata
@@ -11,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventimpact.operators.joins import HotKeys, null_safe_join, skew_join
+from eventimpact.functions.aggregates import varies
+from eventimpact.operators.joins import HotKeys, skew_join
 from eventimpact.operators.validation import first_reason
 from eventimpact.scratch import materialize
 
@@ -21,9 +23,11 @@ LEGAL_FORMS = (
     "sa se societe spa"
 ).split()
 # In shorter names, one letter is too often the difference between two real companies.
-MIN_FUZZY_LENGTH = 6
+MIN_FUZZY_LENGTH = 4
 LATIN_LETTERS = range(0xC0, 0x250)
-EVIDENCE = ["symbol", "listing", "name", "code", "similar_name"]
+EVIDENCE = ["symbol", "listing", "name", "brand", "code", "similar_name", "similar_brand"]
+# What separates a company from its brands and former names, and the notes that are neither.
+PART_BREAK = r'(?i)[()\[\]"/\\;\n](?: *(?:was|formerly)\b)?|\best\.? *[0-9]{4}'
 
 
 def company_name(sponsor: Column) -> Column:
@@ -48,22 +52,44 @@ def resolve_lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
 
     * 'symbol': the line's own, tidied.
     * 'listing': that of most lines with its local code and exchange.
-    * 'name': that of most lines with its company name.
+    * 'name': that of most lines of the company that a part of its name spells.
+    * 'brand': that of the one company which has a part of its name as a brand or first word.
     * 'code': its local code, with the ending that most symbols of its exchange have.
     * 'similar_name': that of the one company whose name is a typo away.
+    * 'similar_brand': likewise for a brand, if that is all that the line gives. Brands are short,
+      so this is the least certain.
+
+    A name whose parts point to different companies, as a joint venture's do, is no evidence.
     """
     lines = materialize(_lines(sponsors, edits))
-    known = lines.withColumn("symbol", F.col("by_symbol")).where("symbol IS NOT NULL")
+    known = _known(lines)
+    named = HotKeys(lines, ["sponsor"]).join(
+        _with_code_evidence(lines, known), _name_evidence(lines, known), "left"
+    )
+    kept = ["origin", "line_id", "constructor", "sponsor", "yfinance_ticker"]
+    return _proposals(named, kept, known)
+
+
+def resolve_leads(leads: DataFrame, sponsors: DataFrame, edits: DataFrame) -> DataFrame:
+    """One row per lead, matched as in ``resolve_lines`` by its name, which is all that it has."""
+    known = _known(materialize(_lines(sponsors, edits)))
+    named = skew_join(leads, _name_evidence(leads, known), ["sponsor"], "left")
+    return _proposals(named, leads.columns, known)
+
+
+def _known(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("symbol", F.col("by_symbol")).where("symbol IS NOT NULL")
+
+
+def _proposals(rows: DataFrame, kept: Sequence[str], known: DataFrame) -> DataFrame:
+    """The symbol that each row's strongest evidence gives, and that company's usual name."""
+    kinds = [kind for kind in EVIDENCE if f"by_{kind}" in rows.columns]
     matched = materialize(
-        _with_name_evidence(_with_code_evidence(lines, known), lines, known).select(
-            "origin",
-            "line_id",
-            "constructor",
-            "sponsor",
-            "yfinance_ticker",
-            F.coalesce(*[f"by_{kind}" for kind in EVIDENCE]).alias("proposed_symbol"),
-            first_reason({kind: f"by_{kind} IS NOT NULL" for kind in EVIDENCE}).alias("matched_by"),
-            "company",
+        rows.select(
+            *kept,
+            F.coalesce(*[f"by_{kind}" for kind in kinds]).alias("proposed_symbol"),
+            first_reason({kind: f"by_{kind} IS NOT NULL" for kind in kinds}).alias("matched_by"),
+            company_name(F.col("sponsor")).alias("company"),
         )
     )
     usual_names = (
@@ -86,27 +112,59 @@ def _with_code_evidence(lines: DataFrame, known: DataFrame) -> DataFrame:
     ending = F.expr("if(startswith(symbol, code), substring(symbol, length(code) + 1), NULL)")
     endings = _majority(known.withColumn("ending", ending), ["exchange"], "ending")
     listed = skew_join(lines, listings, ["code", "exchange"], "left")
-    completed = null_safe_join(listed, endings, ["exchange"], "left")
+    completed = HotKeys(lines, ["exchange"]).join(listed, endings, "left")
     return completed.withColumn("by_code", F.concat("code", "ending"))
 
 
-def _with_name_evidence(rows: DataFrame, lines: DataFrame, known: DataFrame) -> DataFrame:
-    names = materialize(_majority(known, ["name_key"]))
-    spellings = lines.select("name_key").distinct().join(names, "name_key", "left_anti")
-    matches = names.selectExpr("name_key", "symbol AS by_name").unionByName(
-        _similar(spellings, names).selectExpr("name_key", "symbol AS by_similar_name"),
-        allowMissingColumns=True,
+def _name_evidence(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """For each distinct ``sponsor`` text, the symbol that each kind of name evidence gives."""
+    aliases = materialize(_aliases(known))
+    parts = materialize(_parts(rows.select("sponsor").distinct()))
+    spellings = parts.select("name_key").distinct().join(aliases, "name_key", "left_anti")
+    meanings = aliases.unionByName(_similar(spellings, aliases))
+    found = skew_join(parts, meanings, ["name_key"], "left").groupBy("sponsor")
+
+    def agreed(kind: str, *vetoes: str) -> Column:
+        symbol = F.when(F.col("kind").isin(kind, *vetoes), F.col("symbol"))
+        return F.when(F.bool_or(F.col("kind") == kind) & ~varies(symbol), F.min(symbol))
+
+    return found.agg(
+        agreed("name").alias("by_name"),
+        agreed("brand", "name", "similar_name", "similar_brand").alias("by_brand"),
+        agreed("similar_name", "name", "brand").alias("by_similar_name"),
+        F.when(F.count("*") == 1, agreed("similar_brand")).alias("by_similar_brand"),
+    )
+
+
+def _parts(rows: DataFrame) -> DataFrame:
+    """A row with a ``name_key`` for the company and for each brand in ``sponsor``."""
+    parts = rows.withColumn("part", F.explode(F.split("sponsor", PART_BREAK)))
+    return parts.withColumn("name_key", name_key(F.col("part"))).where("name_key IS NOT NULL")
+
+
+def _aliases(known: DataFrame) -> DataFrame:
+    """Rows (name_key, symbol, kind). A brand that several companies claim has no symbol."""
+    names = _majority(known.withColumn("name_key", name_key(F.col("company"))), ["name_key"])
+    first_words = known.select(F.substring_index("company", " ", 1).alias("sponsor"), "symbol")
+    brands = (
+        _parts(known.select("sponsor", "symbol").union(first_words).distinct())
+        .groupBy("name_key")
+        .agg(F.when(~varies("symbol"), F.min("symbol")).alias("brand_of"))
+    )
+    return names.join(brands, "name_key", "full").selectExpr(
+        "name_key",
+        "coalesce(symbol, brand_of) AS symbol",
+        "if(symbol IS NULL, 'brand', 'name') AS kind",
     )
-    return HotKeys(lines, ["name_key"]).join(rows, matches, "left")
 
 
 def _lines(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
     text = ["constructor", "sponsor", "ticker", "exchange", "yfinance_ticker"]
     upserts = edits.where("edit_kind = 'upsert'").selectExpr("'edit'", "edit_id", *text).distinct()
     lines = sponsors.selectExpr("'list' AS origin", "line_no AS line_id", *text).union(upserts)
-    return lines.withColumn("company", company_name(F.col("sponsor"))).withColumns(
+    return lines.withColumns(
         {
-            "name_key": name_key(F.col("company")),
+            "company": company_name(F.col("sponsor")),
             "code": F.expr("nullif(upper(trim(ticker)), '')"),
             "by_symbol": F.expr("nullif(upper(trim(yfinance_ticker)), '')"),
         }
@@ -122,13 +180,13 @@ def _majority(votes: DataFrame, keys: Sequence[str], choice: str = "symbol") ->
     return leaders.where("2 * leader.n > total").select(*keys, f"leader.{choice}")
 
 
-def _similar(spellings: DataFrame, names: DataFrame) -> DataFrame:
-    """The spellings whose near names all stand for the same symbol."""
-    extremes = [F.min("first").alias("first"), F.max("last").alias("last")]
-    known = _variants(names.selectExpr("name_key", "symbol AS first", "symbol AS last"))
+def _similar(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The spellings whose near aliases all stand for the same symbol."""
+    extremes = [F.expr(e) for e in ("min(first) AS first", "max(last) AS last", "max(kind) AS kind")]
+    known = _variants(aliases.selectExpr("name_key", "kind", "symbol AS first", "symbol AS last"))
     near = _variants(spellings).join(known.groupBy("variant").agg(*extremes), "variant")
     agreed = near.groupBy("name_key").agg(*extremes).where("first = last")
-    return agreed.selectExpr("name_key", "first AS symbol")
+    return agreed.selectExpr("name_key", "first AS symbol", "'similar_' || kind AS kind")
 
 
 def _variants(names: DataFrame) -> DataFrame:

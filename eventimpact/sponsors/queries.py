@@ -9,7 +9,7 @@ from eventimpact.models.staging import stage_results
 from eventimpact.models.tables import MERGED_SPONSORS
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.sponsors import edits, network
-from eventimpact.sponsors.names import resolve_lines
+from eventimpact.sponsors.names import resolve_leads, resolve_lines
 
 
 def merge_sponsor_edits(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -68,3 +68,9 @@ def sponsor_name_resolution(spark: SparkSession, data_dir: str, **options) -> Da
     """The company and symbol behind every sponsor line, despite brands, typos or a lost symbol."""
     data = Dataset(spark, data_dir, **options)
     return resolve_lines(data.sponsors, data.sponsor_edits)
+
+
+def sponsor_lead_resolution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The listed company, if any, behind each partner name that nobody has looked up yet."""
+    data = Dataset(spark, data_dir, **options)
+    return resolve_leads(data.source("sponsor_leads"), data.sponsors, data.sponsor_edits)

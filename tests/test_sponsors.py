@@ -99,6 +99,30 @@ def test_lines_are_resolved_by_their_strongest_evidence(spark, as_on_a_cluster):
     assert found[5].company == "Velmora Fuels, Inc."
 
 
+def test_leads_are_resolved_by_any_part_of_their_name(spark, tmp_path):
+    # Made-up companies and brands, misspelt on purpose.
+    names = {"V": "Velmora Fuels (Zipline / Zapcharge)", "T": "Tarvan Bank (Zipline / Coinly)"}
+    known = [sponsor_line("Red", s, sponsor=name) for s, name in {**names, "O": "Orbo Inc"}.items()]
+    cases = {
+        "Zapcharge": ("V", "brand"),
+        "Zapcharge (Velmora Fuels)": ("V", "name"),
+        "Zipline (Tarvan\u00a0Bnak)": ("T", "similar_name"),
+        "VELMORA": ("V", "brand"),
+        "Zapchrage": ("V", "similar_brand"),
+        "Orbbo": ("O", "similar_name"),
+        "Zipline": (None, "unmatched"),
+        "Joint Alliance (Zapcharge / Coinly)": (None, "unmatched"),
+        "Joint Alliance (Zapcharge / Coinlyy)": (None, "unmatched"),
+        "Stranger Tools (Coinli)": (None, "unmatched"),
+        "TBA": (None, "unmatched"),
+        None: (None, "unmatched"),
+    }
+    leads = [{"lead_id": n, "sponsor": name} for n, name in enumerate(cases)]
+    data_dir = land(tmp_path, sponsors=known, sponsor_leads=leads)
+    found = queries.sponsor_lead_resolution(spark, data_dir)
+    assert {r.sponsor: (r.proposed_symbol, r.matched_by) for r in found.collect()} == cases
+
+
 def test_hidden_symbols_are_recovered_from_names_alone(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     hidden = F.xxhash64("line_no") % 10 == 0
