@@ -45,7 +45,8 @@ class Shape:
 class Inputs:
     """Texts as the network sees them: hashed distinct words, and windows of their numbers.
 
-    Distinct word 0 is padding. Every text has at least one window, and all its words are in one.
+    A text's last window ends with its last word. A short text is repeated to fill its window, and
+    one without words is filled with distinct word 0.
     """
 
     def __init__(self, column: pa.Array, shape: Shape):
@@ -54,12 +55,16 @@ class Inputs:
         encoded = arrays.binaries(spelled, np.append(0, words.bounds + 1)).dictionary_encode()
         self._hash_spellings(Texts(encoded.dictionary), shape.bucket_bits)
 
-        n_windows = 1 + np.maximum(words.counts - shape.window + shape.stride - 1, 0) // shape.stride
+        last_start = np.maximum(words.counts - shape.window, 0)
+        n_windows = 1 + (last_start + shape.stride - 1) // shape.stride
         self.first_window = offsets_of(n_windows)
-        self.start = ranges(np.zeros_like(n_windows), n_windows) * shape.stride
-        at = np.repeat(words.first[:-1], n_windows) + self.start + np.arange(shape.window)[:, None]
-        inside = at < np.repeat(words.first[1:], n_windows)
-        self.windows = encoded.indices.to_numpy()[(at + 1) * inside]
+        self.text = np.repeat(np.arange(len(n_windows)), n_windows)
+        number = np.arange(len(self.text)) - self.first_window[self.text]
+        self.start = np.minimum(number * shape.stride, last_start[self.text])
+        n_words = words.counts[self.text]
+        places = self.start + np.arange(shape.window)[:, None] % np.maximum(n_words, 1)
+        numbers = encoded.indices.to_numpy()
+        self.windows = numbers[(words.first[self.text] + 1 + places) * (n_words > 0)]
 
     def _hash_spellings(self, spellings: Texts, bits: int) -> None:
         """An n-gram starts at the space before a word and at each of its bytes."""
@@ -196,8 +201,7 @@ def _start_from_counts(network: Network, batches: list[tuple[Inputs, np.ndarray]
     """
     counts = {name: np.zeros((len(network.weights[name]), 2)) for name in EMBEDDINGS}
     for inputs, labels in batches:
-        text = np.repeat(np.arange(len(labels)), np.diff(inputs.first_window))
-        pairs = np.sort((text << 32 | inputs.windows)[inputs.windows > 0])
+        pairs = np.sort((inputs.text << 32 | inputs.windows)[inputs.windows > 0])
         text, words = np.divmod(pairs[arrays.changes(pairs)], 1 << 32)
         grams, n_grams = inputs.grams_of(words)
         np.add.at(counts["word"].ravel(), 2 * inputs.word[words] + labels[text], 1.0)
