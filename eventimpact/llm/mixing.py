@@ -61,7 +61,7 @@ def plan_mix(
     shuffled = ["pass", F.xxhash64("key", "pass", F.lit(seed)), "key"]
     served = running_total(queued, ["source"], shuffled, F.col("size"), "served")
     finish = F.col("served") / (F.col("target") / budget)
-    timed = materialize(served.select("key", "source", "size", finish.alias("finish")))
+    timed = served.select("key", "source", "size", finish.alias("finish"))
     stream = running_total(timed, [], ["finish", "source"], F.col("size"), "end")
     starts = F.array_sort(F.collect_list(F.col("end") - F.col("size"))).alias("starts")
     taken = stream.where(F.col("end") <= budget).groupBy("key").agg(starts)
@@ -82,9 +82,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_passes: int) -> DataFrame:
     """Each source's size and target: its weight times a common level, but at most its cap.
 
-    Sources reach their caps in order of cap per weight. Supposing that those before a source are
-    at their caps and all others below gives a level that is never too high, and right for one
-    source. The level is therefore the largest of these.
+    Each pass holds the sources that the level fills at their caps, and shares the rest of the
+    budget among the others. The level only rises, and stays once no further source is full.
     """
     positive = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     sources = null_safe_join(
@@ -93,13 +92,14 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_passes: in
         ["source"],
         "left",
     )
-    sources = sources.fillna(0.0, "weight").withColumn("cap", F.col("source_size") * max_passes)
-    sources = materialize(sources.withColumn("full_at", F.try_divide("cap", "weight")))
-    rising = [F.asc("full_at"), F.asc("source")]
-    falling = [F.desc("full_at"), F.desc("source")]
-    used = running_total(sources.where("weight > 0"), [], rising, F.col("cap"), "caps_so_far")
-    used = running_total(used, [], falling, F.col("weight"), "weight_onward")
-    left = budget - (F.col("caps_so_far") - F.col("cap"))
-    level = used.agg(F.max(left / F.col("weight_onward"))).first()[0] or 0.0
-    target = F.least(F.col("cap").cast("double"), F.col("weight") * level)
+    sources = materialize(sources.fillna(0.0, "weight"))
+    cap, weight, level = F.col("source_size") * max_passes, F.col("weight"), 0.0
+    while True:
+        is_full = weight * level >= cap
+        left = budget - F.sum(F.when(is_full, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or raised <= level:
+            break
+        level = raised
+    target = F.least(cap.cast("double"), weight * level)
     return sources.select("source", "source_size", target.alias("target"))
