@@ -248,8 +248,8 @@ class Chunk:
         buckets = ((hashes >> 32) * self.layout.n_parts >> 32).astype(np.int64)
         heads = arrays.run_starts(buckets)
         compress = zstandard.ZstdCompressor(level=1).compress
-        pieces = binaries(records, np.append(heads, len(records))).to_pylist()
-        packed = pa.array(map(compress, pieces), pa.binary())
+        pieces = binaries(records, np.append(heads, len(records)))
+        packed = pa.array(map(compress, np.asarray(pieces)), pa.binary())
         sender = np.full(len(heads), self.number)
         return pa.table({"chunk": sender, "bucket": buckets[heads], "records": packed})
 
