@@ -32,7 +32,10 @@ WEIGHT_BITS = 7
 WORD_BITS = 32
 WORD_MASK = (1 << WORD_BITS) - 1
 # The odd number nearest to 2 ** 32 divided by the golden ratio, for multiplicative hashing.
-GOLDEN = 0x9E3779B9
+GOLDEN = np.uint32(0x9E3779B9)
+# A confidence after a miss and after a hit, for each confidence in turn, in its place in an entry.
+LEADS = np.arange(1 << CONFIDENCE_BITS, dtype=np.int32)
+NEXT_LEAD = LEADS.take(LEADS[:, None] + [-1, 1], mode="clip").ravel() << ID_BITS
 
 
 class CorruptBlockError(EventImpactError):
@@ -47,7 +50,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     n_lanes, n_steps = _shape(len(ids))
     padded = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps)
     model, coder = MixingModel(alphabet, n_lanes), Encoder(n_lanes, n_steps)
-    for step in np.ascontiguousarray(padded.T, np.int64):
+    for step in np.ascontiguousarray(padded.T, np.int32):
         model.predict()
         coder.put(*model.interval(step), model.total_bits)
         model.learn(step)
@@ -67,7 +70,7 @@ def decode_block(block: bytes) -> np.ndarray:
     lengths = np.frombuffer(body, "<u2", n_lanes, HEADER_BYTES)
     words = np.frombuffer(body, "<u4", offset=HEADER_BYTES + lengths.nbytes)
     model, coder = MixingModel(alphabet, n_lanes), Decoder(lengths, words)
-    steps = np.empty((n_steps, n_lanes), np.int64)
+    steps = np.empty((n_steps, n_lanes), np.int32)
     for step in steps:
         model.predict()
         step[:] = model.id_at(coder.peek(model.total_bits))
@@ -94,42 +97,44 @@ class Successors:
         self.table = np.zeros(n_contexts, np.int64)
 
     def predict(self, contexts: np.ndarray) -> None:
-        entries = self.table.take(contexts)
+        entries = self.table.take(contexts).astype(np.int32)
         self.contexts = contexts
         self.guess = entries & ((1 << ID_BITS) - 1)
         self.confidence = (entries >> ID_BITS) & ((1 << CONFIDENCE_BITS) - 1)
 
-    def learn(self, ids: np.ndarray, stamps: np.ndarray) -> None:
-        """The rising ``stamps`` make the last lane win where several share a context."""
-        lead = self.confidence + 2 * (ids == self.guess) - 1
-        guess = np.where(lead < 0, ids, self.guess)
-        confidence = np.minimum(np.maximum(lead, 0), (1 << CONFIDENCE_BITS) - 1)
-        np.maximum.at(self.table, self.contexts, stamps | (confidence << ID_BITS) | guess)
+    def learn(self, ids: np.ndarray, stamps: np.ndarray) -> np.ndarray:
+        """Return 1 for each right guess. Where lanes share a context, the highest stamp wins."""
+        hits = (ids == self.guess).view(np.int8)
+        guess = self.guess + (ids - self.guess) * (self.confidence == 0)
+        entries = NEXT_LEAD.take(2 * self.confidence + hits) | guess
+        np.maximum.at(self.table, self.contexts, stamps | entries)
+        return hits
 
 
 class MixingModel:
     """The blend of all three orders, as whole frequencies that add up to ``2 ** total_bits``."""
 
     def __init__(self, alphabet: int, n_lanes: int):
-        self.order0_bits = alphabet.bit_length() + 3
+        self.order0_bits = (alphabet - 1).bit_length() + 3
         self.total_bits = self.order0_bits + WEIGHT_BITS
         self.counts, self.uncounted = np.zeros(alphabet, np.int64), []
         self._scale_order0(np.ones(alphabet, np.int64))
         self.order1, self.order2 = Successors(alphabet), Successors(1 << CONTEXT_BITS)
         # Per state of confidence: how often order 0, 1 or 2 was the highest that knew the id.
         self.wins = np.tile([8, 1, 1], (2 << 2 * CONFIDENCE_BITS, 1))
-        self.last = self.before_last = np.zeros(n_lanes, np.int64)
+        self.last = self.before_last = np.zeros(n_lanes, np.uint32)
         self.stamps = np.arange(n_lanes) << (ID_BITS + CONFIDENCE_BITS)
         self.n_steps = 0
 
     def predict(self) -> None:
         one, two = self.order1, self.order2
-        one.predict(self.last)
-        two.predict(((self.before_last * GOLDEN >> 15) + self.last) & ((1 << CONTEXT_BITS) - 1))
+        pairs = (self.before_last * GOLDEN + self.last) * GOLDEN >> (32 - CONTEXT_BITS)
+        one.predict(self.last.astype(np.intp))
+        two.predict(pairs.astype(np.intp))
         confidences = two.confidence << CONFIDENCE_BITS | one.confidence
-        self.state = confidences << 1 | (one.guess == two.guess)
-        weights = (self.wins << WEIGHT_BITS) // self.wins.sum(axis=1, keepdims=True)
-        weight1, weight2 = weights[:, 1].take(self.state), weights[:, 2].take(self.state)
+        self.state = (confidences << 1 | (one.guess == two.guess)).astype(np.intp)
+        weights = ((self.wins.T << WEIGHT_BITS) // self.wins.sum(axis=1)).astype(np.int32)
+        weight1, weight2 = weights[1].take(self.state), weights[2].take(self.state)
         self.weight0 = (1 << WEIGHT_BITS) - weight1 - weight2
         self.mass1, self.mass2 = weight1 << self.order0_bits, weight2 << self.order0_bits
 
@@ -148,15 +153,14 @@ class MixingModel:
         return self.id_of_slot.take(targets // self.weight0)
 
     def learn(self, ids: np.ndarray) -> None:
-        winner = np.maximum(ids == self.order1.guess, 2 * (ids == self.order2.guess))
-        self.wins += np.bincount(3 * self.state + winner, minlength=self.wins.size).reshape(-1, 3)
         self.stamps += len(ids) << (ID_BITS + CONFIDENCE_BITS)
-        self.order1.learn(ids, self.stamps)
-        self.order2.learn(ids, self.stamps)
-        self.before_last, self.last = self.last, ids
+        hits1, hits2 = self.order1.learn(ids, self.stamps), self.order2.learn(ids, self.stamps)
+        outcomes = 3 * self.state + np.maximum(hits1, 2 * hits2)
+        self.wins += np.bincount(outcomes, minlength=self.wins.size).reshape(-1, 3)
+        self.before_last, self.last = self.last, ids.view(np.uint32)
         self.uncounted.append(ids)
         self.n_steps += 1
-        if 2 * len(self.uncounted) > self.n_steps:
+        if self.n_steps.bit_count() == 1 and self.n_steps < LANE_LENGTH:
             self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
             self._scale_order0(self.counts)
             self.uncounted = []
@@ -168,10 +172,11 @@ class MixingModel:
     def _scale_order0(self, counts: np.ndarray) -> None:
         """Frequencies of at least 1 with a fixed sum; redone whenever the counts have doubled."""
         total = 1 << self.order0_bits
-        self.frequency = 1 + counts * (total - len(counts)) // counts.sum()
+        self.frequency = (1 + counts * (total - len(counts)) // counts.sum()).astype(np.int32)
         self.frequency[counts.argmax()] += total - self.frequency.sum()
-        self.cumulative = np.cumsum(self.frequency) - self.frequency
-        self.id_of_slot = np.repeat(np.arange(len(counts), dtype=np.int32), self.frequency)
+        self.cumulative = np.cumsum(self.frequency, dtype=np.int32) - self.frequency
+        ids = np.arange(len(counts), dtype=np.min_scalar_type(len(counts)))
+        self.id_of_slot = np.repeat(ids, self.frequency)
 
 
 class Encoder:
@@ -186,8 +191,8 @@ class Encoder:
 
     def put(self, below: np.ndarray, frequency: np.ndarray, total_bits: int) -> None:
         unit = self.range >> total_bits
-        self._raise_low(unit * below.view(np.uint64))
-        self.range = unit * frequency.view(np.uint64)
+        self._raise_low(unit * below.astype(np.uint64))
+        self.range = unit * frequency.astype(np.uint64)
         self._emit(np.flatnonzero(self.range <= WORD_MASK))
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
@@ -223,12 +228,12 @@ class Decoder:
         self.range = ~np.zeros(len(lengths), np.uint64)
 
     def peek(self, total_bits: int) -> np.ndarray:
-        return (self.code // (self.range >> total_bits)).view(np.int64)
+        return (self.code // (self.range >> total_bits)).astype(np.int32)
 
     def take(self, below: np.ndarray, frequency: np.ndarray, total_bits: int) -> None:
         unit = self.range >> total_bits
-        self.code -= unit * below.view(np.uint64)
-        self.range = unit * frequency.view(np.uint64)
+        self.code -= unit * below.astype(np.uint64)
+        self.range = unit * frequency.astype(np.uint64)
         lanes = np.flatnonzero(self.range <= WORD_MASK)
         self.newest[lanes] += 1
         self.code[lanes] = self.code[lanes] << WORD_BITS | self.words[self.newest[lanes]]

@@ -48,12 +48,12 @@ def write_tokens(
     path: str,
     tokenizer_file: str | None = None,
     end_id: int = 2,
-    block_tokens: int = 1 << 20,
+    block_tokens: int = 1 << 22,
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, to the new folder ``path``.
 
-    ``tokenizer_file`` need only be readable where the job is started. A block ends with the
-    document that reaches ``block_tokens``, so a very long one makes a longer block.
+    ``tokenizer_file`` need only be readable where the job is started. A block ends at the latest
+    with the document that reaches ``block_tokens``, so a very long one makes a longer block.
 
     A null text is empty and gives only the end id. Every row is written, repeated ones too. Rows
     with the same id are ordered by text, and null ids come last. Other columns are ignored.

@@ -91,7 +91,7 @@ class PieceTokenizer:
         ids, counts = [self._ids], [self._counts]
         for first in range(0, len(new), PIECES_PER_CALL):
             call = new[first : first + PIECES_PER_CALL]
-            texts = [piece.decode(errors="replace") for piece in call.to_pylist()]
+            texts = [piece.decode(errors="replace") for piece in np.asarray(call)]
             encoding = self._library.encode(texts, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(call)))
