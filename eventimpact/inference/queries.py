@@ -7,7 +7,9 @@ from eventimpact.inference import association, clusters, resampling, sketches
 from eventimpact.inference.classifier import backtest_direction
 from eventimpact.inference.effects import team_and_date_effects
 from eventimpact.inference.ratings import team_strengths
+from eventimpact.inference.screening import podium_screen
 from eventimpact.models.mart import team_race_averages
+from eventimpact.reports.moves import race_moves
 from eventimpact.studies.reactions import path_points
 
 
@@ -41,6 +43,11 @@ def podium_permutation_test(spark: SparkSession, data_dir: str, **options) -> Da
     return resampling.podium_test(team_race_averages(Dataset(spark, data_dir, **options).mart))
 
 
+def sponsor_discovery_screen(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Which sponsors' shares really react to podiums, with the false discovery rate of each."""
+    return podium_screen(race_moves(Dataset(spark, data_dir, **options).saved_mart))
+
+
 def approx_variation_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Seven percentiles of each season's price changes, estimated in one pass."""
     return sketches.season_quantiles(Dataset(spark, data_dir, **options).mart)

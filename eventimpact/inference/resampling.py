@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.functions.aggregates import repeatable_mean, repeatable_sum
 from eventimpact.models.keys import TEAM_SEASON
-from eventimpact.models.mart import with_change
+from eventimpact.models.mart import ON_PODIUM, with_change
 from eventimpact.operators.joins import SALT, HotKeys
 from eventimpact.scratch import materialize
 from eventimpact.settings import shuffle_tasks
@@ -22,7 +22,6 @@ from eventimpact.settings import shuffle_tasks
 BOOTSTRAP_DRAWS = 4_000
 SHUFFLES = 2_000
 MIN_RACES = 5
-PODIUM = 3
 TIE_MARGIN = 1e-9
 # A race is drawn from in blocks of this many units. The draws depend on it, so it is no setting.
 BLOCK_UNITS = 1_000
@@ -74,7 +73,7 @@ def podium_test(races: DataFrame) -> DataFrame:
     race by race and added up.
     """
     placed = races.where("best_position IS NOT NULL")
-    units = materialize(placed.withColumn("podium", F.col("best_position").between(1, PODIUM)))
+    units = materialize(placed.withColumn("podium", F.expr(ON_PODIUM)))
     blocks = (
         HotKeys(units, RACE_DAY, part_rows=BLOCK_UNITS)
         .scatter(units, by=["constructor"])

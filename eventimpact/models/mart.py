@@ -16,6 +16,7 @@ from eventimpact.operators.joins import HotKeys, range_join, skew_join
 
 CLOSES = ["before_close", "after_close", "price_change_pct"]
 TWO_SIDED = "before_date IS NOT NULL AND after_date IS NOT NULL"
+ON_PODIUM = "best_position BETWEEN 1 AND 3"
 
 
 def history_closes(

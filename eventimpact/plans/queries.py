@@ -13,7 +13,9 @@ from eventimpact.errors import MissingTableError
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import MART, RAW_PRICES, RAW_RESULTS, STAGED_PRICES, STAGED_RESULTS
 from eventimpact.plans import loads, repairs, upkeep
+from eventimpact.plans.restatement import restate_sponsorships
 from eventimpact.plans.transform import stage_table, transform
+from eventimpact.plans.weekly import update_store
 from eventimpact.reports.summaries import season_totals
 from eventimpact.store import Table
 
@@ -58,6 +60,18 @@ def merge_result_corrections(spark: SparkSession, data_dir: str, **options) -> D
     return repairs.apply_result_corrections(data)
 
 
+def weekly_store_update(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Load, correct and repair the store in one run, and log which mart rows that changed."""
+    data = _with_raw_tables(Dataset(spark, data_dir, **options), RAW_RESULTS, RAW_PRICES)
+    return update_store(data)
+
+
+def restate_sponsor_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Add and remove the price histories of stored races as the sponsor list's edits demand."""
+    data = _with_raw_tables(Dataset(spark, data_dir, **options), RAW_RESULTS, RAW_PRICES)
+    return restate_sponsorships(data)
+
+
 def legacy_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load raw tables in the older layout, whose prices record neither race nor currency."""
     return loads.load_legacy(Dataset(spark, data_dir, **options)).read(loads.LEGACY_PRICES)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventimpact.functions.prices import change_label, comparable, direction, price_label
@@ -33,8 +33,7 @@ def team_ranking(mart: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def sponsor_ranking(mart: DataFrame) -> DataFrame:
     """Rank a team's sponsors in each race, biggest gain first, and colour gains and losses."""
-    best_first = [comparable("price_change_pct").desc_nulls_last(), "ticker", "race_date", "round"]
-    return with_direction(numbered(mart.select(*MART_KEY, *CLOSES), BOARD, best_first, "place"))
+    return with_direction(numbered(mart.select(*MART_KEY, *CLOSES), BOARD, _best_first(), "place"))
 
 
 def with_direction(mart: DataFrame) -> DataFrame:
@@ -150,3 +149,21 @@ def race_page(
         race_averages=team_ranking(in_race, NAMED_RACE).orderBy("place"),
         season_averages=team_ranking(in_season, SEASON).orderBy("place"),
     )
+
+
+def sponsors_with_charts(board: DataFrame, charted: DataFrame, prices: DataFrame) -> DataFrame:
+    """One selection's mart rows, ranked and each with its bars, without writing anything.
+
+    ``charted`` needs to hold only the selection's prices; all ``prices`` decide the currencies.
+    """
+    place = F.row_number().over(Window.partitionBy(*BOARD).orderBy(*_best_first()))
+    ranked = board.withColumn("place", place).join(ticker_currencies(prices), "ticker")
+    bar = ["ticker_date", "ticker_open", "high", "low", "ticker_close", "volume"]
+    race = ["series", "round", "race_date", "constructor"]
+    return ranked.join(compacted(charted).drop("currency"), HISTORY).select(
+        *race, "ticker", "place", "best_position", "currency", *CLOSES, *bar
+    )
+
+
+def _best_first() -> list[Column | str]:
+    return [comparable("price_change_pct").desc_nulls_last(), "ticker", "race_date", "round"]

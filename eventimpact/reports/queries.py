@@ -3,10 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
 from eventimpact.models import histories
 from eventimpact.models.keys import MART_KEY, SEASON
+from eventimpact.models.tables import MART, STAGED_PRICES
+from eventimpact.plans.transform import transform
 from eventimpact.reports import dashboard, moves, summaries
 from eventimpact.reports.adhoc import run_sql
 
@@ -20,6 +23,32 @@ def race_analysis_report(spark: SparkSession, data_dir: str, **options) -> DataF
     return dashboard.metric_tiles(data.saved_mart, data.prices, data.teams)
 
 
+def team_race_page(
+    spark: SparkSession,
+    data_dir: str,
+    season: int = RACE_VALUES["season"],
+    race_name: str = RACE_VALUES["race_name"],
+    constructor: str | None = None,
+    **options,
+) -> DataFrame:
+    """One team's sponsors at one race, ranked and with their chart bars, read from the store.
+
+    Without ``constructor``, the race's first team by id is shown. Only a store that has no mart yet
+    is written to.
+    """
+    data = Dataset(spark, data_dir, **options)
+    if not data.store.snapshot().has(MART):
+        transform(data.store, data.raw_results, data.raw_prices, data.strict)
+    stored = data.store.snapshot()
+    race = stored.read(MART).where((F.col("season") == season) & (F.col("race_name") == race_name))
+    if constructor is None:
+        constructor = race.agg(F.min("constructor")).first()[0]
+    of_team = F.col("constructor") == constructor
+    board = race.where(of_team)
+    charted = stored.read(STAGED_PRICES, MART.partitions_of(board)).where(of_team)
+    return dashboard.sponsors_with_charts(board, charted, stored.read(STAGED_PRICES))
+
+
 def season_avg_variation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The teams of each season, ranked by the mean change over all their sponsors and races."""
     return dashboard.team_ranking(Dataset(spark, data_dir, **options).mart, SEASON)

@@ -1,6 +1,7 @@
 """The price feed: from repeated and corrected deliveries to one bar per ticker and trading day."""
 
 from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,21 @@ def deliveries_for(deliveries: DataFrame, windows: DataFrame) -> DataFrame:
     return deliveries.where(during).join(slots, slot == F.col("_slot"), "left_semi")
 
 
+def requested_bars(
+    deliveries: DataFrame, exchanges: DataFrame, tickers: DataFrame, start: date, end: date
+) -> DataFrame:
+    """The bars of ``tickers`` from ``start`` until before ``end``, each with the status 'ok'.
+
+    A ticker without any gets one row of nulls with the status 'no_data'.
+    """
+    wanted = tickers.select("ticker").dropna().distinct()
+    windows = wanted.withColumns({"start_date": F.lit(start), "end_date": F.lit(end)})
+    bars = daily_bars(deliveries_for(deliveries, windows), exchanges)
+    inside = bars.where((F.col("ticker_date") >= start) & (F.col("ticker_date") < end))
+    status = F.expr("if(ticker_date IS NULL, 'no_data', 'ok') AS status")
+    return wanted.join(inside, "ticker", "left").select(*BAR, status, *PRICES, "volume")
+
+
 def _covering(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """At most ``MAX_SCAN_RANGES`` ranges that cover all spans and leave out the widest gaps."""
     starts, ends = sorted(start for start, _ in spans), sorted(end for _, end in spans)

@@ -1,12 +1,15 @@
 """Named queries that decode the feeds and the sponsor list."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventimpact.dataset import Dataset
 from eventimpact.scratch import scratch_folder
 from eventimpact.sources import payloads
-from eventimpact.sources.bars import dated_deliveries
+from eventimpact.sources.bars import dated_deliveries, requested_bars
 from eventimpact.sources.sponsor_csv import read_sponsor_csv, write_sponsor_csv
 
 
@@ -56,6 +59,27 @@ def scan_price_bars(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return Dataset(spark, data_dir, **options).bars
 
 
+def scan_requested_prices(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: DataFrame | Iterable[str] | None = None,
+    start: date = date(2026, 3, 2),
+    end: date = date(2026, 3, 16),
+    **options,
+) -> DataFrame:
+    """The daily bars of some tickers in a range of days, and a 'no_data' row for those with none.
+
+    ``tickers`` is a list, or a table with that column; by default the sponsor list's symbols.
+    ``end`` is exclusive.
+    """
+    data = Dataset(spark, data_dir, **options)
+    if tickers is None:
+        tickers = data.sponsors.selectExpr("yfinance_ticker AS ticker")
+    elif not isinstance(tickers, DataFrame):
+        tickers = spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
+    return requested_bars(data.deliveries, data.exchanges, tickers, start, end)
+
+
 def trading_date(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The exchange-local trading day of every delivery of the price feed."""
     data = Dataset(spark, data_dir, **options)

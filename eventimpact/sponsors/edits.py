@@ -88,7 +88,7 @@ def active_periods(sponsors: DataFrame, edits: DataFrame) -> DataFrame:
 
 def race_day_requests(pairs: DataFrame, teams: DataFrame, periods: DataFrame) -> DataFrame:
     """Price requests for the sponsors that each team had on the day of the race."""
-    listed = periods.toDF("display_name", "ticker", "valid_from", "valid_to")
+    listed = periods.withColumnsRenamed(dict(zip(SPONSORSHIP, ["display_name", "ticker"])))
     return (
         large_teams(listed)
         .join(listed, team_windows(pairs, teams))
@@ -97,6 +97,22 @@ def race_day_requests(pairs: DataFrame, teams: DataFrame, periods: DataFrame) ->
     )
 
 
+def deciding_edits(pairs: DataFrame, teams: DataFrame, edits: DataFrame) -> DataFrame:
+    """Per team, race date and edited ticker, the last valid edit by race day, with the window."""
+    accepted = checked_edits(edits).accepted
+    daily = first_per_group(accepted, [*SPONSORSHIP, "effective_date"], [F.desc("edit_id")])
+    by_day = Window.partitionBy(*SPONSORSHIP).orderBy("effective_date")
+    reigns = daily.select(
+        *SPONSORSHIP,
+        "edit_id",
+        "edit_kind",
+        "currency",
+        F.col("effective_date").alias("valid_from"),
+        F.lead("effective_date").over(by_day).alias("valid_to"),
+    )
+    return race_day_requests(pairs, teams, materialize(reigns))
+
+
 def change_windows(periods: DataFrame) -> DataFrame:
     """Each known 'start' and 'end' of a sponsorship, with the window of a race on that day."""
     changes = periods.selectExpr(

@@ -126,7 +126,7 @@ def _name_evidence(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     def agreed(kind: str, *vetoes: str) -> Column:
         symbol = F.when(F.col("kind").isin(kind, *vetoes), F.col("symbol"))
-        return F.when(F.bool_or(F.col("kind") == kind) & ~varies(symbol), F.min(symbol))
+        return F.when(~varies(symbol), F.min(F.when(F.col("kind") == kind, symbol)))
 
     return found.agg(
         agreed("name").alias("by_name"),

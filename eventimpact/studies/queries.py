@@ -8,7 +8,7 @@ from eventimpact.models.requests import price_requests, sponsor_events
 from eventimpact.models.returns import ticker_returns, with_market
 from eventimpact.models.staging import stage_results
 from eventimpact.scratch import concurrently, materialize
-from eventimpact.studies import controls, market, portfolios, reactions, synthetic
+from eventimpact.studies import backtest, controls, market, portfolios, reactions, synthetic
 
 
 def daily_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -74,3 +74,9 @@ def synthetic_control_effect(spark: SparkSession, data_dir: str, **options) -> D
     wins = stage_results(data.feed_results).accepted.where("position = 1")
     requests = price_requests(wins.select(TEAM_DATE).distinct(), data.teams, data.sponsors)
     return synthetic.synthetic_effects(sponsor_events(requests), data.sponsors, data.bars)
+
+
+def podium_strategy_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """What buying podium teams' sponsors at the next open, and shorting the rest, would earn."""
+    data = Dataset(spark, data_dir, **options)
+    return backtest.podium_spreads(data.results, data.prices)

@@ -33,8 +33,19 @@ def instant(text: str) -> datetime:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """An input table; columns that a row leaves out are null."""
-    fields = [field.split() for field in SOURCE_SCHEMAS[name].split(", ")]
-    return pa.Table.from_pylist(rows, pa.schema([(n, ARROW_TYPES[kind]) for n, kind in fields]))
+    return pa.Table.from_pylist(rows, _arrow_schema(SOURCE_SCHEMAS[name]))
+
+
+def frame(spark, schema: str, rows):
+    """A table from tuples, made without starting a Python worker."""
+    fields = _arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table, schema)
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
 
 
 def source_frame(spark, name: str, rows: list[dict]):

@@ -72,6 +72,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
+def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
+    """These rows, in any order and up to rounding errors."""
+    actual = actual.toArrow()
+    named = [dict(zip(actual.schema.names, row, strict=True)) for row in expected]
+    assert_same_table(actual, pa.Table.from_pylist(named, actual.schema))
+
+
 def _close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
+from eventimpact.functions.aggregates import repeatable_sum
 from eventimpact.functions.dates import add_business_days, is_zone_name, utc_date
 from eventimpact.functions.parsing import iso_date, whole_number
 from eventimpact.functions.prices import (
@@ -104,6 +105,12 @@ def test_labels_round_the_binary_value_like_python(spark):
     assert applied(spark, "double", [-0.001, None], change_label("x")) == ["-0.00%", None]
 
 
+def test_repeatable_sums_ignore_the_order_of_large_and_small_values(spark):
+    values = [1e17, 0.25, -1e17, 3e30, 1.5, -3e30]
+    for ordered in (values, sorted(values)):
+        assert applied(spark, "double", ordered, repeatable_sum(F.col("x"))) == [1.75]
+
+
 def test_only_gains_are_green(spark):
     values = [0.1, 0.0, -0.1, None, math.nan]
     assert applied(spark, "double", values, direction("x")) == ["green"] + ["red"] * 4

@@ -16,11 +16,13 @@ from eventimpact.inference.classifier import DIRECTION_REPORT, HOLDOUT_START, ba
 from eventimpact.inference.clusters import CENTRES, PATH, cluster_paths
 from eventimpact.inference.effects import team_and_date_effects
 from eventimpact.inference.ratings import team_strengths
+from eventimpact.inference.screening import podium_screen
 from eventimpact.inference.sketches import MONTH_SKETCHES
 from eventimpact.models.tables import MART
 from eventimpact.settings import ROWS_PER_TASK
 from eventimpact.store import Store
-from tests.support import rows_of, session_settings, sql_result
+from tests.builders import frame
+from tests.support import assert_rows, rows_of, session_settings, sql_result
 
 RESULTS = "series string, season int, round int, constructor string, position int"
 RACES = "series string, constructor string, race_date date, best_position int, race_avg double"
@@ -148,6 +150,30 @@ def test_p_values_lie_near_the_enumerated_ones(spark, monkeypatch, block_rows):
     assert rows_of(again) == rows_of(found)
 
 
+def test_the_screen_gives_rank_tests_and_false_discovery_rates(spark, as_on_a_cluster):
+    groups = {
+        "apart": ([6, 7, 8, 9, 10], [1, 2, 3, 4, 5]),
+        "below": ([1, 2, 3, 4, 5], [6, 7, 8, 9, 10]),
+        "tied": ([1, 1, 1, 1, 0], [0, 0, 0, 0, 1]),
+        "flat": ([2] * 5, [2] * 6),
+        "few": ([9] * 4, [1] * 9),
+    }
+    rows = [(t, p, move) for t, both in groups.items() for p, own in zip((3, 4), both) for move in own]
+    moves = frame(spark, "ticker string, best_position int, move_pct double", [*rows, ("few", None, 1)])
+    # U has the mean 12.5 and the variance 25 * 11 / 12; two runs of five ties take 240 / 90 off 11.
+    apart = math.erfc(12.5 / math.sqrt(2 * 25 * 11 / 12))
+    tied = math.erfc(7.5 / math.sqrt(2 * 25 * (11 - 240 / 90) / 12))
+    assert_rows(
+        podium_screen(moves),
+        [
+            ("apart", 5, 5, 1, apart, apart * 4 / 2),
+            ("below", 5, 5, 0, apart, apart * 4 / 2),
+            ("tied", 5, 5, 0.8, tied, tied * 4 / 3),
+            ("flat", 5, 6, 0.5, 1, 1),
+        ],
+    )
+
+
 def test_quantiles_are_actual_values_of_nearly_the_right_rank(spark, data_dir):
     mart = sql_result("ticker_variation", data_dir).to_pandas().dropna(subset="price_change_pct")
     found = queries.approx_variation_quantiles(spark, data_dir).collect()

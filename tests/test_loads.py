@@ -13,6 +13,7 @@ from eventimpact.models.queries import pending_rounds
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.plans import queries, upkeep
 from eventimpact.plans.repairs import RESULT_CHANGES
+from eventimpact.plans.weekly import MART_CHANGES
 from eventimpact.quality.queries import team_name_strict
 from eventimpact.store import Store
 from tests.builders import (
@@ -24,6 +25,7 @@ from tests.builders import (
     race,
     races_body,
     results_answer,
+    sponsor_line,
     stored_price,
     stored_result,
     worked_example,
@@ -231,6 +233,52 @@ def test_corrections_are_merged_and_logged_once(feeds, run, store):
     assert_models_follow_raw_tables(store)
 
 
+def test_the_weekly_update_logs_each_change_of_the_mart_once(feeds, run, store):
+    # Red's win was since corrected to a second place, and the feed no longer lists "ghost".
+    race_day = {"race_date": "2026-03-08", "season": "2026", "race_name": "Alpha GP"}
+    bars = [("2026-03-06", 100), ("2026-03-09", 105)]
+    land(
+        feeds,
+        raw_race_results=[stored_result(team, "1", **race_day) for team in ("red", "ghost")],
+        raw_ticker_data=[
+            stored_price("AAA", team, "2026-03-08", *bar) for team in ("red", "ghost") for bar in bars
+        ],
+    )
+    changes = run(queries.weekly_store_update).drop("series", "season", "race_name", "race_date")
+    assert rows_of(changes) == [
+        (1, "blue", "BOTH", "inserted", None, 1, None, 0),
+        (1, "blue", "GAP", "inserted", None, 1, None, None),
+        (1, "blue", "ZERO", "inserted", None, 1, None, None),
+        (1, "ghost", "AAA", "deleted", 1, None, 5, None),
+        (1, "red", "AAA", "updated", 1, 2, 5, 10),
+        (1, "red", "BOTH", "inserted", None, 2, None, 0),
+        (1, "red", "EDGE", "inserted", None, 2, None, -20),
+        (2, "red", "AAA", "inserted", None, 4, None, -25),
+    ]
+    assert run(queries.weekly_store_update).isEmpty()
+    assert store.read(MART_CHANGES).count() == 8
+    assert_models_follow_raw_tables(store)
+
+
+def test_edits_are_carried_into_stored_races_once(feeds, run, store):
+    log = [("AAA", "delete", "03-08"), ("AAA", "upsert", "03-09"), ("GONE", "upsert", "03-01")]
+    log += [("EDGE", "delete", "03-01"), ("EDGE", "upsert", "03-01"), ("BOTH", "rename", "03-01")]
+    edits = [
+        sponsor_line("Red", symbol, edit_id=n, edit_kind=kind, effective_date=day(f"2026-{at}"))
+        for n, (symbol, kind, at) in enumerate(log)
+    ]
+    old = [stored_price("AAA", "red", "2026-03-08", f"2026-03-0{n}", n) for n in (6, 9, 9)]
+    result = stored_result("red", "2", "2026-03-08")
+    land(feeds, sponsor_edits=edits * 2, raw_race_results=[result], raw_ticker_data=old)
+    assert rows_of(run(queries.restate_sponsor_changes).drop("constructor", "race_date")) == [
+        ("AAA", 0, "removed", 3, 50),
+        ("EDGE", 4, "added", 2, -20),
+    ]
+    assert run(queries.restate_sponsor_changes).isEmpty()
+    assert shown(store.read(tables.MART)) == [("red", 1, 2, "EDGE", 50, 40, -20)]
+    assert rows_of(store.read(tables.MISSING_PRICES).select("ticker")) == [("GONE",)]
+
+
 def test_strict_runs_fail_before_anything_is_published(feeds, run, store):
     unknown = results_answer(2, "2026-03-18", "GP", [("x", "stranger", "1")], fetched_at=LATER)
     land(

@@ -25,7 +25,8 @@ def test_the_mart_scans_five_price_columns_once(data):
 
 def test_prices_are_reduced_to_histories_before_their_first_shuffle(data):
     steps = plan_of(data.mart).splitlines()
-    first_shuffle = max(n for n, step in enumerate(steps) if "Exchange hashpartitioning" in step)
+    (scan,) = [n for n, step in enumerate(steps) if "FileScan parquet [ticker#" in step]
+    first_shuffle = max(n for n in range(scan) if "Exchange hashpartitioning" in steps[n])
     assert "ticker#" in steps[first_shuffle]
     assert "partial_max" in steps[first_shuffle + 1]
 

@@ -6,6 +6,7 @@ import pytest
 from eventimpact.errors import MissingTableError
 from eventimpact.sources import bars, payloads
 from eventimpact.sources.landing import read_source
+from eventimpact.sources.queries import scan_requested_prices
 from eventimpact.sources.sponsor_csv import read_sponsor_csv, write_sponsor_csv
 from tests.builders import (
     calendar_answer,
@@ -101,6 +102,20 @@ def test_stray_windows_do_not_widen_the_scan(spark, tmp_path, monkeypatch, n_ran
     assert [close for (close,) in rows_of(near.select("close"))] == closes
 
 
+def test_requested_prices_cover_local_days_and_name_the_missing(spark, tmp_path):
+    stamps = ["2026-03-01T14:59", "2026-03-01T15:00", "2026-03-02T15:00"]
+    landed = [delivery("T", at, n, exchange="East") for n, at in enumerate(stamps)]
+    east = {"exchange": "East", "time_zone": "Asia/Tokyo"}
+    data_dir, monday = land(tmp_path, price_bars=landed, exchanges=[east]), day("2026-03-02")
+
+    def asked_until(end):
+        found = scan_requested_prices(spark, data_dir, ["T", "t", "T", None], monday, end)
+        return rows_of(found.select("ticker", "ticker_date", "status", "close"))
+
+    assert asked_until(day("2026-03-03")) == [("T", monday, "ok", 1), ("t", None, "no_data", None)]
+    assert asked_until(monday) == [(ticker, None, "no_data", None) for ticker in "Tt"]
+
+
 def test_csv_files_give_back_every_value(spark, tmp_path):
     values = ["0012", "1E5", "NA", "NULL", " a ", 'a,"b"', '"', '""', "a\\", '\\"', "a\nb", "\r"]
     values += ["a\r\nb", "\n", "é\U0001f3ce", "#", "\ufeffa", "\0", "x" * 30_000, "sponsor", None]
