@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COMPARED_DECIMALS = 9
-# From here on doubles lie over 0.01 apart, and Spark prints the shortest digits, not the exact ones.
+# From here on doubles lie over 0.01 apart, and Spark prints their shortest digits, not exact ones.
 COARSE_FROM = 2.0**46
 # The digits of the largest double, in base 2 ** 30 as well as in base 10 ** 9.
 LIMBS = 35

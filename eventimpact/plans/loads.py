@@ -14,7 +14,6 @@ from eventimpact.models.staging import as_legacy_prices, as_raw_results
 from eventimpact.models.tables import (
     LOADED_ANSWERS,
     LOADED_TABLES,
-    RAW_PRICES,
     RAW_RESULTS,
     REJECTED_PAYLOADS,
     STREAMED_RESULTS,

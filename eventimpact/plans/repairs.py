@@ -10,7 +10,7 @@ from eventimpact.functions.parsing import whole_number
 from eventimpact.models.keys import HISTORY_BAR, ROUND, TEAM_DATE
 from eventimpact.models.requests import with_window
 from eventimpact.models.staging import stage_prices, stage_results
-from eventimpact.models.tables import RAW_PRICES, RAW_RESULTS, STAGED_PRICES
+from eventimpact.models.tables import RAW_PRICES, RAW_RESULTS
 from eventimpact.plans.loads import require_batch_store
 from eventimpact.plans.prices import PriceFetch, finish_load
 from eventimpact.plans.transform import refresh_models

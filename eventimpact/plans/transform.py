@@ -107,7 +107,7 @@ def _rebuild_mart(draft: Draft, months: Collection[str] | None) -> None:
 
 
 def _update_mart(draft: Draft, months: set[str]) -> None:
-    """Rebuild the months that are new or lost rows. Elsewhere redo only the races that gained any."""
+    """Rebuild the months that are new or lost rows. In others, redo the races that grew."""
     rewritten = draft.replaced(STAGED_RESULTS) | draft.replaced(STAGED_PRICES)
     grown = {month for month in months - rewritten if draft.folders(MART, [month])}
     if months - grown:

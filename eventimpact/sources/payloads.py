@@ -27,8 +27,8 @@ RESULT_SCHEMA = (
 )
 TEAM_SCHEMA = "constructorId string, name string"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Spark prints a decimal number again through a double, turning 1.50 into 1.5, so such tokens are put
-# in quotes first. Group 1 skips strings, whole numbers and all else up to the next one.
+# Spark prints a decimal number again through a double, turning 1.50 into 1.5, so such tokens are
+# put in quotes first. Group 1 skips strings, whole numbers and all else up to the next one.
 NEXT_DECIMAL = (
     r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:0|-?[1-9][0-9]*+)(?![.eE]))*+)'
     r"(-?[0-9][0-9.eE+-]*+)"

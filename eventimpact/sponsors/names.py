@@ -1,9 +1,9 @@
 """Working out which company a sponsor line means, and so which symbol it should carry.
 
-Lines that have a symbol vote for what each listing, company name and brand stands for. Every line is
-then looked up, with all parts of its name, by the strongest evidence it has. Misspellings are found
-through names with one letter left out, which two names a single typo apart have in common, so names
-are never paired off.
+Lines that have a symbol vote for what each listing, company name and brand stands for. Every line
+is then looked up, with all parts of its name, by the strongest evidence it has. Misspellings are
+found through names with one letter left out, which two names a single typo apart have in common, so
+names are never paired off.
 """
 
 import unicodedata
@@ -182,7 +182,7 @@ def _majority(votes: DataFrame, keys: Sequence[str], choice: str = "symbol") ->
 
 def _similar(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
     """The spellings whose near aliases all stand for the same symbol."""
-    extremes = [F.expr(e) for e in ("min(first) AS first", "max(last) AS last", "max(kind) AS kind")]
+    extremes = [F.min("first").alias("first"), *[F.max(c).alias(c) for c in ("last", "kind")]]
     known = _variants(aliases.selectExpr("name_key", "kind", "symbol AS first", "symbol AS last"))
     near = _variants(spellings).join(known.groupBy("variant").agg(*extremes), "variant")
     agreed = near.groupBy("name_key").agg(*extremes).where("first = last")

@@ -31,6 +31,8 @@ def podium_spreads(results: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumn("return_pct", percent_change("entry", "exit"))
     )
     finishes = best_positions(results).where("best_position IS NOT NULL")
+    long_mean = F.expr("avg(return_pct) FILTER (WHERE is_long)")
+    short_mean = F.expr("avg(return_pct) FILTER (WHERE NOT is_long)")
     spreads = (
         with_finishes(returns, finishes, large_teams_of(prices))
         .withColumn("is_long", F.expr(ON_PODIUM))
@@ -38,9 +40,7 @@ def podium_spreads(results: DataFrame, prices: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(is_long) AS n_long"),
             F.expr("count_if(NOT is_long) AS n_short"),
-            F.expr(
-                "avg(return_pct) FILTER (WHERE is_long) - avg(return_pct) FILTER (WHERE NOT is_long)"
-            ).alias("spread_pct"),
+            (long_mean - short_mean).alias("spread_pct"),
         )
         .where("n_long > 0 AND n_short > 0")
     )

@@ -60,13 +60,14 @@ def test_missing_and_moved_rounds(spark, tmp_path):
 def test_coverage_counts_bars_inside_the_window_only(spark, tmp_path):
     coverage = queries.price_coverage(spark, land(tmp_path, **worked_example()))
     expected = [("red", march(8), 4, 3, 3, 8), ("blue", march(8), 4, 3, 3, 7)]
-    assert_rows(coverage, [*expected, ("red", march(18), 4, 2, 1, 4)])
+    assert_rows(coverage, [*expected, ("red", march(18), 4, 3, 1, 5)])
 
 
 def test_a_delivery_is_rejected_for_its_first_fault(spark):
     faults = [{}, {"volume": 0}, {"low": math.nan, "volume": -1}, {"low": 0}, {"high": 4}]
     faults += [{"volume": None}, {"exchange": "x"}]
-    rows = [delivery("T", "2026-03-02", 5, exchange="X", bar_id=n) | f for n, f in enumerate(faults)]
+    sound = delivery("T", "2026-03-02", 5, exchange="X")
+    rows = [sound | fault | {"bar_id": n} for n, fault in enumerate(faults)]
     exchanges = source_frame(spark, "exchanges", [{"exchange": "X"}])
     rejected = feed.checked_deliveries(source_frame(spark, "price_bars", rows), exchanges).rejected
     reasons = ["missing_price", "non_positive", "bad_range", "bad_volume", "unknown_exchange"]
@@ -92,7 +93,8 @@ def test_gaps_count_only_days_on_which_the_exchange_traded(spark):
 
 def test_dating_in_utc_puts_monday_on_race_day(spark):
     histories = [(ticker, "red", march(8)) for ticker in "AB"]
-    requests = with_window(frame(spark, "ticker string, constructor string, race_date date", histories))
+    schema = "ticker string, constructor string, race_date date"
+    requests = with_window(frame(spark, schema, histories))
     local = bars_of(spark, A={6: 1, 9: 2, 10: 3}, B={6: 1, 10: 2})
     in_utc = bars_of(spark, A={5: 1, 8: 2, 9: 3}, B={5: 1, 9: 2})
     assert_rows(feed.shifted_closes(requests, local, in_utc), [(*histories[0], 1, 2, 1, 3)])

@@ -158,8 +158,10 @@ def test_the_screen_gives_rank_tests_and_false_discovery_rates(spark, as_on_a_cl
         "flat": ([2] * 5, [2] * 6),
         "few": ([9] * 4, [1] * 9),
     }
-    rows = [(t, p, move) for t, both in groups.items() for p, own in zip((3, 4), both) for move in own]
-    moves = frame(spark, "ticker string, best_position int, move_pct double", [*rows, ("few", None, 1)])
+    rows = [("few", None, 1)]
+    for ticker, (podium, others) in groups.items():
+        rows += [(ticker, 3, move) for move in podium] + [(ticker, 4, move) for move in others]
+    moves = frame(spark, "ticker string, best_position int, move_pct double", rows)
     # U has the mean 12.5 and the variance 25 * 11 / 12; two runs of five ties take 240 / 90 off 11.
     apart = math.erfc(12.5 / math.sqrt(2 * 25 * 11 / 12))
     tied = math.erfc(7.5 / math.sqrt(2 * 25 * (11 - 240 / 90) / 12))

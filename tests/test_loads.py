@@ -236,13 +236,11 @@ def test_corrections_are_merged_and_logged_once(feeds, run, store):
 def test_the_weekly_update_logs_each_change_of_the_mart_once(feeds, run, store):
     # Red's win was since corrected to a second place, and the feed no longer lists "ghost".
     race_day = {"race_date": "2026-03-08", "season": "2026", "race_name": "Alpha GP"}
-    bars = [("2026-03-06", 100), ("2026-03-09", 105)]
+    teams, bars = ["red", "ghost"], [("2026-03-06", 100), ("2026-03-09", 105)]
     land(
         feeds,
-        raw_race_results=[stored_result(team, "1", **race_day) for team in ("red", "ghost")],
-        raw_ticker_data=[
-            stored_price("AAA", team, "2026-03-08", *bar) for team in ("red", "ghost") for bar in bars
-        ],
+        raw_race_results=[stored_result(team, "1", **race_day) for team in teams],
+        raw_ticker_data=[stored_price("AAA", t, "2026-03-08", *b) for t in teams for b in bars],
     )
     changes = run(queries.weekly_store_update).drop("series", "season", "race_name", "race_date")
     assert rows_of(changes) == [

@@ -31,8 +31,8 @@ MOVES = "ticker string, race_date date, best_position int, move_pct double"
 @pytest.fixture(scope="module")
 def mart(spark):
     rows = [
-        ("cup", 2025, number, *RACES[number], team, ticker, finish, 100, 100 + (change or 0), change)
-        for number, team, finish, changes in ENTRIES
+        ("cup", 2025, n, *RACES[n], team, ticker, finish, 100, 100 + (change or 0), change)
+        for n, team, finish, changes in ENTRIES
         for ticker, change in changes.items()
     ]
     return frame(spark, MART.schema, rows)
@@ -56,7 +56,8 @@ def test_a_race_name_is_offered_once_with_its_first_round(mart):
 
 
 def test_tiles_use_the_lowest_currency_and_show_unknown_teams_by_id(spark, mart):
-    prices = frame(spark, "ticker string, currency string", [("A", "USD"), ("A", "EUR"), ("C", None)])
+    currencies = [("A", "USD"), ("A", "EUR"), ("C", None)]
+    prices = frame(spark, "ticker string, currency string", currencies)
     teams = frame(spark, "constructor string, display_name string", [("red", "Red")])
     tiles = dashboard.metric_tiles(mart.where("round = 2"), prices, teams)
     assert_rows(
@@ -110,7 +111,8 @@ def test_changes_by_finish(mart):
 
 
 def test_every_grain_of_the_rollup_averages_mart_rows(mart):
-    teams = [("red", 5, 3, 4, 10, -10, 30), ("blue", 5, 2, 5, 10, 0, 20), ("green", 1, 1, 0, *[None] * 3)]
+    teams = [("red", 5, 3, 4, 10, -10, 30), ("blue", 5, 2, 5, 10, 0, 20)]
+    teams.append(("green", 1, 1, 0, None, None, None))
     above = [(grain, None, 11, 4, 9, 10, -10, 30) for grain in ("series", "season", "all")]
     assert_rows(summaries.rolled_up(mart).drop(*SEASON), [*[("team", *t) for t in teams], *above])
 
@@ -152,7 +154,8 @@ def test_top_moves_break_ties_by_ticker_and_skip_no_change(spark):
 
 
 def test_outliers_need_eight_moves_and_a_spread(spark):
-    series = {"A": [-1, -1, -1, 0, 0, 1, 5, 6], "few": [-1, -1, 0, 0, 1, 1, 90], "flat": [0] * 7 + [9]}
+    series = {"A": [-1, -1, -1, 0, 0, 1, 5, 6], "few": [-1, -1, 0, 0, 1, 1, 90]}
+    series["flat"] = [0] * 7 + [9]
     rows = [(t, FIRST + timedelta(n), 1, m) for t, own in series.items() for n, m in enumerate(own)]
     found = moves.outliers(frame(spark, MOVES, rows)).drop("race_date")
     assert_rows(found, [("A", 6, 0, 1, 6 * 0.6745)])

@@ -150,7 +150,8 @@ def test_a_late_price_writes_only_its_own_share_of_the_overview(spark, tmp_path,
     prices = [stored_price("T", t, "2025-06-08", *bar) for t in teams for bar in closes.items()]
     results = [stored_result(team, "1") for team in teams]
     assert averages_after(raw_race_results=results, raw_ticker_data=prices) == [(25, 20)]
-    before, late = rows_on_disk(store_dir), stored_price("T", "team3", "2025-06-08", "2025-06-09", 2)
+    before = rows_on_disk(store_dir)
+    late = stored_price("T", "team3", "2025-06-08", "2025-06-09", 2)
     assert averages_after(raw_ticker_data=[late]) == [(-50, 1), (25, 19)]
     assert rows_on_disk(store_dir) == before + 3
 

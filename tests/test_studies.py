@@ -22,7 +22,8 @@ def at(days):
 
 
 def bar(team, race_day, offset, close, opening=100, high=1, low=1, volume=1):
-    return ("A", team, at(race_day), at(race_day + offset), "USD", opening, close, high, low, volume)
+    days = at(race_day), at(race_day + offset)
+    return ("A", team, *days, "USD", opening, close, high, low, volume)
 
 
 def results_of(spark, finishes):
@@ -31,10 +32,11 @@ def results_of(spark, finishes):
 
 
 def test_the_market_model_is_fitted_before_the_window_and_summed_after_the_race(spark):
-    # Returns are 1 + 2 x the market's, but for 3 more on Monday and 50 more where it must not count.
+    # Returns are 1 + 2 x the market's, plus 3 on Monday, and plus 50 on days that must not count.
     extras = {1: 3, 2: 0, -6: 50, 0: 50, 8: 50, -127: 50, **dict.fromkeys(range(-36, -6), 0)}
     rows = [("A", at(n), 1 + 2 * (n % 3) + extra, n % 3) for n, extra in extras.items()]
-    returns = frame(spark, f"{RETURNS}, market_pct double", rows + [("B", *r[1:]) for r in rows[:-1]])
+    one_day_short = [("B", *row[1:]) for row in rows[:-1]]
+    returns = frame(spark, f"{RETURNS}, market_pct double", rows + one_day_short)
     events = with_window(frame(spark, EVENTS, [("A", at(0)), ("B", at(0))]))
     assert_rows(market.market_model(events, returns), [("A", at(0), 30, 1, 2, 2, 3)])
 
@@ -73,9 +75,10 @@ def test_paths_start_from_the_last_close_before_the_race(spark):
 
 
 def test_activity_leaves_out_race_day_and_impossible_ranges(spark):
-    days = [(-2, 11, 10, 100), (-1, 9, 10, 300), (0, 99, 1, 9999), (1, 12, 10, 500), (2, 5, 0, None)]
-    prices = frame(spark, STAGED_PRICES.schema, [bar("red", 0, n, 1, 1, *rest) for n, *rest in days])
-    assert_rows(reactions.activity_change(prices), [("A", "red", at(0), 200, 500, 2.5, 10, 20)])
+    days = [(-2, 11, 10, 10), (-1, 9, 10, 30), (0, 99, 1, 999), (1, 12, 10, 50), (2, 5, 0, None)]
+    rows = [bar("red", 0, offset, 1, 1, *rest) for offset, *rest in days]
+    prices = frame(spark, STAGED_PRICES.schema, rows)
+    assert_rows(reactions.activity_change(prices), [("A", "red", at(0), 20, 50, 2.5, 10, 20)])
 
 
 def test_next_sunday_lies_in_a_window_but_last_sunday_does_not(spark):
