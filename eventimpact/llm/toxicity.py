@@ -1,6 +1,7 @@
 """Toxicity scores for whole texts, from a recurrent network fitted to labelled documents."""
 
 from collections.abc import Iterator
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from eventimpact.llm import arrays
 from eventimpact.llm.documents import KEY_FIELD, keyed_texts, pick_documents
 from eventimpact.llm.recurrent import BATCH_TEXTS, Inputs, Network, Shape, sigmoid, train
-from eventimpact.operators.ordering import top_per_group
+from eventimpact.scratch import materialize
 
 
 def fit_toxicity(
@@ -64,17 +65,17 @@ def _sample(
     """The sampled texts and their labels. They are drawn by key and size, and only then fetched."""
     texts = keyed_texts(docs)
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    distinct = (
+    distinct = materialize(
         texts.select("key", "key.*", F.octet_length("text").alias("n_bytes"))
         .join(known.distinct(), "doc_id")
         .groupBy("text_hash", "n_bytes")
         .agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"))
     )
     draw = [F.xxhash64("text_hash", F.lit(seed)), "n_bytes"]
-    drawn = top_per_group(distinct, ["toxic"], draw, max_per_label, "place")
+    drawn = [distinct.where(f"toxic = {n}").orderBy(draw).take(max_per_label) for n in (0, 1)]
     chosen, room = [], max_bytes
-    for row in sorted(drawn.collect(), key=lambda row: (row.place, row.toxic)):
-        if row.n_bytes <= room:
+    for row in chain.from_iterable(zip_longest(*drawn)):
+        if row and row.n_bytes <= room:
             chosen.append((row.key, row.toxic, len(chosen)))
             room -= row.n_bytes
     wanted = docs.sparkSession.createDataFrame(chosen, f"{KEY_FIELD}, toxic int, number int")
