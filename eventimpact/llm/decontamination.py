@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventimpact.llm import arrays
 from eventimpact.llm.arrays import Words
-from eventimpact.llm.documents import KEY_FIELD, keyed_texts, pick_documents, text_or_empty
+from eventimpact.llm.documents import KEY_FIELD, document_key, keyed_texts, text_or_empty
 from eventimpact.operators.joins import skew_join
 from eventimpact.operators.ordering import first_per_group
 from eventimpact.scratch import materialize
@@ -79,8 +79,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all columns; repeated rows once."""
-    return pick_documents(docs, find_contamination(docs, benchmark, window_words).where("n_hit = 0"))
+    """The rows in which no benchmark window occurs, unchanged."""
+    found = find_contamination(docs, benchmark, window_words)
+    # On disk the keys have a known size, so Spark broadcasts them if they are few enough.
+    leaked = materialize(found.where("n_hit > 0").select("key"))
+    return docs.join(leaked, document_key() == leaked["key"], "left_anti")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -1,15 +1,14 @@
 """Toxicity scores for whole texts, from a recurrent network fitted to labelled documents."""
 
-from collections.abc import Iterator
 from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.llm import arrays
-from eventimpact.llm.documents import KEY_FIELD, keyed_texts, pick_documents
+from eventimpact.llm.documents import KEY_FIELD, keyed_texts, text_or_empty
 from eventimpact.llm.recurrent import BATCH_TEXTS, Inputs, Network, Shape, sigmoid, train
 from eventimpact.scratch import materialize
 
@@ -37,26 +36,33 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
-    """For every row: key, doc_id, score (0 to 1) and worst_word, where the deciding window starts.
+    """For every row: doc_id, score (0 to 1) and worst_word, where the deciding window starts.
 
-    Only the text is read, all of it, in overlapping windows. A null or empty text scores as a window
-    of padding. Of equally bad windows the first counts. Repeated rows get equal results.
+    Only the text is read, all of it, in overlapping windows. A null text, or one without words,
+    scores as a blank window. Of equally bad windows the first counts. Repeated rows get equal
+    results, and other columns are ignored.
     """
+    return docs.select("doc_id", _verdict(network).alias("verdict")).select("doc_id", "verdict.*")
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.portions(batches):
-            inputs = Inputs(batch["text"], network.shape)
-            logits, worst = network.worst_windows(inputs)
-            columns = [batch["key"], sigmoid(logits.astype(float)), inputs.start[worst]]
-            yield pa.record_batch(columns, ["key", "score", "worst_word"])
 
-    scores = keyed_texts(docs).mapInArrow(scored, f"{KEY_FIELD}, score double, worst_word bigint")
-    return scores.select("key", "key.doc_id", "score", "worst_word")
+def drop_toxic(docs: DataFrame, network: Network, threshold: float = 0.5) -> DataFrame:
+    """The rows that score below ``threshold``, unchanged and without any shuffle."""
+    return docs.where(_verdict(network)["score"] < threshold)
 
 
-def drop_toxic(docs: DataFrame, network: Network, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all columns; repeated rows once."""
-    return pick_documents(docs, score_toxicity(docs, network).where(F.col("score") < threshold))
+def _verdict(network: Network) -> Column:
+    @F.arrow_udf("score double, worst_word bigint")
+    def scored(texts: pa.Array) -> pa.Array:
+        scores, places = [], []
+        for portion in arrays.portions([pa.record_batch({"text": texts})]):
+            inputs = Inputs(portion["text"], network.shape)
+            logits, worst = network.worst_windows(inputs)
+            scores.append(sigmoid(logits.astype(float)))
+            places.append(inputs.start[worst])
+        fields = [np.concatenate(scores), np.concatenate(places)]
+        return pa.StructArray.from_arrays(fields, ["score", "worst_word"])
+
+    return scored(text_or_empty())
 
 
 def _sample(
