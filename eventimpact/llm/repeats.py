@@ -174,9 +174,10 @@ class Chunk:
         segments, _, which = self._distinct_segments(answers.filter(~is_mask))
         masks = _answers(answers.filter(is_mask), np.uint64)[which]
         masks[self._ids_at(self.starts) > segments["doc_id"][which]] = ~np.uint64(0)
-        bits = np.unpackbits(masks.view(np.uint8), bitorder="little").reshape(-1, 64).view(bool)
-        run, shift = np.nonzero(bits & (np.arange(64) < self.counts[:, None]))
-        return self._without(np.sort(self.starts[run] + shift))
+        is_repeat = np.zeros(len(self.words), bool)
+        for shift in range(self.layout.reach):
+            is_repeat[self.starts[(masks >> shift & 1 > 0) & (shift < self.counts)] + shift] = True
+        return self._without(np.flatnonzero(is_repeat))
 
     def _anchored_runs(self) -> list[np.ndarray]:
         """Each run's first window, number of windows, place of the anchor, and anchor's hash."""
