@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-# Tasks take texts in portions of about this size, which keeps their arrays in the processor's cache.
+# Tasks take texts in portions of about this size, so that their arrays stay small.
 PORTION_BYTES = 1 << 20
 PORTION_ROWS = 4096
 

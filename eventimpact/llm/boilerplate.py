@@ -14,7 +14,9 @@ from eventimpact.operators.joins import skew_join
 from eventimpact.scratch import materialize
 
 
-def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
+def drop_boilerplate_lines(
+    pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2
+) -> DataFrame:
     """Drop from ``pages`` (page_id, url, text) each line on over ``max_ratio`` of its host's pages.
 
     A line must also be on ``min_pages`` pages, or a host's only page would lose everything. Lines

@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def rotating_weights(docs: DataFrame, highest: int = 3) -> DataFrame:
-    """The weights 1, 2, ... ``highest``, repeating, for the sources by code point with null last."""
+    """The weights 1, 2, ... ``highest``, repeating, for the sources by code point, null last."""
     sources = docs.select("source").distinct()
     ranked = numbered(sources, [], [F.asc_nulls_last("source")], "place", "bigint")
     return ranked.select("source", ((F.col("place") - 1) % highest + 1).alias("weight"))
@@ -33,11 +33,11 @@ def plan_mix(
     max_passes: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """Decide how often each document is taken, given ``weights`` with the columns source and weight.
+    """Decide how often each document is taken, given ``weights`` (source, weight).
 
-    The budget is ``budget_share`` of all words. Sources share it by weight, but none gives more than
-    ``max_passes`` times its words; what it can't give is shared among the others. Documents are
-    taken whole, and the mix ends before the first that would exceed the budget.
+    The budget is ``budget_share`` of all words. Sources share it by weight, but none gives more
+    than ``max_passes`` times its words; what it can't give is shared among the others. Documents
+    are taken whole, and the mix ends before the first that would exceed the budget.
 
     Returns key, doc_id, source, size (words), source_size, target (of the source), taken (words,
     repeats counted) and starts (the words that precede each of its copies in the mixed stream).
@@ -66,7 +66,8 @@ def plan_mix(
     starts = F.array_sort(F.collect_list(F.col("end") - F.col("size"))).alias("starts")
     taken = stream.where(F.col("end") <= budget).groupBy("key").agg(starts)
 
-    plan = documents.join(taken, "key", "left").withColumn("starts", F.coalesce("starts", F.array()))
+    plan = documents.join(taken, "key", "left")
+    plan = plan.withColumn("starts", F.coalesce("starts", F.array()))
     words = (F.col("size") * F.size("starts")).alias("taken")
     return plan.select(
         "key", "key.doc_id", "source", "size", "source_size", "target", words, "starts"

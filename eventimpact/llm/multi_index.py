@@ -124,7 +124,7 @@ class MultiIndex:
             .groupBy("shard", F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block"))
             .agg(F.collect_list(F.struct("vec_id", "vector", "cells")).alias("queries"))
         )
-        shards = self._shards().withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1})")))
+        shards = self._shards().selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
         tasks = shuffle_tasks(queries.sparkSession)
         work = blocks.repartition(tasks, "shard", "block").join(shards, ["shard", "block"])
         matches = work.select("queries", "entries").mapInArrow(
@@ -169,7 +169,7 @@ class MultiIndex:
         length = self.length
 
         def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            offsets = offsets_of(sizes)
+            names, offsets = ["vec_id", "vector", "shard", "cells"], offsets_of(sizes)
             first, last = offsets[:-1] // shard_size, (offsets[1:] - 1) // shard_size
             for batch in batches:
                 for row, query in enumerate(_matrix(batch["vector"], length)):
@@ -177,8 +177,8 @@ class MultiIndex:
                     spread = last[cells] - first[cells] + 1
                     shards, counts = np.unique(ranges(first[cells], spread), return_counts=True)
                     lists = pa.ListArray.from_arrays(offsets_of(counts), np.repeat(cells, spread))
-                    copies = batch.take(np.full(len(shards), row))
-                    yield copies.append_column("shard", pa.array(shards)).append_column("cells", lists)
+                    copies = batch.take(np.full(len(shards), row)).columns
+                    yield pa.record_batch([*copies, shards, lists], names)
 
         schema = "vec_id bigint, vector array<double>, shard bigint, cells array<bigint>"
         spread = queries.repartition(shuffle_tasks(queries.sparkSession), "vec_id")
@@ -228,8 +228,8 @@ def _rerank(batches: Iterator[pa.RecordBatch], length: int, k: int) -> Iterator[
             ids, vectors, cells = entries.values.sort(by="cell").flatten()
             ids, vectors, cells = ids.to_numpy(), _matrix(vectors, length), cells.to_numpy()
             query_ids, asked, visits = queries.values.flatten()
-            found = []
-            for query_id, query, visited in zip(query_ids.to_numpy(), _matrix(asked, length), visits):
+            asked, found = _matrix(asked, length), []
+            for query_id, query, visited in zip(query_ids.to_numpy(), asked, visits):
                 low, high = np.searchsorted(cells, visited.values.to_numpy() + [[0], [1]])
                 rows = ranges(low, high - low)
                 rows = rows[ids[rows] != query_id]

@@ -1,5 +1,7 @@
 """Each corpus operator applied to a whole table of a data folder, with its usual settings."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination_sql() -> str:
+    """The same result stated independently for DuckDB, which only tests run."""
+    return resources.files(__package__).joinpath("sql/benchmark_contamination.sql").read_text()
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's emails, IP addresses, cards and phones, and identifiers found from them."""
 

@@ -113,8 +113,8 @@ class Network:
         """Score all windows; return each text's highest logit, and the first window that has it."""
         vectors = self.embed(inputs, np.arange(len(inputs.word)))
         cuts = range(WINDOWS_PER_PASS, inputs.windows.shape[1], WINDOWS_PER_PASS)
-        passes = np.split(inputs.windows, cuts, axis=1)
-        logits = np.concatenate([self.forward(vectors.take(part, axis=0)).logits for part in passes])
+        passes = (vectors.take(part, axis=0) for part in np.split(inputs.windows, cuts, axis=1))
+        logits = np.concatenate([self.forward(windows).logits for windows in passes])
         highest = np.maximum.reduceat(logits, inputs.first_window[:-1])
         ties = np.flatnonzero(logits == np.repeat(highest, np.diff(inputs.first_window)))
         return highest, ties[np.searchsorted(ties, inputs.first_window[:-1])]

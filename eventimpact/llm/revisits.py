@@ -79,7 +79,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     # Revisits sort before responses of the same instant, which makes the join strict.
     order = ["captured_at", F.desc("is_revisit"), "capture"]
     timeline = running_max(
-        captures.withColumn("headers", F.when(F.col("is_revisit"), F.col("headers"))).drop("payload"),
+        captures.withColumn("headers", F.expr("if(is_revisit, headers, NULL)")).drop("payload"),
         ["canonical_url"],
         order,
         F.when(usable & ~F.col("is_revisit"), offer),
@@ -132,7 +132,8 @@ def _validators() -> Column:
 
 def _verdict(new: Column, stored: Column) -> Column:
     """A strong tag must equal a strong one; a weak tag also matches its strong form."""
-    same_tag = (new["etag"] == stored["etag"]) | (new["etag"] == F.concat(F.lit("W/"), stored["etag"]))
+    weakened = F.concat(F.lit("W/"), stored["etag"])
+    same_tag = (new["etag"] == stored["etag"]) | (new["etag"] == weakened)
     agree = F.coalesce(same_tag, *[new[kind] == stored[kind] for kind in ("digest", "modified")])
     has_none = F.coalesce(new["etag"], new["digest"], new["modified"]).isNull()
     return (
@@ -144,8 +145,8 @@ def _verdict(new: Column, stored: Column) -> Column:
 
 def _merged(stored: Column, new: Column) -> Column:
     """The stored headers that no permitted new one replaces, and then those new ones."""
-    named_by_connection = F.split(F.lower(F.array_join(_values(new, "connection"), ",")), r"\s*,\s*")
-    barred = F.concat(F.lit(HOP_BY_HOP + OF_THE_PAYLOAD), named_by_connection)
+    named_by_connection = F.lower(F.array_join(_values(new, "connection"), ","))
+    barred = F.concat(F.lit(HOP_BY_HOP + OF_THE_PAYLOAD), F.split(named_by_connection, r"\s*,\s*"))
     updated = F.array_except(F.transform(new["name"], lambda name: F.lower(name)), barred)
 
     def merge(names: Column) -> Column:

@@ -108,8 +108,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int) -> DataF
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((2, 0), np.int64)]
-            for left, right in zip(*batch.columns):
-                found.append(_compare_tiles(left.values.to_numpy(), right.values.to_numpy(), radius))
+            for pair in zip(*batch.columns):
+                found.append(_compare_tiles(*[tile.values.to_numpy() for tile in pair], radius))
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["fingerprint", "hub"])
 
     both = pairs.select("left_members", "right_members")

@@ -87,7 +87,8 @@ def _record(version: bytes, stream: BinaryIO) -> dict:
     head = [version]
     while head[-1].strip():
         head.append(stream.readline())
-    fields = {name.lower(): value for name, value in _fields(b"".join(head).decode(errors="replace"))}
+    head = b"".join(head).decode(errors="replace")
+    fields = {name.lower(): value for name, value in _fields(head)}
     length = int(fields.get("content-length", ""))
     if not version.startswith(b"WARC/") or len(block := _read(stream, length)) != length:
         raise ValueError("not a whole record")
