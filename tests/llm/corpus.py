@@ -2,6 +2,10 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 DOCS = "doc_id bigint, text string"
 SYLLABLES = ["ka", "lo", "mi", "ter", "on", "ça", "ü", "ben", "shi", "ro", "ña", "ud"]
 # Names that the operators use for their own columns.
@@ -14,5 +18,7 @@ def prose(rng: random.Random, n_words: int) -> str:
 
 def documents(spark, rows, schema: str = DOCS):
     """A table of these rows, with extra columns whose names the operators also use inside."""
-    table = spark.createDataFrame(list(rows), schema).coalesce(2)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    table = spark.createDataFrame(records).coalesce(2)
     return table.selectExpr("*", *[f"'extra' AS {name}" for name in CLASHING])

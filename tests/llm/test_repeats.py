@@ -95,7 +95,8 @@ def test_matches_do_not_cross_documents(spark, rng):
 
 def test_very_long_and_repetitive_texts(spark, rng):
     long = prose(rng, 30_000)
-    rows = [(1, long), (2, long[70_000:] + "?" + long[:1000]), (3, "z" * 150_000), (4, "z" * 90_000)]
+    rows = [(1, long), (2, long[70_000:] + "?" + long[:1000])]
+    rows += [(3, "z" * 150_000), (4, "z" * 90_000)]
     assert found(spark, rows, chunk_bytes=100_000) == brute_force(rows, 50)
 
 
