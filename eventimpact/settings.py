@@ -17,6 +17,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
 }
+# A load or stream batch runs more plans than Spark's default keeps compiled. Fixed at start-up.
+STATIC_DEFAULTS = {"spark.sql.codegen.cache.maxEntries": "2000"}
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -30,12 +32,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def build_session() -> SparkSession:
-    """The active session, or a new one; whatever ``spark-submit`` set wins over the defaults."""
+    """The active session, or a new one; what ``spark-submit`` set wins over ``SQL_DEFAULTS``."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
     builder = SparkSession.builder.appName("eventimpact").config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    spark = builder.config(map=STATIC_DEFAULTS).getOrCreate()
     submitted = SparkConf()
     for key, value in SQL_DEFAULTS.items():
         if not submitted.contains(key):

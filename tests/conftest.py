@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from eventimpact.settings import ROWS_PER_TASK
+from eventimpact.settings import ROWS_PER_TASK, STATIC_DEFAULTS
 from tests.builders import land
 from tests.hostile import HostileWorld
 from tests.support import session_settings
@@ -16,6 +16,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STATIC_DEFAULTS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
