@@ -29,7 +29,7 @@ def repeatable_sum(value: Column) -> Column:
     low, fraction = value % 2.0**93, value % 1
     whole = F.sum((low - fraction).try_cast("decimal(28, 0)")).cast("double")
     fractions = F.sum(fraction.try_cast("decimal(28, 17)")).cast("double")
-    return F.sum(value - F.nanvl(low, F.lit(0.0))) + whole + fractions
+    return F.sum(value - F.nanvl(low, F.lit(0.0))) + F.zeroifnull(whole + fractions)
 
 
 def repeatable_mean(value: Column) -> Column:
