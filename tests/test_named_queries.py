@@ -44,6 +44,9 @@ SELF_STEERING = [
     "sponsor_network_components",
     "sponsor_centrality",
     "team_effects_net_of_dates",
+    "team_strength_ratings",
+    "team_race_page",
+    "sponsor_discovery_screen",
     "direction_classifier",
     "reaction_clusters",
 ]
