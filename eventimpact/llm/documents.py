@@ -38,6 +38,7 @@ def pick_documents(docs: DataFrame, chosen: DataFrame, copies: Column | None = N
     wanted = chosen.groupBy(F.col("key").alias(key)).agg(
         F.max(F.lit(1) if copies is None else copies).cast("int").alias(count)
     )
+    # After a merge join the rows are already in the order that picking one per key needs.
     joined = docs.withColumn(key, document_key()).join(wanted.hint("merge"), key)
     others = F.struct(docs.colRegex("`(?!text$).*`")).cast("string")
     single = top_per_group(joined, [key], [others], 1, place)
