@@ -26,6 +26,16 @@ from eventimpact.streaming.stored import readable_tables
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+# The parameters that single queries have, and how each is read from text.
+QUERY_PARAMETERS = {
+    "season": int,
+    "race_name": str,
+    "constructor": str,
+    "tickers": lambda text: text.split(","),
+    "start": date.fromisoformat,
+    "end": date.fromisoformat,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit code."""
@@ -69,6 +79,13 @@ def _run(args: Arguments) -> None:
     if query is None:
         raise BadArgumentError(f"there is no query {args.name!r}; 'list' shows the names")
     options = _options(args)
+    for name, text in args.set:
+        if name not in QUERY_PARAMETERS or name not in inspect.signature(query).parameters:
+            raise BadArgumentError(f"{args.name} has no parameter {name!r}")
+        try:
+            options[name] = QUERY_PARAMETERS[name](text)
+        except ValueError as error:
+            raise BadArgumentError(f"{name} cannot be {text!r}") from error
     if args.every:
         if args.name not in queries_in("streaming"):
             raise BadArgumentError("--every only applies to streaming jobs")
@@ -159,6 +176,7 @@ def _parser() -> Parser:
 
     run = _with_outputs(_with_inputs(command("run", _run)))
     run.add_argument("name")
+    run.add_argument("--set", help="give a parameter that this query has", **assignments)
     run.add_argument("--where", help="keep the rows with this value", **assignments)
     run.add_argument("--order-by", nargs="+", metavar="COLUMN")
     run.add_argument("--every", help="keep a streaming job running, such as '5 minutes'")

@@ -59,9 +59,17 @@ def race_avg_variation(spark: SparkSession, data_dir: str, **options) -> DataFra
     return dashboard.team_ranking(Dataset(spark, data_dir, **options).mart, dashboard.NAMED_RACE)
 
 
-def sponsor_leaderboard(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Each team's sponsors in each race, ranked by price change and marked green or red."""
-    return dashboard.sponsor_ranking(Dataset(spark, data_dir, **options).mart)
+def sponsor_leaderboard(
+    spark: SparkSession, data_dir: str, constructor: str | None = None, **options
+) -> DataFrame:
+    """Each team's sponsors in each race, ranked by price change and marked green or red.
+
+    Given a ``constructor``, no other team is read or ranked.
+    """
+    mart = Dataset(spark, data_dir, **options).mart
+    if constructor is not None:
+        mart = mart.where(F.col("constructor") == constructor)
+    return dashboard.sponsor_ranking(mart)
 
 
 def price_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:

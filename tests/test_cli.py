@@ -40,6 +40,8 @@ def test_a_query_reads_the_stored_mart(loaded, tmp_path):
     "command, printed",
     [
         (["sql", "SELECT * FROM missing_prices WHERE constructor = :t", "--value=t=blue"], "GONE"),
+        (["run", "scan_requested_prices", "--set=tickers=X,Y", "--set=end=2026-03-07"], "no_data"),
+        (["run", "sponsor_leaderboard", "--set=constructor=blue", "--where=place=3"], "ZERO"),
         (["answers", "RESULTS", "2026", "2"], "MRData"),
         (["page", "--series=cup", "--season=2026", "--team=red", "--race=King's GP"], "USD 120.00"),
     ],
