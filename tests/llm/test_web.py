@@ -16,9 +16,9 @@ def applied(spark, function, values):
     return dict(rows.select("value", function(F.col("value"))).collect())
 
 
-def cleaned(spark, rows, **options):
+def cleaned(spark, rows):
     pages = documents(spark, rows, PAGES).withColumns({"host": F.lit(1), "page": F.lit(1)})
-    result = drop_boilerplate_lines(pages, **options).collect()
+    result = drop_boilerplate_lines(pages, max_ratio=0.3, min_pages=2).collect()
     return Counter((row.page_id, row.text, row.n_lines, row.n_dropped) for row in result)
 
 
