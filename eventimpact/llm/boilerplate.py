@@ -25,7 +25,8 @@ def drop_boilerplate_lines(
     host, text (the other lines, unchanged and in order), n_lines and n_dropped.
 
     Every row is a page, repeated ones too. A line exactly at the ratio stays, and so do blank lines
-    and all lines of a page without a host. A null text is empty. Other columns are ignored.
+    and all lines of a page without a host. A null text is empty, and a long one is read whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     stored = materialize(
         pages.select(

@@ -41,7 +41,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     at which windows occur, end exclusive) and item_ids (sorted).
 
     A null or empty text has no words, and such an item matches nothing. An item with a null id
-    hits words but is not listed. Repeated rows get equal results; other columns are ignored.
+    hits words but is not listed. Repeated rows get equal results; other columns are ignored. Long
+    texts are searched whole. Without documents there are no rows, and without items no hits.
     """
     item_windows = materialize(_item_windows(benchmark, window_words))
     lengths = item_windows.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct()

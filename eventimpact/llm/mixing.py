@@ -45,7 +45,8 @@ def plan_mix(
     Null is a source like any other. One without a positive weight is not used, and of several
     weights the largest counts. Texts without words, null ones too, are never taken. Rows equal in
     doc_id and text are one document, of the first of their sources. Other columns are ignored.
-    The result depends only on the rows and ``seed``; ties in finish time go by source.
+    The result depends only on the rows and ``seed``; ties in finish time go by source. A text far
+    longer than its source's target holds up that source's queue. An empty table gives no rows.
     """
     if max_passes < 1 or budget_share < 0:
         raise BadArgumentError("a mix needs at least one pass and a budget that is not negative")

@@ -81,7 +81,7 @@ class MultiIndex:
     The codebooks are fitted on a repeatable sample of about ``sample_size`` rows. Rows take no part
     if their id is null, or if the vector is null, zero, of another length than most, or has a null
     or non-finite component. Of rows with the same id, the one that scores best counts. Other
-    columns are ignored.
+    columns are ignored. An empty index finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, sample_size: int = 16_384, shard_size: int = 8192):

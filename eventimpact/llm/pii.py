@@ -59,8 +59,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     ``KINDS``. Seeds have trust 1 and may overlap if their kinds differ; a discovered identifier
     never overlaps a seed, and is reported wherever its value occurs.
 
-    A null or empty text has no spans. Repeated rows get equal results and their identifiers count
-    once. Other columns are ignored.
+    A null or empty text has no spans, and a long one is searched whole. Repeated rows get equal
+    results, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(docs)
     mentions = materialize(_mentions(texts))

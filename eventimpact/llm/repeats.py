@@ -56,7 +56,8 @@ def remove_repeats(
     ``frequent_count`` the segments that one anchor sends to one task; neither changes the result.
 
     Every row gets a result. A null text is empty. Repeats within a text, or between rows with the
-    same id, stay. A null id comes after all others. Other columns are ignored.
+    same id, stay. A null id comes after all others. Other columns are ignored. A very long text
+    makes its chunk larger, and an empty table gives no rows.
     """
     if not 16 <= min_length <= 112:
         raise BadArgumentError("min_length must lie between 16 and 112 bytes")

@@ -54,7 +54,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The entity tag decides if both have one, then the payload digest, then Last-Modified. A revisit
     without any validator is believed. Of responses at the same instant, the one with the largest
     record id counts. Repeated revisits give repeated rows; repeated responses don't. Other columns
-    are ignored.
+    are ignored. Payloads come back whole, whether empty or very long, null headers count as none,
+    and a table without revisits gives no rows.
     """
     is_revisit = (F.lower("record_type") == "revisit") & F.coalesce(
         F.col("profile").contains(NOT_MODIFIED_PROFILE), F.col("status") == 304

@@ -57,7 +57,8 @@ def simhash_groups(
     doc_id) and representative (the key of that document). ``tile_size`` does not change the result.
 
     Texts without words share the fingerprint 0, and so a group. A null id represents a group only
-    if it has no other. Repeated rows get equal results, and other columns are ignored.
+    if it has no other. Repeated rows get equal results, and other columns are ignored. Long texts
+    are read whole, and an empty table gives no rows.
     """
     fingerprints = materialize(simhash_fingerprints(docs, shingle_words))
     rank = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")

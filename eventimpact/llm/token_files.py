@@ -56,7 +56,8 @@ def write_tokens(
     with the document that reaches ``block_tokens``, so a very long one makes a longer block.
 
     A null text is empty and gives only the end id. Every row is written, repeated ones too. Rows
-    with the same id are ordered by text, and null ids come last. Other columns are ignored.
+    with the same id are ordered by text, and null ids come last. Other columns are ignored. An
+    empty table gives a complete corpus without blocks.
     """
     spark = docs.sparkSession
     with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as file:

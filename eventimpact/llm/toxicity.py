@@ -40,7 +40,7 @@ def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
 
     Only the text is read, all of it, in overlapping windows. A null text, or one without words,
     scores as a blank window. Of equally bad windows the first counts. Repeated rows get equal
-    results, and other columns are ignored.
+    results, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(network).alias("verdict")).select("doc_id", "verdict.*")
 
