@@ -23,29 +23,44 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network fitted to the labels finds toxic."""
+    """Drop the documents that a network fitted to the labels finds toxic.
+
+    Every row is judged alone and by its whole text, a null one as empty. Without labels all stay.
+    """
     return drop_toxic(docs, toxicity_network(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies."""
+    """Keep the smallest id of each group of near copies.
+
+    Repeated rows are copies too, and texts without words form one group. A null id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of a benchmark item."""
+    """Drop the documents that repeat ten words of a benchmark item.
+
+    Every row is searched whole. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their weights; a document taken two or three times is a repeated row."""
+    """Bring sources to their weights; a document taken two or three times is a repeated row.
+
+    Null is a source of its own, texts without words go, and repeated input rows count once.
+    """
     return mix_documents(docs, rotating_weights(docs))
 
 
 def encode_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids, and return the index that the files give when read back."""
+    """Write every row's token ids, and return the index that the files give when read back.
+
+    Repeated rows are all written, side by side. A null text gives only the end id.
+    """
     return export_tokens(docs, token_dir)
 
 
@@ -61,8 +76,7 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents. Token files go to ``token_dir`` or a scratch folder.
 
-    Each stage keeps all columns and treats odd rows as its operator says: a null text is empty,
-    rows equal in doc_id and text are one document, and an empty table stays empty.
+    Every stage but the last keeps all columns, whatever their names. An empty table stays empty.
     """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, encode) = STAGES
