@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.llm import arrays
+from eventimpact.llm.components import label_components, smallest_reachable
 from eventimpact.llm.documents import KEY_FIELD, keyed_texts, pick_documents
-from eventimpact.operators.graph import connected_components
 from eventimpact.operators.joins import skew_join
 from eventimpact.scratch import materialize
 from eventimpact.settings import shuffle_tasks
@@ -63,8 +63,8 @@ def simhash_groups(
     fingerprints = materialize(simhash_fingerprints(docs, shingle_words))
     rank = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
-    links = materialize(link_fingerprints(distinct.select("fingerprint"), radius, tile_size))
-    components = connected_components(links, "fingerprint", "hub")
+    links = link_fingerprints(distinct.select("fingerprint"), radius, tile_size)
+    components = label_components(links).toDF("fingerprint", "label")
     labelled = materialize(
         distinct.join(components, "fingerprint", "left").withColumn(
             "label", F.coalesce("label", "fingerprint")
@@ -186,9 +186,4 @@ def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarr
     rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
     ends = np.stack([left[rows], right[columns]])
     nodes, ends = np.unique(ends[:, ends[0] != ends[1]], return_inverse=True)
-    ends, hubs = ends.reshape(2, -1), np.arange(len(nodes))
-    while (hubs[ends[0]] != hubs[ends[1]]).any():
-        np.minimum.at(hubs, hubs[ends].ravel(), hubs[ends[::-1]].ravel())
-        while (hubs != hubs[hubs]).any():
-            hubs = hubs[hubs]
-    return np.stack([nodes, nodes[hubs]])
+    return np.stack([nodes, nodes[smallest_reachable(ends.reshape(2, -1), len(nodes))]])

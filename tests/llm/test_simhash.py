@@ -5,8 +5,12 @@ from collections import Counter
 import pytest
 import xxhash
 
+from eventimpact.llm.components import label_components
 from eventimpact.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
+from eventimpact.settings import ROWS_PER_TASK
+from tests.builders import frame
 from tests.llm.corpus import documents, prose
+from tests.support import session_settings
 
 
 def fingerprint(text):
@@ -66,6 +70,17 @@ def test_skipped_tile_pairs_lose_no_link(spark, rng, radius, tile_size):
     assert components(prints, links) == components(prints, close_pairs(prints, radius))
 
 
+def test_components_of_a_chain_and_a_star_that_span_many_parts(spark, rng):
+    links = [(n, hub) for n in range(150) for hub in (n, n + 1)]
+    links += [(n, -1) for n in range(200, 300)]
+    links += [(rng.randrange(400, 460), rng.randrange(400, 460)) for _ in range(60)]
+    with session_settings(spark, {ROWS_PER_TASK: "60"}):
+        labels = dict(label_components(frame(spark, "node bigint, hub bigint", links)).collect())
+    sharing = [(a, b) for a, hub in links for b, other in links if hub == other]
+    groups = components({node for node, _ in links}, sharing)
+    assert {a: {b for b in labels if labels[b] == labels[a]} for a in labels} == groups
+
+
 def test_one_whole_row_of_each_group_stays(spark, rng):
     text, other = prose(rng, 50), prose(rng, 50)
     docs = documents(spark, [(5, text), (3, text.title()), (3, text.title()), (None, other)])
