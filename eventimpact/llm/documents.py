@@ -39,7 +39,9 @@ def pick_documents(docs: DataFrame, chosen: DataFrame, copies: Column | None = N
         F.max(F.lit(1) if copies is None else copies).cast("int").alias(count)
     )
     # After a merge join the rows are already in the order that picking one per key needs.
-    joined = docs.withColumn(key, document_key()).join(wanted.hint("merge"), key)
+    # That holds only if both keys have the very same type, down to which fields may be null.
+    own_key = document_key().cast(wanted.schema[key].dataType)
+    joined = docs.withColumn(key, own_key).join(wanted.hint("merge"), key)
     others = F.struct(docs.colRegex("`(?!text$).*`")).cast("string")
     single = top_per_group(joined, [key], [others], 1, place)
     return single.withColumn(place, F.explode(F.array_repeat(count, count))).drop(key, count, place)
