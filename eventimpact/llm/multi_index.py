@@ -120,7 +120,7 @@ class MultiIndex:
         needed = self._entries_needed(_draw(queries, n_queries, n_trials), k, recall)
         n_blocks, length = max(math.ceil(n_queries / QUERIES_PER_BLOCK), 1), self.length
         blocks = (
-            self._visits(queries, max(needed, k + 1))
+            self._visits(queries, max(needed, self._entries_holding(k + 1)))
             .groupBy("shard", F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block"))
             .agg(F.collect_list(F.struct("vec_id", "vector", "cells")).alias("queries"))
         )
@@ -154,6 +154,11 @@ class MultiIndex:
             needed.extend(offsets_of(self.sizes[order])[np.argsort(order)[cells]] + 1)
         return math.ceil(np.quantile(needed, recall)) if needed else 0
 
+    def _entries_holding(self, n_ids: int) -> int:
+        """How many entries are sure to have that many different ids, however ids repeat."""
+        commonest = self.entries.groupBy("vec_id").count().orderBy(F.desc("count")).take(n_ids - 1)
+        return sum(row["count"] for row in commonest) + 1
+
     def _shards(self) -> DataFrame:
         """Cells laid end to end and cut at every ``shard_size`` entries."""
         layout = {"cell": np.arange(len(self.sizes)), "size": self.sizes}
@@ -242,10 +247,16 @@ def _rerank(batches: Iterator[pa.RecordBatch], length: int, k: int) -> Iterator[
 
 
 def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` highest scores, with ties to the smaller id."""
-    lowest = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-    high = np.flatnonzero(scores >= lowest)
-    return high[np.lexsort((ids[high], -scores[high]))[:k]]
+    """The places of the ``k`` best ids, each at its highest score, with ties to the smaller id."""
+    depth = k
+    while True:
+        lowest = np.partition(scores, -depth)[-depth] if len(scores) > depth else -np.inf
+        high = np.flatnonzero(scores >= lowest)
+        ranked = high[np.lexsort((ids[high], -scores[high]))]
+        _, firsts = np.unique(ids[ranked], return_index=True)
+        if len(firsts) >= k or len(scores) <= depth:
+            return ranked[np.sort(firsts)[:k]]
+        depth *= 4
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

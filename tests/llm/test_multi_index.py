@@ -51,6 +51,14 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(found.collect()) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
+def test_repeated_ids_do_not_use_up_the_places_of_others(spark):
+    rows = [(n, [n + 1.0, 1.0]) for n in range(60) for _ in range(3)]
+    rows += [(59, [100.0 + n, 1.0]) for n in range(50)]
+    table = documents(spark, rows, VECTORS)
+    found = sorted(MultiIndex(table).search(table.where("vec_id = 0")).collect())
+    assert found == [(0, 1, 59, 150.0)] + [(0, 60 - n, n, n + 2.0) for n in range(58, 39, -1)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates(spark, rows):
     table = documents(spark, rows, VECTORS)
