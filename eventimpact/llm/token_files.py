@@ -37,6 +37,9 @@ CONTAINER_OPTIONS = {
 }
 # Text that is tokenized at once. More of it holds fewer new words for its size.
 TOKENIZED_BYTES = 6 << 20
+# Shards may be cut inside a very frequent id, by this much of the texts. Longer keys would only
+# enlarge the sample from which Spark chooses the cuts; the order is by whole texts either way.
+SHARD_KEY_CHARACTERS = 64
 
 
 def default_tokenizer_file() -> str:
@@ -68,10 +71,10 @@ def write_tokens(
         tokenizer = kept.value.setdefault("tokenizer", PieceTokenizer(kept.value["definition"]))
         return _encode_shard(batches, tokenizer, end_id, block_tokens)
 
-    by_id = F.asc_nulls_last("doc_id")
+    by_id, opening = F.asc_nulls_last("doc_id"), F.substring("text", 1, SHARD_KEY_CHARACTERS)
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-        .repartitionByRange(shuffle_tasks(spark), by_id)
+        .repartitionByRange(shuffle_tasks(spark), by_id, opening)
         .sortWithinPartitions(by_id, "text")
     )
     ordered.mapInArrow(encoded, BLOCKS).write.options(**CONTAINER_OPTIONS).parquet(f"{path}/blocks")

@@ -99,3 +99,12 @@ def test_an_empty_table_gives_empty_files_and_none_is_overwritten(spark, tmp_pat
     assert read_tokens(spark, f"{tmp_path}/t").isEmpty()
     with pytest.raises(Exception, match="already exists"):
         write_tokens(documents(spark, [(1, "a")]), f"{tmp_path}/t")
+
+
+def test_many_texts_without_an_id_are_spread_over_shards_in_order(spark, rng, tmp_path):
+    texts, path = sorted(prose(rng, 12) for _ in range(90)), str(tmp_path / "tokens")
+    write_tokens(documents(spark, [(None, text) for text in rng.sample(texts, 90)]), path)
+    assert spark.read.parquet(f"{path}/shards").count() == 3
+    stored = sorted(read_tokens(spark, path).select("start", "ids").collect())
+    ids = [np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in stored]
+    assert Tokenizer.from_file(default_tokenizer_file()).decode_batch(ids) == texts
