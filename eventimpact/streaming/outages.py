@@ -9,11 +9,22 @@ from eventimpact.scratch import materialize
 from eventimpact.store import Draft, Table
 
 MAX_GAP_MICROS = 30 * 60 * 1_000_000
+SPAN = ("series", "first_at", "last_at")
+COUNTS = ("n_failures", "n_throttled")
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    """An outage that has changed is taken back by a row with its span and its counts negated."""
+    totals = [F.sum(name).alias(name) for name in COUNTS]
+    return rows.groupBy(*SPAN).agg(*totals).where("n_failures > 0")
+
 
 OUTAGES = Table(
     "feed_outages",
     "series string, first_at timestamp, last_at timestamp, n_failures bigint, n_throttled bigint",
     lambda: month_start(utc_date(F.col("first_at"))),
+    key=SPAN,
+    merge=_standing,
 )
 
 
@@ -53,4 +64,5 @@ def update_outages(draft: Draft, payloads: DataFrame) -> None:
         F.sum("n_failures").alias("n_failures"),
         F.sum("n_throttled").alias("n_throttled"),
     )
-    draft.upsert(OUTAGES, merged, changed.where("NOT is_new").select("series", "first_at"))
+    taken_back = changed.where("NOT is_new").withColumns({name: -F.col(name) for name in COUNTS})
+    draft.append(OUTAGES, merged.unionByName(taken_back.select(merged.columns)))

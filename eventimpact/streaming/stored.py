@@ -1,7 +1,7 @@
 """A store's tables for readers that go by name, with the merging that streamed ones need."""
 
 from eventimpact.store import Snapshot, Table
-from eventimpact.streaming import bars, closes, loading
+from eventimpact.streaming import bars, closes, loading, outages
 
 MERGED_ON_READ = (
     bars.DAILY_BARS,
@@ -14,6 +14,7 @@ MERGED_ON_READ = (
     closes.SEASON_OVERVIEW,
     loading.ANSWERS,
     loading.RESULT_DATES,
+    outages.OUTAGES,
 )
 
 

@@ -226,3 +226,20 @@ def test_a_late_failure_unites_two_outages_across_a_month_end(spark, tmp_path, s
 
     assert outages_after("2026-03-31T23:20", "2026-04-01T00:20", "2026-04-01T00:50:01") == [1, 1, 1]
     assert outages_after("2026-03-31T23:50") == [3, 1]
+
+
+def test_a_late_failure_writes_only_its_own_outage(spark, tmp_path, store_dir, monkeypatch):
+    def sizes_after(*stamps):
+        failures = [payload("races", "", http_status=429, fetched_at=instant(at)) for at in stamps]
+        data_dir = land(tmp_path / "feeds", api_payloads=failures)
+        queries.stream_feed_outages(spark, data_dir, store_dir=store_dir)
+        statement = "SELECT n_failures, n_throttled, count(*) FROM feed_outages GROUP BY ALL"
+        return rows_of(run_sql(Dataset(spark, data_dir, store_dir), statement))
+
+    month = [f"2026-03-{day}T12:{minute}" for day in range(10, 30) for minute in (10, 30)]
+    assert (sizes_after(*month), rows_on_disk(store_dir)) == ([(2, 2, 20)], 20)
+    assert sizes_after("2026-03-15T12:00") == [(2, 2, 19), (3, 3, 1)]
+    assert rows_on_disk(store_dir) == 22
+
+    monkeypatch.setattr("eventimpact.store.MAX_PARTITION_FOLDERS", 2)
+    assert sizes_after("2026-03-15T12:20") == [(2, 2, 19), (4, 4, 1)]
