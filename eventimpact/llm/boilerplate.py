@@ -15,14 +15,15 @@ from eventimpact.scratch import materialize
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, max_ratio: float = 0.01, min_pages: int = 5
+    pages: DataFrame, max_ratio: float = 0.01, min_pages: int = 2
 ) -> DataFrame:
     """Drop from ``pages`` (page_id, url, text) each line on over ``max_ratio`` of its host's pages.
 
     The default is low because a large site has many templates, each on a small share of its pages.
-    A line must also be on ``min_pages`` pages, or a small host would lose everything. Lines are
-    compared without the blanks around them, and count once for each page. Returns page_id, url,
-    host, text (the other lines, unchanged and in order), n_lines and n_dropped.
+    A line must also be on ``min_pages`` pages. The default spares only what a host does not repeat,
+    as even one page is over the ratio on a small host. Lines are compared without the blanks around
+    them, and count once for each page. Returns page_id, url, host, text (the other lines, unchanged
+    and in order), n_lines and n_dropped.
 
     Every row is a page, repeated ones too. A line exactly at the ratio stays, and so do blank lines
     and all lines of a page without a host. A null text is empty, and a long one is read whole.

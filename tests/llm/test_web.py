@@ -55,6 +55,26 @@ def test_a_line_is_judged_by_its_share_of_its_own_host(spark, as_on_a_cluster):
     assert cleaned(spark, rows) == Counter(expected)
 
 
+def test_the_defaults_clean_small_and_large_hosts(spark):
+    # For each size of host, its shared lines and the number of pages that each is on.
+    hosts = {
+        1: {"Footer": 1},
+        2: {"Footer": 2},
+        3: {"Footer": 3, "Sale": 2, "Tip": 1},
+        10: {"Footer": 10, "Sale": 4, "Tip": 1},
+        300: {"Footer": 300, "Sale": 4, "Tip": 3, "Quote": 2},
+    }
+    rows, expected = [], {}
+    for size, shared in hosts.items():
+        for n in range(size):
+            lines = [f"own {n}", *(line for line, n_pages in shared.items() if n < n_pages)]
+            kept = [line for line in lines if size == 1 or line not in ("Footer", "Sale")]
+            expected[len(rows)] = ("\n".join(kept), len(lines) - len(kept))
+            rows.append((len(rows), f"http://site{size}.example/{n}", "\n".join(lines)))
+    result = drop_boilerplate_lines(documents(spark, rows, PAGES)).collect()
+    assert {row.page_id: (row.text, row.n_dropped) for row in result} == expected
+
+
 def test_odd_pages(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
     rows = [(1, "http://one.example", "only\npage"), (2, None, "x"), (3, "junk", "x")]
