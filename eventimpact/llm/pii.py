@@ -213,40 +213,97 @@ def _confidence(trust: Column) -> Column:
 def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
     """Edges (side, phrase, value, is_seed, uses) of the patterns that could become confident.
 
-    ``uses`` counts a pattern's distinct values, so that copies of one text prove nothing, and
-    every occurrence of its phrase in the corpus beside no identifier.
+    ``uses`` counts a pattern's distinct values and its distinct *bare* uses, those beside no
+    identifier. Copies of a text or of a line thus neither prove a pattern nor disprove it.
     """
+    pattern = ["side", "phrase"]
     edges = materialize(
         mentions.select(F.inline("patterns"), "value", "kind")
-        .groupBy("side", "phrase", "value")
-        .agg(F.count("*").alias("n_mentions"), F.max(F.col("kind") != DISCOVERED).alias("is_seed"))
+        .groupBy(*pattern, "value")
+        .agg(F.max(F.col("kind") != DISCOVERED).alias("is_seed"))
     )
-    supported = (
-        edges.groupBy("side", "phrase")
-        .agg(F.count("*").alias("n_values"), F.sum("n_mentions").alias("n_filled"))
+    supported = materialize(
+        edges.groupBy(*pattern)
+        .agg(F.count("*").alias("n_values"))
         .where(F.col("n_values") >= settings.min_support)
     )
-    unfilled = F.greatest(F.col("n_occurrences") - F.col("n_filled"), F.lit(0))
     hopeful = (
-        supported.join(_phrase_counts(texts, supported), "phrase")
-        .withColumn("uses", F.col("n_values") + unfilled)
+        supported.join(_bare_within_lines(texts, supported), pattern, "left")
+        .join(_bare_across_lines(texts, supported, edges), pattern, "left")
+        .fillna(0, ["n_within", "n_across"])
+        .withColumn("uses", F.col("n_values") + F.col("n_within") + F.col("n_across"))
         .where(F.col("n_values") / (F.col("uses") + 1) >= settings.min_confidence)
     )
-    hopeful = hopeful.select("side", "phrase", "uses")
-    return skew_join(edges.drop("n_mentions"), hopeful, ["side", "phrase"])
+    return skew_join(edges, hopeful.select(*pattern, "uses"), pattern)
+
+
+def _bare_within_lines(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each pattern's bare uses inside the distinct lines of all texts: side, phrase, n_within."""
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).distinct()
+    triples = _triples(lines, _words(F.col("text")))
+    uses = _uses(triples, patterns, F.col("second").isNotNull(), F.col("third").isNotNull())
+    filled = _mentions(lines.withColumn("key", F.xxhash64("text"))).select(F.inline("patterns"))
+    return (
+        uses.select("side", "phrase", F.lit(1).alias("n"))
+        .unionByName(filled.withColumn("n", F.lit(-1)))
+        .groupBy("side", "phrase")
+        .agg(F.greatest(F.sum("n"), F.lit(0)).alias("n_within"))
+    )
+
+
+def _bare_across_lines(texts: DataFrame, patterns: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each pattern's bare uses that reach over a line's edge: side, phrase, n_across.
+
+    No one line holds these, so they count once for each neighbouring word, unless one of the
+    pattern's values has that word in its place. An empty word stands beyond both ends of a text.
+    """
 
+    def outer_words(words: Column, number: Column) -> Column:
+        outer = F.filter(words, lambda _, place: (place < 2) | (place >= F.size(words) - 2))
+        return F.transform(outer, lambda word: F.struct(word.alias("word"), number.alias("line")))
 
-def _phrase_counts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often the patterns' phrases, and a few others, occur in all texts."""
-    slot = F.pmod(F.xxhash64("phrase"), 1 << SCREEN_BITS).alias("slot")
-    following = F.slice("words", 2, F.size("words")).alias("following")
-    word = F.col("word")
+    border = F.array(F.array(F.lit("")))
+    lines = F.concat(border, F.transform(F.split("text", "\n"), _words), border)
+    triples = _triples(texts, F.flatten(F.transform(lines, outer_words))).select(
+        *[F.col(name)["word"].alias(name) for name in ("first", "second", "third")],
+        (F.col("first.line") != F.col("second.line")).alias("pair_crosses"),
+        (F.col("first.line") != F.col("third.line")).alias("triple_crosses"),
+    )
+    uses = _uses(triples, patterns, F.col("pair_crosses"), F.col("triple_crosses"))
+    nearest = F.when(F.col("side") == "before", 1).otherwise(-1)
+    neighbour = F.try_element_at(_words(F.col("value")), nearest).alias("neighbour")
+    filled = edges.select("side", "phrase", neighbour).distinct()
+    bare = uses.distinct().join(filled, filled.columns, "left_anti")
+    return bare.groupBy("side", "phrase").agg(F.count("*").alias("n_across"))
+
+
+def _triples(rows: DataFrame, items: Column) -> DataFrame:
+    """Each item of an array with the next two, or nulls past its end: first, second, third."""
+    second = F.slice("first", 2, F.size("first")).alias("second")
+    third = F.slice("first", 3, F.size("first")).alias("third")
+    return rows.select(items.alias("first")).select(F.inline(F.arrays_zip("first", second, third)))
+
+
+def _uses(triples: DataFrame, patterns: DataFrame, as_pair: Column, as_triple: Column) -> DataFrame:
+    """The patterns' phrases, and a few others, with the word beside them: side, phrase, neighbour.
+
+    One-word phrases come from the first two words of the rows where ``as_pair`` holds, and two-word
+    phrases from all three where ``as_triple`` does.
+    """
+    first, second, third = map(F.col, ("first", "second", "third"))
+    before, after = F.lit("before"), F.lit("after")
+    uses = F.stack(
+        F.lit(4),
+        *(before, F.when(as_pair, first), second),
+        *(after, F.when(as_pair, second), first),
+        *(before, F.when(as_triple, _phrase(first, second)), third),
+        *(after, F.when(as_triple, _phrase(second, third)), first),
+    )
+    slot = F.pmod(F.xxhash64("side", "phrase"), 1 << SCREEN_BITS).alias("slot")
     return (
-        texts.select(_words(F.col("text")).alias("words"))
-        .select(F.inline(F.arrays_zip(F.col("words").alias("word"), following)))
-        .select(F.stack(F.lit(2), word, _phrase(word, F.col("following"))).alias("phrase"))
-        .select("phrase", slot)
+        triples.select(uses.alias("side", "phrase", "neighbour"))
+        .where("phrase IS NOT NULL")
+        .select("*", slot)
         .join(F.broadcast(patterns.select(slot).distinct()), "slot", "left_semi")
-        .groupBy("phrase")
-        .agg(F.count("*").alias("n_occurrences"))
+        .drop("slot")
     )

@@ -86,6 +86,23 @@ def test_a_common_word_is_no_pattern_and_copies_prove_nothing(spark, planted):
     assert {row.phrase for row in patterns} == {"ring", "please ring", "badge", "staff badge"}
 
 
+def test_copies_and_shared_lines_do_not_outvote_a_cue(spark, planted):
+    texts = ["please ring us", "please\nring\nsoon"] * 200
+    texts += [f"note {n}\nplease ring the shop\npage {n}" for n in range(200)]
+    expected = {(12 + n, f"555-020{n // 2}") for n in range(6)} | {(20, "555-0200")}
+    assert discovered(spark, [*planted, *enumerate(texts, 100)], iterations=1) == expected
+
+
+def test_each_different_use_without_an_identifier_counts_once(spark):
+    texts = [f"w{n} ring{gap}+1 202 555 01{n:02}{gap}now y{n}" for n, gap in enumerate(" \n" * 6)]
+    # Two lines, two words on another line and the edge of a text are five uses on either side.
+    bare = ["ring us now", "do ring us now", "ring\nus\nnow", "ring\n\nthem\n\nnow", "now ring"]
+    patterns = learn_patterns(documents(spark, list(enumerate((texts + bare) * 20)))).collect()
+    assert {(row.side, row.phrase): row.confidence for row in patterns} == pytest.approx(
+        {("before", "ring"): 12 / 18, ("after", "now"): 12 / 18}
+    )
+
+
 def test_an_empty_table_and_no_python_in_the_plan(spark, capsys):
     found = find_personal_data(spark.sql("SELECT 1L AS doc_id, 'a' AS text").limit(0))
     assert found.isEmpty()
