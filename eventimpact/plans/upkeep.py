@@ -64,7 +64,7 @@ def export_mart(store: Store, mart: DataFrame) -> str:
     order = [F.asc_nulls_last(name) for name in EXPORT_ORDER]
     rows = numbered(mart, ["season"], order, "row_no", "bigint")
     in_order = rows.repartitionByRange("season", "row_no").sortWithinPartitions("season", "row_no")
-    with store.update() as draft:
+    with store.update(keep_order=True) as draft:
         draft.replace(MART_EXPORT, in_order, clustered=True)
         (folder,) = draft.folders(MART_EXPORT)
     log.info("exported the mart to %s", folder)

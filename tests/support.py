@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -38,6 +39,27 @@ def stopped_before_publishing():
             yield
 
 
+@contextmanager
+def measured(spark):
+    """Count, once the block ends, its stages' shuffled rows and their memory for sorts and maps."""
+    context = spark.sparkContext._jsc.sc()
+    status = context.statusStore()
+    defaults = [getattr(status, f"stageList$default${n}")() for n in range(2, 6)]
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        stages = status.stageList(None, *defaults).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last, totals = next((stage.stageId() for stage in newest_first()), -1), Counter()
+    yield totals
+    for stage in newest_first():
+        if stage.stageId() <= last:
+            break
+        totals.update(shuffled=stage.shuffleWriteRecords(), memory=stage.peakExecutionMemory())
+
+
 def sql_result(name: str, data_dir) -> pa.Table:
     """What DuckDB makes of a named SQL definition over the input tables."""
     with duckdb.connect() as connection:

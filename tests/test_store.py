@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventimpact.errors import ConcurrentUpdateError, NoSharedFolderError
 from eventimpact.scratch import concurrently, materialize, shared_folder, temporary_scratch
 from eventimpact.store import Store, Table
-from tests.support import rows_of
+from tests.support import measured, rows_of, session_settings
 
 NUMBERS = Table("numbers", "n int, word string", lambda: F.floor(F.col("n") / 10))
 NOTES = Table("notes", "n int, word string")
@@ -44,6 +44,25 @@ def test_appends_match_columns_by_name_and_keep_stored_files(spark, store, store
     assert before < files_in(store_dir)
 
 
+def test_a_few_partitions_are_written_without_sorting_their_rows(spark, store):
+    rows = spark.range(900, numPartitions=1).selectExpr("int(id % 30) AS n", "'new' AS word")
+    with measured(spark) as used, store.update() as draft:
+        draft.replace(NUMBERS, rows)
+    assert (used["shuffled"], used["memory"]) == (900, 0)
+    assert store.snapshot().read(NUMBERS, ["1"]).count() == 300
+
+
+def test_an_update_reads_small_splits_and_leaves_the_session_as_it_was(spark, store):
+    key = "spark.sql.files.maxPartitionBytes"
+    with store.update():
+        assert spark.conf.get(key) == "32m"
+    assert spark.conf.get(key, None) is None
+    with session_settings(spark, {key: "1m"}):
+        with store.update():
+            assert spark.conf.get(key) == "1m"
+        assert spark.conf.get(key) == "1m"
+
+
 def test_many_appends_are_merged(spark, store, monkeypatch):
     monkeypatch.setattr("eventimpact.store.MAX_PARTITION_FOLDERS", 3)
     for n in range(3, 8):
