@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventimpact.functions.dates import month_start, week_start
+from eventimpact.settings import sort_tasks
 from eventimpact.sources.bars import BAR, BAR_VALUES, dated_deliveries
 from eventimpact.store import Draft, Table
-from eventimpact.streaming.merging import fold_into, stored_for, supersede, versioned
+from eventimpact.streaming.merging import fold_into, stored_near, supersede, versioned
 
 
 def _newest(bars: DataFrame) -> DataFrame:
@@ -44,16 +45,31 @@ def upsert_bars(
 ) -> DataFrame:
     """Keep each day's newest delivery. A stale one only raises ``n_deliveries``."""
     dated = dated_deliveries(deliveries, exchanges).withColumn("n_deliveries", F.lit(1))
-    return fold_into(draft, table, _newest(dated))
+    # A range of days spans few months, so one shuffle serves both the merge and the write.
+    by_day = dated.repartitionByRange(sort_tasks(deliveries), "ticker_date", "ticker")
+    return fold_into(draft, table, _newest(by_day), clustered=True)
 
 
 def update_candles(draft: Draft, deliveries: DataFrame, exchanges: DataFrame) -> None:
     """Rebuild the touched candles from all their bars, as a correction can lower a high."""
     changed = upsert_bars(draft, deliveries, exchanges, CANDLE_BARS)
-    weeks = changed.select("ticker", week_start("ticker_date").alias("monday")).distinct()
-    days = weeks.selectExpr("ticker", "monday", "explode(sequence(0, 6)) AS weekday")
-    days = days.selectExpr("ticker", "monday + weekday AS ticker_date")
-    supersede(draft, WEEKLY_CANDLES, weekly_candles(stored_for(draft, CANDLE_BARS, days)))
+    supersede(draft, WEEKLY_CANDLES, weekly_candles(_whole_weeks(draft, changed)))
+
+
+def _whole_weeks(draft: Draft, changed: DataFrame) -> DataFrame:
+    """The merged bars of every ticker and week that has a bar in ``changed``.
+
+    One shuffle by ticker serves the match, the merge and the candles. The calendar bounds a
+    ticker's weeks, and its bars in each stored batch.
+    """
+    # Day 0 is no Monday, so it can stand for the week of undated bars.
+    week = F.zeroifnull(F.unix_date(week_start("ticker_date")))
+    touched = changed.groupBy("ticker").agg(F.collect_set(week).alias("weeks"))
+    near = stored_near(draft, CANDLE_BARS, changed)
+    tasks = sort_tasks(near)
+    near, touched = (side.repartition(tasks, "ticker") for side in (near, touched))
+    paired = near.join(touched.hint("shuffle_hash"), "ticker")
+    return CANDLE_BARS.merge(paired.where(F.array_contains("weeks", week)))
 
 
 def weekly_candles(bars: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from eventimpact.operators.ordering import first_per_group
 from eventimpact.store import NULL_PARTITION, Draft, Table
 
 
-def fold_into(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+def fold_into(draft: Draft, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
     """Append a batch's partial results, and return them as stored.
 
     The table's ``merge`` must not care about the order of rows or about how they were grouped
     before, so that batch boundaries leave no trace.
     """
-    draft.append(table, rows)
+    draft.append(table, rows, clustered)
     return draft.last_written(table)
 
 
@@ -39,7 +39,13 @@ def supersede(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def stored_for(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
-    """The merged rows that match ``keys``, whose columns include the table's leading key.
+    """The merged rows that match ``keys``, whose columns include the table's leading key."""
+    near = stored_near(draft, table, keys)
+    return table.merge(null_safe_join(near, keys.distinct(), keys.columns, "left_semi"))
+
+
+def stored_near(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
+    """The unmerged rows that can match ``keys``.
 
     Only the keys' partitions are read. Their files are sorted, so the range of the leading key
     skips most of a partition when the keys are few.
@@ -47,5 +53,4 @@ def stored_for(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
     leading = table.key[0]
     labels = F.coalesce(table.partition().cast("string"), F.lit(NULL_PARTITION))
     partitions, low, high = keys.agg(F.collect_set(labels), F.min(leading), F.max(leading)).first()
-    near = draft.read_unmerged(table, partitions).where(F.col(leading).between(low, high))
-    return table.merge(null_safe_join(near, keys.distinct(), keys.columns, "left_semi"))
+    return draft.read_unmerged(table, partitions).where(F.col(leading).between(low, high))

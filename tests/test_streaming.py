@@ -30,7 +30,13 @@ from tests.builders import (
     stored_result,
     worked_example,
 )
-from tests.support import assert_same_table, rows_of, sql_result, stopped_before_publishing
+from tests.support import (
+    assert_same_table,
+    measured,
+    rows_of,
+    sql_result,
+    stopped_before_publishing,
+)
 
 
 def run_in_parts(spark, query, streamed, all_tables, folder, store_dir):
@@ -140,6 +146,17 @@ def test_a_late_bar_writes_only_its_own_bar_and_candle(spark, tmp_path, store_di
     assert Store(spark, store_dir).snapshot().read_unmerged(WEEKLY_CANDLES).count() == 51
 
 
+def test_a_bar_is_shuffled_once_to_be_stored_and_once_for_its_candle(
+    spark, tmp_path, store_dir, as_on_a_cluster
+):
+    week = [delivery(f"T{n}", f"2026-03-{at}", at) for n in range(100) for at in range(16, 23)]
+    data_dir = land(tmp_path / "feeds", price_bars=week)
+    with measured(spark) as used:
+        candles = queries.stream_weekly_candles(spark, data_dir, store_dir=store_dir)
+    assert used["shuffled"] < 3 * len(week)
+    assert rows_of(candles.select("close", "n_days")) == [(22, 7)] * 100
+
+
 def test_a_late_price_writes_only_its_own_share_of_the_overview(spark, tmp_path, store_dir):
     def averages_after(**landed):
         data_dir = land(tmp_path / "feeds", **landed)
