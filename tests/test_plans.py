@@ -6,7 +6,10 @@ from collections import Counter
 import pytest
 
 from eventimpact.dataset import Dataset
+from eventimpact.models.histories import compacted
+from eventimpact.settings import ROWS_PER_SORT
 from tests.builders import land, stored_price, stored_result
+from tests.support import session_settings
 
 
 @pytest.fixture
@@ -57,3 +60,13 @@ def test_requests_narrow_the_feed_by_date_and_ticker_before_copies_are_dropped(d
     below_trim = "".join(steps[trim:scan])
     assert re.search("BroadcastHashJoin.*ticker.*LeftSemi", below_trim)
     assert "Exchange" not in below_trim
+
+
+def test_compaction_sorts_only_in_tasks_of_bounded_size(spark, tmp_path):
+    prices = [stored_price(f"T{n}", "red", "2025-06-08", "2025-06-06", 1) for n in range(1000)]
+    with session_settings(spark, {ROWS_PER_SORT: "100"}):
+        bars = compacted(Dataset(spark, land(tmp_path, raw_ticker_data=prices * 2)).prices)
+    _, below_shuffle = plan_of(bars).split("Exchange")
+    assert "Sort" not in below_shuffle
+    tasks = bars.selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 1000 and max(Counter(tasks).values()) < 100
