@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,17 @@ def test_an_update_reads_small_splits_and_leaves_the_session_as_it_was(spark, st
         assert spark.conf.get(key) == "1m"
 
 
+def test_prices_are_compressed_without_a_dictionary(spark, store):
+    table = Table("closes", "ticker string, close double")
+    with store.update() as draft:
+        draft.replace(table, spark.range(900).selectExpr("'T' AS ticker", "id % 9 / 4 AS close"))
+    (file,) = files_in(*store.snapshot().folders(table))
+    ticker, close = map(pq.read_metadata(file).row_group(0).column, range(2))
+    assert ticker.has_dictionary_page and not close.has_dictionary_page
+    assert close.compression == "ZSTD"
+    assert rows_of(store.read(table).groupBy("ticker").sum()) == [("T", 900)]
+
+
 def test_many_appends_are_merged(spark, store, monkeypatch):
     monkeypatch.setattr("eventimpact.store.MAX_PARTITION_FOLDERS", 3)
     for n in range(3, 8):
