@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from eventimpact.dataset import Dataset
-from eventimpact.models.histories import compacted
+from eventimpact.models.histories import compacted, daily_closes, with_day_offsets
 from eventimpact.settings import ROWS_PER_SORT
 from tests.builders import land, stored_price, stored_result
 from tests.support import session_settings
@@ -70,3 +70,8 @@ def test_compaction_sorts_only_in_tasks_of_bounded_size(spark, tmp_path):
     assert "Sort" not in below_shuffle
     tasks = bars.selectExpr("spark_partition_id()").collect()
     assert len(tasks) == 1000 and max(Counter(tasks).values()) < 100
+
+
+@pytest.mark.parametrize("one_per_day", [compacted, daily_closes])
+def test_bars_are_merged_and_numbered_after_one_shuffle(data, one_per_day):
+    assert plan_of(with_day_offsets(one_per_day(data.prices))).count("Exchange") == 1
