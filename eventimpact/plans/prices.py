@@ -13,7 +13,7 @@ from eventimpact.models.requests import price_requests, window_bars
 from eventimpact.models.staging import as_raw_prices, as_window_bars
 from eventimpact.models.tables import MISSING_PRICES, RAW_PRICES, STAGED_PRICES, UNKNOWN_TEAMS
 from eventimpact.models.teams import of_unknown_teams, require_known_teams
-from eventimpact.operators.joins import HotKeys
+from eventimpact.operators.joins import HotKeys, split_by_hash
 from eventimpact.plans.transform import refresh_models
 from eventimpact.scratch import concurrently, materialize
 from eventimpact.store import Draft
@@ -76,19 +76,23 @@ def delete_prices(draft: Draft, keys: DataFrame) -> None:
     """Delete the raw prices that match a row of ``keys``, as staging reads them.
 
     ``keys`` holds constructor and race_date, and may narrow them down by ticker and ticker_date.
-    Only the months that have such prices are rewritten.
+    Only the months that have such prices are rewritten, and other races' prices are copied
+    without a shuffle.
     """
     if not draft.folders(RAW_PRICES):
         return
     wanted = keys.dropna().withColumnRenamed("race_date", "_race_date")
 
-    def typed(months: Collection[str]) -> DataFrame:
+    def split(months: Collection[str]) -> tuple[DataFrame, DataFrame]:
         days = {"_race_date": iso_date("race_date"), "ticker_date": F.col("date").cast("date")}
-        return draft.read(RAW_PRICES, months).withColumns(days)
+        typed = draft.read(RAW_PRICES, months).withColumns(days)
+        return split_by_hash(typed, wanted, ["constructor", "_race_date"])
 
-    nearby = typed(STAGED_PRICES.partitions_of(keys.dropna()))
+    nearby, _ = split(STAGED_PRICES.partitions_of(keys.dropna()))
     large_teams = HotKeys(nearby, ["constructor"])
     others = [name for name in wanted.columns if name != "constructor"]
     if months := RAW_PRICES.partitions_of(large_teams.join(nearby, wanted, "left_semi", others)):
-        kept = large_teams.join(typed(months), wanted, "left_anti", others)
-        draft.replace(RAW_PRICES, kept, months)
+        touched, untouched = split(months)
+        kept = large_teams.join(touched, wanted, "left_anti", others)
+        rows = untouched.unionByName(kept.hint("rebalance", "_race_date"))
+        draft.replace(RAW_PRICES, rows, months, clustered=True)

@@ -11,6 +11,7 @@ from eventimpact.models.keys import HISTORY_BAR, ROUND, TEAM_DATE
 from eventimpact.models.requests import with_window
 from eventimpact.models.staging import stage_prices, stage_results
 from eventimpact.models.tables import RAW_PRICES, RAW_RESULTS
+from eventimpact.operators.joins import split_by_hash
 from eventimpact.plans.loads import require_batch_store
 from eventimpact.plans.prices import PriceFetch, finish_load
 from eventimpact.plans.transform import refresh_models
@@ -46,7 +47,8 @@ def upsert_open_windows(data: Dataset) -> DataFrame:
         fetch = renew_open_windows(draft, data)
         finish_load(draft, data, fetch)
     before = data.store.snapshot(draft.version).read(RAW_PRICES, draft.replaced(RAW_PRICES))
-    known = stage_prices(before).accepted.select(*HISTORY_BAR, F.lit("updated").alias("outcome"))
+    nearby, _ = split_by_hash(stage_prices(before).accepted, fetch.bars, TEAM_DATE)
+    known = nearby.select(*HISTORY_BAR, F.lit("updated").alias("outcome"))
     return fetch.bars.join(known.distinct(), HISTORY_BAR, "left").fillna("inserted", "outcome")
 
 

@@ -30,7 +30,7 @@ from tests.builders import (
     stored_result,
     worked_example,
 )
-from tests.support import assert_same_table, rows_of, stopped_before_publishing
+from tests.support import assert_same_table, measured, rows_of, stopped_before_publishing
 
 SHOWN = ["constructor", "round", "best_position", "ticker", "before_close", "after_close"]
 EXPECTED_MART = [
@@ -201,6 +201,18 @@ def test_late_prices_replace_the_stored_copies_of_their_day(feeds, run, store):
     assert ("blue", 1, 1, "GONE", 2, 3, 50) in shown(store.read(tables.MART))
 
 
+def test_late_prices_do_not_shuffle_the_other_races_of_their_month(spark, feeds, run, store):
+    others = [stored_price("AAA", "red", "2026-03-01", "2026-03-02", n) for n in range(5000)]
+    early = stored_price("BOTH", "blue", "2026-03-08", "2026-03-06", 98)
+    result = stored_result("blue", "1", "2026-03-08", loaded_on=day("2026-03-15"))
+    land(feeds, raw_race_results=[result], raw_ticker_data=[early, *others])
+    run(queries.sink_overwrite)
+    with measured(spark) as used:
+        assert run(queries.refresh_open_windows).where("outcome = 'updated'").count() == 1
+    assert used["shuffled"] < len(others)
+    assert store.read(tables.RAW_PRICES).count() == len(others) + 7
+
+
 def test_a_corrected_answer_loads_after_an_unreadable_one(feeds, run, store):
     body = races_body([race("R2", "2026-03-18", "King's GP", [("r1", "red", "4")])])
     land(feeds, api_payloads=[payload("results", body, 2, fetched_at=LATER)])
