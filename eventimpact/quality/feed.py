@@ -141,11 +141,13 @@ def gap_runs(bars: DataFrame) -> DataFrame:
     )
 
 
-def shifted_closes(requests: DataFrame, local_bars: DataFrame, utc_bars: DataFrame) -> DataFrame:
+def shifted_closes(
+    requests: DataFrame, local_bars: DataFrame, utc_bars: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """The requests whose closes around the race depend on which of two datings the bars have."""
     bars = local_bars.selectExpr("*", "false AS in_utc").union(utc_bars.selectExpr("*", "true"))
     # A ticker's closes are the same for all its teams, so they are found once per race date.
-    inside = range_join(sponsor_events(requests), bars, ["ticker"], "ticker_date")
+    inside = range_join(sponsor_events(requests), bars, ["ticker"], "ticker_date", tasks=tasks)
     closes = history_closes(inside, [*SPONSOR_EVENT, "in_utc"], "close")
     compared = closes.groupBy(*SPONSOR_EVENT).agg(
         F.expr("max(before_close) FILTER (WHERE NOT in_utc) AS local_before"),

@@ -7,6 +7,7 @@ from eventimpact.dataset import Dataset
 from eventimpact.models.teams import require_known_teams
 from eventimpact.operators.validation import repeated_keys
 from eventimpact.quality import feed, results, sponsor_list, stored
+from eventimpact.settings import sort_tasks
 from eventimpact.sources.bars import daily_bars, deliveries_for
 
 
@@ -96,5 +97,6 @@ def trading_date_shift(spark: SparkSession, data_dir: str, **options) -> DataFra
     """The requests whose closes would be wrong if bars were dated in UTC."""
     data = Dataset(spark, data_dir, **options)
     wanted = deliveries_for(data.deliveries, data.saved_requests)
-    local_bars, utc_bars = daily_bars(wanted, data.exchanges), daily_bars(wanted, None)
-    return feed.shifted_closes(data.saved_requests, local_bars, utc_bars)
+    tasks = sort_tasks(wanted)
+    local_bars, utc_bars = (daily_bars(wanted, zones, tasks) for zones in (data.exchanges, None))
+    return feed.shifted_closes(data.saved_requests, local_bars, utc_bars, 2 * tasks)

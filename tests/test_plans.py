@@ -7,9 +7,10 @@ import pytest
 
 from eventimpact.dataset import Dataset
 from eventimpact.models.histories import compacted, daily_closes, with_day_offsets
+from eventimpact.quality.queries import trading_date_shift
 from eventimpact.settings import ROWS_PER_SORT
 from tests.builders import land, stored_price, stored_result
-from tests.support import session_settings
+from tests.support import assert_same_table, session_settings, sql_result
 
 
 @pytest.fixture
@@ -75,3 +76,12 @@ def test_compaction_sorts_only_in_tasks_of_bounded_size(spark, tmp_path):
 @pytest.mark.parametrize("one_per_day", [compacted, daily_closes])
 def test_bars_are_merged_and_numbered_after_one_shuffle(data, one_per_day):
     assert plan_of(with_day_offsets(one_per_day(data.prices))).count("Exchange") == 1
+
+
+def test_both_datings_are_sorted_and_joined_in_tasks_that_follow_the_feed(spark, hostile_dir):
+    with session_settings(spark, {ROWS_PER_SORT: "40"}):
+        shifted = trading_date_shift(spark, hostile_dir)
+    by_day = r"Exchange hashpartitioning.*(?:ticker_date|_bucket)#.*?, (\d+)\), [A-Z]"
+    tasks = re.findall(by_day, plan_of(shifted))
+    assert len(tasks) == 4 and min(map(int, tasks)) > 8
+    assert_same_table(shifted, sql_result("trading_date_shift", hostile_dir))
