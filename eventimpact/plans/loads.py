@@ -39,7 +39,7 @@ LEGACY_PRICES = Table(
 )
 
 
-def run_load(data: Dataset, mode: str) -> None:
+def run_load(data: Dataset, mode: str) -> DataFrame:
     """Load the feeds into the dataset's store as of its day, then update staging and mart.
 
     * ``full`` rebuilds every table from the feeds alone.
@@ -48,12 +48,15 @@ def run_load(data: Dataset, mode: str) -> None:
     * ``seasons`` replaces the seasons that the feed has results for, and keeps all others.
 
     A load that stops publishes nothing, so running it again neither loses nor doubles rows.
+    Returns the answers whose results this run has stored.
     """
     if mode not in LOAD_MODES:
         raise BadArgumentError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     with data.store.update() as draft, temporary_scratch():
         require_batch_store(draft)
-        finish_load(draft, data, LOAD_MODES[mode](draft, data.with_saved_payloads()))
+        fetch = LOAD_MODES[mode](draft, data.with_saved_payloads())
+        finish_load(draft, data, fetch)
+    return draft.last_written(LOADED_ANSWERS) if fetch else draft.read(LOADED_ANSWERS, ())
 
 
 def import_tables(store: Store, tables: Mapping[Table, DataFrame], append: bool = False) -> None:

@@ -37,8 +37,7 @@ def incremental_load(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def reload_season(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Replace the seasons that the feed has results for, and sum up every season of the mart."""
     data = _with_raw_tables(Dataset(spark, data_dir, **options), RAW_RESULTS, RAW_PRICES)
-    loads.run_load(data, "seasons")
-    reloaded = data.feed_results.selectExpr("series", "asked_season AS season")
+    reloaded = loads.run_load(data, "seasons").selectExpr("series", "asked_season AS season")
     return season_totals(data.store.read(MART), reloaded)
 
 

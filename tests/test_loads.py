@@ -157,6 +157,14 @@ def test_reloading_a_season_twice_keeps_other_seasons_and_doubles_nothing(feeds,
     assert_models_follow_raw_tables(store)
 
 
+def test_the_summary_of_a_reload_does_not_decode_the_feed_again(run):
+    summary = run(queries.reload_season)
+    assert not any("api_payloads" in file for file in summary.inputFiles())
+    assert rows_of(summary.select("season", "reloaded")) == [(2026, True)]
+    too_early = run(queries.reload_season, as_of=day("2026-01-01"))
+    assert rows_of(too_early.select("season", "reloaded")) == [(2026, False)]
+
+
 def test_imports_keep_existing_models_in_step(spark, feeds, run, store, tmp_path):
     land(feeds, raw_race_results=[stored_result("red", "1")], raw_ticker_data=OLD_PRICES)
     assert run(queries.ticker_variation).count() == 1
